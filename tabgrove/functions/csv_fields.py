@@ -38,3 +38,11 @@ def typed_field_sql(field: str, data_type: str) -> str:
     if data_type == "double":
         return f"if({field} RLIKE r'{DECIMAL}' AND abs({value}) < double('inf'), {value}, NULL)"
     return f"if({field} RLIKE r'{INTEGER}', {value}, NULL)"
+
+
+def narrowest_type_sql(n_values: str, n_integer: str, n_numeric: str) -> str:
+    """SQL for the name of a column's type, from how many of its values are integers and how many are numbers."""
+    return f"""
+        CASE WHEN {n_values} = 0 OR {n_numeric} < {n_values} THEN 'string'
+             WHEN {n_integer} < {n_values} THEN 'double'
+             ELSE 'bigint' END"""

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import IntEnum
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +18,19 @@ from tabgrove.models.formula import Formula
 NUMBER_BINS = 32
 # With one more code for all other levels, a set of levels fits a 64-bit mask.
 MAX_LEVELS = 63
-MAX_INDICATOR_LEVELS = 1024
+MAX_INDICATOR_LEVELS = 4096
 # Cuts fall between blocks of numbers; the values in one block differ by less than 0.07%.
 BLOCKS_PER_DOUBLING = 1024
 
 
+class Cut(IntEnum):
+    """Which sets of a code's bins a split may send to its right."""
+
+    THRESHOLD = 0
+    ANY_SET = 1
+    ONE_BIN = 2
+
+
 @dataclass(frozen=True)
 class NumberBins:
     """Ordered bins with about equal numbers of rows. Null takes ``fill``, the training mean."""
@@ -28,6 +38,7 @@ class NumberBins:
     name: str
     cuts: list[float]
     fill: float
+    cut = Cut.THRESHOLD
 
     @property
     def widths(self) -> list[int]:
@@ -43,6 +54,7 @@ class LevelBins:
 
     name: str
     levels: list[str | None]
+    cut = Cut.ANY_SET
 
     @property
     def widths(self) -> list[int]:
@@ -54,17 +66,26 @@ class LevelBins:
 
 @dataclass(frozen=True)
 class Indicators:
-    """A 0/1 input for each level except the first."""
+    """A 0/1 input for each level except the first.
+
+    A row has at most one of them set, so ``MAX_LEVELS`` indicators share a code: the one that is set, or a last
+    bin for none.
+    """
 
     name: str
     levels: list[str | None]
+    cut = Cut.ONE_BIN
+
+    def _groups(self) -> list[LevelBins]:
+        return [LevelBins(self.name, list(levels)) for levels in batched(self.levels[1:], MAX_LEVELS)]
 
     @property
     def widths(self) -> list[int]:
-        return [2] * len(self.levels[1:])
+        return [len(group.levels) + 1 for group in self._groups()]
 
     def encode(self, values: pa.Array) -> np.ndarray:
-        return LevelBins(self.name, self.levels).encode(values)[:, None] == np.arange(1, len(self.levels))
+        groups = self._groups()
+        return np.array([group.encode(values) for group in groups]).reshape(len(groups), len(values)).T
 
 
 @dataclass(frozen=True)
@@ -75,19 +96,24 @@ class Binning:
     rows: int
 
     @property
-    def inputs(self) -> list[str]:
-        """The column behind each input."""
+    def sources(self) -> list[str]:
+        """The column behind each code of a row."""
         return [coder.name for coder in self.coders for _ in coder.widths]
 
     @property
     def widths(self) -> np.ndarray:
-        """The number of bins of each input."""
+        """The number of bins of each code."""
         return np.array([width for coder in self.coders for width in coder.widths])
 
     @property
-    def unordered(self) -> np.ndarray:
-        """Whether each input may split into any two sets of bins."""
-        return np.array([isinstance(coder, LevelBins) for coder in self.coders for _ in coder.widths])
+    def cuts(self) -> np.ndarray:
+        """The kind of ``Cut`` that each code allows."""
+        return np.array([coder.cut for coder in self.coders for _ in coder.widths])
+
+    @property
+    def input_counts(self) -> np.ndarray:
+        """How many of the model's inputs each code carries."""
+        return np.where(self.cuts == Cut.ONE_BIN, self.widths - 1, 1)
 
     def coder(self, name: str) -> NumberBins | LevelBins | Indicators:
         return next(coder for coder in self.coders if coder.name == name)
@@ -98,7 +124,7 @@ class Binning:
         return [F.expr(f"{kind}(`{name}`) AS `{name}`") for kind, name in casts]
 
     def encode(self, *columns: pa.Array) -> np.ndarray:
-        """A matrix of bins, rows by inputs."""
+        """A matrix of bins, rows by codes."""
         coded = [coder.encode(values).astype(np.uint8) for coder, values in zip(self.coders, columns, strict=True)]
         return np.column_stack(coded)
 
@@ -118,10 +144,10 @@ def pack_codes(codes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, data]).cast(pa.binary())
 
 
-def unpack_codes(column: pa.ChunkedArray, inputs: int) -> np.ndarray:
+def unpack_codes(column: pa.ChunkedArray, size: int) -> np.ndarray:
     """The read-only matrix of bins behind a binary column."""
-    fixed = column.cast(pa.binary(inputs)).combine_chunks()
-    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * inputs, fixed.offset * inputs).reshape(-1, inputs)
+    fixed = column.cast(pa.binary(size)).combine_chunks()
+    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * size, fixed.offset * size).reshape(-1, size)
 
 
 def fit_binning(df: DataFrame, formula: Formula) -> Binning:
@@ -129,13 +155,14 @@ def fit_binning(df: DataFrame, formula: Formula) -> Binning:
 
     What comes back is bounded: a count per block of each number, and per commonest level of each category.
     """
-    cells = [f"'{name}', double(`{name}`), string(NULL)" for name in formula.numbers]
-    cells += [f"'{name}', double(NULL), string(`{name}`)" for name in formula.categories]
-    cells.append("'', NULL, NULL")
-    commonest = Window.partitionBy("name", "block").orderBy(F.desc("rows"), "level")
+    places = {name: place for place, name in enumerate((*formula.features, None))}
+    cells = [f"{places[name]}, double(`{name}`), NULL" for name in formula.numbers]
+    cells += [f"{places[name]}, NULL, string(`{name}`)" for name in formula.categories]
+    cells.append(f"{places[None]}, double(NULL), string(NULL)")
+    commonest = Window.partitionBy("place", "block").orderBy(F.desc("rows"), "level")
     counts = (
-        df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (name, value, level)")
-        .groupBy("name", "level", magnitude_block("value", BLOCKS_PER_DOUBLING).alias("block"))
+        df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value, level)")
+        .groupBy("place", "level", magnitude_block("value", BLOCKS_PER_DOUBLING).alias("block"))
         .agg(*map(F.expr, ("count(*) rows", "count(value) n", "sum(value) total", "min(value) low", "max(value) high")))
         .withColumn("rank", F.row_number().over(commonest))
         .where(f"rank <= {MAX_INDICATOR_LEVELS if formula.indicators else MAX_LEVELS}")
@@ -143,13 +170,13 @@ def fit_binning(df: DataFrame, formula: Formula) -> Binning:
         .sort_by([("block", "ascending"), ("level", "ascending")])
     )
 
-    def counts_of(name: str) -> pa.Table:
-        return counts.filter(pc.equal(counts["name"], name))
+    def counts_of(name: str | None) -> pa.Table:
+        return counts.filter(pc.equal(counts["place"], places[name]))
 
     level_coder = Indicators if formula.indicators else LevelBins
     coders = [_number_bins(name, counts_of(name)) for name in formula.numbers]
     coders += [level_coder(name, counts_of(name)["level"].to_pylist()) for name in formula.categories]
-    return Binning(tuple(coders), rows=sum(counts_of("")["rows"].to_pylist()))
+    return Binning(tuple(coders), rows=sum(counts_of(None)["rows"].to_pylist()))
 
 
 def _number_bins(name: str, blocks: pa.Table) -> NumberBins:

@@ -55,16 +55,23 @@ class ChainedImputer:
     def columns(self) -> tuple[str, ...]:
         return self.numbers + self.categories
 
-    def fill(self, df: DataFrame) -> DataFrame:
-        """The table with its gaps filled and marked by ``<target>_imputed``. A column with no value stays null."""
+    def fill(self, df: DataFrame, wanted: Sequence[str] | None = None) -> DataFrame:
+        """The table with its gaps filled and marked by ``<target>_imputed``. A column with no value stays null.
+
+        Targets that are not ``wanted`` still help to predict the others, but keep their gaps in the result.
+        """
+        wanted = wanted or self.targets
         rows = pin(df)
         chain = _Chain.start(self, rows, sets=1)
+        steps = [(target, iteration) for iteration in range(1, self.iterations + 1) for target in chain.known_examples]
+        while steps and steps[-1][0] not in wanted:
+            steps.pop()
         state = chain.first_state(rows)
-        for iteration in range(1, self.iterations + 1):
-            state = chain.advance(state, iteration)
-        completed = cast_columns(state, {name: kind for name, kind in rows.dtypes if name in self.targets})
-        marked = rows.withColumns({f"{name}_imputed": F.isnull(name) for name in self.targets})
-        return replace_from(marked, completed, self.key, self.targets)
+        for target, iteration in steps:
+            state = chain.advance(state, target, iteration)
+        completed = cast_columns(state, {name: kind for name, kind in rows.dtypes if name in wanted})
+        marked = rows.withColumns({f"{name}_imputed": F.isnull(name) for name in wanted})
+        return replace_from(marked, completed, self.key, wanted)
 
     def history(self, df: DataFrame, sets: int, progress: Progress) -> DataFrame:
         """Key, targets and marks after every ``iteration`` of every ``imputation``, both counted from 1.
@@ -78,7 +85,8 @@ class ChainedImputer:
             result = progress.load(f"iteration-{iteration}") if state is None else None
             if result is None:
                 state = state or (pin(chain.dealt(saved[-1])) if saved else chain.first_state(df))
-                state = chain.advance(state, iteration)
+                for target in chain.known_examples:
+                    state = chain.advance(state, target, iteration)
                 result = progress.save(f"iteration-{iteration}", state)
             saved.append(result)
         numbered = (result.withColumn("iteration", F.lit(number)) for number, result in enumerate(saved, start=1))
@@ -130,21 +138,19 @@ class _Chain:
         )
         return self._redrawn(self.dealt(state), dict.fromkeys(self.known_examples), iteration=0)
 
-    def advance(self, state: DataFrame, iteration: int) -> DataFrame:
-        """Refit and redraw each target in turn."""
-        for target in self.known_examples:
-            known, classes = state.where(f"NOT `{target}_imputed`"), 0
-            if target in self.formula.categories:
-                place = self.binning.inputs.index(target)
-                known = known.withColumn(target, F.expr(f"conv(hex(substr({CODES}, {place + 1}, 1)), 16, 10)"))
-                classes = int(self.binning.widths[place])
-            training = TrainingSet(known, self.formula, self.binning, self.tasks).predicting(target, classes)
-            fits = [
-                Fit(replace(self.imputer.forest, seed=_seed(self.imputer.seed, number, iteration, target)), number)
-                for number in range(1, self.sets + 1)
-            ]
-            state = self._redrawn(state, {target: training.fit_all(fits, F.col("imputation"))}, iteration)
-        return state
+    def advance(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
+        """Fit each imputation's forest on the rows where the target is known, and redraw the target's gaps."""
+        known, classes = state.where(f"NOT `{target}_imputed`"), 0
+        if target in self.formula.categories:
+            place = self.binning.sources.index(target)
+            known = known.withColumn(target, F.expr(f"conv(hex(substr({CODES}, {place + 1}, 1)), 16, 10)"))
+            classes = int(self.binning.widths[place])
+        training = TrainingSet(known, self.formula, self.binning, self.tasks).predicting(target, classes)
+        fits = [
+            Fit(replace(self.imputer.forest, seed=_seed(self.imputer.seed, number, iteration, target)), number)
+            for number in range(1, self.sets + 1)
+        ]
+        return self._redrawn(state, {target: training.fit_all(fits, F.col("imputation"))}, iteration)
 
     def _redrawn(self, state: DataFrame, forests: Mapping[str, Sequence[Forest] | None], iteration: int) -> DataFrame:
         return pin(state.mapInArrow(partial(_redraw, self.binning, forests, iteration), state.schema))
@@ -162,7 +168,7 @@ def _redraw(
     if not pieces:
         return
     table = pa.Table.from_batches(pieces)
-    codes = unpack_codes(table[CODES], len(binning.inputs)).copy()
+    codes = unpack_codes(table[CODES], len(binning.sources)).copy()
     hashes, blocks, imputations = (table[name].to_numpy() for name in (HASH, BLOCK, "imputation"))
     columns = dict(zip(table.column_names, table.columns, strict=True))
 
@@ -174,7 +180,7 @@ def _redraw(
             leaves = by_imputation[number - 1].leaf_matrix(codes[rows]) if by_imputation else np.zeros((1, 1), int)
             pools = (blocks[rows].astype(np.int64) << 32) + leaves
             donors[rows] = rows[_draw_donors(pools, gaps[rows], hashes[rows], _seed(iteration, target))]
-        place = binning.inputs.index(target)
+        place = binning.sources.index(target)
         columns[target], codes[:, place] = table[target].take(donors), codes[donors, place]
     yield from pa.table(columns | {CODES: pack_codes(codes)}).cast(table.schema).to_batches()
 

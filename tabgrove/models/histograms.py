@@ -8,6 +8,7 @@ from typing import NamedTuple
 
 import numpy as np
 
+from tabgrove.models.binning import Cut
 from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.trees import SPLIT, SUMMARY, Routes
@@ -19,7 +20,7 @@ NOISE = 1e-10
 
 
 class Chunk(NamedTuple):
-    """Training rows, with each run of rows that agree in inputs and label held once."""
+    """Training rows, with each run of rows that agree in codes and label held once."""
 
     hashes: np.ndarray
     run_starts: np.ndarray | None
@@ -35,26 +36,36 @@ class Chunk(NamedTuple):
         return cls(hashes, starts, codes[starts], labels[starts])
 
 
-class Inputs(NamedTuple):
-    """The inputs of a training set, which of them trees may use, and the label's classes (0 for an amount)."""
+class Coding(NamedTuple):
+    """The shape of a training set's codes, which of them trees may use, and the label's classes (0 for an amount)."""
 
     widths: np.ndarray
-    unordered: np.ndarray
+    cuts: np.ndarray
+    input_counts: np.ndarray
     usable: np.ndarray
     classes: int
 
 
+class Layout(NamedTuple):
+    """Tries by nodes: the code tried, a mask of its inputs that were drawn, and its first histogram column."""
+
+    tried: np.ndarray
+    drawn: np.ndarray
+    first_columns: np.ndarray
+    columns: int
+
+
 @dataclass(frozen=True)
 class Frontier:
     """The nodes of a batch of trees that are looking for a split.
 
-    Its histogram has a column for every bin of every input that a node tries. The rows are the count of each
+    Its histogram has a column for every bin of every code that a node tries. The rows are the count of each
     class, or for an amount its count, sum and, if the trees are to be pruned, sum of squares. Histograms of
     different rows add up, which is what lets any number of tasks share the work.
     """
 
     settings: ForestSettings
-    inputs: Inputs
+    coding: Coding
     tree_seeds: np.ndarray
     routes: Routes
     nodes: np.ndarray
@@ -63,27 +74,34 @@ class Frontier:
 
     @property
     def channels(self) -> int:
-        return self.inputs.classes or (3 if self.settings.complexity else 2)
+        return self.coding.classes or (3 if self.settings.complexity else 2)
 
     @property
     def expected_cells(self) -> float:
-        usable = self.inputs.usable
+        usable = self.coding.usable
         tries = len(usable[: self.settings.features_per_split])
-        return len(self.nodes) * tries * self.inputs.widths[usable].mean() * self.channels
-
-    def layout(self) -> tuple[np.ndarray, np.ndarray, int]:
-        """The inputs tried and the first histogram column of each, both tries by nodes; and the column count."""
-        usable = self.inputs.usable
-        lots = scramble(self.node_seeds[:, None] ^ derive_seeds(0, len(usable)))
-        tried = np.ascontiguousarray(usable[lots.argsort(axis=1)[:, : self.settings.features_per_split]].T)
-        widths = self.inputs.widths[tried]
-        return tried, widths.cumsum().reshape(widths.shape) - widths, int(widths.sum())
+        return len(self.nodes) * tries * self.coding.widths[usable].mean() * self.channels
+
+    def layout(self) -> Layout:
+        """Draw each node's inputs, and make room for the codes that carry them."""
+        usable, wanted = self.coding.usable, self.settings.features_per_split
+        counts = self.coding.input_counts[usable]
+        firsts = counts.cumsum() - counts
+        lots = scramble(self.node_seeds[:, None] ^ derive_seeds(0, counts.sum()))
+        order = np.minimum.reduceat(lots, firsts, axis=1).argsort(axis=1)[:, :wanted]
+        won = lots <= np.sort(lots, axis=1)[:, :wanted][:, -1:]
+        masks = np.add.reduceat(won << (np.arange(counts.sum()) - firsts.repeat(counts)), firsts, axis=1)
+
+        tried = np.ascontiguousarray(usable[order].T)
+        widths = self.coding.widths[tried]
+        first_columns = widths.cumsum().reshape(widths.shape) - widths
+        return Layout(tried, np.take_along_axis(masks, order, axis=1).T, first_columns, int(widths.sum()))
 
     def tally(self, chunks: Iterable[Chunk]) -> np.ndarray:
         """The flattened histogram of some training rows."""
-        tried, first_columns, columns = self.layout()
+        tried, _, first_columns, columns = self.layout()
         histogram = np.zeros(self.channels * columns)
-        places = np.full(len(self.routes.inputs), -1)
+        places = np.full(len(self.routes.tested), -1)
         places[self.nodes] = np.arange(len(self.nodes))
 
         for chunk in chunks:
@@ -92,14 +110,14 @@ class Frontier:
             if len(searching := np.flatnonzero(place >= 0)) < len(place):
                 place, rows, counts = place.take(searching), rows.take(searching), counts.take(searching)
             row_starts = rows * chunk.codes.shape[1]
-            if self.inputs.classes:
+            if self.coding.classes:
                 entries = [((chunk.labels.astype(np.intp) * columns).take(rows), counts)]
             else:
                 entries = [(p * columns, counts * (chunk.labels**p).take(rows)) for p in range(self.channels)]
 
-            for inputs, first_column in zip(tried, first_columns, strict=True):
+            for code, first_column in zip(tried, first_columns, strict=True):
                 column = first_column.take(place)
-                column += chunk.codes.take(inputs.take(place) + row_starts)
+                column += chunk.codes.take(code.take(place) + row_starts)
                 for channel_start, amounts in entries:
                     np.add.at(histogram, column + channel_start, amounts)
         return histogram
@@ -118,59 +136,60 @@ class Frontier:
 
     def best_splits(self, histogram: np.ndarray) -> np.ndarray:
         """Each node's best split, given the histogram of all rows. A gain of 0 means that it has none."""
-        tried, first_columns, _ = self.layout()
+        tried, drawn, first_columns, _ = self.layout()
         histogram = histogram.reshape(self.channels, -1)
-        candidates = np.zeros(tried.shape, SPLIT)
-        shapes = 2 * self.inputs.widths[tried] + self.inputs.unordered[tried]
-        for shape in np.flatnonzero(np.bincount(shapes.ravel())):
-            alike = shapes == shape
-            width, unordered = divmod(shape, 2)
-            bins = histogram.take(first_columns[alike] + np.arange(width)[:, None], axis=1)
-            candidates[alike] = self._best_cuts(bins, unordered, self.sample_rows[alike.nonzero()[1]])
-        candidates["input"] = tried
-        return candidates[_first_best(candidates["gain"]), np.arange(len(self.nodes))]
-
-    def _best_cuts(self, bins: np.ndarray, unordered: bool, sample_rows: np.ndarray) -> np.ndarray:
-        """The best cut of each of many histograms of one width, given as channels by bins by histograms.
+        gains, right_bins = np.zeros(tried.shape), np.zeros(tried.shape, np.int64)
+        wholes, lefts = np.zeros((2, self.channels, *tried.shape))
+        for code in np.unique(tried):
+            tries, nodes = at = np.nonzero(tried == code)
+            bins = histogram.take(first_columns[at] + np.arange(self.coding.widths[code])[:, None], axis=1)
+            found = self._best_cuts(bins, self.coding.cuts[code], drawn[at], self.sample_rows[nodes])
+            gains[at], right_bins[at], wholes[:, tries, nodes], lefts[:, tries, nodes] = found
+
+        best = _first_best(gains), np.arange(len(self.nodes))
+        whole, left = wholes[:, *best], lefts[:, *best]
+        splits = np.zeros(len(self.nodes), SPLIT)
+        splits["gain"], splits["code"], splits["right_bins"] = gains[best], tried[best], right_bins[best]
+        splits["whole"], splits["left"], splits["right"] = map(self._summary, (whole, left, whole - left))
+        return splits
+
+    def _best_cuts(
+        self, bins: np.ndarray, kind: Cut, drawn: np.ndarray, sample_rows: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For one code's histograms (channels by bins by nodes): gain, mask, and whole and left tallies of each cut.
 
         Levels are first put in order of their mean label, where the best set of levels is known to be a prefix.
         With more than two classes, the share of the commonest class stands in for the mean.
         """
-        _, width, count = bins.shape
-        every = np.arange(count)
-        order = np.arange(width)[:, None]
-        if unordered:
+        every = np.arange(bins.shape[2])
+        order = places = np.arange(bins.shape[1])[:, None]
+        if kind == Cut.ANY_SET:
             rows, sums = self._moments(bins)
             leading = sums[sums.sum(axis=1).argmax(axis=0), :, every].T
-            order = np.where(rows > 0, leading / rows.clip(min=1), np.inf).argsort(axis=0, kind="stable")
+            order = np.where(rows > 0, leading / np.maximum(rows, 1), np.inf).argsort(axis=0, kind="stable")
             bins = bins[:, order, every]
+        whole = bins.sum(axis=1, keepdims=True)
+        left = whole - bins if kind == Cut.ONE_BIN else bins.cumsum(axis=1)
 
-        running = bins.cumsum(axis=1)
-        left_rows, left_sums = self._moments(running)
-        node_rows = left_rows[-1]
-        right_rows, right_sums = node_rows - left_rows, left_sums[:, -1:] - left_sums
-        left_means = left_sums / left_rows.clip(min=1)
-        distance = np.square(left_means - right_sums / right_rows.clip(min=1)).sum(axis=0)
+        (node_rows, node_sums), (left_rows, left_sums) = self._moments(whole), self._moments(left)
+        right_rows, node_means = node_rows - left_rows, node_sums / np.maximum(node_rows, 1)
+        gains = np.square(left_sums - left_rows * node_means).sum(axis=0)
+        gains *= node_rows / np.maximum(left_rows * right_rows, 1)
         # A root learns the size of its tree's sample only now.
         min_leaf = self.settings.min_leaf_fraction * np.maximum(sample_rows, node_rows)
-        allowed = (
-            (node_rows >= self.settings.min_split_rows)
-            & (np.minimum(left_rows, right_rows) >= min_leaf.clip(min=self.settings.min_leaf_rows))
-            & (distance > np.square(NOISE * left_means[0, -1]))
+        gains *= (
+            (np.minimum(left_rows, right_rows) >= np.maximum(min_leaf, self.settings.min_leaf_rows))
+            & (gains > node_rows * np.square(NOISE * node_means[0]))
+            & (node_rows >= self.settings.min_split_rows)
+            & ((drawn >> places if kind == Cut.ONE_BIN else drawn) & 1 == 1)
         )
-        gains = allowed * distance * left_rows * right_rows / node_rows.clip(min=1)
         cut = _first_best(gains)
 
-        goes_right = np.arange(width)[:, None] > cut
-        if unordered:
+        goes_right = places == cut if kind == Cut.ONE_BIN else places > cut
+        if kind == Cut.ANY_SET:
             # Levels that this node has not seen follow the larger side.
-            unseen = np.diff(left_rows, axis=0, prepend=0) == 0
-            goes_right &= ~unseen | (right_rows > left_rows)[cut, every]
-        cuts = np.zeros(count, SPLIT)
-        cuts["gain"], cuts["right_bins"] = gains[cut, every], (goes_right << order).sum(axis=0)
-        whole, left = running[:, -1], running[:, cut, every]
-        cuts["whole"], cuts["left"], cuts["right"] = map(self._summary, (whole, left, whole - left))
-        return cuts
+            goes_right &= (rows[order, every] > 0) | (right_rows > left_rows)[cut, every]
+        return gains[cut, every], (goes_right << order).sum(axis=0), whole[:, 0], left[:, cut, every]
 
     def _moments(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row counts and label sums.
@@ -178,13 +197,13 @@ class Frontier:
         Gini impurity is the squared error of the class indicators, so one rule serves classes and amounts.
         With two classes, the second indicator alone gives exactly half of it.
         """
-        if not self.inputs.classes:
+        if not self.coding.classes:
             return tallies[0], tallies[1:2]
-        return tallies.sum(axis=0), tallies[1:] if self.inputs.classes == 2 else tallies
+        return tallies.sum(axis=0), tallies[1:] if self.coding.classes == 2 else tallies
 
     def _summary(self, tallies: np.ndarray) -> np.ndarray:
         rows, sums = self._moments(tallies)
-        if self.inputs.classes:
+        if self.coding.classes:
             squares = sums.sum(axis=0)
         else:
             squares = tallies[2] if self.settings.complexity else np.inf

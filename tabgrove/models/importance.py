@@ -14,13 +14,13 @@ from tabgrove.operators.ordering import dense_rank_label
 def gini_decreases(spark: SparkSession, forest: Forest) -> DataFrame:
     """The row-weighted Gini ``decrease`` from all splits on each ``feature`` in each ``tree``; 0 if unused."""
     features = forest.formula.features
-    feature_of_input = np.array([features.index(name) for name in forest.binning.inputs])
+    feature_of_code = np.array([features.index(name) for name in forest.binning.sources])
     tables = []
     for batch in forest.batches:
         splits = batch.nodes[batch.nodes["gain"] > 0]
         table = np.zeros((batch.count, len(features)))
         # Gains are in squared error of the 0/1 label, which is half the Gini impurity.
-        np.add.at(table, (splits["tree"], feature_of_input[splits["input"]]), 2 * splits["gain"])
+        np.add.at(table, (splits["tree"], feature_of_code[splits["code"]]), 2 * splits["gain"])
         tables.append(table)
     decreases = np.concatenate(tables)
     trees, places = np.indices(decreases.shape).reshape(2, -1)

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tabgrove.models.binning import Binning, fit_binning, unpack_codes
 from tabgrove.models.forest import Forest, chunks
 from tabgrove.models.formula import Formula
-from tabgrove.models.histograms import Chunk, Frontier, Inputs
+from tabgrove.models.histograms import Chunk, Coding, Frontier
 from tabgrove.models.sampling import derive_seeds
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.trees import SPLIT, Trees
@@ -36,8 +36,9 @@ ROWS_PER_TASK = 1_000_000
 TREES_PER_BATCH = 25
 # Trees travel to every task, at about 50 bytes a node once fitted.
 MAX_NODES = 5_000_000
-# Up to this many histogram cells from all tasks together are added up without a shuffle.
+# A level within both limits, counting the cells of all tasks, is not worth a shuffle and is added up directly.
 MAX_COLLECTED_CELLS = 2_000_000
+MAX_COLLECTED_BATCHES = 40
 
 
 class Fit(NamedTuple):
@@ -69,8 +70,8 @@ class TrainingSet:
         rows = self.rows.select(
             CODES, HASH, F.expr(f"double(`{self.formula.label}`)"), F.lit(0) if part is None else part
         ).toDF(CODES, HASH, "label", PART)
-        usable = np.flatnonzero(np.isin(self.binning.inputs, self.formula.features))
-        inputs = Inputs(self.binning.widths, self.binning.unordered, usable, self.formula.classes)
+        usable = np.flatnonzero(np.isin(self.binning.sources, self.formula.features))
+        coding = Coding(self.binning.widths, self.binning.cuts, self.binning.input_counts, usable, self.formula.classes)
 
         owners, batches = [], []
         for owner, fit in enumerate(fits):
@@ -84,7 +85,7 @@ class TrainingSet:
                 raise ValueError(f"The trees outgrew {MAX_NODES:,} nodes; lower the depth or raise the leaf size.")
             level = {}
             for number, (owner, batch) in enumerate(zip(owners, batches, strict=True)):
-                if frontier := _frontier(batch, fits[owner].settings, inputs, depth):
+                if frontier := _frontier(batch, fits[owner].settings, coding, depth):
                     level[number] = (fits[owner], frontier)
             if not level:
                 break
@@ -97,7 +98,8 @@ class TrainingSet:
     def _find_splits(self, rows: DataFrame, level: Level) -> list[tuple[int, np.ndarray]]:
         """One pass over the rows: the best splits for each batch of trees that has any rows."""
         tallies = rows.mapInArrow(partial(_tally_rows, level), "batch int, filled binary, cells binary")
-        if self.tasks * sum(frontier.expected_cells for _, frontier in level.values()) <= MAX_COLLECTED_CELLS:
+        cells = self.tasks * sum(frontier.expected_cells for _, frontier in level.values())
+        if cells <= MAX_COLLECTED_CELLS and len(level) <= MAX_COLLECTED_BATCHES:
             chosen = _choose_splits(level, tallies.toArrow().sort_by("batch").to_batches())
         else:
             by_batch = tallies.repartitionById(min(len(level), self.tasks), "batch").sortWithinPartitions("batch")
@@ -163,14 +165,14 @@ def fit_forest(df: DataFrame, formula: Formula, settings: ForestSettings) -> For
         return training.fit(settings)
 
 
-def _frontier(trees: Trees, settings: ForestSettings, inputs: Inputs, depth: int) -> Frontier | None:
+def _frontier(trees: Trees, settings: ForestSettings, coding: Coding, depth: int) -> Frontier | None:
     """The nodes at this depth that may split, if any. Roots always search, which is how they get their counts."""
     nodes = np.flatnonzero((trees.nodes["depth"] == depth) & (depth == 0 or trees.may_split(settings)))
     if not len(nodes):
         return None
     sample = trees.roots["rows"][trees.nodes["tree"][nodes]]
     seeds = trees.nodes["seed"]
-    return Frontier(settings, inputs, seeds[: trees.count].copy(), trees.routes(), nodes, seeds[nodes], sample)
+    return Frontier(settings, coding, seeds[: trees.count].copy(), trees.routes(), nodes, seeds[nodes], sample)
 
 
 def _tally_rows(level: Level, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

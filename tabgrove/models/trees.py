@@ -19,20 +19,20 @@ NODE = np.dtype(
         ("seed", "u8"),
         *SUMMARY.descr,
         ("gain", "f8"),
-        ("input", "i2"),
+        ("code", "i2"),
         ("right_bins", "i8"),
         ("left_child", "i4"),
     ]
 )
 SPLIT = np.dtype(
-    [("gain", "f8"), ("input", "i2"), ("right_bins", "i8"), ("whole", SUMMARY), ("left", SUMMARY), ("right", SUMMARY)]
+    [("gain", "f8"), ("code", "i2"), ("right_bins", "i8"), ("whole", SUMMARY), ("left", SUMMARY), ("right", SUMMARY)]
 )
 
 
 class Routes(NamedTuple):
     """The part of a batch of trees that sends rows down it."""
 
-    inputs: np.ndarray
+    tested: np.ndarray
     right_bins: np.ndarray
     left_children: np.ndarray
     depth: int
@@ -41,7 +41,7 @@ class Routes(NamedTuple):
         """The leaves reached from ``nodes`` by the rows that begin at ``row_starts`` in the flat ``codes``."""
         for _ in range(self.depth):
             side = self.right_bins.take(nodes)
-            side >>= codes.take(self.inputs.take(nodes) + row_starts)
+            side >>= codes.take(self.tested.take(nodes) + row_starts)
             side &= 1
             side += self.left_children.take(nodes)
             nodes = side
@@ -52,8 +52,8 @@ class Routes(NamedTuple):
 class Trees:
     """Binary trees whose roots are the first ``count`` nodes; children always come after their parent.
 
-    A split sends the bins in its ``right_bins`` mask to the node after its left child. A leaf has an empty mask
-    and is its own left child, so rows can take the same number of steps without any test for having arrived.
+    A split tests one ``code`` and sends the bins in its ``right_bins`` mask to the node after its left child.
+    A leaf has an empty mask and is its own left child, so all rows can take the same number of steps.
     """
 
     nodes: np.ndarray
@@ -72,7 +72,7 @@ class Trees:
         return self.nodes[: self.count]
 
     def routes(self) -> Routes:
-        columns = (self.nodes[name].copy() for name in ("input", "right_bins", "left_child"))
+        columns = (self.nodes[name].copy() for name in ("code", "right_bins", "left_child"))
         return Routes(*columns, depth=int(self.nodes["depth"][self.nodes["right_bins"] != 0].max(initial=-1)) + 1)
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
@@ -106,7 +106,7 @@ class Trees:
         for name in SUMMARY.names:
             nodes[name][searched] = splits["whole"][name]
             children[name][0::2], children[name][1::2] = chosen["left"][name], chosen["right"][name]
-        for name in ("gain", "input", "right_bins"):
+        for name in ("gain", "code", "right_bins"):
             nodes[name][parents] = chosen[name]
         nodes["left_child"][parents] = children["left_child"][0::2]
         return replace(self, nodes=nodes)

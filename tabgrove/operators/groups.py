@@ -56,6 +56,11 @@ def attach_group_size(df: DataFrame, keys: Sequence[str], name: str = "group_siz
     return join_many_keys(df, sizes.withColumn(name, F.col(GROUP_ROWS)), keys)
 
 
+def ratio_to_group_mean(df: DataFrame, column: str, mean: str, name: str) -> DataFrame:
+    """Add a value's ratio to its group's ``mean``, a column joined from ``group_mean``. A mean of 0 gives null."""
+    return df.withColumn(name, F.try_divide(column, mean))
+
+
 def infrequent_levels(df: DataFrame, column: str, max_count: int, by: Sequence[str] = ()) -> DataFrame:
     """The values that occur on at most ``max_count`` rows, with that number as ``n``."""
     counts = drop_incomplete(df, [*by, column]).groupBy(*by, column).agg(F.expr("count(*) AS n"))

@@ -69,6 +69,11 @@ def fill_group_mode(
     return fill_from(df, column, mode_fills(stats_from or df, column, keys, order))
 
 
+def replace_sentinel_with_mean(df: DataFrame, column: str, mean: str, sentinel: float = 0) -> DataFrame:
+    """Replace an impossible value with its group's ``mean``, a column joined from ``groups.group_mean``."""
+    return update_where(df, column, F.col(column) == sentinel, F.col(mean))
+
+
 def fill_cohort_median(df: DataFrame, column: str, cohort: Column) -> DataFrame:
     """Fill the gaps of one cohort with its median and leave all other rows alone."""
     joined = join_few_keys(df, median_fills(df.where(cohort), column).withColumnRenamed(FILL, "_fill"), ())

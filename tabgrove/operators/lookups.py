@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tabgrove.operators.cleaning import drop_incomplete
+
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
 HOT_KEYS = 1_000
@@ -49,7 +51,10 @@ def join_many_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> D
     """
     keys = list(keys)
     values = [name for name in lookup.columns if name not in (*keys, GROUP_ROWS)]
+    lookup = drop_incomplete(lookup, keys)
     if GROUP_ROWS in lookup.columns:
+        # Both readers of the lookup now need the same columns, so Spark computes it once for the two.
+        lookup = lookup.where(f"{GROUP_ROWS} >= 0")
         hot = _most_frequent(lookup, keys)
     else:
         counts = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))

@@ -36,15 +36,14 @@ def with_range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     sample = keys.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / max(df.count(), 1)), seed=0)
     cuts = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0)"
     text, count = sample.selectExpr(f"to_json({cuts})", f"size({cuts})").first()
-
     boundaries = F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType))
-    strides = F.lit([1 << bit for bit in reversed(range(max(count.bit_length(), 1)))])
-
-    def advance(block: Column, stride: Column) -> Column:
-        ahead = block + stride
-        return F.when(F.get(boundaries, ahead - 1) <= F.col("_key"), ahead).otherwise(block)
 
-    return df.select("*", key).withColumn(BLOCK, F.aggregate(strides, F.lit(0), advance)).drop("_key")
+    # A binary search with one projection per step, which unlike a lambda expression stays in generated code.
+    blocked = df.select("*", key, boundaries.alias("_cuts"), F.lit(0).alias(BLOCK))
+    for bit in reversed(range(count.bit_length())):
+        ahead = f"{BLOCK} + {1 << bit}"
+        blocked = blocked.withColumn(BLOCK, F.expr(f"if(get(_cuts, {ahead} - 1) <= _key, {ahead}, {BLOCK})"))
+    return blocked.drop("_key", "_cuts")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:

@@ -9,14 +9,13 @@ from tabgrove.operators import contingency, distributions
 from tabgrove.operators.cleaning import drop_incomplete
 from tabgrove.operators.reshaping import stack_columns
 from tabgrove.plans.passengers import columns
-from tabgrove.plans.passengers.columns import OUTCOMES
-from tabgrove.plans.passengers.imputation import chained_forest_imputation
+from tabgrove.plans.passengers.columns import OUTCOMES, THIRD_CLASS_FROM_S
+from tabgrove.plans.passengers.imputation import impute_by_forests
 from tabgrove.plans.passengers.profiles import BELOW_FARE_CAP
 from tabgrove.sources.tables import read_pooled, read_table
 
 CROSSTAB_VARIABLES = ("sex", "pclass", "embarked", "parch", "child")
 BINNED_PAIRS = (("survived", "age"), ("survived", "fare"), ("age", "fare"))
-THIRD_CLASS_FROM_S = "pclass = 3 AND embarked = 'S'"
 
 
 def outcome_crosstabs(train: DataFrame) -> DataFrame:
@@ -88,4 +87,4 @@ def age_densities(completed: DataFrame) -> DataFrame:
 
 def age_density_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age histogram before and after forest imputation. The two should look alike."""
-    return age_densities(chained_forest_imputation(spark, data_dir))
+    return age_densities(impute_by_forests(read_pooled(spark, data_dir, "passenger"), ["age"]))

@@ -19,6 +19,8 @@ from tabgrove.functions.text import (
 # A passenger id is unique only within its table.
 KEY = ("split", "passenger_id")
 OUTCOMES = (0, 1)
+# The largest cohort, and the one that most missing fares belong to.
+THIRD_CLASS_FROM_S = "pclass = 3 AND embarked = 'S'"
 
 # Ordinal codes. Ports are numbered by their distance from the start of the voyage.
 SEX_CODES = {"female": 0, "male": 1}

@@ -15,10 +15,11 @@ from tabgrove.functions.text import composite_key, prefix_category
 from tabgrove.models.chained_imputation import ChainedImputer
 from tabgrove.operators.cleaning import sentinel_to_null
 from tabgrove.operators.groups import collapse_infrequent, infrequent_levels
-from tabgrove.operators.imputation import fill_group_mean, fill_group_median
+from tabgrove.operators.imputation import fill_from, fill_group_mean, fill_group_median, mean_fills, median_fills
 from tabgrove.operators.ordering import consecutive_groups
 from tabgrove.plans.passengers import columns
 from tabgrove.plans.passengers.columns import KEY, SMALL_FAMILY
+from tabgrove.runtime import concurrently, pin
 from tabgrove.sources.tables import read_pooled
 
 ADULT_AGE = 18
@@ -68,10 +69,15 @@ def numeric_features(passengers: DataFrame) -> DataFrame:
         .transform(sentinel_to_null, "fare", 0)
         .select(*shown, "ticket_number")
     )
+    grouped, fares, ages = concurrently(
+        passengers.sparkSession,
+        lambda: with_ticket_groups(coded),
+        lambda: pin(median_fills(coded, "fare", ["split", "family"])),
+        lambda: pin(mean_fills(coded, "age", ["split", "title"])),
+    )
     return (
-        with_ticket_groups(coded)
-        .transform(fill_group_median, "fare", ["split", "family"], stats_from=coded)
-        .transform(fill_group_mean, "age", ["split", "title"], stats_from=coded)
+        grouped.transform(fill_from, "fare", fares)
+        .transform(fill_from, "age", ages)
         .select(*shown, "ticket_number", "ticket_group", "group_size")
     )
 
@@ -126,7 +132,7 @@ def categorical_features(passengers: DataFrame) -> DataFrame:
 
     Imputed decks only help to predict age; the table shows the decks as they were recorded.
     """
-    completed = AGE_AND_DECK_IMPUTER.fill(repaired_passengers(passengers))
+    completed = AGE_AND_DECK_IMPUTER.fill(repaired_passengers(passengers), wanted=["age"])
     return with_life_stage(completed).select(
         *KEY,
         "survived",
@@ -138,7 +144,7 @@ def categorical_features(passengers: DataFrame) -> DataFrame:
         "family",
         "family_band",
         "alone",
-        F.expr("if(deck_imputed, NULL, deck) AS deck"),
+        "deck",
         "embarked",
         "fare",
         "age",

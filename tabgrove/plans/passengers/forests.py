@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabgrove.models import importance, out_of_bag
+from tabgrove.models import importance, metrics, out_of_bag
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
 from tabgrove.models.settings import ForestSettings
@@ -89,3 +89,10 @@ def oob_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The voting forest's out-of-bag error as trees are added, which shows when more stop helping."""
     forest, features = fit_voting_forest(read_pooled(spark, data_dir, "passenger"))
     return out_of_bag.oob_error_curve(forest, spread(features).where(IS_TRAIN))
+
+
+def oob_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which outcome the voting forest gets wrong, judged on each train row by the trees that left it out."""
+    forest, features = fit_voting_forest(read_pooled(spark, data_dir, "passenger"))
+    judged = spread(features).where(IS_TRAIN).withColumn("predicted", out_of_bag.oob_prediction(forest))
+    return metrics.confusion_matrix(judged, "survived", "predicted")

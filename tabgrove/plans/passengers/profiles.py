@@ -11,7 +11,8 @@ from tabgrove.operators.ordering import head_rows
 from tabgrove.operators.reshaping import union_by_name
 from tabgrove.operators.sketches import frequent_values
 from tabgrove.plans.passengers import columns
-from tabgrove.plans.passengers.features import with_ticket_groups
+from tabgrove.plans.passengers.features import categorical_features, numeric_features, with_ticket_groups
+from tabgrove.runtime import pin
 from tabgrove.sources.schemas import PASSENGER_TRAIN
 from tabgrove.sources.tables import read_pooled, read_splits, read_table, read_train
 
@@ -74,6 +75,28 @@ def correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.correlation_matrix(coded, [*NUMBERS, *derived])
 
 
+def _filled_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return numeric_features(read_train(spark, data_dir, "passenger")).drop(*columns.KEY)
+
+
+def filled_feature_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of every numeric training feature after coding and filling, as a model will see it."""
+    features = pin(_filled_features(spark, data_dir))
+    return profiling.numeric_summary(features, features.columns)
+
+
+def filled_feature_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations among the label and the finished numeric features, which show the redundant ones."""
+    features = _filled_features(spark, data_dir)
+    return profiling.correlation_matrix(features, features.columns)
+
+
+def imputed_missing_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The gaps that remain in the categorical feature table after all repairs and imputation."""
+    features = categorical_features(read_pooled(spark, data_dir, "passenger"))
+    return profiling.missing_patterns(features.drop(*columns.KEY))
+
+
 def ticket_group_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many values each travelling group of the training table has in every column."""
     train = read_train(spark, data_dir, "passenger")

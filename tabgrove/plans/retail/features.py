@@ -11,8 +11,8 @@ from tabgrove.functions.text import prefix_category
 from tabgrove.models.formula import Formula
 from tabgrove.operators import encoding
 from tabgrove.operators.cleaning import update_where
-from tabgrove.operators.groups import group_mean
-from tabgrove.operators.imputation import fill_from, mode_fills
+from tabgrove.operators.groups import group_mean, ratio_to_group_mean
+from tabgrove.operators.imputation import fill_from, mode_fills, replace_sentinel_with_mean
 from tabgrove.operators.lookups import join_many_keys
 from tabgrove.operators.ordering import split_by_position
 from tabgrove.operators.reshaping import union_by_name
@@ -33,6 +33,23 @@ NON_CONSUMABLE = "NC"
 SALES_YEAR = 2013
 DEFAULT_OUTLET_SIZE = "Small"
 
+FEATURE_COLUMNS = (
+    *KEY,
+    "item_identifier",
+    "item_fat_content",
+    "item_visibility",
+    "item_weight",
+    "item_type",
+    "item_mrp",
+    "outlet_identifier",
+    "outlet_size",
+    "outlet_location_type",
+    "outlet_type",
+    "mean_visibility",
+    "general_type",
+    "open_years",
+    "item_outlet_sales",
+)
 SALES = Formula(
     label="item_outlet_sales",
     key=KEY,
@@ -72,25 +89,21 @@ def sales_features(listings: DataFrame, means: DataFrame | None = None, sizes: D
     ``mean_visibility`` is the visibility relative to that mean.
     """
     sized = fill_from(listings, "outlet_size", sizes or outlet_size_modes(listings))
-    visibility = F.expr("if(item_visibility = 0, avg_visibility, item_visibility)")
-    features = join_many_keys(sized, means or item_means(listings), ["item_identifier"]).select(
-        *KEY,
-        "item_identifier",
-        recode_values("item_fat_content", FAT_CONTENT_SYNONYMS).alias("item_fat_content"),
-        visibility.alias("item_visibility"),
-        F.coalesce("item_weight", "avg_weight").alias("item_weight"),
-        "item_type",
-        "item_mrp",
-        "outlet_identifier",
-        F.coalesce("outlet_size", F.lit(DEFAULT_OUTLET_SIZE)).alias("outlet_size"),
-        "outlet_location_type",
-        "outlet_type",
-        F.try_divide(visibility, "avg_visibility").alias("mean_visibility"),
-        prefix_category("item_identifier", 2).alias("general_type"),
-        linear_feature({"outlet_establishment_year": -1}, constant=SALES_YEAR).alias("open_years"),
-        "item_outlet_sales",
+    derived = {
+        "item_weight": F.coalesce("item_weight", "avg_weight"),
+        "item_fat_content": recode_values("item_fat_content", FAT_CONTENT_SYNONYMS),
+        "general_type": prefix_category("item_identifier", 2),
+        "open_years": linear_feature({"outlet_establishment_year": -1}, constant=SALES_YEAR),
+    }
+    return (
+        join_many_keys(sized, means or item_means(listings), ["item_identifier"])
+        .withColumns(derived)
+        .fillna({"outlet_size": DEFAULT_OUTLET_SIZE})
+        .transform(replace_sentinel_with_mean, "item_visibility", "avg_visibility")
+        .transform(ratio_to_group_mean, "item_visibility", "avg_visibility", "mean_visibility")
+        .transform(update_where, "item_fat_content", F.col("general_type") == NON_CONSUMABLE, NON_CONSUMABLE)
+        .select(*FEATURE_COLUMNS)
     )
-    return update_where(features, "item_fat_content", F.col("general_type") == NON_CONSUMABLE, NON_CONSUMABLE)
 
 
 def retail_sales_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import atexit
 import re
 import tempfile
+import threading
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -14,6 +15,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_FOLDER_LOCK = threading.Lock()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +24,9 @@ SESSION_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Forests run the same few plans many times over; these two keep their generated code from being recompiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # The streams never expire their state, so it must not have to fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -41,7 +46,7 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
         "spark.python.unix.domain.socket.enabled": "true",
     }
     return build_session(settings={**local, **(settings or {})})
@@ -53,15 +58,16 @@ def shared_folder(spark: SparkSession) -> str:
     Only a local session may leave it unset. It then gets a temporary folder that lasts as long as the process.
     """
     context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
-            raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
-        own = tempfile.TemporaryDirectory(prefix="tabgrove-", ignore_cleanup_errors=True)
-        atexit.register(own.cleanup)
-        folder = own.name
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
+    with _FOLDER_LOCK:
+        folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
+        if not folder:
+            if not re.fullmatch(r"local(\[.*\])?", context.master):
+                raise RuntimeError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share.")
+            own = tempfile.TemporaryDirectory(prefix="tabgrove-", ignore_cleanup_errors=True)
+            atexit.register(own.cleanup)
+            folder = own.name
+        if context.getCheckpointDir() is None:
+            context.setCheckpointDir(folder)
     return folder
 
 
