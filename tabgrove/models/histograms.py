@@ -87,7 +87,7 @@ class Frontier:
         usable, wanted = self.coding.usable, self.settings.features_per_split
         counts = self.coding.input_counts[usable]
         firsts = counts.cumsum() - counts
-        lots = scramble(self.node_seeds[:, None] ^ derive_seeds(0, counts.sum()))
+        lots = scramble(self.node_seeds[:, None] ^ scramble(np.arange(counts.sum())))
         order = np.minimum.reduceat(lots, firsts, axis=1).argsort(axis=1)[:, :wanted]
         won = lots <= np.sort(lots, axis=1)[:, :wanted][:, -1:]
         masks = np.add.reduceat(won << (np.arange(counts.sum()) - firsts.repeat(counts)), firsts, axis=1)

@@ -8,9 +8,8 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
-from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import RandomForestRegressor
 
 from tabgrove.models import importance, out_of_bag, training
 from tabgrove.models.binning import MAX_LEVELS, NUMBER_BINS, fit_binning
@@ -185,8 +184,9 @@ def test_probabilities_are_close_to_those_of_mllib(table):
     complete = table.dropna()
     forest = fit_forest(complete, replace(CLASS, categories=()), ForestSettings(200, 3, features_per_split=1))
     rows = VectorAssembler(inputCols=["x", "z"], outputCol="features").transform(complete)
-    mllib = RandomForestClassifier(labelCol="flag", numTrees=200, maxDepth=3, featureSubsetStrategy="1", seed=1)
-    both = mllib.fit(rows).transform(rows).select(vector_to_array("probability")[1], forest.prediction())
+    # MLlib's classifier merges leaves of the same class. Its regressor splits a 0/1 label alike and keeps them.
+    mllib = RandomForestRegressor(labelCol="flag", numTrees=200, maxDepth=3, featureSubsetStrategy="1", seed=1)
+    both = mllib.fit(rows).transform(rows).select("prediction", forest.prediction())
     assert np.mean([abs(theirs - ours) for theirs, ours in both.collect()]) < 0.03
 
 
