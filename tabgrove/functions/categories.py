@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import json
+from collections.abc import Iterable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
@@ -11,6 +12,11 @@ from pyspark.sql import functions as F
 from tabgrove.functions.text import prefix_category
 
 
+def array_literal(values: Iterable[Any], data_type: str) -> Column:
+    """A constant array, handed to the JVM in one call rather than one per element."""
+    return F.from_json(F.lit(json.dumps(list(values))), f"array<{data_type}>")
+
+
 def map_codes(value: Column | str, codes: Mapping[Any, Any], default: Any = None) -> Column:
     """Look a value up in ``codes``. Unlisted and missing values give ``default``."""
     table = F.create_map(*(F.lit(item) for pair in codes.items() for item in pair))
@@ -18,9 +24,11 @@ def map_codes(value: Column | str, codes: Mapping[Any, Any], default: Any = None
     return code if default is None else F.coalesce(code, F.lit(default))
 
 
-def recode_values(value: Column | str, synonyms: Mapping[Any, Any]) -> Column:
+def recode_values(value: Column, synonyms: Mapping[Any, Any]) -> Column:
     """Replace the listed values and keep all others."""
-    return F.coalesce(map_codes(value, synonyms), value)
+    # With the value twice in the condition, Spark computes it once and shares it with both branches.
+    listed = value.isNotNull() & value.isin(list(synonyms))
+    return F.when(listed, map_codes(value, synonyms)).otherwise(value)
 
 
 def initial_code(text: Column | str, codes: Mapping[str, int], default: int = -1) -> Column:

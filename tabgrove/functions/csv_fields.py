@@ -18,16 +18,21 @@ DECIMAL = r"\A-?[0-9]+(\.[0-9]+)?([eE][-+]?[0-9]+)?\z"
 MISSING_MARKER = "NA"
 
 
-def line_text(raw_line: Column | str) -> Column:
+def line_text(raw_line: Column) -> Column:
     """The line without one trailing carriage return; null if nothing is left."""
-    return F.nullif(F.regexp_replace(raw_line, r"\r\z", ""), F.lit(""))
+    text = F.when(raw_line.endswith("\r"), F.left(raw_line, F.length(raw_line) - 1)).otherwise(raw_line)
+    return F.when(~raw_line.isin("", "\r"), text)
 
 
 def split_fields(line: Column) -> Column:
     """The unquoted fields of a line, or null if its quotes break the field rule."""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.substring(field, 2, F.length(field) - 2)
+        return F.when(field.startswith('"'), F.replace(inner, F.lit('""'), F.lit('"'))).otherwise(field)
+
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD}),"), 1)
-    unquoted = F.transform(fields, lambda field: F.regexp_replace(field, r'\A"|"\z|"(")', "$1"))
-    return F.when(line.rlike(LINE), unquoted)
+    return F.when(line.rlike(LINE), F.transform(fields, unquoted))
 
 
 def typed_field_sql(field: str, data_type: str) -> str:

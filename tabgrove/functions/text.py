@@ -27,9 +27,11 @@ def strip_pattern(text: Column | str, regex: str) -> Column:
     return empty_to_null(F.regexp_replace(text, regex, ""))
 
 
-def split_token(text: Column | str, regex: str, index: int) -> Column:
-    """The piece at ``index``, counted from 0, after cutting at every match."""
-    return empty_to_null(F.get(F.split(text, regex, index + 2), index))
+def split_token(text: Column | str, separators: str, index: int) -> Column:
+    """The piece at ``index``, counted from 0, after cutting at each of the ``separators`` characters."""
+    # One anchored match, because ``split`` compiles its pattern again for every row.
+    cut = re.escape(separators)
+    return extract_pattern(text, f"^(?:[^{cut}]*+[{cut}]){{{index}}}([^{cut}]*)")
 
 
 def remove_first(text: Column | str, piece: str) -> Column:

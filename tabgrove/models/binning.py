@@ -18,7 +18,8 @@ from tabgrove.models.formula import Formula
 NUMBER_BINS = 32
 # With one more code for all other levels, a set of levels fits a 64-bit mask.
 MAX_LEVELS = 63
-MAX_INDICATOR_LEVELS = 4096
+# Up to this rank, Spark picks the commonest levels in each task before the shuffle.
+MAX_INDICATOR_LEVELS = 1000
 # Cuts fall between blocks of numbers; the values in one block differ by less than 0.07%.
 BLOCKS_PER_DOUBLING = 1024
 

@@ -4,7 +4,8 @@ Each incomplete column is predicted in turn from all the others. A gap then take
 row in one of its leaves, which keeps the column's spread where a predicted mean would narrow it.
 
 The rows are dealt once into random blocks, and a gap draws its donor within its own block. Every known row of a
-leaf is thus equally likely to be drawn, yet no later step shuffles rows, and a huge leaf is no hot key.
+leaf is thus equally likely to be drawn, yet no later step shuffles rows, and a huge leaf is no hot key. The rare
+gap whose block has no donor for it gets one from the whole table.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Accumulator
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,18 +25,22 @@ from tabgrove.functions.numbers import seeded_hash
 from tabgrove.models.binning import Binning, fit_binning, pack_codes, unpack_codes
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
+from tabgrove.models.passes import Fit
 from tabgrove.models.sampling import derive_seeds, scramble
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.training import CODES, HASH, ROWS_PER_TASK, Fit, TrainingSet, task_count
+from tabgrove.models.training import CODES, HASH, ROWS_PER_TASK, TrainingSet, task_count
 from tabgrove.operators.cleaning import cast_columns, replace_from
 from tabgrove.runtime import concurrently, pin
 from tabgrove.sources.outputs import Progress
 
-BLOCK = "_block"
+BLOCK, LEAF, STRANDED = "_block", "_leaf", "_stranded"
 # With leaves of at least 1% of the known rows, a block holds five donors of even the smallest leaf on average.
 DONORS_PER_BLOCK = 512
 DONOR_FOREST = ForestSettings(trees=10, max_depth=4, features_per_split=6, min_leaf_rows=5, min_leaf_fraction=0.01)
 
+# For each target to redraw, a forest per imputation.
+DonorForests = Mapping[str, Sequence[Forest] | None]
+
 
 @dataclass(frozen=True)
 class ChainedImputer:
@@ -90,7 +96,7 @@ class ChainedImputer:
                 result = progress.save(f"iteration-{iteration}", state)
             saved.append(result)
         numbered = (result.withColumn("iteration", F.lit(number)) for number, result in enumerate(saved, start=1))
-        return reduce(DataFrame.union, numbered).drop(CODES, HASH, BLOCK)
+        return reduce(DataFrame.union, numbered).drop(CODES, HASH, BLOCK, LEAF, STRANDED)
 
 
 @dataclass(frozen=True)
@@ -108,7 +114,8 @@ class _Chain:
     @classmethod
     def start(cls, imputer: ChainedImputer, df: DataFrame, sets: int) -> _Chain:
         formula = Formula(imputer.targets[0], imputer.key, imputer.numbers, imputer.categories)
-        targets = df.agg(*(F.struct(F.count(name), F.min(name)) for name in imputer.targets))
+        lots = {name: F.when(F.isnotnull(name), seeded_hash(imputer.seed, *imputer.key)) for name in imputer.targets}
+        targets = df.agg(*(F.struct(F.count(name), F.min_by(name, lot)) for name, lot in lots.items()))
         binning, found = concurrently(df.sparkSession, lambda: fit_binning(df, formula), targets.first)
         examples = {name: value for name, (known, value) in zip(imputer.targets, found, strict=True) if known}
         fewest_known = min((known for known, _ in found if known), default=0)
@@ -122,7 +129,7 @@ class _Chain:
     def first_state(self, df: DataFrame) -> DataFrame:
         """Start every gap from a random known value."""
         imputer = self.imputer
-        # The example stays only where a column is so sparse that a whole block has no donor.
+        # This random example stays only where a column is so sparse that a whole block has no donor.
         values = (F.coalesce(name, F.lit(self.known_examples.get(name))).alias(name) for name in imputer.targets)
         block = f"int(pmod(xxhash64({HASH}), {self.blocks}) * {self.sets} + imputation - 1)"
         state = (
@@ -134,9 +141,10 @@ class _Chain:
             )
             .withColumn("imputation", F.expr(f"explode(sequence(1, {self.sets}))"))
             .withColumn(HASH, seeded_hash(imputer.seed, "imputation", *imputer.key))
-            .withColumn(BLOCK, F.expr(block))
+            .withColumns({BLOCK: F.expr(block), LEAF: F.lit(0), STRANDED: F.lit(False)})
         )
-        return self._redrawn(self.dealt(state), dict.fromkeys(self.known_examples), iteration=0)
+        started, _ = self._redrawn(self.dealt(state), dict.fromkeys(self.known_examples), iteration=0)
+        return started
 
     def advance(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
         """Fit each imputation's forest on the rows where the target is known, and redraw the target's gaps."""
@@ -150,10 +158,30 @@ class _Chain:
             Fit(replace(self.imputer.forest, seed=_seed(self.imputer.seed, number, iteration, target)), number)
             for number in range(1, self.sets + 1)
         ]
-        return self._redrawn(state, {target: training.fit_all(fits, F.col("imputation"))}, iteration)
-
-    def _redrawn(self, state: DataFrame, forests: Mapping[str, Sequence[Forest] | None], iteration: int) -> DataFrame:
-        return pin(state.mapInArrow(partial(_redraw, self.binning, forests, iteration), state.schema))
+        redrawn, stranded = self._redrawn(state, {target: training.fit_all(fits, F.col("imputation"))}, iteration)
+        return self._rescued(redrawn, target, iteration) if stranded else redrawn
+
+    def _redrawn(self, state: DataFrame, forests: DonorForests, iteration: int) -> tuple[DataFrame, bool]:
+        """The next state, and whether any gap is ``STRANDED`` without a donor in its block."""
+        stranded = state.sparkSession.sparkContext.accumulator(0)
+        redrawn = pin(state.mapInArrow(partial(_redraw, self.binning, forests, iteration, stranded), state.schema))
+        return redrawn, stranded.value > 0
+
+    def _rescued(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
+        """Give the stranded gaps a random known row of their leaf in the first tree, from whichever block."""
+        place = self.binning.sources.index(target) + 1
+        offer = F.expr(f"struct(`{target}` AS value, substr({CODES}, {place}, 1) AS code)")
+        one_per_leaf = (
+            state.where(f"NOT `{target}_imputed`")
+            .groupBy("imputation", LEAF)
+            .agg(F.min_by(offer, seeded_hash(_seed(iteration, target), HASH)).alias("_donor"))
+        )
+        taken = {
+            target: F.expr(f"if({STRANDED}, _donor.value, `{target}`)"),
+            CODES: F.expr(f"if({STRANDED}, overlay({CODES} PLACING _donor.code FROM {place}), {CODES})"),
+        }
+        offered = state.join(F.broadcast(one_per_leaf), ["imputation", LEAF], "left")
+        return pin(offered.withColumns(taken).select(*state.columns))
 
 
 def _seed(*parts: object) -> int:
@@ -161,7 +189,7 @@ def _seed(*parts: object) -> int:
 
 
 def _redraw(
-    binning: Binning, forests: Mapping[str, Sequence[Forest] | None], iteration: int, state: Iterable[pa.RecordBatch]
+    binning: Binning, forests: DonorForests, iteration: int, stranded: Accumulator, state: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:
     """Give the gaps of each target in one partition new donors. Without forests, a whole block is one leaf."""
     pieces = list(state)
@@ -174,14 +202,17 @@ def _redraw(
 
     for target, by_imputation in forests.items():
         gaps = table[f"{target}_imputed"].to_numpy()
-        donors = np.arange(len(table))
+        donors, first_leaves = np.zeros((2, len(table)), int)
         for number in np.unique(imputations):
             rows = np.flatnonzero(imputations == number)
             leaves = by_imputation[number - 1].leaf_matrix(codes[rows]) if by_imputation else np.zeros((1, 1), int)
             pools = (blocks[rows].astype(np.int64) << 32) + leaves
             donors[rows] = rows[_draw_donors(pools, gaps[rows], hashes[rows], _seed(iteration, target))]
+            first_leaves[rows] = leaves[0]
         place = binning.sources.index(target)
         columns[target], codes[:, place] = table[target].take(donors), codes[donors, place]
+        columns |= {LEAF: first_leaves, STRANDED: gaps[donors]}
+        stranded.add(int(gaps[donors].sum()))
     yield from pa.table(columns | {CODES: pack_codes(codes)}).cast(table.schema).to_batches()
 
 

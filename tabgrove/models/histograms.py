@@ -9,7 +9,7 @@ from typing import NamedTuple
 import numpy as np
 
 from tabgrove.models.binning import Cut
-from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
+from tabgrove.models.sampling import bootstrap_counts, scramble
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.trees import SPLIT, SUMMARY, Routes
 

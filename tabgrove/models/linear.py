@@ -9,6 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabgrove.functions.categories import array_literal
 from tabgrove.models.formula import Formula
 from tabgrove.operators.reshaping import stack_columns
 from tabgrove.runtime import concurrently
@@ -32,13 +33,14 @@ class LinearModel:
     def prediction(self) -> Column:
         """The fitted value. A null number takes its fill, and a level unseen in training has no effect."""
         terms = [F.coalesce(name, F.lit(self.fills[name])) * slope for name, slope in self.slopes.items()]
-        terms += [F.get(F.lit(self.effects[name]), _level_code(name, known)) for name, known in self.levels.items()]
+        for name, effects in self.effects.items():
+            terms.append(F.get(array_literal(effects, "double"), _level_code(name, self.levels[name])))
         return sum(terms, F.lit(self.intercept))
 
 
 def _level_code(name: str, levels: list[str]) -> Column:
     """0 for an unseen level, then the known levels in order, then null."""
-    place = F.array_position(F.lit(levels).cast("array<string>"), F.expr(f"string(`{name}`)"))
+    place = F.array_position(array_literal(levels, "string"), F.expr(f"string(`{name}`)"))
     return F.coalesce(place, F.lit(len(levels) + 1)).cast("int")
 
 

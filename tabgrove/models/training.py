@@ -10,46 +10,30 @@ minimum split size, change with the partitioning, and need their own passes for
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from functools import partial
 from itertools import count, groupby
-from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.models.binning import Binning, fit_binning, unpack_codes
-from tabgrove.models.forest import Forest, chunks
+from tabgrove.models.binning import Binning, fit_binning
+from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
-from tabgrove.models.histograms import Chunk, Coding, Frontier
+from tabgrove.models.histograms import Coding, Frontier
+from tabgrove.models.passes import Fit, find_splits
 from tabgrove.models.sampling import derive_seeds
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.trees import SPLIT, Trees
+from tabgrove.models.trees import Trees
 
-CODES, HASH, PART = "_codes", "_hash", "_part"
+CODES, HASH = "_codes", "_hash"
 
 ROWS_PER_TASK = 1_000_000
 TREES_PER_BATCH = 25
 # Trees travel to every task, at about 50 bytes a node once fitted.
 MAX_NODES = 5_000_000
-# A level within both limits, counting the cells of all tasks, is not worth a shuffle and is added up directly.
-MAX_COLLECTED_CELLS = 2_000_000
-MAX_COLLECTED_BATCHES = 40
-
-
-class Fit(NamedTuple):
-    """A forest to grow: on all rows, on one ``part`` of them, or with ``hold_out`` on all parts but that one."""
-
-    settings: ForestSettings
-    part: int | None = None
-    hold_out: bool = False
-
-
-Level = Mapping[int, tuple[Fit, Frontier]]
 
 
 @dataclass(frozen=True)
@@ -67,9 +51,8 @@ class TrainingSet:
 
     def fit_all(self, fits: Sequence[Fit], part: Column | None = None) -> list[Forest]:
         """Grow several forests in the same passes. ``part`` numbers the parts that the fits refer to."""
-        rows = self.rows.select(
-            CODES, HASH, F.expr(f"double(`{self.formula.label}`)"), F.lit(0) if part is None else part
-        ).toDF(CODES, HASH, "label", PART)
+        label = F.expr(f"double(`{self.formula.label}`)")
+        rows = self.rows.select(CODES, HASH, label, F.lit(0) if part is None else part)
         usable = np.flatnonzero(np.isin(self.binning.sources, self.formula.features))
         coding = Coding(self.binning.widths, self.binning.cuts, self.binning.input_counts, usable, self.formula.classes)
 
@@ -83,30 +66,20 @@ class TrainingSet:
         for depth in count():
             if sum(len(batch.nodes) for batch in batches) > MAX_NODES:
                 raise ValueError(f"The trees outgrew {MAX_NODES:,} nodes; lower the depth or raise the leaf size.")
-            level = {}
+            searching, level = [], []
             for number, (owner, batch) in enumerate(zip(owners, batches, strict=True)):
                 if frontier := _frontier(batch, fits[owner].settings, coding, depth):
-                    level[number] = (fits[owner], frontier)
+                    searching.append(number)
+                    level.append((fits[owner], frontier))
             if not level:
                 break
-            for number, splits in self._find_splits(rows, level):
-                batches[number] = batches[number].split(level[number][1].nodes, splits)
+            for place, splits in find_splits(rows, self.tasks, level).items():
+                number, (_, frontier) = searching[place], level[place]
+                batches[number] = batches[number].split(frontier.nodes, splits)
 
         grown = groupby(zip(owners, batches, strict=True), key=lambda pair: pair[0])
         return [self._forest(fits[owner].settings, [batch for _, batch in pairs]) for owner, pairs in grown]
 
-    def _find_splits(self, rows: DataFrame, level: Level) -> list[tuple[int, np.ndarray]]:
-        """One pass over the rows: the best splits for each batch of trees that has any rows."""
-        tallies = rows.mapInArrow(partial(_tally_rows, level), "batch int, filled binary, cells binary")
-        cells = self.tasks * sum(frontier.expected_cells for _, frontier in level.values())
-        if cells <= MAX_COLLECTED_CELLS and len(level) <= MAX_COLLECTED_BATCHES:
-            chosen = _choose_splits(level, tallies.toArrow().sort_by("batch").to_batches())
-        else:
-            by_batch = tallies.repartitionById(min(len(level), self.tasks), "batch").sortWithinPartitions("batch")
-            splits = by_batch.mapInArrow(partial(_choose_splits, level), "batch int, splits binary")
-            chosen = splits.toArrow().to_batches()
-        return [(row["batch"], np.frombuffer(row["splits"], SPLIT)) for piece in chosen for row in piece.to_pylist()]
-
     def _forest(self, settings: ForestSettings, batches: list[Trees]) -> Forest:
         roots = np.concatenate([batch.roots for batch in batches])
         for batch in batches:
@@ -173,36 +146,3 @@ def _frontier(trees: Trees, settings: ForestSettings, coding: Coding, depth: int
     sample = trees.roots["rows"][trees.nodes["tree"][nodes]]
     seeds = trees.nodes["seed"]
     return Frontier(settings, coding, seeds[: trees.count].copy(), trees.routes(), nodes, seeds[nodes], sample)
-
-
-def _tally_rows(level: Level, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """One task's histogram for each batch of trees: a bitmap of the filled cells, ended by a 1, and their values."""
-    pieces = list(partition)
-    if not pieces:
-        return
-    table = pa.Table.from_batches(pieces)
-    codes = unpack_codes(table[CODES], len(table[CODES][0].as_py()))
-    hashes, labels, parts = (table[name].to_numpy() for name in (HASH, "label", PART))
-
-    for fit, numbers in groupby(level, key=lambda number: level[number][0]):
-        used = np.arange(len(table)) if fit.part is None else np.flatnonzero((parts == fit.part) != fit.hold_out)
-        sample = [Chunk.of(hashes[used[rows]], codes[used[rows]], labels[used[rows]]) for rows in chunks(len(used))]
-        for number in numbers if sample else ():
-            histogram = level[number][1].tally(sample)
-            filled = histogram != 0
-            bitmap = np.packbits(np.append(filled, True))
-            columns = {"filled": [bitmap.tobytes()], "cells": [histogram.take(np.flatnonzero(filled)).tobytes()]}
-            yield pa.record_batch({"batch": pa.array([number], pa.int32()), **columns})
-
-
-def _choose_splits(level: Level, tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add up the tasks' histograms, which come sorted by batch of trees, and give each batch its best splits."""
-    rows = (row for piece in tallies for row in piece.to_pylist())
-    for number, parts in groupby(rows, key=lambda row: row["batch"]):
-        histogram = None
-        for part in parts:
-            filled = np.flatnonzero(np.unpackbits(np.frombuffer(part["filled"], np.uint8)).view(bool))
-            histogram = np.zeros(filled[-1]) if histogram is None else histogram
-            np.add.at(histogram, filled[:-1], np.frombuffer(part["cells"]))
-        splits = level[number][1].best_splits(histogram)
-        yield pa.record_batch({"batch": pa.array([number], pa.int32()), "splits": [splits.tobytes()]})

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.operators.cleaning import drop_incomplete
 from tabgrove.operators.lookups import join_few_keys
+from tabgrove.runtime import pin
 
 
 def bar_counts(df: DataFrame, x: str, fill: str) -> DataFrame:
@@ -25,7 +26,7 @@ def crosstab(df: DataFrame, level: str, outcome: str, outcomes: Sequence[Any], b
     """
     places = range(len(outcomes))
     tallies = F.array(*(F.count_if(F.col(outcome) == value) for value in outcomes))
-    levels = drop_incomplete(df, [*by, level]).groupBy(*by, level).agg(tallies.alias("_counts"))
+    levels = pin(drop_incomplete(df, [*by, level]).groupBy(*by, level).agg(tallies.alias("_counts")))
     margins = levels.groupBy(*by).agg(*(F.expr(f"sum(_counts[{i}]) AS _total{i}") for i in places))
     totals = [f"_total{i}" for i in places]
     return (

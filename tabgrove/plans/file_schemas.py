@@ -13,5 +13,5 @@ SOURCES = ("passenger", "retail")
 
 def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns of every delivered passenger and retail file, and where stray values widen a type."""
-    lines = {name: read_table(spark, data_dir, f"{name}_csv_lines").dropDuplicates(["line_id"]) for name in SOURCES}
+    lines = {name: read_table(spark, data_dir, f"{name}_csv_lines") for name in SOURCES}
     return infer_schemas(union_by_name(lines, "source"), ["source", "file_name"])

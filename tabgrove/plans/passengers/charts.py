@@ -75,7 +75,7 @@ def age_histogram_by_sex_and_outcome(spark: SparkSession, data_dir: str) -> Data
 
 def cohort_fare_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """The smooth fare distribution of third class from port S, with the median that would fill a gap in it."""
-    cohort = read_pooled(spark, data_dir, "passenger").where(THIRD_CLASS_FROM_S)
+    cohort = read_pooled(spark, data_dir, "passenger", where=THIRD_CLASS_FROM_S)
     return distributions.kernel_density(cohort, "fare").withColumnsRenamed({"value": "fare", "median": "median_fare"})
 
 

@@ -91,7 +91,7 @@ BOX_PANELS = _boxes(_PANEL_ROWS, "measure, variable, level")
 
 BINNED_BOXES = _boxes(
     " UNION ALL ".join(
-        _binned(f"SELECT '{x}' AS x_column, '{y}' AS y_column, {x}::DOUBLE AS x, {y} AS v FROM ({TRAIN_PASSENGERS})", 10)
+        _binned(f"SELECT '{x}' x_column, '{y}' y_column, {x}::DOUBLE x, {y} v FROM ({TRAIN_PASSENGERS})", 10)
         for x, y in (("survived", "age"), ("survived", "fare"), ("age", "fare"))
     ),
     "x_column, y_column, bin, bin_low, bin_high",

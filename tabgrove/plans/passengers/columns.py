@@ -49,7 +49,7 @@ DEFAULT_TITLE_CODE = 5
 
 # Patterns for names of the form "Surname, Title. Given".
 DOTTED_TITLE = r", ([A-Z][^ ]*\.)"
-NAME_SEPARATORS = "[,.]"
+NAME_SEPARATORS = ",."
 AROUND_LAST_TITLE = r"(?s)^.*, |\..*"
 
 # The two schemes for merging title synonyms and rare titles. Unlisted titles stay as they are.

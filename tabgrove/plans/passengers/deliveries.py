@@ -55,7 +55,7 @@ def merge_delivery(lines: DataFrame, folder: str) -> None:
     """
     spark = lines.sparkSession
     register = passenger_register(spark, folder)
-    parsed = pin(parse_lines(lines.dropDuplicates(["line_id"]), PASSENGER_FEED))
+    parsed = pin(parse_lines(lines.distinct(), PASSENGER_FEED))
     stored = register.read().selectExpr(*KEY, "action AS stored_action", "struct(exported_at, line_id) AS stored_line")
     changes = (
         newest_records(parsed)
@@ -87,7 +87,7 @@ def corrections_in_force(corrections: DataFrame) -> DataFrame:
 
 def apply_corrections(passengers: DataFrame, log: DataFrame, folder: str) -> DataFrame:
     """Write and return ``<folder>/passengers``, corrected. Corrections for nobody go to ``<folder>/unmatched``."""
-    corrections = log.dropDuplicates(["correction_id"])
+    corrections = log.distinct()
     patches = pin(corrections_in_force(corrections).drop("last_correction_id"))
     corrected = patch_by_key(passengers.drop("n_corrections"), patches, ["passenger_id"], CORRECTABLE)
     stored, _ = concurrently(

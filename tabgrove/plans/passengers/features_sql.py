@@ -71,7 +71,7 @@ SELECT split, passenger_id, survived, pclass, sex, title, embarked, family,
         nullif(p.fare, 0), if(family IS NULL, NULL, median(nullif(p.fare, 0)) OVER (PARTITION BY split, family))
     ) AS fare,
     cabin, if(p.age < 18, 1, 0) AS child, if(family = 1, 1, 0) AS single, if(family < 4, 1, 0) AS small_fam,
-    if(family >= 4, 1, 0) AS large_fam, ticket_number, ticket_group, group_size
+    if(family >= 4, 1, 0) AS large_fam, p.ticket_number, ticket_group, group_size
 FROM ({CODED_PASSENGERS}) p JOIN ({TICKET_GROUPS}) USING (split, passenger_id)
 """
 NUMERIC_FEATURES = f"SELECT * EXCLUDE (ticket_number) FROM ({NUMERIC_FEATURES_AND_TICKETS})"

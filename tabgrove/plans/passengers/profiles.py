@@ -34,8 +34,8 @@ def table_heads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_case_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training rows without gaps or extreme fares, less the free-text columns."""
-    structured = read_table(spark, data_dir, "passenger_train").drop("name", "ticket", "cabin")
-    return drop_incomplete(structured).where(BELOW_FARE_CAP)
+    capped = read_table(spark, data_dir, "passenger_train", where=BELOW_FARE_CAP)
+    return drop_incomplete(capped.drop("name", "ticket", "cabin"))
 
 
 def passenger_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

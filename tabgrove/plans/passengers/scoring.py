@@ -28,7 +28,7 @@ def score_delivery(lines: DataFrame, model_path: str, folder: str) -> DataFrame:
     The predictions go to ``<folder>/predictions`` and rejected lines to ``<folder>/quarantine``.
     """
     spark = lines.sparkSession
-    parsed = pin(parse_lines(lines.where(IS_TEST).dropDuplicates(["line_id"]), PASSENGER_FEED))
+    parsed = pin(parse_lines(lines.where(IS_TEST).distinct(), PASSENGER_FEED))
     batch, model, _ = concurrently(
         spark,
         lambda: pin(newest_records(parsed)),

@@ -91,7 +91,7 @@ def sales_features(listings: DataFrame, means: DataFrame | None = None, sizes: D
     sized = fill_from(listings, "outlet_size", sizes or outlet_size_modes(listings))
     derived = {
         "item_weight": F.coalesce("item_weight", "avg_weight"),
-        "item_fat_content": recode_values("item_fat_content", FAT_CONTENT_SYNONYMS),
+        "item_fat_content": recode_values(F.col("item_fat_content"), FAT_CONTENT_SYNONYMS),
         "general_type": prefix_category("item_identifier", 2),
         "open_years": linear_feature({"outlet_establishment_year": -1}, constant=SALES_YEAR),
     }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.operators.cleaning import latest_rows
-from tabgrove.sources.outputs import complete_folders, empty_table
+from tabgrove.sources.outputs import complete_folders, empty_table, replacing
 
 
 @dataclass(frozen=True)
@@ -52,7 +52,8 @@ class KeyedTable:
             content, kind = changes.withColumn("_version", F.lit(version).cast("bigint")), "changes"
         else:
             content, kind = self._apply(self.read(before=version), changes), "whole"
-        content.write.parquet(f"{self.path}/{version:010d}-{kind}", mode="overwrite")
+        folder = f"{self.path}/{version:010d}-{kind}"
+        replacing(content, folder).parquet(folder)
 
     def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
         untouched = rows.join(changes.select(*self.key), list(self.key), "left_anti")

@@ -9,16 +9,18 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+# A glob for names that start with none of "part-", "_" and ".".
+_NOT_SPARK_OUTPUT = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
+
 
 def _matches(spark: SparkSession, pattern: str) -> list[Any]:
-    """The Hadoop paths that match a glob pattern, on whichever file system it names."""
+    """The status of everything that matches a glob pattern, on whichever file system it names."""
     path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    statuses = path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path)
-    return [status.getPath() for status in statuses or ()]
+    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -28,7 +30,19 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 def complete_folders(spark: SparkSession, parent: str) -> list[str]:
     """The sorted names of the folders in ``parent`` whose write ran to its end."""
-    return sorted(marker.getParent().getName() for marker in _matches(spark, f"{parent}/*/_SUCCESS"))
+    return sorted(marker.getPath().getParent().getName() for marker in _matches(spark, f"{parent}/*/_SUCCESS"))
+
+
+def replacing(df: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that takes the place of an earlier result at ``path``.
+
+    Overwriting empties the folder first, so a path that holds anything but Spark's output is refused.
+    """
+    spark = df.sparkSession
+    for existing in _matches(spark, path):
+        if existing.isFile() or _matches(spark, f"{path}/{_NOT_SPARK_OUTPUT}"):
+            raise FileExistsError(f"{path} holds something other than an earlier result.")
+    return df.write.mode("overwrite")
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -43,7 +57,7 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> D
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table in place of an earlier one, and return it as stored."""
-    df.write.parquet(path, mode="overwrite")
+    replacing(df, path).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
@@ -57,7 +71,7 @@ def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
 
 def write_document(spark: SparkSession, document: dict[str, Any], path: str) -> None:
     """Store a small JSON document, such as a fitted model."""
-    spark.createDataFrame(pa.table({"value": [json.dumps(document)]})).write.mode("overwrite").text(path)
+    replacing(spark.createDataFrame(pa.table({"value": [json.dumps(document)]})), path).text(path)
 
 
 def read_document(spark: SparkSession, path: str) -> dict[str, Any]:

@@ -13,19 +13,24 @@ IS_TRAIN = "split = 'train'"
 IS_TEST = "split = 'test'"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema."""
-    return normalise_missing(spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet"))
+def read_table(spark: SparkSession, data_dir: str, name: str, where: str | None = None) -> DataFrame:
+    """``<data_dir>/<name>.parquet``, a file or a folder, under its declared schema.
 
+    ``where`` filters the values as stored. Only there can a condition on text or doubles reach the Parquet scan,
+    because afterwards those columns are wrapped in the test for missing values.
+    """
+    stored = spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return normalise_missing(stored.where(where) if where else stored)
 
-def read_splits(spark: SparkSession, data_dir: str, subject: str) -> dict[str, DataFrame]:
+
+def read_splits(spark: SparkSession, data_dir: str, subject: str, where: str | None = None) -> dict[str, DataFrame]:
     """The train and test tables of ``passenger`` or ``retail``, by split."""
-    return {split: read_table(spark, data_dir, f"{subject}_{split}") for split in SPLITS}
+    return {split: read_table(spark, data_dir, f"{subject}_{split}", where) for split in SPLITS}
 
 
-def read_pooled(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:
+def read_pooled(spark: SparkSession, data_dir: str, subject: str, where: str | None = None) -> DataFrame:
     """The train and test tables stacked, with a ``split`` column and a null label on the test rows."""
-    return union_by_name(read_splits(spark, data_dir, subject))
+    return union_by_name(read_splits(spark, data_dir, subject, where))
 
 
 def read_train(spark: SparkSession, data_dir: str, subject: str) -> DataFrame:

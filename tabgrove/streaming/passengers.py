@@ -15,15 +15,16 @@ from tabgrove.runtime import concurrently, output_folder
 from tabgrove.sources.csv_lines import PASSENGER_FEED, parse_lines, rejected_lines
 from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.tables import stream_table
+from tabgrove.streaming.copies import without_copies
 from tabgrove.streaming.sinks import append_stream, upsert_stream
 
 
 def track_passengers(lines: DataFrame, folder: str) -> KeyedTable:
     """Bring ``<folder>/passengers`` and ``<folder>/quarantine`` up to date with a stream of delivered lines."""
     spark = lines.sparkSession
-    parsed = parse_lines(lines.dropDuplicates(["line_id"]), PASSENGER_FEED)
+    parsed = parse_lines(without_copies(lines, "line_id"), PASSENGER_FEED)
     current = newest_records(parsed, F.expr("count(*) AS n_versions")).drop("exported_at")
-    rejected = rejected_lines(parse_lines(lines, PASSENGER_FEED)).dropDuplicates(["line_id"])
+    rejected = without_copies(rejected_lines(parse_lines(lines, PASSENGER_FEED)), "line_id")
     table = KeyedTable(spark, f"{folder}/passengers", current.schema.toDDL(), KEY)
     concurrently(spark, lambda: upsert_stream(current, table), lambda: append_stream(rejected, f"{folder}/quarantine"))
     return table
@@ -31,7 +32,7 @@ def track_passengers(lines: DataFrame, folder: str) -> KeyedTable:
 
 def track_corrections(corrections: DataFrame, folder: str) -> KeyedTable:
     """Bring ``<folder>/patches`` up to date with a stream of corrections."""
-    patches = corrections_in_force(corrections.dropDuplicates(["correction_id"]))
+    patches = corrections_in_force(without_copies(corrections, "correction_id"))
     table = KeyedTable(corrections.sparkSession, f"{folder}/patches", patches.schema.toDDL(), ["passenger_id"])
     upsert_stream(patches, table)
     return table

@@ -14,6 +14,7 @@ from tabgrove.sources.csv_lines import IS_OK, IS_REJECTED, RETAIL_FEED, parse_li
 from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.outputs import is_complete, read_document, read_or_empty, write_document, write_table
 from tabgrove.sources.tables import read_train, stream_table
+from tabgrove.streaming.copies import without_copies
 from tabgrove.streaming.sinks import append_stream, upsert_stream
 
 SHOWN_FEATURES = ("item_weight", "item_visibility", "mean_visibility", "outlet_size")
@@ -22,7 +23,7 @@ SHOWN_FEATURES = ("item_weight", "item_visibility", "mean_visibility", "outlet_s
 def track_delivery_quality(lines: DataFrame, folder: str) -> KeyedTable:
     """Bring ``<folder>/days`` up to date with a stream of delivered lines. A late file revises its export day."""
     days = (
-        parse_lines(lines.dropDuplicates(["line_id"]), RETAIL_FEED)
+        parse_lines(without_copies(lines, "line_id"), RETAIL_FEED)
         .groupBy(F.expr("date(exported_at) AS export_day"), "split")
         .agg(
             F.expr("count(*) AS n_lines"),

@@ -47,8 +47,8 @@ TICKETS = [
     *["0", "1", "2", "4", "007", "A/O 2. 0310 ", "311\t", "B\x0b312", "313\n", "499", "501", "502", "504"],
     *["A5", "LINE", "9" * 18, "9" * 19, "12 AB", "٣٤", "-3", " ", "", None],
 ]
-FARES = [0.0, -0.0, -1.0, -0.5, 7.25, 7.25, 10.0, 10.5, 20.0, 30.0, 0.1 + 0.2, 1e-7, 299.99, 300.0, 600.0, 601.0, 1.5e10]
-BAD_NUMBERS = ["1.", ".5", "+1", " 1", "1e999", "1e", "NaN", "0x1", "1d", "3000000000", "9" * 19, "1.5", "2", "1\n", "-0"]
+FARES = [0.0, -0.0, -1.0, -0.5, 7.25, 10.0, 10.5, 20.0, 30.0, 0.1 + 0.2, 1e-7, 299.99, 300.0, 600.0, 601.0, 1.5e10]
+BAD_NUMBERS = ["1.", ".5", "+1", " 1", "1e999", "1e", "NaN", "0x1", "1d", "3" * 10, "9" * 19, "1.5", "2", "1\n", "-0"]
 START = datetime(2024, 3, 1, 23, 30)
 
 

@@ -1,5 +1,7 @@
 """Building small tables and comparing results."""
 
+import contextlib
+import io
 import math
 import os
 
@@ -26,7 +28,8 @@ def arrow_table(schema, rows):
     """An Arrow table from a schema such as ``"id int, name string"`` and tuples."""
     fields = [part.replace("`", "").split() for part in schema.split(",")]
     rows = list(rows)
-    return pa.table({name: pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (name, kind) in enumerate(fields)})
+    columns = [pa.array([row[i] for row in rows], ARROW_TYPES[kind]) for i, (_, kind) in enumerate(fields)]
+    return pa.table(columns, [name for name, _ in fields])
 
 
 def frame(spark, schema, rows):
@@ -79,6 +82,12 @@ def to_pandas(df):
     return df.toArrow().to_pandas()
 
 
+def plan_of(df):
+    with contextlib.redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
 def lines_by_file(folder):
     return [path.read_text().splitlines() for path in folder.glob("part-*")]
 

@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from tabgrove.models import chained_imputation, training
+from tabgrove.models import chained_imputation, passes
 from tabgrove.models.chained_imputation import DONOR_FOREST, ChainedImputer
 from tabgrove.sources.outputs import Progress
 from tests.support import assert_same_rows, frame, rows_of, to_pandas
@@ -53,12 +53,19 @@ def test_gaps_take_observed_values_of_similar_rows_and_keep_the_spread(table, fi
 def test_the_seed_alone_decides_the_draws(table, filled, monkeypatch):
     assert rows_of(replace(IMPUTER, seed=1).fill(table)) != rows_of(filled)
     monkeypatch.setattr(chained_imputation, "task_count", lambda *_: 3)
-    monkeypatch.setattr(training, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
     only_sizes = IMPUTER.fill(table.repartition(5), wanted=["size"])
     assert_same_rows(only_sizes.select("id", "size"), filled.select("id", "size"))
     assert_same_rows(only_sizes.select("id", "colour"), table.select("id", "colour"))
 
 
+def test_a_gap_without_a_donor_in_its_block_gets_one_from_its_leaf_elsewhere(table, monkeypatch):
+    monkeypatch.setattr(chained_imputation, "DONORS_PER_BLOCK", 1)
+    drawn = to_pandas(replace(IMPUTER, iterations=1).fill(table).where("size_imputed OR colour_imputed"))
+    assert (drawn["size"] // 100 == drawn.id % 3).all()
+    assert (drawn.colour == "c" + (drawn.id % 3).astype(str)).all()
+
+
 def test_one_known_value_fills_every_block_and_none_fills_nothing(spark, monkeypatch):
     monkeypatch.setattr(chained_imputation, "ROWS_PER_TASK", 5)
     rows = [(i, None, None, 4.5 if i == 0 else None, None) for i in range(20)]

@@ -28,7 +28,7 @@ def test_scan_reads_every_quoting_style_and_line_ending(spark, tmp_path):
 @pytest.mark.parametrize("options", [SINGLE_LINE, LOSSLESS])
 @pytest.mark.parametrize(
     "content",
-    ["Id,Age,Name\n1,2,3\n", "Id,Name\n1,a\n", "Id,Name,Age,More\n1,a,2,3\n", "Id,Name,Age\n1.5,a,2\n", "Id,Name,Age\n1,a\n"],
+    ["Id,Age,Name\n1,2,3", "Id,Name\n1,a", "Id,Name,Age,More\n1,a,2,3", "Id,Name,Age\n1.5,a,2", "Id,Name,Age\n1,a"],
 )
 def test_scan_fails_on_a_wrong_header_width_or_type(spark, tmp_path, content, options):
     (tmp_path / "bad.csv").write_text(content)
@@ -57,7 +57,8 @@ def test_sink_heads_every_file_and_replaces_earlier_output(spark, tmp_path, quot
 )
 def test_prediction_dialects(spark, tmp_path, dialect, lines):
     path = str(tmp_path / "out")
-    prediction_files.write_predictions(frame(spark, "passenger_id bigint, predicted int", [(7, 0)]).coalesce(1), path, dialect)
+    predictions = frame(spark, "passenger_id bigint, predicted int", [(7, 0)])
+    prediction_files.write_predictions(predictions.coalesce(1), path, dialect)
     assert lines_by_file(tmp_path / "out") == [lines]
     assert_same_rows(prediction_files.read_predictions(spark, path), [(7, 0, lines[1])])
 
@@ -69,6 +70,15 @@ def test_unsound_predictions_are_refused(spark, rows):
         prediction_files.check_predictions(predictions, frame(spark, "passenger_id bigint", [(1,)]))
 
 
+@pytest.mark.parametrize("name", ["notes.txt", "passengers.csv", "parts"])
+def test_only_earlier_results_are_replaced(spark, tmp_path, name):
+    (tmp_path / name).write_text("keep")
+    for path in (tmp_path, tmp_path / name):
+        with pytest.raises(FileExistsError):
+            csv_sink(spark.range(1), str(path))
+    assert (tmp_path / name).read_text() == "keep"
+
+
 def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], compact_every=3)
     assert table.read().collect() == []

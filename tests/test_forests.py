@@ -11,13 +11,14 @@ import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 
-from tabgrove.models import importance, out_of_bag, training
+from tabgrove.models import importance, out_of_bag, passes, training
 from tabgrove.models.binning import MAX_LEVELS, NUMBER_BINS, fit_binning
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
+from tabgrove.models.passes import Fit
 from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.training import Fit, fit_forest, row_hash, training_set
+from tabgrove.models.training import fit_forest, row_hash, training_set
 from tests.support import assert_same_rows, frame, to_pandas
 
 AMOUNT = Formula("amount", ("id",), numbers=("x", "z"), categories=("kind",))
@@ -153,7 +154,8 @@ def test_out_of_bag_scores_use_only_the_trees_that_left_a_row_out(table, formula
 
 def test_a_forest_does_not_depend_on_partitions_or_on_where_histograms_are_added(table, monkeypatch):
     collected = fit_forest(table, AMOUNT, BAGGED)
-    monkeypatch.setattr(training, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(training, "ROWS_PER_TASK", 90)
     shuffled = fit_forest(table.repartition(3), AMOUNT, BAGGED)
     rows = scored(table, collected=collected.prediction(), shuffled=shuffled.prediction())

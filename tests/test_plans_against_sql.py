@@ -1,5 +1,7 @@
 """Every entry point whose result SQL can state, compared with DuckDB in names, types and rows."""
 
+import re
+
 import pytest
 
 from tabgrove.plans import file_schemas, file_schemas_sql
@@ -28,7 +30,7 @@ from tabgrove.plans.retail import models_sql as retail_models_sql
 from tabgrove.plans.retail import profiles as retail_profiles
 from tabgrove.plans.retail import profiles_sql as retail_profiles_sql
 from tabgrove.streaming import passengers, retail, retail_sql, ticket_groups, ticket_groups_sql
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, plan_of
 
 EXPECTED = {
     file_schemas.csv_schema_inference: file_schemas_sql.INFERRED_SCHEMAS,
@@ -85,4 +87,18 @@ EXPECTED = {
 
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
 def test_result_matches_sql(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), data_dir, EXPECTED[query])
+    result = query(spark, data_dir)
+    assert_matches_sql(result, data_dir, EXPECTED[query])
+    assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython", plan_of(result))
+
+
+def test_filters_and_column_choices_reach_the_scan(spark, small_dir):
+    plan = plan_of(profiles.complete_case_extract(spark, small_dir))
+    assert re.search(r"PushedFilters: .*LessThan\(fare,300", plan)
+    assert not re.search("ReadSchema: .*(name|ticket|cabin)", plan)
+
+
+def test_item_means_are_aggregated_once_for_both_of_their_joins(spark, small_dir, as_on_large_data):
+    result = retail_features.retail_sales_features(spark, small_dir)
+    result.collect()
+    assert "ReusedExchange" in plan_of(result)

@@ -29,7 +29,8 @@ def test_distinct_counts(spark, data_dir):
 
 def test_outlet_quartiles(spark, data_dir):
     train = run_sql(data_dir, f"SELECT * FROM ({LISTINGS}) WHERE split = 'train'").to_pandas()
-    samples = train.melt("outlet_identifier", list(profiles.MEASURES)).dropna().groupby(["outlet_identifier", "variable"])
+    cells = train.melt("outlet_identifier", list(profiles.MEASURES)).dropna()
+    samples = cells.groupby(["outlet_identifier", "variable"])
     rows = profiles.approx_outlet_quartiles(spark, data_dir).collect()
     assert sorted(row[:2] for row in rows) == sorted(samples.groups)
     for row in rows:

@@ -9,6 +9,7 @@ from tabgrove.plans.retail.features import SALES
 from tabgrove.plans.retail.features_sql import FEATURES_FROM_TRAINING
 from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.streaming import passengers, retail, retail_sql, ticket_groups, ticket_groups_sql
+from tabgrove.streaming.copies import without_copies
 from tests.support import assert_matches_sql, least_squares, run_sql, to_pandas
 from tests.test_deliveries import REJECTED
 
@@ -53,6 +54,16 @@ def test_restarts_and_replays_count_every_row_once(spark, awkward_dir, tmp_path,
         assert_matches_sql(spark.read.parquet(f"{output}/quarantine"), awkward_dir, REJECTED)
 
 
+def test_copies_are_thinned_out_before_the_shuffle(spark, tmp_path):
+    spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, -1, id) AS k").write.parquet(f"{tmp_path}/in")
+    distinct = without_copies(spark.readStream.schema("k bigint").parquet(f"{tmp_path}/in"), "k")
+    query = distinct.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/at")
+    query.awaitTermination()
+    [state] = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 20_001
+    assert state.customMetrics["numDroppedDuplicateRows"] < 10
+
+
 def test_listings_are_scored_once_from_what_training_saved(spark, data_dir, tmp_path, monkeypatch):
     inbox, output = tmp_path / "inbox", tmp_path / "output"
     for piece in range(3):
