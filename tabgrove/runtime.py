@@ -48,6 +48,8 @@ def local_session(cores: int, memory: str = "8g", settings: Mapping[str, str] |
         "spark.driver.memory": memory,
         "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
         "spark.python.unix.domain.socket.enabled": "true",
+        # By default every sort, aggregation and broadcast starts by clearing a page of up to 64 MB.
+        "spark.buffer.pageSize": "2m",
     }
     return build_session(settings={**local, **(settings or {})})
 
