@@ -8,17 +8,20 @@ from pyspark.sql import functions as F
 from tabgrove.operators.reshaping import union_by_name
 from tabgrove.runtime import pin
 from tabgrove.sources.csv_files import CsvOptions, csv_scan
+from tabgrove.sources.csv_lines import PASSENGER_FEED, RETAIL_FEED, Feed
 from tabgrove.sources.schemas import PASSENGER_TEST, PASSENGER_TRAIN, RETAIL_TEST, RETAIL_TRAIN
+from tabgrove.sources.tables import IS_TEST
 
 
 def read_passengers(spark: SparkSession, train: str, test: str, options: CsvOptions) -> DataFrame:
-    """Both passenger inputs, pooled. Every field is parsed now, so bad input fails before any output is touched."""
+    """Both passenger inputs, pooled and checked."""
     inputs = {"train": (train, PASSENGER_TRAIN), "test": (test, PASSENGER_TEST)}
-    return pin(union_by_name({split: csv_scan(spark, *source, options) for split, source in inputs.items()}))
+    tables = {split: csv_scan(spark, *source, options) for split, source in inputs.items()}
+    return _checked(union_by_name(tables), "passenger_id", PASSENGER_FEED)
 
 
 def read_listings(spark: SparkSession, train: str, test: str, options: CsvOptions, row_ids: bool) -> DataFrame:
-    """Both retail inputs, pooled and parsed now. Files without a first column Row_Id get ids as they are read."""
+    """Both retail inputs, pooled and checked. Files without a first column Row_Id get ids as they are read."""
     tables = {}
     for split, path, layout in (("train", train, RETAIL_TRAIN), ("test", test, RETAIL_TEST)):
         if row_ids:
@@ -26,4 +29,15 @@ def read_listings(spark: SparkSession, train: str, test: str, options: CsvOption
         else:
             rows = csv_scan(spark, path, layout.without("row_id"), options)
             tables[split] = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return pin(union_by_name(tables))
+    return _checked(union_by_name(tables), "row_id", RETAIL_FEED)
+
+
+def _checked(rows: DataFrame, row_id: str, feed: Feed) -> DataFrame:
+    """Parse every field and check keys and labels now, so that bad input fails before any output is touched."""
+    parsed = pin(rows)
+    rules = [*(f"{name} IS NOT NULL" for name in (row_id, *feed.key)), f"({IS_TEST} OR {feed.label_rule}) IS TRUE"]
+    sound = F.expr(f"count(*) = 1 AND every({' AND '.join(rules)}) AS sound")
+    example = parsed.groupBy("split", row_id).agg(sound).where("NOT sound").first()
+    if example:
+        raise ValueError(f"In {example.split}, {row_id} {example[row_id]} is repeated or lacks a key or valid label.")
+    return parsed

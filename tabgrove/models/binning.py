@@ -20,7 +20,7 @@ NUMBER_BINS = 32
 MAX_LEVELS = 63
 # Up to this rank, Spark picks the commonest levels in each task before the shuffle.
 MAX_INDICATOR_LEVELS = 1000
-# Cuts fall between blocks of numbers; the values in one block differ by less than 0.07%.
+# Bin edges fall between blocks of numbers; the values in one block differ by less than 0.07%.
 BLOCKS_PER_DOUBLING = 1024
 
 
@@ -37,16 +37,16 @@ class NumberBins:
     """Ordered bins with about equal numbers of rows. Null takes ``fill``, the training mean."""
 
     name: str
-    cuts: list[float]
+    edges: list[float]
     fill: float
     cut = Cut.THRESHOLD
 
     @property
     def widths(self) -> list[int]:
-        return [len(self.cuts) + 1]
+        return [len(self.edges) + 1]
 
     def encode(self, values: pa.Array) -> np.ndarray:
-        return np.searchsorted(self.cuts, np.asarray(values.fill_null(self.fill)))
+        return np.searchsorted(self.edges, np.asarray(values.fill_null(self.fill)))
 
 
 @dataclass(frozen=True)
@@ -121,8 +121,7 @@ class Binning:
 
     def arguments(self) -> list[Column]:
         """The predictor columns, in the order and types that ``encode`` takes."""
-        casts = (("double" if isinstance(coder, NumberBins) else "string", coder.name) for coder in self.coders)
-        return [F.expr(f"{kind}(`{name}`) AS `{name}`") for kind, name in casts]
+        return [F.expr(f"{_typed(c.name, isinstance(c, NumberBins))} AS `{c.name}`") for c in self.coders]
 
     def encode(self, *columns: pa.Array) -> np.ndarray:
         """A matrix of bins, rows by codes."""
@@ -139,6 +138,11 @@ class Binning:
         return bins(*self.arguments())
 
 
+def _typed(name: str, is_number: bool) -> str:
+    """SQL for a predictor as the coders take it: a double in which NaN is null, or text."""
+    return f"nanvl(double(`{name}`), NULL)" if is_number else f"string(`{name}`)"
+
+
 def pack_codes(codes: np.ndarray) -> pa.Array:
     """A matrix of bins as a binary column."""
     data = pa.py_buffer(np.ascontiguousarray(codes))
@@ -157,8 +161,8 @@ def fit_binning(df: DataFrame, formula: Formula) -> Binning:
     What comes back is bounded: a count per block of each number, and per commonest level of each category.
     """
     places = {name: place for place, name in enumerate((*formula.features, None))}
-    cells = [f"{places[name]}, double(`{name}`), NULL" for name in formula.numbers]
-    cells += [f"{places[name]}, NULL, string(`{name}`)" for name in formula.categories]
+    cells = [f"{places[name]}, {_typed(name, True)}, NULL" for name in formula.numbers]
+    cells += [f"{places[name]}, NULL, {_typed(name, False)}" for name in formula.categories]
     cells.append(f"{places[None]}, double(NULL), string(NULL)")
     commonest = Window.partitionBy("place", "block").orderBy(F.desc("rows"), "level")
     counts = (
@@ -187,5 +191,5 @@ def _number_bins(name: str, blocks: pa.Table) -> NumberBins:
     if len(n) > NUMBER_BINS:
         ranks = n.sum() * np.arange(1, NUMBER_BINS) / NUMBER_BINS
         last_blocks = np.unique(np.searchsorted(n.cumsum(), ranks).clip(max=len(n) - 2))
-    cuts = high[last_blocks] / 2 + low[last_blocks + 1] / 2
-    return NumberBins(name, cuts.tolist(), fill=float(total.sum() / max(n.sum(), 1)))
+    edges = high[last_blocks] / 2 + low[last_blocks + 1] / 2
+    return NumberBins(name, edges.tolist(), fill=float(total.sum() / max(n.sum(), 1)))

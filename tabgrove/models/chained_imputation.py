@@ -197,38 +197,38 @@ def _redraw(
         return
     table = pa.Table.from_batches(pieces)
     codes = unpack_codes(table[CODES], len(binning.sources)).copy()
-    hashes, blocks, imputations = (table[name].to_numpy() for name in (HASH, BLOCK, "imputation"))
+    hashes, block_numbers, imputations = (table[name].to_numpy() for name in (HASH, BLOCK, "imputation"))
+    blocks = np.split(np.arange(len(table)), np.flatnonzero(np.diff(block_numbers)) + 1)
     columns = dict(zip(table.column_names, table.columns, strict=True))
 
     for target, by_imputation in forests.items():
         gaps = table[f"{target}_imputed"].to_numpy()
         donors, first_leaves = np.zeros((2, len(table)), int)
-        for number in np.unique(imputations):
-            rows = np.flatnonzero(imputations == number)
-            leaves = by_imputation[number - 1].leaf_matrix(codes[rows]) if by_imputation else np.zeros((1, 1), int)
-            pools = (blocks[rows].astype(np.int64) << 32) + leaves
-            donors[rows] = rows[_draw_donors(pools, gaps[rows], hashes[rows], _seed(iteration, target))]
+        for rows in blocks:
+            forest = by_imputation and by_imputation[imputations[rows[0]] - 1]
+            leaves = forest.leaf_matrix(codes[rows]) if forest else np.zeros((1, len(rows)), int)
+            donors[rows] = rows[_draw_donors(leaves, gaps[rows], hashes[rows], _seed(iteration, target))]
             first_leaves[rows] = leaves[0]
         place = binning.sources.index(target)
-        columns[target], codes[:, place] = table[target].take(donors), codes[donors, place]
-        columns |= {LEAF: first_leaves, STRANDED: gaps[donors]}
+        codes[:, place] = codes[donors, place]
+        columns |= {target: table[target].take(donors), LEAF: first_leaves, STRANDED: gaps[donors]}
         stranded.add(int(gaps[donors].sum()))
     yield from pa.table(columns | {CODES: pack_codes(codes)}).cast(table.schema).to_batches()
 
 
-def _draw_donors(pools: np.ndarray, gaps: np.ndarray, hashes: np.ndarray, seed: int) -> np.ndarray:
-    """The row that each row takes its value from, given its pool in each tree.
+def _draw_donors(leaves: np.ndarray, gaps: np.ndarray, hashes: np.ndarray, seed: int) -> np.ndarray:
+    """The row of a block that each of its rows takes its value from, given the leaves, trees by rows.
 
-    A gap picks one of its pools that has a known row, then one such row. All other rows keep their own value.
+    A gap picks one of its leaves that has a known row, then one such row. All other rows keep their own value.
     """
     donors, known, missing = np.arange(len(gaps)), np.flatnonzero(~gaps), np.flatnonzero(gaps)
-    offers = pools[:, known].ravel()
-    order = offers.argsort(kind="stable")
-    starts, ends = (np.searchsorted(offers[order], pools[:, missing], side) for side in ("left", "right"))
-
-    lots = scramble(hashes[missing].view(np.uint64) ^ derive_seeds(seed, len(pools))[:, None])
-    chosen = (lots * (ends > starts)).argmax(axis=0), np.arange(len(missing))
-    sizes = (ends - starts)[chosen]
-    places = starts[chosen] + scramble(lots[chosen]).view(np.int64) % sizes.clip(min=1)
-    donors[missing[sizes > 0]] = np.tile(known, len(pools))[order[places[sizes > 0]]]
+    offers = leaves[:, known].ravel().astype(np.min_scalar_type(leaves.max()))
+    known_by_leaf = np.tile(known, len(leaves))[offers.argsort(kind="stable")]
+    sizes = np.bincount(offers, minlength=leaves.max() + 1)
+
+    lots = scramble(hashes[missing].view(np.uint64) ^ derive_seeds(seed, len(leaves) + 1)[:, None])
+    leaf = leaves[(lots[1:] * (sizes[leaves[:, missing]] > 0)).argmax(axis=0), missing]
+    places = (sizes.cumsum() - sizes)[leaf] + lots[0].view(np.int64) % np.maximum(sizes[leaf], 1)
+    served = sizes[leaf] > 0
+    donors[missing[served]] = known_by_leaf[places[served]]
     return donors

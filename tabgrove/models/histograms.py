@@ -11,7 +11,7 @@ import numpy as np
 from tabgrove.models.binning import Cut
 from tabgrove.models.sampling import bootstrap_counts, scramble
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.trees import SPLIT, SUMMARY, Routes
+from tabgrove.models.trees import SPLIT, SUMMARY, Routes, gather
 
 # Gains this close count as equal, so that the order in which sums were added cannot decide between them.
 TIE = 1 - 1e-9
@@ -86,11 +86,14 @@ class Frontier:
         """Draw each node's inputs, and make room for the codes that carry them."""
         usable, wanted = self.coding.usable, self.settings.features_per_split
         counts = self.coding.input_counts[usable]
-        firsts = counts.cumsum() - counts
+        first_inputs = counts.cumsum() - counts
+        place_in_code = np.arange(counts.sum()) - first_inputs.repeat(counts)
+
+        # Every node gives every input a lot, and the lowest lots win. Codes are tried in order of their lowest lot.
         lots = scramble(self.node_seeds[:, None] ^ scramble(np.arange(counts.sum())))
-        order = np.minimum.reduceat(lots, firsts, axis=1).argsort(axis=1)[:, :wanted]
         won = lots <= np.sort(lots, axis=1)[:, :wanted][:, -1:]
-        masks = np.add.reduceat(won << (np.arange(counts.sum()) - firsts.repeat(counts)), firsts, axis=1)
+        masks = np.add.reduceat(won << place_in_code, first_inputs, axis=1)
+        order = np.minimum.reduceat(lots, first_inputs, axis=1).argsort(axis=1)[:, :wanted]
 
         tried = np.ascontiguousarray(usable[order].T)
         widths = self.coding.widths[tried]
@@ -106,20 +109,25 @@ class Frontier:
 
         for chunk in chunks:
             trees, rows, counts = self._sampled(chunk)
-            place = places.take(self.routes.descend(trees, chunk.codes, rows * chunk.codes.shape[1]))
-            if len(searching := np.flatnonzero(place >= 0)) < len(place):
-                place, rows, counts = place.take(searching), rows.take(searching), counts.take(searching)
-            row_starts = rows * chunk.codes.shape[1]
+            codes, row_starts = chunk.codes.astype(np.intp), rows * chunk.codes.shape[1]
+            place = gather(places, self.routes.descend(trees, codes, row_starts))
+            # Rows in finished leaves must add nothing. While they are few, zeroing them is cheaper than removing them.
+            counts *= place >= 0
+            if np.count_nonzero(place < 0) > len(place) / 5:
+                kept = np.flatnonzero(place >= 0)
+                place, rows, row_starts, counts = (gather(values, kept) for values in (place, rows, row_starts, counts))
+
             if self.coding.classes:
-                entries = [((chunk.labels.astype(np.intp) * columns).take(rows), counts)]
+                # Moving a row's bins to the channel of its class lets one addition serve all classes.
+                codes += chunk.labels.astype(np.intp)[:, None] * columns
+                amounts = [counts]
             else:
-                entries = [(p * columns, counts * (chunk.labels**p).take(rows)) for p in range(self.channels)]
-
+                amounts = [counts * gather(chunk.labels**power, rows) for power in range(self.channels)]
             for code, first_column in zip(tried, first_columns, strict=True):
-                column = first_column.take(place)
-                column += chunk.codes.take(code.take(place) + row_starts)
-                for channel_start, amounts in entries:
-                    np.add.at(histogram, column + channel_start, amounts)
+                column = gather(codes, gather(code, place) + row_starts)
+                column += gather(first_column, place)
+                for channel, amount in enumerate(amounts):
+                    np.add.at(histogram[channel * columns :], column, amount)
         return histogram
 
     def _sampled(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,9 +138,10 @@ class Frontier:
             counts = np.ones((len(self.tree_seeds), len(chunk.hashes)), np.uint8)
         if chunk.run_starts is not None:
             counts = np.add.reduceat(counts, chunk.run_starts, axis=1, dtype=np.int32)
-        held = np.flatnonzero(counts > 0)
-        trees = held // len(chunk.codes)
-        return trees, held - trees * len(chunk.codes), counts.take(held).astype(float)
+        by_row = np.ascontiguousarray(counts.T)
+        held = np.flatnonzero(by_row > 0)
+        rows = held // len(self.tree_seeds)
+        return held - rows * len(self.tree_seeds), rows, gather(by_row, held).astype(float)
 
     def best_splits(self, histogram: np.ndarray) -> np.ndarray:
         """Each node's best split, given the histogram of all rows. A gain of 0 means that it has none."""
@@ -167,29 +176,32 @@ class Frontier:
             rows, sums = self._moments(bins)
             leading = sums[sums.sum(axis=1).argmax(axis=0), :, every].T
             order = np.where(rows > 0, leading / np.maximum(rows, 1), np.inf).argsort(axis=0, kind="stable")
-            bins = bins[:, order, every]
+            bins, rows = bins[:, order, every], rows[order, every]
         whole = bins.sum(axis=1, keepdims=True)
         left = whole - bins if kind == Cut.ONE_BIN else bins.cumsum(axis=1)
+        offered = (drawn >> places if kind == Cut.ONE_BIN else drawn) & 1
+        gains = self._gains(whole, left, sample_rows) * offered
+        cut = _first_best(gains)
 
+        goes_right = places == cut if kind == Cut.ONE_BIN else places > cut
+        if kind == Cut.ANY_SET:
+            # Levels that this node has not seen follow the larger side.
+            goes_right &= (rows > 0) | (2 * (rows * goes_right).sum(axis=0) > rows.sum(axis=0))
+        return gains[cut, every], (goes_right << order).sum(axis=0), whole[:, 0], left[:, cut, every]
+
+    def _gains(self, whole: np.ndarray, left: np.ndarray, sample_rows: np.ndarray) -> np.ndarray:
+        """The squared error that each candidate ``left`` side would remove; 0 where the settings forbid it."""
         (node_rows, node_sums), (left_rows, left_sums) = self._moments(whole), self._moments(left)
         right_rows, node_means = node_rows - left_rows, node_sums / np.maximum(node_rows, 1)
         gains = np.square(left_sums - left_rows * node_means).sum(axis=0)
         gains *= node_rows / np.maximum(left_rows * right_rows, 1)
         # A root learns the size of its tree's sample only now.
         min_leaf = self.settings.min_leaf_fraction * np.maximum(sample_rows, node_rows)
-        gains *= (
+        return gains * (
             (np.minimum(left_rows, right_rows) >= np.maximum(min_leaf, self.settings.min_leaf_rows))
             & (gains > node_rows * np.square(NOISE * node_means[0]))
             & (node_rows >= self.settings.min_split_rows)
-            & ((drawn >> places if kind == Cut.ONE_BIN else drawn) & 1 == 1)
         )
-        cut = _first_best(gains)
-
-        goes_right = places == cut if kind == Cut.ONE_BIN else places > cut
-        if kind == Cut.ANY_SET:
-            # Levels that this node has not seen follow the larger side.
-            goes_right &= (rows[order, every] > 0) | (right_rows > left_rows)[cut, every]
-        return gains[cut, every], (goes_right << order).sum(axis=0), whole[:, 0], left[:, cut, every]
 
     def _moments(self, tallies: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Row counts and label sums.

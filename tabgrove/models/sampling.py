@@ -35,4 +35,4 @@ def bootstrap_counts(tree_seeds: np.ndarray, row_hashes: np.ndarray) -> np.ndarr
     """
     draws = (tree_seeds[:, None] | 1) * row_hashes.view(np.uint64)
     draws >>= 64 - _DRAW_BITS
-    return _POISSON_DRAWS.take(draws.view(np.int64))
+    return _POISSON_DRAWS.take(draws.view(np.int64), mode="wrap")

@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
-from itertools import count, groupby
+from itertools import count
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -56,31 +56,24 @@ class TrainingSet:
         usable = np.flatnonzero(np.isin(self.binning.sources, self.formula.features))
         coding = Coding(self.binning.widths, self.binning.cuts, self.binning.input_counts, usable, self.formula.classes)
 
-        owners, batches = [], []
-        for owner, fit in enumerate(fits):
-            seeds = derive_seeds(fit.settings.seed, fit.settings.trees)
-            for start in range(0, len(seeds), TREES_PER_BATCH):
-                owners.append(owner)
-                batches.append(Trees.planted(seeds[start : start + TREES_PER_BATCH]))
-
+        growing = [_plant(fit.settings) for fit in fits]
         for depth in count():
-            if sum(len(batch.nodes) for batch in batches) > MAX_NODES:
+            if sum(len(batch.nodes) for batches in growing for batch in batches) > MAX_NODES:
                 raise ValueError(f"The trees outgrew {MAX_NODES:,} nodes; lower the depth or raise the leaf size.")
-            searching, level = [], []
-            for number, (owner, batch) in enumerate(zip(owners, batches, strict=True)):
-                if frontier := _frontier(batch, fits[owner].settings, coding, depth):
-                    searching.append(number)
-                    level.append((fits[owner], frontier))
-            if not level:
-                break
-            for place, splits in find_splits(rows, self.tasks, level).items():
-                number, (_, frontier) = searching[place], level[place]
-                batches[number] = batches[number].split(frontier.nodes, splits)
-
-        grown = groupby(zip(owners, batches, strict=True), key=lambda pair: pair[0])
-        return [self._forest(fits[owner].settings, [batch for _, batch in pairs]) for owner, pairs in grown]
-
-    def _forest(self, settings: ForestSettings, batches: list[Trees]) -> Forest:
+            searches = [
+                (batches, place, fit, frontier)
+                for fit, batches in zip(fits, growing, strict=True)
+                for place, batch in enumerate(batches)
+                if (frontier := _frontier(batch, fit.settings, coding, depth))
+            ]
+            if not searches:
+                return [self._finish(fit.settings, batches) for fit, batches in zip(fits, growing, strict=True)]
+            level = [(fit, frontier) for *_, fit, frontier in searches]
+            for number, splits in find_splits(rows, self.tasks, level).items():
+                batches, place, _, frontier = searches[number]
+                batches[place] = batches[place].split(frontier.nodes, splits)
+
+    def _finish(self, settings: ForestSettings, batches: list[Trees]) -> Forest:
         roots = np.concatenate([batch.roots for batch in batches])
         for batch in batches:
             # A tiny table can leave a tree with an empty sample. It then answers with the other trees' mean.
@@ -118,10 +111,12 @@ def training_set(df: DataFrame, formula: Formula, keep: Sequence[str] = ()) -> I
     ``df`` is read twice, so pin it if it is costly. Rows are spread by the hash of their key, so no value can
     overfill a task, and sorted within it so that rows with equal inputs are tallied together.
     """
+    if formula.classes not in (0, 2):
+        raise ValueError("A forest predicts an amount or one of two classes.")
     binning = fit_binning(df, formula)
     tasks = task_count(df.sparkSession, binning.rows)
     rows = (
-        df.select(*keep, formula.label, binning.column().alias(CODES), row_hash(formula).alias(HASH))
+        df.select(*keep, _checked_label(formula), binning.column().alias(CODES), row_hash(formula).alias(HASH))
         .repartition(tasks, HASH)
         .sortWithinPartitions(CODES, formula.label)
         .persist()
@@ -138,6 +133,18 @@ def fit_forest(df: DataFrame, formula: Formula, settings: ForestSettings) -> For
         return training.fit(settings)
 
 
+def _checked_label(formula: Formula) -> Column:
+    """The label, failing the job on a row where it is missing or not one of the classes."""
+    label = f"`{formula.label}`"
+    valid = f"{label} IN {tuple(range(formula.classes))}" if formula.classes else f"abs({label}) < double('inf')"
+    return F.expr(f"if({valid}, {label}, raise_error('A training row has a missing or invalid label.')) AS {label}")
+
+
+def _plant(settings: ForestSettings) -> list[Trees]:
+    seeds = derive_seeds(settings.seed, settings.trees)
+    return [Trees.planted(seeds[start : start + TREES_PER_BATCH]) for start in range(0, len(seeds), TREES_PER_BATCH)]
+
+
 def _frontier(trees: Trees, settings: ForestSettings, coding: Coding, depth: int) -> Frontier | None:
     """The nodes at this depth that may split, if any. Roots always search, which is how they get their counts."""
     nodes = np.flatnonzero((trees.nodes["depth"] == depth) & (depth == 0 or trees.may_split(settings)))

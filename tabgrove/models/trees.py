@@ -29,6 +29,11 @@ SPLIT = np.dtype(
 )
 
 
+def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """``values.flat[places]`` for places known to be in range, without the cost of checking that."""
+    return values.take(places, mode="wrap")
+
+
 class Routes(NamedTuple):
     """The part of a batch of trees that sends rows down it."""
 
@@ -39,11 +44,14 @@ class Routes(NamedTuple):
 
     def descend(self, nodes: np.ndarray, codes: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
         """The leaves reached from ``nodes`` by the rows that begin at ``row_starts`` in the flat ``codes``."""
+        tested, left_children = self.tested.astype(np.intp), self.left_children.astype(np.intp)
         for _ in range(self.depth):
-            side = self.right_bins.take(nodes)
-            side >>= codes.take(self.tested.take(nodes) + row_starts)
+            at = gather(tested, nodes)
+            at += row_starts
+            side = gather(self.right_bins, nodes)
+            side >>= gather(codes, at)
             side &= 1
-            side += self.left_children.take(nodes)
+            side += gather(left_children, nodes)
             nodes = side
         return nodes
 
@@ -78,7 +86,7 @@ class Trees:
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The leaf of every row in every tree, trees by rows."""
         roots = np.arange(self.count)[:, None].repeat(len(codes), axis=1)
-        return self.routes().descend(roots, codes, np.arange(len(codes)) * codes.shape[1])
+        return self.routes().descend(roots, codes.astype(np.intp), np.arange(len(codes)) * codes.shape[1])
 
     def may_split(self, settings: ForestSettings) -> np.ndarray:
         """Which nodes are shallow, large and impure enough to split."""

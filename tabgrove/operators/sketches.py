@@ -26,11 +26,13 @@ def approx_distinct_counts(tables: Mapping[str, DataFrame], columns: Sequence[st
         for name in columns
     )
     stacked = f"stack({len(columns)}, {sketches}) AS (column_name, n, sketch)"
+    # A sketch that was never merged estimates from the order of its input. Merging it with itself ends that.
+    estimate = "hll_sketch_estimate(hll_union(hll_union_agg(sketch), hll_union_agg(sketch))) AS approx_distinct"
     return (
         union_by_name({name: table.selectExpr(stacked) for name, table in tables.items()}, "scope")
         .withColumn("scope", F.explode(F.array("scope", F.lit(pooled))))
         .groupBy("scope", "column_name")
-        .agg(F.expr("sum(n) AS n_present"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_distinct"))
+        .agg(F.expr("sum(n) AS n_present"), F.expr(estimate))
     )
 
 

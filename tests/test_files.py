@@ -1,5 +1,6 @@
 """CSV files, prediction files and restartable outputs. All file contents are made up, some corrupted on purpose."""
 
+import random
 from types import SimpleNamespace
 
 import pytest
@@ -47,6 +48,18 @@ def test_sink_heads_every_file_and_replaces_earlier_output(spark, tmp_path, quot
     assert sorted(lines_by_file(tmp_path / "out")) == [[lines[0], line] for line in lines[1:]]
 
 
+@pytest.mark.parametrize("quote_all", [False, True])
+def test_any_text_and_any_double_survive_being_written_and_read(spark, tmp_path, quote_all):
+    draw = random.Random(0)
+    pieces = [*'",\\\r\n\t #;a\0\x1a\x85\u2028\ufeff\uffff𝔘', "NA", "\r\n"]
+    rows = [
+        (i, "".join(draw.choices(pieces, k=draw.randint(1, 6))), draw.random() * 10.0 ** draw.randint(-300, 300))
+        for i in range(5000)
+    ]
+    csv_sink(frame(spark, LAYOUT.schema, rows), str(tmp_path), LAYOUT, quote_all)
+    assert sorted(map(tuple, csv_scan(spark, str(tmp_path), LAYOUT, LOSSLESS).collect())) == rows
+
+
 @pytest.mark.parametrize(
     ("dialect", "lines"),
     [

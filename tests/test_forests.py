@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
+from pyspark.sql import functions as F
 
 from tabgrove.models import importance, out_of_bag, passes, training
 from tabgrove.models.binning import MAX_LEVELS, NUMBER_BINS, fit_binning
@@ -51,8 +52,8 @@ def candidate_sides(rows, forest):
     """Every way to split the rows on one predictor, as (predictor, which rows go right)."""
     for name in forest.formula.numbers:
         coder = forest.binning.coder(name)
-        assert len(coder.cuts) == rows[name].nunique() - 1 and coder.fill == pytest.approx(rows[name].mean())
-        yield from ((name, (rows[name].fillna(coder.fill) > cut).to_numpy()) for cut in coder.cuts)
+        assert len(coder.edges) == rows[name].nunique() - 1 and coder.fill == pytest.approx(rows[name].mean())
+        yield from ((name, (rows[name].fillna(coder.fill) > cut).to_numpy()) for cut in coder.edges)
     kinds = rows.kind.fillna("~")
     others = sorted(kinds.unique())[1:]
     for size in [1] if forest.formula.indicators else range(1, len(others) + 1):
@@ -162,6 +163,17 @@ def test_a_forest_does_not_depend_on_partitions_or_on_where_histograms_are_added
     np.testing.assert_allclose(rows.collected, rows.shuffled)
 
 
+def test_losing_the_cached_rows_between_levels_changes_nothing(spark, table, monkeypatch):
+    undisturbed = fit_forest(table, CLASS, BAGGED)
+
+    def after_a_loss(*arguments):
+        spark.catalog.clearCache()
+        return passes.find_splits(*arguments)
+
+    monkeypatch.setattr(training, "find_splits", after_a_loss)
+    assert fit_forest(table, CLASS, BAGGED).to_document() == undisturbed.to_document()
+
+
 def test_a_limited_forest_equals_one_grown_to_those_limits(table):
     smaller = replace(BAGGED, trees=27, min_split_fraction=0.3)
     with training_set(table, CLASS) as rows:
@@ -220,6 +232,13 @@ def test_the_last_of_many_levels_can_be_split_off(spark, levels, indicators):
     assert_same_rows(rows.select("id", stump.prediction()), rows.select("id", "amount"))
 
 
+@pytest.mark.parametrize(("formula", "label"), [(CLASS, "-1"), (CLASS, "NULL"), (AMOUNT, "double('nan')")])
+def test_an_unusable_label_fails_the_fit(table, formula, label):
+    spoilt = table.withColumn(formula.label, F.expr(f"if(id = 9, {label}, {formula.label})"))
+    with pytest.raises(Exception, match="invalid label"):
+        fit_forest(spoilt, formula, BAGGED)
+
+
 def test_trees_too_large_to_send_to_tasks_are_refused(table, monkeypatch):
     monkeypatch.setattr(training, "MAX_NODES", 50)
     with pytest.raises(ValueError, match="outgrew"):

@@ -27,6 +27,13 @@ def test_distinct_counts(spark, data_dir):
         assert abs(row.approx_distinct - column.nunique()) <= 0.03 * column.nunique()
 
 
+def test_distinct_counts_do_not_change_with_repeats_or_storage(spark):
+    once = spark.range(0, 50_000, numPartitions=1).selectExpr("id", "id % 3100 AS fewer")
+    thrice = once.union(once).union(once).repartition(5)
+    estimates = to_pandas(sketches.approx_distinct_counts({"once": once, "thrice": thrice}, once.columns))
+    assert estimates.groupby("column_name").approx_distinct.nunique().tolist() == [1, 1]
+
+
 def test_outlet_quartiles(spark, data_dir):
     train = run_sql(data_dir, f"SELECT * FROM ({LISTINGS}) WHERE split = 'train'").to_pandas()
     cells = train.melt("outlet_identifier", list(profiles.MEASURES)).dropna()
