@@ -28,7 +28,8 @@ from tabgrove.models.formula import Formula
 from tabgrove.models.passes import Fit
 from tabgrove.models.sampling import derive_seeds, scramble
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.training import CODES, HASH, ROWS_PER_TASK, TrainingSet, task_count
+from tabgrove.models.slabs import SLAB_ROWS, slabs, task_count
+from tabgrove.models.training import CODES, HASH, TrainingSet
 from tabgrove.operators.cleaning import cast_columns, replace_from
 from tabgrove.runtime import concurrently, pin
 from tabgrove.sources.outputs import Progress
@@ -113,25 +114,28 @@ class _Chain:
 
     @classmethod
     def start(cls, imputer: ChainedImputer, df: DataFrame, sets: int) -> _Chain:
+        """Fit the bins, and choose as many blocks as the sparsest target has donors for."""
         formula = Formula(imputer.targets[0], imputer.key, imputer.numbers, imputer.categories)
         lots = {name: F.when(F.isnotnull(name), seeded_hash(imputer.seed, *imputer.key)) for name in imputer.targets}
         targets = df.agg(*(F.struct(F.count(name), F.min_by(name, lot)) for name, lot in lots.items()))
         binning, found = concurrently(df.sparkSession, lambda: fit_binning(df, formula), targets.first)
         examples = {name: value for name, (known, value) in zip(imputer.targets, found, strict=True) if known}
         fewest_known = min((known for known, _ in found if known), default=0)
-        blocks = max(1, fewest_known // DONORS_PER_BLOCK, -(-binning.rows // ROWS_PER_TASK))
+        blocks = max(1, fewest_known // DONORS_PER_BLOCK, -(-binning.rows // SLAB_ROWS))
         tasks = min(blocks * sets, task_count(df.sparkSession, binning.rows * sets))
         return cls(imputer, formula, binning, examples, sets, blocks, tasks)
 
     def dealt(self, state: DataFrame) -> DataFrame:
-        return state.repartitionById(self.tasks, BLOCK).sortWithinPartitions(BLOCK, HASH)
+        """The state with whole blocks in each partition, and their rows in a repeatable order."""
+        task = F.expr(f"int({BLOCK} % {self.tasks})")
+        return state.repartitionById(self.tasks, task).sortWithinPartitions(BLOCK, HASH)
 
     def first_state(self, df: DataFrame) -> DataFrame:
         """Start every gap from a random known value."""
         imputer = self.imputer
         # This random example stays only where a column is so sparse that a whole block has no donor.
         values = (F.coalesce(name, F.lit(self.known_examples.get(name))).alias(name) for name in imputer.targets)
-        block = f"int(pmod(xxhash64({HASH}), {self.blocks}) * {self.sets} + imputation - 1)"
+        block = f"pmod(xxhash64({HASH}), {self.blocks}) * {self.sets} + imputation - 1"
         state = (
             df.select(
                 *imputer.key,
@@ -164,7 +168,13 @@ class _Chain:
     def _redrawn(self, state: DataFrame, forests: DonorForests, iteration: int) -> tuple[DataFrame, bool]:
         """The next state, and whether any gap is ``STRANDED`` without a donor in its block."""
         stranded = state.sparkSession.sparkContext.accumulator(0)
-        redrawn = pin(state.mapInArrow(partial(_redraw, self.binning, forests, iteration, stranded), state.schema))
+        redraw = partial(_redraw, self.binning, forests, iteration, stranded)
+
+        def redraw_partition(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for slab in slabs(partition, together=BLOCK):
+                yield from redraw(slab).to_batches()
+
+        redrawn = pin(state.mapInArrow(redraw_partition, state.schema))
         return redrawn, stranded.value > 0
 
     def _rescued(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
@@ -189,13 +199,9 @@ def _seed(*parts: object) -> int:
 
 
 def _redraw(
-    binning: Binning, forests: DonorForests, iteration: int, stranded: Accumulator, state: Iterable[pa.RecordBatch]
-) -> Iterator[pa.RecordBatch]:
-    """Give the gaps of each target in one partition new donors. Without forests, a whole block is one leaf."""
-    pieces = list(state)
-    if not pieces:
-        return
-    table = pa.Table.from_batches(pieces)
+    binning: Binning, forests: DonorForests, iteration: int, stranded: Accumulator, table: pa.Table
+) -> pa.Table:
+    """Give the gaps of each target in some whole blocks new donors. Without forests, a block is one leaf."""
     codes = unpack_codes(table[CODES], len(binning.sources)).copy()
     hashes, block_numbers, imputations = (table[name].to_numpy() for name in (HASH, BLOCK, "imputation"))
     blocks = np.split(np.arange(len(table)), np.flatnonzero(np.diff(block_numbers)) + 1)
@@ -213,7 +219,7 @@ def _redraw(
         codes[:, place] = codes[donors, place]
         columns |= {target: table[target].take(donors), LEAF: first_leaves, STRANDED: gaps[donors]}
         stranded.add(int(gaps[donors].sum()))
-    yield from pa.table(columns | {CODES: pack_codes(codes)}).cast(table.schema).to_batches()
+    return pa.table(columns | {CODES: pack_codes(codes)}).cast(table.schema)
 
 
 def _draw_donors(leaves: np.ndarray, gaps: np.ndarray, hashes: np.ndarray, seed: int) -> np.ndarray:

@@ -13,20 +13,12 @@ from pyspark.sql import functions as F
 from tabgrove.models.binning import Binning, Indicators, LevelBins, NumberBins, pack_codes, unpack_codes
 from tabgrove.models.formula import Formula
 from tabgrove.models.settings import ForestSettings
+from tabgrove.models.slabs import chunks
 from tabgrove.models.trees import NODE, Trees
 
-# Keeps the arrays of one batch of trees by one chunk of rows within the processor's cache.
-CHUNK_ROWS = 2048
-
 _CODERS = {coder.__name__: coder for coder in (NumberBins, LevelBins, Indicators)}
 
 
-def chunks(rows: int) -> list[slice]:
-    """Cut a number of rows into nearly equal pieces of at most ``CHUNK_ROWS``."""
-    pieces = -(-rows // CHUNK_ROWS)
-    return [slice(rows * piece // pieces, rows * (piece + 1) // pieces) for piece in range(pieces)]
-
-
 @dataclass(frozen=True)
 class Forest:
     """Trees together with the coding of their inputs, so that they score plain feature tables."""

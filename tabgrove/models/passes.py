@@ -14,12 +14,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.models.binning import unpack_codes
-from tabgrove.models.forest import chunks
 from tabgrove.models.histograms import Chunk, Frontier
 from tabgrove.models.settings import ForestSettings
+from tabgrove.models.slabs import chunks, slabs
 from tabgrove.models.trees import SPLIT
 
-# No task adds up more histograms of one batch of trees than this; more partitions mean a further shuffle.
+# No task adds up the histograms of more partitions than this; more of them mean a further shuffle.
 FAN_IN = 256
 # A level within both limits, counting the cells of all tasks, is not worth a shuffle and is added up directly.
 MAX_COLLECTED_CELLS = 2_000_000
@@ -62,10 +62,11 @@ def find_splits(rows: DataFrame, tasks: int, level: Level) -> Mapping[int, np.nd
 
 
 def _tally(level: Level, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    pieces = list(partition)
-    if not pieces:
-        return
-    packed, *others = pa.Table.from_batches(pieces).columns
+    return (histogram for slab in slabs(partition) for histogram in _tally_slab(level, slab))
+
+
+def _tally_slab(level: Level, slab: pa.Table) -> Iterator[pa.RecordBatch]:
+    packed, *others = slab.columns
     codes = unpack_codes(packed, len(packed[0].as_py()))
     hashes, labels, parts = (column.to_numpy() for column in others)
 

@@ -16,7 +16,7 @@ from dataclasses import dataclass, replace
 from itertools import count
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.models.binning import Binning, fit_binning
@@ -26,11 +26,11 @@ from tabgrove.models.histograms import Coding, Frontier
 from tabgrove.models.passes import Fit, find_splits
 from tabgrove.models.sampling import derive_seeds
 from tabgrove.models.settings import ForestSettings
+from tabgrove.models.slabs import task_count
 from tabgrove.models.trees import Trees
 
 CODES, HASH = "_codes", "_hash"
 
-ROWS_PER_TASK = 1_000_000
 TREES_PER_BATCH = 25
 # Trees travel to every task, at about 50 bytes a node once fitted.
 MAX_NODES = 5_000_000
@@ -94,11 +94,6 @@ class TrainingSet:
         return replace(self, formula=formula)
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Enough partitions to use every core, and to keep each near ``ROWS_PER_TASK`` rows at most."""
-    return max(spark.sparkContext.defaultParallelism, -(-rows // ROWS_PER_TASK))
-
-
 def row_hash(formula: Formula) -> Column:
     """The number from which a row's bootstrap counts are drawn."""
     return F.xxhash64(*formula.key)

@@ -2,7 +2,7 @@
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the rows collapse to
 value counts, counts per block of magnitudes show which blocks hold the wanted ranks, and only the values in
-those blocks are sorted.
+those blocks are sorted. That sort can spill, should a group's values crowd into one block.
 """
 
 from __future__ import annotations

@@ -17,6 +17,15 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _configured(spark, settings):
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    yield
+    for name, value in before.items():
+        spark.conf.set(name, value)
+
+
 @pytest.fixture
 def as_on_large_data(spark):
     """Turn off what Spark does only for small inputs: automatic broadcasts and merged partitions."""
@@ -25,12 +34,13 @@ def as_on_large_data(spark):
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
         "spark.sql.shuffle.partitions": "16",
     }
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name, value in before.items():
-        spark.conf.set(name, value)
+    yield from _configured(spark, settings)
+
+
+@pytest.fixture
+def small_batches(spark):
+    """Hand even a small partition to Python in many pieces."""
+    yield from _configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
 
 
 @pytest.fixture(scope="session")

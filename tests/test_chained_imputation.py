@@ -4,7 +4,7 @@ from dataclasses import replace
 
 import pytest
 
-from tabgrove.models import chained_imputation, passes
+from tabgrove.models import chained_imputation, passes, slabs
 from tabgrove.models.chained_imputation import DONOR_FOREST, ChainedImputer
 from tabgrove.sources.outputs import Progress
 from tests.support import assert_same_rows, frame, rows_of, to_pandas
@@ -50,9 +50,10 @@ def test_gaps_take_observed_values_of_similar_rows_and_keep_the_spread(table, fi
     assert (result.colour == "c" + (result.index % 3).astype(str))[result.colour_imputed].mean() > 0.95
 
 
-def test_the_seed_alone_decides_the_draws(table, filled, monkeypatch):
+def test_the_seed_alone_decides_the_draws(table, filled, monkeypatch, small_batches):
     assert rows_of(replace(IMPUTER, seed=1).fill(table)) != rows_of(filled)
     monkeypatch.setattr(chained_imputation, "task_count", lambda *_: 3)
+    monkeypatch.setattr(slabs, "SLAB_ROWS", 100)
     monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
     only_sizes = IMPUTER.fill(table.repartition(5), wanted=["size"])
     assert_same_rows(only_sizes.select("id", "size"), filled.select("id", "size"))
@@ -67,7 +68,7 @@ def test_a_gap_without_a_donor_in_its_block_gets_one_from_its_leaf_elsewhere(tab
 
 
 def test_one_known_value_fills_every_block_and_none_fills_nothing(spark, monkeypatch):
-    monkeypatch.setattr(chained_imputation, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(chained_imputation, "SLAB_ROWS", 5)
     rows = [(i, None, None, 4.5 if i == 0 else None, None) for i in range(20)]
     sparse = frame(spark, "id int, kind string, noise int, size double, colour string", rows)
     assert_same_rows(IMPUTER.fill(sparse).select("size", "colour"), [(4.5, None)] * 20)

@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tabgrove.models import importance, out_of_bag, passes, training
+from tabgrove.models import importance, out_of_bag, passes, slabs, training
 from tabgrove.models.binning import MAX_LEVELS, NUMBER_BINS, fit_binning
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
@@ -153,11 +153,12 @@ def test_out_of_bag_scores_use_only_the_trees_that_left_a_row_out(table, formula
     assert_same_rows(report, zip(range(1, 31), [len(rows)] * 30, *(column.tolist() for column in expected)))
 
 
-def test_a_forest_does_not_depend_on_partitions_or_on_where_histograms_are_added(table, monkeypatch):
+def test_a_forest_does_not_depend_on_partitions_or_on_where_histograms_are_added(table, monkeypatch, small_batches):
     collected = fit_forest(table, AMOUNT, BAGGED)
     monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
     monkeypatch.setattr(passes, "FAN_IN", 2)
-    monkeypatch.setattr(training, "ROWS_PER_TASK", 90)
+    monkeypatch.setattr(slabs, "SLAB_ROWS", 30)
+    monkeypatch.setattr(slabs, "MAX_TASKS", 7)
     shuffled = fit_forest(table.repartition(3), AMOUNT, BAGGED)
     rows = scored(table, collected=collected.prediction(), shuffled=shuffled.prediction())
     np.testing.assert_allclose(rows.collected, rows.shuffled)
