@@ -117,6 +117,7 @@ class Binning:
         return np.where(self.cuts == Cut.ONE_BIN, self.widths - 1, 1)
 
     def coder(self, name: str) -> NumberBins | LevelBins | Indicators:
+        """The coding of one column."""
         return next(coder for coder in self.coders if coder.name == name)
 
     def arguments(self) -> list[Column]:
@@ -160,6 +161,7 @@ def fit_binning(df: DataFrame, formula: Formula) -> Binning:
 
     What comes back is bounded: a count per block of each number, and per commonest level of each category.
     """
+    # One more cell, under the name None, counts the rows.
     places = {name: place for place, name in enumerate((*formula.features, None))}
     cells = [f"{places[name]}, {_typed(name, True)}, NULL" for name in formula.numbers]
     cells += [f"{places[name]}, NULL, {_typed(name, False)}" for name in formula.categories]
@@ -168,7 +170,13 @@ def fit_binning(df: DataFrame, formula: Formula) -> Binning:
     counts = (
         df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value, level)")
         .groupBy("place", "level", magnitude_block("value", BLOCKS_PER_DOUBLING).alias("block"))
-        .agg(*map(F.expr, ("count(*) rows", "count(value) n", "sum(value) total", "min(value) low", "max(value) high")))
+        .agg(
+            F.expr("count(*) AS rows"),
+            F.expr("count(value) AS n"),
+            F.expr("sum(value) AS total"),
+            F.expr("min(value) AS low"),
+            F.expr("max(value) AS high"),
+        )
         .withColumn("rank", F.row_number().over(commonest))
         .where(f"rank <= {MAX_INDICATOR_LEVELS if formula.indicators else MAX_LEVELS}")
         .toArrow()
@@ -185,6 +193,7 @@ def fit_binning(df: DataFrame, formula: Formula) -> Binning:
 
 
 def _number_bins(name: str, blocks: pa.Table) -> NumberBins:
+    """A bin per block if there are few, else edges after the blocks that hold equally spaced ranks."""
     known = blocks.filter(pc.greater(blocks["n"], 0))
     n, total, low, high = (known[column].to_numpy() for column in ("n", "total", "low", "high"))
     last_blocks = np.arange(len(n) - 1)

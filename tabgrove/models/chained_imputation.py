@@ -87,22 +87,25 @@ class ChainedImputer:
         finished iteration. ``df`` is read several times, so pin it if it is costly.
         """
         chain = _Chain.start(self, df, sets)
-        saved, state = [], None
-        for iteration in range(1, self.iterations + 1):
-            result = progress.load(f"iteration-{iteration}") if state is None else None
-            if result is None:
-                state = state or (pin(chain.dealt(saved[-1])) if saved else chain.first_state(df))
+        saved = []
+        while len(saved) < self.iterations and (result := progress.load(f"iteration-{len(saved) + 1}")):
+            saved.append(result)
+        if len(saved) < self.iterations:
+            state = pin(chain.dealt(saved[-1])) if saved else chain.first_state(df)
+            for iteration in range(len(saved) + 1, self.iterations + 1):
                 for target in chain.known_examples:
                     state = chain.advance(state, target, iteration)
-                result = progress.save(f"iteration-{iteration}", state)
-            saved.append(result)
+                saved.append(progress.save(f"iteration-{iteration}", state))
         numbered = (result.withColumn("iteration", F.lit(number)) for number, result in enumerate(saved, start=1))
         return reduce(DataFrame.union, numbered).drop(CODES, HASH, BLOCK, LEAF, STRANDED)
 
 
 @dataclass(frozen=True)
 class _Chain:
-    """One run of an imputer. Its state has a row per input row and imputation, with whole blocks in a partition."""
+    """One run of an imputer. Its state has a row per input row and imputation, with whole blocks in a partition.
+
+    ``known_examples`` has a random known value of each target that has any, in the order in which they are filled.
+    """
 
     imputer: ChainedImputer
     formula: Formula

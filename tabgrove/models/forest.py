@@ -104,6 +104,7 @@ class Forest:
 
     @classmethod
     def from_document(cls, document: dict[str, Any]) -> Forest:
+        """The forest that ``to_document`` described."""
         formula = {name: tuple(v) if isinstance(v, list) else v for name, v in document["formula"].items()}
         binning = Binning(tuple(_CODERS[kind](**fields) for kind, fields in document["features"]), document["rows"])
         batches = tuple(Trees(np.array(list(map(tuple, nodes)), NODE), count) for count, nodes in document["batches"])

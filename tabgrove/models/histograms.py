@@ -29,6 +29,7 @@ class Chunk(NamedTuple):
 
     @classmethod
     def of(cls, hashes: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> Chunk:
+        """Merge the runs only if that at least halves the rows."""
         changes = (codes[1:] != codes[:-1]).any(axis=1) | (labels[1:] != labels[:-1])
         starts = np.flatnonzero(np.append(True, changes))
         if 2 * len(starts) > len(hashes):
@@ -74,10 +75,12 @@ class Frontier:
 
     @property
     def channels(self) -> int:
+        """The number of rows of the histogram."""
         return self.coding.classes or (3 if self.settings.complexity else 2)
 
     @property
     def expected_cells(self) -> float:
+        """About how large the histogram will be."""
         usable = self.coding.usable
         tries = len(usable[: self.settings.features_per_split])
         return len(self.nodes) * tries * self.coding.widths[usable].mean() * self.channels

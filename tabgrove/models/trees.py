@@ -80,6 +80,7 @@ class Trees:
         return self.nodes[: self.count]
 
     def routes(self) -> Routes:
+        """What a task needs of these trees to place rows in them."""
         columns = (self.nodes[name].copy() for name in ("code", "right_bins", "left_child"))
         return Routes(*columns, depth=int(self.nodes["depth"][self.nodes["right_bins"] != 0].max(initial=-1)) + 1)
 

@@ -47,9 +47,10 @@ def box_stats(df: DataFrame, column: str, keys: Sequence[str]) -> DataFrame:
 
 def with_equal_bins(df: DataFrame, column: str, bins: int, by: Sequence[str] = ()) -> DataFrame:
     """Add ``bin``, ``bin_low`` and ``bin_high``: equal bins between the extremes of a known column."""
-    extremes = df.groupBy(*by).agg(F.expr(f"double(min(`{column}`)) _low"), F.expr(f"double(max(`{column}`)) _high"))
+    value = F.col(column).cast("double")
+    extremes = df.groupBy(*by).agg(F.min(value).alias("_low"), F.max(value).alias("_high"))
     grid = EqualBins(F.col("_low"), F.col("_high"), bins)
-    numbered = join_few_keys(df, extremes, by).withColumn("bin", grid.number(F.col(column)))
+    numbered = join_few_keys(df, extremes, by).withColumn("bin", grid.number(value))
     return numbered.withColumns(grid.edges(F.col("bin"))).drop("_low", "_high")
 
 
@@ -93,42 +94,41 @@ def density_histogram(df: DataFrame, column: str, series: Mapping[str, Column])
 def kernel_density(df: DataFrame, column: str, points: int = 512) -> DataFrame:
     """A Gaussian ``density`` at equally spaced values between the column's extremes, by Silverman's bandwidth.
 
-    Values within 1/256 of a bandwidth are first merged into their mean, which moves a density by under 0.02%.
-    Each such cell then adds to the points it can reach, so that step does not grow with the table.
     ``n``, ``bandwidth`` and ``median`` repeat on every row. There are no rows without two different values.
     """
-    spark = df.sparkSession
     stats = numeric_summary(df, [column]).first()
-    if stats.min_value == stats.max_value:
+    low, high = stats.min_value, stats.max_value
+    if low == high:
         schema = "point int, value double, density double, n bigint, bandwidth double, median double"
-        return spark.createDataFrame([], schema)
+        return df.sparkSession.createDataFrame([], schema)
     bandwidth = 0.9 * (min(stats.sd, (stats.q3 - stats.q1) / 1.34) or stats.sd) * stats.n**-0.2
-    last = points - 1
-    step = (stats.max_value - stats.min_value) / last
-
-    # From here on, distances are in bandwidths from the smallest value.
-    gap = f"{step / bandwidth!r}D"
-    cells = (
-        drop_incomplete(df, [column])
-        .select(((F.col(column) - stats.min_value) / bandwidth).alias("z"))
-        .groupBy(F.expr(f"rint(z * {CELLS_PER_BANDWIDTH})"))
-        .agg(F.expr("avg(z) AS z"), F.expr("count(*) AS n"))
-    )
-    nearest = f"greatest(floor((z - {KERNEL_REACH}) / {gap}), 0), least(ceil((z + {KERNEL_REACH}) / {gap}), {last})"
-    heights = cells.selectExpr("z", "n", f"explode(sequence({nearest})) AS point").selectExpr(
-        "point", f"n * exp(-0.5D * pow(z - point * {gap}, 2)) AS height"
-    )
+    step = (high - low) / (points - 1)
+
+    distances = drop_incomplete(df, [column]).select(((F.col(column) - low) / bandwidth).alias("z"))
     point = F.col("point")
-    return (
-        heights.union(spark.range(0, points, 1, 1).selectExpr("id", "0D"))
-        .groupBy("point")
-        .agg((F.sum("height") / (stats.n * bandwidth * math.sqrt(math.tau))).alias("density"))
-        .select(
-            point.cast("int"),
-            F.when(point == last, stats.max_value).otherwise(point * step + stats.min_value).alias("value"),
-            "density",
-            F.lit(stats.n).cast("bigint").alias("n"),
-            F.lit(bandwidth).alias("bandwidth"),
-            F.lit(stats.median).alias("median"),
-        )
+    return _kernel_sums(distances, points, step / bandwidth).select(
+        point.cast("int"),
+        F.when(point == points - 1, high).otherwise(point * step + low).alias("value"),
+        (F.col("height") / (stats.n * bandwidth * math.sqrt(math.tau))).alias("density"),
+        F.lit(stats.n).cast("bigint").alias("n"),
+        F.lit(bandwidth).alias("bandwidth"),
+        F.lit(stats.median).alias("median"),
+    )
+
+
+def _kernel_sums(distances: DataFrame, points: int, spacing: float) -> DataFrame:
+    """The summed ``height`` of a unit kernel around each ``z``, at points that lie ``spacing`` apart from 0.
+
+    Values within 1/256 of a bandwidth are first merged into their mean, which moves a sum by under 0.02%.
+    Each such cell then adds to the points it can reach, so that step does not grow with the table.
+    """
+    cells = distances.groupBy(F.expr(f"rint(z * {CELLS_PER_BANDWIDTH})")).agg(
+        F.expr("avg(z) AS z"), F.expr("count(*) AS n")
     )
+    z = F.col("z")
+    first = F.greatest(F.floor((z - KERNEL_REACH) / spacing), F.lit(0))
+    last = F.least(F.ceil((z + KERNEL_REACH) / spacing), F.lit(points - 1))
+    height = F.col("n") * F.exp(-0.5 * (z - F.col("point") * spacing) ** 2)
+    heights = cells.withColumn("point", F.explode(F.sequence(first, last))).select("point", height.alias("height"))
+    every_point = distances.sparkSession.range(0, points, 1, 1).selectExpr("id", "0D")
+    return heights.union(every_point).groupBy("point").agg(F.expr("sum(height) AS height"))

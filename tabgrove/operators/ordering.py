@@ -34,16 +34,17 @@ def with_range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     key = F.struct(*order).alias("_key")
     keys = df.select(key)
     sample = keys.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / max(df.count(), 1)), seed=0)
-    cuts = f"filter(sort_array(collect_list(_key)), (key, i) -> (i + 1) % {SAMPLES_PER_BLOCK} = 0)"
+    cuts = f"filter(sort_array(collect_list(_key)), (key, i) -> i % {SAMPLES_PER_BLOCK} = 0)"
     text, count = sample.selectExpr(f"to_json({cuts})", f"size({cuts})").first()
     boundaries = F.from_json(F.lit(text), ArrayType(keys.schema[0].dataType))
+    strides = F.lit([1 << bit for bit in reversed(range(max(count, 1).bit_length()))])
 
-    # A binary search with one projection per step, which unlike a lambda expression stays in generated code.
-    blocked = df.select("*", key, boundaries.alias("_cuts"), F.lit(0).alias(BLOCK))
-    for bit in reversed(range(count.bit_length())):
-        ahead = f"{BLOCK} + {1 << bit}"
-        blocked = blocked.withColumn(BLOCK, F.expr(f"if(get(_cuts, {ahead} - 1) <= _key, {ahead}, {BLOCK})"))
-    return blocked.drop("_key", "_cuts")
+    # A binary search as one fold. With a projection per step, the optimiser would inline them exponentially.
+    def advance(block: Column, stride: Column) -> Column:
+        ahead = block + stride
+        return F.when(F.try_element_at(boundaries, ahead) <= F.col("_key"), ahead).otherwise(block)
+
+    return df.select("*", key).withColumn(BLOCK, F.aggregate(strides, F.lit(0), advance)).drop("_key")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
@@ -82,29 +83,18 @@ def number_runs(
     opened up to the row), ``run_size`` and ``last_run`` (the greatest ``run`` of the row's group).
     """
     keys = [*by, BLOCK]
-    blocked = with_range_blocks(df, [*by, column, *tiebreak])
-
-    def with_local_runs(rows: DataFrame, *order: str) -> DataFrame:
-        block = Window.partitionBy(*keys).orderBy(*order)
-        opens = 1 - indicator_flag(continues(F.lag(column).over(block), F.col(column)))
-        return rows.withColumns({"_opens": opens, "_row": F.row_number().over(block)}).withColumn(
-            "_run", F.sum("_opens").over(block.rowsBetween(Window.unboundedPreceding, 0))
-        )
-
-    blocks = (
-        with_local_runs(blocked.groupBy(*keys, column).count(), column)
-        .groupBy(*keys, "_run")
-        .agg(F.sum("count").alias("_rows"), F.min(column).alias("_low"), F.max(column).alias("_high"))
-        .groupBy(*keys)
-        .agg(*map(F.expr, _BLOCK_SUMMARY))
+    in_block = Window.partitionBy(*keys).orderBy(column, *tiebreak)
+    opens = 1 - indicator_flag(continues(F.lag(column).over(in_block), F.col(column)))
+    rows = (
+        with_range_blocks(df, [*by, column, *tiebreak])
+        .withColumns({"_opens": opens, "_row": F.row_number().over(in_block)})
+        .withColumn("_run", F.sum("_opens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    previous = F.lag("_high", 1, start).over(Window.partitionBy(*by).orderBy(BLOCK))
-    offsets = _stitch(blocks.withColumn("_joins", indicator_flag(continues(previous, F.col("_low")))), by)
 
-    rows = with_local_runs(blocked, column, *tiebreak).withColumn(
-        "_size", F.count("*").over(Window.partitionBy(*keys, "_run"))
-    )
-    return join_few_keys(rows, offsets, keys).select(
+    previous = F.lag("_high", 1, start).over(Window.partitionBy(*by).orderBy(BLOCK))
+    blocks = _summarise(rows, keys, column).withColumn("_joins", indicator_flag(continues(previous, F.col("_low"))))
+    sized = rows.withColumn("_size", F.count("*").over(Window.partitionBy(*keys, "_run")))
+    return join_few_keys(sized, _stitch(blocks, by), keys).select(
         *df.columns,
         F.expr("_rows_before + _row AS position"),
         F.expr("_runs_before + _run AS run"),
@@ -113,20 +103,26 @@ def number_runs(
     )
 
 
-_BLOCK_SUMMARY = (
-    "sum(_rows) AS _rows",
-    "max(_run) AS _runs",
-    "min(_low) AS _low",
-    "max(_high) AS _high",
-    "min_by(_rows, _run) AS _head",
-    "max_by(_rows, _run) AS _tail",
-)
+def _summarise(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per block: its rows and runs, its extreme values, and the sizes of its first and last run."""
+    runs = rows.groupBy(*keys, "_run").agg(
+        F.count("*").alias("_rows"), F.min(column).alias("_low"), F.max(column).alias("_high")
+    )
+    return runs.groupBy(*keys).agg(
+        F.expr("sum(_rows) AS _rows"),
+        F.expr("max(_run) AS _runs"),
+        F.expr("min(_low) AS _low"),
+        F.expr("max(_high) AS _high"),
+        F.expr("min_by(_rows, _run) AS _head"),
+        F.expr("max_by(_rows, _run) AS _tail"),
+    )
 
 
 def _stitch(blocks: DataFrame, by: Sequence[str]) -> DataFrame:
     """Per block: the rows and runs before it, and the whole size of its first and last run.
 
-    Those two runs are the only ones that can reach into other blocks.
+    Those two runs are the only ones that can reach into other blocks. ``_joins`` is 1 where a block's first run
+    continues the last run of the block before it.
     """
     group = Window.partitionBy(*by)
     so_far = group.orderBy(BLOCK)

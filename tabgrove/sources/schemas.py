@@ -30,10 +30,12 @@ class Layout:
 
     @property
     def schema(self) -> str:
+        """The schema under the columns' own names."""
         return ", ".join(f"`{field.name}` {field.data_type}" for field in self.fields)
 
     @property
     def file_schema(self) -> str:
+        """The schema under the headings."""
         return ", ".join(f"`{field.heading}` {field.data_type}" for field in self.fields)
 
     def without(self, *names: str) -> Layout:
