@@ -31,8 +31,7 @@ def with_range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
     """
     partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     blocks = min(MAX_BLOCKS, BLOCKS_PER_PARTITION * partitions)
-    key = F.struct(*order).alias("_key")
-    keys = df.select(key)
+    keys = df.select(F.struct(*order).alias("_key"))
     sample = keys.sample(min(1.0, blocks * SAMPLES_PER_BLOCK / max(df.count(), 1)), seed=0)
     cuts = f"filter(sort_array(collect_list(_key)), (key, i) -> i % {SAMPLES_PER_BLOCK} = 0)"
     text, count = sample.selectExpr(f"to_json({cuts})", f"size({cuts})").first()
@@ -44,7 +43,9 @@ def with_range_blocks(df: DataFrame, order: Sequence[str]) -> DataFrame:
         ahead = block + stride
         return F.when(F.try_element_at(boundaries, ahead) <= F.col("_key"), ahead).otherwise(block)
 
-    return df.select("*", key).withColumn(BLOCK, F.aggregate(strides, F.lit(0), advance)).drop("_key")
+    # Without the explode, an in-memory table is searched during planning, parsing the boundaries for every row.
+    keyed = df.withColumn("_key", F.explode(F.array(F.struct(*order))))
+    return keyed.withColumn(BLOCK, F.aggregate(strides, F.lit(0), advance)).drop("_key")
 
 
 def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), weight: Column | None = None) -> DataFrame:
