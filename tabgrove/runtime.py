@@ -7,14 +7,16 @@ import re
 import tempfile
 import threading
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _FOLDER_LOCK = threading.Lock()
 
 SESSION_SETTINGS = {
@@ -84,6 +86,17 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files as soon as it ends. For steps whose results are pinned."""
+    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
+    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+
+
 def spread(df: DataFrame) -> DataFrame:
     """Give a stored or pinned table at least one partition per core, ahead of work that is heavy per row."""
     cores = df.sparkSession.sparkContext.defaultParallelism
