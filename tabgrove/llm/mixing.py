@@ -44,7 +44,8 @@ class Mixture:
 
 def named_weights(weights: Mapping[str, float], default: float = 0.0) -> Weighting:
     """Weights by the name of the source; other sources and null get ``default``."""
-    by_name = F.map_from_arrays(F.lit(list(weights)), F.lit([float(weight) for weight in weights.values()]))
+    names = F.lit(list(weights)).cast("array<string>")
+    by_name = F.map_from_arrays(names, F.lit([float(weight) for weight in weights.values()]))
     return lambda sources: sources.withColumn("weight", F.coalesce(by_name[F.col("source")], F.lit(default)))
 
 

@@ -83,7 +83,7 @@ def text_statistics(text: Column | str) -> Column:
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
-    """For each row: ``doc_id``, the ``STATISTICS``, ``base_failed``, the robust ``distance`` and whether it is ``kept``.
+    """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, the robust ``distance`` and whether it is ``kept``.
 
     The distance is null where the fixed rules have failed or there is no estimate. ``digest`` stands for the text
     and the group. Null is a group value like any other, null and empty texts fail the fixed rules, and repeated

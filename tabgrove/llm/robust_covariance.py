@@ -57,7 +57,8 @@ def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, mi
     fits = pin(_factored(_starts(points, dimensions, min_rows), dimensions))
     previous = F.lit(math.inf)
     for _ in range(MAX_STEPS):
-        measured = with_squared_distance(frames.attach(tried, fits, _FIT), dimensions).withColumn("previous", previous)
+        fitted = frames.attach(tried, fits, _FIT).where("log_determinant IS NOT NULL")
+        measured = with_squared_distance(fitted, dimensions).withColumn("previous", previous)
         fits = pin(_factored(_concentrate(measured, dimensions, support), dimensions))
         if not fits.agg(F.count_if(F.expr("previous - log_determinant") > SETTLED)).first()[0]:
             break

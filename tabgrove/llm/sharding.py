@@ -35,9 +35,9 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     Slots follow a hash of the whole record, so a shard is shuffled and reruns agree. Records with the same key, null
     included, share a shard; every row gets a slot of its own, repeated ones too. No rows give no rows.
     """
-    blocks_per_shard = math.ceil(frames.BLOCKS_PER_PARTITION * frames.shuffle_partitions(records) * _top_share(weights))
     placed = frames.packed(records, shard=rendezvous_shard(key, weights), draw=frames.uniform(F.to_json(F.struct("*"))))
-    blocked = pin(placed).withColumn("block", F.floor(F.col("draw") * blocks_per_shard))
+    blocks = frames.BLOCKS_PER_PARTITION * frames.shuffle_partitions(records)
+    blocked = pin(placed).withColumn("block", F.floor(F.col("draw") * math.ceil(blocks * max(weights) / sum(weights))))
     numbered = frames.with_total_before(blocked, ["shard"], "block", ["draw", f"{frames.ROW}.`{key}`"], F.lit(1))
     return frames.unpacked(numbered, {"shard": F.col("shard"), "slot": F.col("before")})
 
@@ -51,7 +51,3 @@ def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) ->
         raise ValueError("The column name 'part' is needed for the folders of a shard.")
     parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_file)).repartition("shard", "part")
     parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
-
-
-def _top_share(weights: Sequence[float]) -> float:
-    return max(weights, default=0) / (sum(weights) or 1)
