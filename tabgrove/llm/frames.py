@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabgrove.operators.lookups import join_many_keys
@@ -37,10 +37,20 @@ def unpacked(df: DataFrame, results: Mapping[str, Column]) -> DataFrame:
     return df.select(*own, *(column.alias(name) for name, column in results.items()))
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a pinned table is within ``MAX_BROADCAST_BYTES``, going by its size as JSON."""
-    size = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
-    return (size or 0) <= MAX_BROADCAST_BYTES
+def summarise(table: DataFrame, *aggregates: Column) -> Row:
+    """Aggregates of a pinned table. One task per core reads it, since a small table's partitions are mostly empty."""
+    return table.coalesce(table.sparkSession.sparkContext.defaultParallelism).agg(*aggregates).first()
+
+
+def row_count(table: DataFrame) -> int:
+    """The number of rows of a pinned table."""
+    return summarise(table, F.count("*"))[0]
+
+
+def broadcast_if_small(table: DataFrame) -> DataFrame | None:
+    """A pinned table marked for broadcast, or None if as JSON it is over ``MAX_BROADCAST_BYTES``."""
+    [size] = summarise(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))
+    return F.broadcast(table.coalesce(1)) if (size or 0) <= MAX_BROADCAST_BYTES else None
 
 
 def join_side(table: DataFrame) -> DataFrame:
@@ -49,14 +59,13 @@ def join_side(table: DataFrame) -> DataFrame:
     A larger one is shuffled. As it comes from storage, adaptive execution is free to split the join's hot keys.
     """
     table = pin(table)
-    return F.broadcast(table) if fits_broadcast(table) else table
+    return broadcast_if_small(table) or table
 
 
 def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left join a pinned table with one row per key: by broadcast if it is small, else with the hot keys scattered."""
-    if fits_broadcast(lookup):
-        return rows.join(F.broadcast(lookup), list(keys), "left")
-    return join_many_keys(rows, lookup, keys)
+    small = broadcast_if_small(lookup)
+    return rows.join(small, list(keys), "left") if small else join_many_keys(rows, lookup, keys)
 
 
 def without(docs: DataFrame, unwanted: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:

@@ -109,7 +109,7 @@ def fit_language_identifier(
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "string(lang) AS label")
     counts = pin(labelled.groupBy("label").agg(F.count("*").alias("rows")))
-    quota = training.max_rows / max(counts.count(), 1)
+    quota = training.max_rows / max(frames.row_count(counts), 1)
     chosen = frames.attach(labelled, counts, ["label"]).where(training.draw() * F.col("rows") < quota)
     texts, labels = collect_sample(chosen.where(F.col("text").rlike(LETTER)).distinct(), training)
     return train_language_identifier(texts, labels, training, filters_per_width)

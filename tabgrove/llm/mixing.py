@@ -114,16 +114,17 @@ def mix_documents(docs: DataFrame, size: Column, quality: Column, mixture: Mixtu
 
 def _budgets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
     """Per source: its target, as complete epochs and a remainder, and the number of blocks to sort it in."""
-    all_sizes, all_rows = sources.selectExpr("coalesce(sum(source_size), 0)", "coalesce(sum(rows), 1)").first()
+    all_sizes, all_rows = frames.summarise(sources, F.expr("nvl(sum(source_size), 0)"), F.expr("nvl(sum(rows), 1)"))
     weight, ceiling = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
 
     # Sources that are full at one rate per weight leave more to the others. The rate settles when no more fill up.
     rate, open_sources = 0.0, None
     while True:
-        is_open = (weight > 0) & (weight * rate < ceiling)
-        still_open, open_weight, given = sources.agg(
-            F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(~is_open & (weight > 0), ceiling))
-        ).first()
+        is_full = weight * rate >= ceiling
+        is_open = (weight > 0) & ~is_full
+        still_open, open_weight, given = frames.summarise(
+            sources, F.count_if(is_open), F.sum(F.when(is_open, weight)), F.sum(F.when(is_full, ceiling))
+        )
         if still_open in (0, open_sources):
             break
         rate, open_sources = max(rate, (budget_share * all_sizes - (given or 0)) / open_weight), still_open

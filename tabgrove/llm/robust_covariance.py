@@ -54,17 +54,17 @@ def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, mi
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least half of the rows, and less than all.")
     tried = points.select("group", "x", F.explode(F.lit(["means", "medians"])).alias("start"))
-    fits = pin(_factored(_starts(points, dimensions, min_rows), dimensions))
+    fits = pin(_factored(_starts(points, dimensions, support, min_rows), dimensions))
     previous = F.lit(math.inf)
     for _ in range(MAX_STEPS):
         fitted = frames.attach(tried, fits, _FIT).where("log_determinant IS NOT NULL")
         measured = with_squared_distance(fitted, dimensions).withColumn("previous", previous)
         fits = pin(_factored(_concentrate(measured, dimensions, support), dimensions))
-        if not fits.agg(F.count_if(F.expr("previous - log_determinant") > SETTLED)).first()[0]:
+        if not frames.summarise(fits, F.count_if(F.expr("previous - log_determinant") > SETTLED))[0]:
             break
         fits, previous = fits.drop("previous"), F.col("log_determinant")
     tightest = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "start"))
-    return pin(fits.withColumn("rank", tightest).where("rank = 1").drop("rank", "start", "previous"))
+    return pin(fits.withColumn("rank", tightest).where("rank = 1").drop("rank", "start", "wanted", "previous"))
 
 
 def with_squared_distance(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -81,7 +81,7 @@ def _triangle(dimensions: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(dimensions) for j in range(i + 1)]
 
 
-def _starts(points: DataFrame, dimensions: int, min_rows: int) -> DataFrame:
+def _starts(points: DataFrame, dimensions: int, support: float, min_rows: int) -> DataFrame:
     """Two first fits per group, with means ``m`` and covariances ``c``: the classical one, and one from quartiles."""
     axes, cells = range(dimensions), _triangle(dimensions)
     summary = points.groupBy("group").agg(
@@ -96,6 +96,7 @@ def _starts(points: DataFrame, dimensions: int, min_rows: int) -> DataFrame:
         .withColumn("start", F.explode(F.lit(["means", "medians"])))
         .selectExpr(
             *_FIT,
+            f"ceil({support}D * rows) AS wanted",
             *(f"if(start = 'means', m{i}, q{i}[1]) AS m{i}" for i in axes),
             *(f"if(start = 'means', c{i}_{j}, {spreads.get((i, j), 0)}) AS c{i}_{j}" for i, j in cells),
         )
@@ -106,20 +107,19 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFr
     """The means and covariances of the nearest rows, widened to be consistent for normal data."""
     axes, cells = range(dimensions), _triangle(dimensions)
     shell = F.expr(f"floor({SHELLS_PER_DOUBLING} * log2(1 + squared_distance)) AS shell")
-    shells = measured.groupBy(*_FIT, shell).agg(
+    shells = measured.groupBy(*_FIT, "wanted", shell).agg(
         F.expr("count(*) AS rows"),
         F.expr("max(previous) AS previous"),
         *(F.expr(f"sum(x[{i}]) AS s{i}") for i in axes),
         *(F.expr(f"sum(x[{i}] * x[{j}]) AS s{i}_{j}") for i, j in cells),
     )
-    fit = Window.partitionBy(*_FIT)
-    nearer = F.sum("rows").over(fit.orderBy("shell")) - F.col("rows")
+    so_far = Window.partitionBy(*_FIT).orderBy("shell").rowsBetween(Window.unboundedPreceding, 0)
     widening = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
     return (
-        shells.withColumns({"wanted": F.ceil(support * F.sum("rows").over(fit)), "nearer": nearer})
+        shells.withColumn("nearer", F.sum("rows").over(so_far) - F.col("rows"))
         .where("nearer < wanted")
         .withColumn("weight", F.expr("least(rows, wanted - nearer) / rows / wanted"))
-        .groupBy(*_FIT)
+        .groupBy(*_FIT, "wanted")
         .agg(
             F.expr("max(previous) AS previous"),
             *(F.expr(f"sum(weight * s{i}) AS m{i}") for i in axes),

@@ -111,9 +111,8 @@ def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def close_links(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Links ``a`` to ``b`` that connect the distinct fingerprints in ``node`` just as all close pairs would."""
-    counted = nodes.select(
-        "node", F.explode(_buckets(nodes.count(), settings)).alias("bucket"), F.bit_count("node").alias("ones")
-    )
+    bucket = F.explode(_buckets(frames.row_count(nodes), settings))
+    counted = nodes.select("node", bucket.alias("bucket"), F.bit_count("node").alias("ones"))
     sizes = counted.groupBy("bucket", "ones").agg(F.ceil(F.count("*") / settings.tile_size).alias("slices"))
     tile = F.expr("struct(bucket, ones, pmod(xxhash64(node), slices) AS slice) AS tile")
     tiles = pin(frames.attach(counted, pin(sizes), ["bucket", "ones"]).groupBy(tile).agg(F.collect_list("node")))
