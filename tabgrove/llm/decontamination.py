@@ -7,6 +7,8 @@ whole benchmark window and compared word by word, so a hash collision can never
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -14,20 +16,43 @@ from tabgrove.llm import frames
 from tabgrove.llm.text import BARE_WORD, ascii_lower, bind, sliding, words_of
 from tabgrove.runtime import pin
 
-_PROBE = "struct<fingerprint: bigint, position: int, lead: int, context: array<string>>"
+# In the hash of a k-gram, each word's hash is rotated this many bits further than the one before.
+ROTATION = 7
 
 
-def winnow(words: Column, gram: int, span: int) -> Column:
-    """The starts, from 0, of the ``gram``-grams that have the least hash in some ``span`` of a bound word array.
+def winnow(rows: DataFrame, gram: int, span: int) -> DataFrame:
+    """A row for each ``gram``-gram of ``words`` that has the least hash in some ``span`` of words, whatever their case.
 
-    The leftmost of equal hashes is taken, so the choice within a span does not depend on what surrounds it.
+    Adds that ``fingerprint`` and its ``position`` from 0. The leftmost of equal hashes is taken, so the choice within
+    a span does not depend on what surrounds it. Every input row also gives one row whose position is null.
     """
 
-    def least(hashes: Column, start: Column) -> Column:
-        return start + F.array_position(hashes, F.array_min(hashes)).cast("int") - 1
-
-    gram_hashes = sliding(words, gram, lambda gram_words, _: F.xxhash64(gram_words))
-    return bind(gram_hashes, lambda hashes: F.array_distinct(sliding(hashes, span - gram + 1, least)))
+    def rotated(place: int, bits: int) -> str:
+        return f"(w{place} << {bits % 64} | w{place} >>> {-bits % 64})"
+
+    # Counting from the word before the span, ``w1`` is the hash of its first word and ``g1`` that of its first k-gram.
+    grams = [f"g{first}" for first in range(span - gram + 2)]
+    word_hashes = {f"w{place}": F.expr(f"nvl(get(hashes, start + {place - 1}), 0)") for place in range(span + 1)}
+    gram_hashes = {
+        name: F.expr(" ^ ".join(rotated(first + step, ROTATION * step) for step in range(gram)))
+        for first, name in enumerate(grams)
+    }
+    shared = f"least({', '.join([*grams[1:-1], grams[1]])})"
+    # A span keeps the choice of the one before, unless that k-gram has just left or a lesser one has just entered.
+    is_new = f"start < 1 OR g0 <= {shared} OR {grams[-1]} < {shared}" if span > gram else "true"
+    offset = " ".join(f"WHEN {name} THEN {offset}" for offset, name in enumerate(grams[1:]))
+    return (
+        rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
+        # Within generated code, an explode hands the arrays on without copying them, and is far faster than a lambda.
+        .withColumn("start", F.expr(f"explode_outer(sequence(-1, greatest(size(hashes) - {span}, -1)))"))
+        .withColumns(word_hashes)
+        .withColumns(gram_hashes)
+        # Exploding a one-element array keeps the optimiser from copying all hashes into the filter.
+        .withColumn("is_new", F.expr(f"explode(array({is_new}))"))
+        .where("is_new")
+        .withColumn("fingerprint", F.least(*grams[1:], grams[1]))
+        .selectExpr(*rows.columns, "fingerprint", f"nullif(start, -1) + CASE fingerprint {offset} END AS position")
+    )
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10, gram: int = 5) -> DataFrame:
@@ -44,28 +69,22 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
         raise ValueError("The k-gram must have at least one word, and no more than the window.")
     windows = pin(_benchmark_windows(benchmark, window))
     spans = sorted(row.span for row in windows.select("span").distinct().collect()) or [window]
-    index = frames.join_side(_fingerprint_windows(windows, gram, spans))
-
-    def probes(words: Column) -> Column:
-        # One probe that never matches stands for the row itself, so that clean documents need no second pass.
-        own = F.struct(F.xxhash64("doc_id", "digest"), F.lit(None), F.lit(None), F.lit(None)).cast(_PROBE)
-        return F.concat(F.array(own), *(_probes(words, min(gram, span), span, window) for span in spans))
-
-    fingerprints = (
-        docs.select("doc_id", frames.digest("text").alias("digest"), _words("text").alias("words"))
-        .withColumn("n_words", F.size("words").cast("long"))
-        .select("doc_id", "digest", "n_words", F.inline_outer(bind(F.col("words"), probes)))
-    )
-    match = F.expr("if(position >= 0, struct(position - offset AS start, size(passage) AS length), NULL)")
-    extends = F.expr("if(offset <= lead, slice(context, lead - offset + 1, size(passage)) = passage, false)")
+    index = frames.join_side(reduce(DataFrame.union, (_index(windows, min(gram, span), span) for span in spans)))
+
+    worded = docs.select("doc_id", frames.digest("text").alias("digest"), words_of("text", BARE_WORD).alias("words"))
+    probes = reduce(DataFrame.union, (_probes(worded, min(gram, span), span, window) for span in spans))
+    around = F.expr("if(offset <= lead, concat_ws(' ', slice(context, lead - offset + 1, length)), NULL)")
+    hits = (F.col("fingerprint") == F.col("passage_fingerprint")) & ascii_lower(around).eqNullSafe(F.col("passage"))
+    match = F.expr("if(position >= 0, struct(position - offset AS start, length), NULL)")
+    # The rows without a position stand for the documents themselves, so clean ones need no second pass.
     found = (
-        fingerprints.join(index, (F.col("fingerprint") == F.col("passage_fingerprint")) & extends, "left")
+        probes.join(index, hits, "left")
         .where("passage IS NOT NULL OR position IS NULL")
         .groupBy("doc_id", "digest", "n_words")
         .agg(
             F.sort_array(F.collect_set(match)).alias("matches"),
             F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS items"),
-            F.expr("count_if(position IS NULL) AS rows"),
+            F.expr(f"count_if(position IS NULL) DIV {len(spans)} AS rows"),
         )
     )
     hit_words = F.flatten(F.transform("matches", lambda match: F.sequence(match.start + 1, match.start + match.length)))
@@ -78,10 +97,6 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10, g
     return frames.without(docs, find_contamination(docs, benchmark, window, gram).where("n_hit > 0"))
 
 
-def _words(text: str) -> Column:
-    return words_of(ascii_lower(text), BARE_WORD)
-
-
 def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
     """Each distinct window as a ``passage``, with its ``items`` and the ``span`` over which to winnow for it.
 
@@ -93,35 +108,38 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
         is_short = F.size(words).between(1, window - 1)
         return F.when(is_short, F.array(words)).otherwise(sliding(words, window, lambda passage, _: passage))
 
+    item_words = words_of(ascii_lower("text"), BARE_WORD)
     halvings = F.lit([window >> step for step in range(window.bit_length())])
     return (
-        benchmark.select("item_id", F.explode(bind(_words("text"), passages)).alias("passage"))
+        benchmark.select("item_id", F.explode(bind(item_words, passages)).alias("passage"))
         .groupBy("passage")
         .agg(F.expr("sort_array(collect_set(string(item_id))) AS items"))
         .withColumn("span", F.array_max(F.filter(halvings, lambda span: span <= F.size("passage"))))
     )
 
 
-def _fingerprint_windows(windows: DataFrame, gram: int, spans: list[int]) -> DataFrame:
-    """Each window with the fingerprint of its first span, and that fingerprint's ``offset`` in it."""
-    first = [
-        F.when(F.col("span") == span, _probes(F.slice("passage", 1, span), min(gram, span), span, span)[0])
-        for span in spans
-    ]
-    return windows.withColumn("probe", F.coalesce(*first)).selectExpr(
-        "probe.fingerprint AS passage_fingerprint", "probe.position AS offset", "passage", "items"
+def _index(windows: DataFrame, gram: int, span: int) -> DataFrame:
+    """The windows of one span, each with the fingerprint of its first span and that fingerprint's ``offset``."""
+    heads = windows.where(F.col("span") == span).withColumn("words", F.slice("passage", 1, span))
+    chosen = winnow(heads, gram, span).where("position IS NOT NULL")
+    return chosen.selectExpr(
+        "fingerprint AS passage_fingerprint",
+        "position AS offset",
+        "size(passage) AS length",
+        "concat_ws(' ', passage) AS passage",
+        "items",
     )
 
 
-def _probes(words: Column, gram: int, span: int, window: int) -> Column:
-    """The fingerprints of a word array, each with the words that a hit can extend to; ``lead`` of them precede it."""
-
-    def probe(position: Column) -> Column:
-        lead = F.least(position, F.lit(span - gram))
-        fingerprint = F.xxhash64(F.lit(span), F.slice(words, position + 1, gram))
-        context = F.slice(words, position - lead + 1, lead + window)
-        return F.struct(
-            fingerprint.alias("fingerprint"), position.alias("position"), lead.alias("lead"), context.alias("context")
-        )
-
-    return F.transform(winnow(words, gram, span), probe)
+def _probes(worded: DataFrame, gram: int, span: int, window: int) -> DataFrame:
+    """The fingerprints of documents, each with the ``context`` that a hit can extend to; ``lead`` words precede it."""
+    lead = f"if(position > {span - gram}, {span - gram}, position)"
+    return winnow(worded, gram, span).selectExpr(
+        "doc_id",
+        "digest",
+        "bigint(size(words)) AS n_words",
+        "nvl2(position, fingerprint, xxhash64(doc_id, digest)) AS fingerprint",
+        "position",
+        f"{lead} AS lead",
+        f"slice(words, position - {lead} + 1, {span - gram + window}) AS context",
+    )

@@ -8,9 +8,10 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A word as delimited by ASCII white space, and as delimited by any ASCII character but a digit or small letter.
-SPACED_WORD = r"[^\x20\x09-\x0D]+"
-BARE_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# A word as delimited by ASCII white space, and as delimited by any ASCII character but a letter or digit. Java tests
+# a class of single characters by one table lookup, but ranges one after the other.
+SPACED_WORD = r"[^ \t\n\x0B\f\r]+"
+BARE_WORD = "[^" + "".join(rf"\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 
 
 def or_empty(text: Column | str) -> Column:

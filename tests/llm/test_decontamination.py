@@ -39,8 +39,8 @@ def test_ties_between_hashes_lose_nothing(spark, window, gram):
 
 
 def test_winnowing_keeps_two_of_every_seven_hashes_and_one_in_every_span(spark):
-    words = spark.range(1).select(F.sequence(F.col("id"), F.lit(7000)).alias("words"))
-    [positions] = words.select(winnow(F.col("words"), gram=5, span=10)).first()
+    words = spark.range(1).select(F.sequence(F.col("id"), F.lit(7000)).cast("array<string>").alias("words"))
+    [positions] = winnow(words, gram=5, span=10).agg(F.sort_array(F.collect_list("position"))).first()
     assert len(positions) == pytest.approx(2000, rel=0.05)
     assert max(after - before for before, after in zip(positions, positions[1:])) <= 6
 
