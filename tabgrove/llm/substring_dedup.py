@@ -31,6 +31,9 @@ from tabgrove.llm.text import bind, utf8
 from tabgrove.runtime import pin, releasing_shuffles
 
 FIRST_ANCHOR_BYTES = 32
+# Neighbouring runs overlap, which compresses away while they are stored in order but not once they are shuffled.
+# They are therefore shuffled in waves, each of which frees its files before the next.
+WAVES = 2
 # Tasks hash this many bytes, and sort about this many windows, at a time.
 BYTES_AT_ONCE = 65_536
 WINDOWS_AT_ONCE = 50_000
@@ -76,15 +79,20 @@ def _repeated_spans(texts: DataFrame, window: int, group_windows: int) -> DataFr
     pieces = texts.where(F.length("bytes") >= window).select(*_DOCUMENT, F.lit(0).alias("origin"), "bytes")
     gram, repeats = min(FIRST_ANCHOR_BYTES, max(window // 2, WORD_BYTES)), []
     with releasing_shuffles(texts.sparkSession):
-        while not repeats or not pieces.isEmpty():
-            segments = _segments(pieces, window, gram, group_windows)
-            by_group = segments.repartition(frames.shuffle_partitions(texts), "group").sortWithinPartitions("group")
-            findings = pin(by_group.mapInArrow(partial(_search, window), _FINDINGS))
+        while not repeats or frames.row_count(pieces):
+            segments = pin(_segments(pieces, window, gram, group_windows))
+            findings = reduce(DataFrame.union, (_search_wave(segments, wave, window) for wave in range(WAVES)))
             repeats.append(findings.where("bytes IS NULL"))
             pieces, gram = findings.where("bytes IS NOT NULL").drop("length"), min(2 * gram, window)
     return reduce(DataFrame.union, repeats)
 
 
+def _search_wave(segments: DataFrame, wave: int, window: int) -> DataFrame:
+    own = segments.where(F.pmod("group", F.lit(WAVES)) == wave)
+    by_group = own.repartition(frames.shuffle_partitions(own), "group").sortWithinPartitions("group")
+    return pin(by_group.mapInArrow(partial(_search, window), _FINDINGS))
+
+
 def _segments(pieces: DataFrame, window: int, gram: int, group_windows: int) -> DataFrame:
     """The bytes of each run whose anchor occurs twice, its ``group``, and whether that is just a part of the anchor."""
     runs = pieces.mapInArrow(partial(_cut_into_runs, window, gram), _RUNS)
