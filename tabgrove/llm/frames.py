@@ -70,9 +70,18 @@ def attach(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame
 
 def without(docs: DataFrame, unwanted: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
     """The rows whose ``doc_id`` and ``digest`` of the ``content`` columns are not listed in ``unwanted``."""
-    listed = join_side(unwanted.selectExpr("doc_id AS listed_id", "digest AS listed_digest"))
+    return _filtered(docs, unwanted, content, "left_anti")
+
+
+def only(docs: DataFrame, wanted: DataFrame, content: Sequence[str] = ("text",)) -> DataFrame:
+    """The rows that ``without`` would leave out."""
+    return _filtered(docs, wanted, content, "left_semi")
+
+
+def _filtered(docs: DataFrame, listed: DataFrame, content: Sequence[str], how: str) -> DataFrame:
+    listed = join_side(listed.selectExpr("doc_id AS listed_id", "digest AS listed_digest"))
     keyed = packed(docs, doc_id=F.col("doc_id"), digest=digest(*content))
-    return unpacked(keyed.join(listed, F.expr("doc_id <=> listed_id AND digest = listed_digest"), "left_anti"), {})
+    return unpacked(keyed.join(listed, F.expr("doc_id <=> listed_id AND digest = listed_digest"), how), {})
 
 
 def repeated(df: DataFrame, times: str) -> DataFrame:

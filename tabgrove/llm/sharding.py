@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
-from tabgrove.runtime import pin
 
 
 def rendezvous_shard(key: Column | str, weights: Sequence[float]) -> Column:
@@ -34,10 +33,11 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
 
     Slots follow a hash of the whole record, so a shard is shuffled and reruns agree. Records with the same key, null
     included, share a shard; every row gets a slot of its own, repeated ones too. No rows give no rows.
+    ``records`` is read twice, so pin it if it is costly.
     """
     placed = frames.packed(records, shard=rendezvous_shard(key, weights), draw=frames.uniform(F.to_json(F.struct("*"))))
     blocks = frames.BLOCKS_PER_PARTITION * frames.shuffle_partitions(records)
-    blocked = pin(placed).withColumn("block", F.floor(F.col("draw") * math.ceil(blocks * max(weights) / sum(weights))))
+    blocked = placed.withColumn("block", F.floor(F.col("draw") * math.ceil(blocks * max(weights) / sum(weights))))
     numbered = frames.with_total_before(blocked, ["shard"], "block", ["draw", f"{frames.ROW}.`{key}`"], F.lit(1))
     return frames.unpacked(numbered, {"shard": F.col("shard"), "slot": F.col("before")})
 

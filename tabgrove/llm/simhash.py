@@ -103,10 +103,14 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """One row of each component of ``near_duplicates``: of its first document's rows, the one with the least hash."""
-    firsts = frames.without(docs, near_duplicates(docs, settings).where("NOT is_first"))
-    keyed = frames.packed(firsts, doc_id=F.col("doc_id"), digest=frames.digest("text"))
+    documents = near_duplicates(docs, settings).groupBy("doc_id", "digest", "is_first").count()
+    affected = pin(documents.where("NOT is_first OR count > 1"))
+    untouched, repeated_firsts = frames.without(docs, affected), affected.where("is_first")
+    if not frames.row_count(repeated_firsts):
+        return untouched
+    keyed = frames.packed(frames.only(docs, repeated_firsts), doc_id=F.col("doc_id"), digest=frames.digest("text"))
     one_row = F.min_by(frames.ROW, F.xxhash64(F.to_json(frames.ROW))).alias(frames.ROW)
-    return frames.unpacked(keyed.groupBy("doc_id", "digest").agg(one_row), {})
+    return untouched.union(frames.unpacked(keyed.groupBy("doc_id", "digest").agg(one_row), {}))
 
 
 def close_links(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
