@@ -1,4 +1,4 @@
-"""Coding predictors as one byte each, which is all that trees need to see of a row."""
+"""Coding predictors as small integers, which is all that trees need to see of a row."""
 
 from __future__ import annotations
 
@@ -9,19 +9,21 @@ from itertools import batched
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.numbers import magnitude_block
 from tabgrove.models.formula import Formula
 
-NUMBER_BINS = 32
-# With one more code for all other levels, a set of levels fits a 64-bit mask.
-MAX_LEVELS = 63
-# Up to this rank, Spark picks the commonest levels in each task before the shuffle.
-MAX_INDICATOR_LEVELS = 1000
-# Bin edges fall between blocks of numbers; the values in one block differ by less than 0.07%.
+# A node's draw among the indicators of one code is a signed 64-bit mask.
+INDICATORS_PER_CODE = 63
+# The levels of all categories travel to every task. More than this are refused, never merged.
+MAX_LEVELS = 1_000_000
+# Numbers are first counted in blocks whose values differ by less than 0.07%. A block that holds a good part of a
+# bin's rows is then counted again in slices, until it is light or a single value.
 BLOCKS_PER_DOUBLING = 1024
+SLICES_PER_BLOCK = 1024
+CROWDED_SHARE_OF_BIN = 0.25
 
 
 class Cut(IntEnum):
@@ -51,7 +53,7 @@ class NumberBins:
 
 @dataclass(frozen=True)
 class LevelBins:
-    """A bin for each level, null included, and a last one for the rarest levels and those never seen."""
+    """A bin for each level, null included, and a last one for levels that training has not seen."""
 
     name: str
     levels: list[str | None]
@@ -69,8 +71,8 @@ class LevelBins:
 class Indicators:
     """A 0/1 input for each level except the first.
 
-    A row has at most one of them set, so ``MAX_LEVELS`` indicators share a code: the one that is set, or a last
-    bin for none.
+    A row has at most one of them set, so ``INDICATORS_PER_CODE`` of them share a code: the one that is set, or a
+    last bin for none.
     """
 
     name: str
@@ -78,7 +80,7 @@ class Indicators:
     cut = Cut.ONE_BIN
 
     def _groups(self) -> list[LevelBins]:
-        return [LevelBins(self.name, list(levels)) for levels in batched(self.levels[1:], MAX_LEVELS)]
+        return [LevelBins(self.name, list(levels)) for levels in batched(self.levels[1:], INDICATORS_PER_CODE)]
 
     @property
     def widths(self) -> list[int]:
@@ -106,6 +108,11 @@ class Binning:
         """The number of bins of each code."""
         return np.array([width for coder in self.coders for width in coder.widths])
 
+    @property
+    def code_type(self) -> np.dtype:
+        """The narrowest integer that holds every code. Its high byte comes first, so that SQL can read it too."""
+        return np.min_scalar_type(self.widths.max() - 1).newbyteorder(">")
+
     @property
     def cuts(self) -> np.ndarray:
         """The kind of ``Cut`` that each code allows."""
@@ -126,8 +133,8 @@ class Binning:
 
     def encode(self, *columns: pa.Array) -> np.ndarray:
         """A matrix of bins, rows by codes."""
-        coded = [coder.encode(values).astype(np.uint8) for coder, values in zip(self.coders, columns, strict=True)]
-        return np.column_stack(coded)
+        coded = [coder.encode(values) for coder, values in zip(self.coders, columns, strict=True)]
+        return np.column_stack(coded).astype(self.code_type)
 
     def column(self) -> Column:
         """Each row's bins as one binary value."""
@@ -146,59 +153,102 @@ def _typed(name: str, is_number: bool) -> str:
 
 def pack_codes(codes: np.ndarray) -> pa.Array:
     """A matrix of bins as a binary column."""
-    data = pa.py_buffer(np.ascontiguousarray(codes))
-    return pa.Array.from_buffers(pa.binary(codes.shape[1]), len(codes), [None, data]).cast(pa.binary())
+    data = np.ascontiguousarray(codes).view(np.uint8)
+    return pa.Array.from_buffers(pa.binary(data.shape[1]), len(codes), [None, pa.py_buffer(data)]).cast(pa.binary())
 
 
 def unpack_codes(column: pa.ChunkedArray, size: int) -> np.ndarray:
-    """The read-only matrix of bins behind a binary column."""
-    fixed = column.cast(pa.binary(size)).combine_chunks()
-    return np.frombuffer(fixed.buffers()[1], np.uint8, len(fixed) * size, fixed.offset * size).reshape(-1, size)
+    """The read-only matrix of ``size`` codes per row behind a binary column that is not empty."""
+    row_bytes = len(column[0].as_py())
+    fixed = column.cast(pa.binary(row_bytes)).combine_chunks()
+    codes = np.frombuffer(fixed.buffers()[1], f">u{row_bytes // size}", len(fixed) * size, fixed.offset * row_bytes)
+    return codes.reshape(-1, size)
 
 
 def fit_binning(df: DataFrame, formula: Formula) -> Binning:
-    """Fit the coding from one aggregation over all rows, so that it does not depend on how they are stored.
+    """Fit the coding from exact counts over all rows, so that it does not depend on how they are stored.
 
-    What comes back is bounded: a count per block of each number, and per commonest level of each category.
+    Every level gets a bin. That takes one pass, and another for each time that a number's blocks are still crowded.
     """
-    # One more cell, under the name None, counts the rows.
-    places = {name: place for place, name in enumerate((*formula.features, None))}
-    cells = [f"{places[name]}, {_typed(name, True)}, NULL" for name in formula.numbers]
-    cells += [f"{places[name]}, NULL, {_typed(name, False)}" for name in formula.categories]
-    cells.append(f"{places[None]}, double(NULL), string(NULL)")
-    commonest = Window.partitionBy("place", "block").orderBy(F.desc("rows"), "level")
+    counts = _count_blocks_and_levels(df, formula)
+    parts = {name: counts.filter(pc.field("place") == place) for place, name in enumerate((*formula.features, None))}
+    blocks = {name: parts[name].filter(pc.field("low").is_valid()).drop_columns("level") for name in formula.numbers}
+    blocks = _slice_crowded_blocks(df, blocks, formula.bins)
+
+    level_coder = Indicators if formula.indicators else LevelBins
+    coders = [_number_bins(name, blocks[name].sort_by("low"), formula.bins) for name in formula.numbers]
+    coders += [level_coder(name, parts[name].sort_by("level")["level"].to_pylist()) for name in formula.categories]
+    return Binning(tuple(coders), rows=sum(parts[None]["rows"].to_pylist()))
+
+
+def _totals() -> list[Column]:
+    return list(map(F.expr, ("count(*) AS rows", "sum(value) AS total", "min(value) AS low", "max(value) AS high")))
+
+
+def _count_blocks_and_levels(df: DataFrame, formula: Formula) -> pa.Table:
+    """The totals of each block of a number and each level of a category, by ``place``. A last place counts the rows."""
+    cells = [f"{_typed(name, True)}, NULL" for name in formula.numbers]
+    cells += [f"NULL, {_typed(name, False)}" for name in formula.categories]
+    cells = [f"{place}, {cell}" for place, cell in enumerate([*cells, "double(NULL), string(NULL)"])]
     counts = (
         df.selectExpr(f"stack({len(cells)}, {', '.join(cells)}) AS (place, value, level)")
+        .where(f"value IS NOT NULL OR place >= {len(formula.numbers)}")
         .groupBy("place", "level", magnitude_block("value", BLOCKS_PER_DOUBLING).alias("block"))
-        .agg(
-            F.expr("count(*) AS rows"),
-            F.expr("count(value) AS n"),
-            F.expr("sum(value) AS total"),
-            F.expr("min(value) AS low"),
-            F.expr("max(value) AS high"),
-        )
-        .withColumn("rank", F.row_number().over(commonest))
-        .where(f"rank <= {MAX_INDICATOR_LEVELS if formula.indicators else MAX_LEVELS}")
+        .agg(*_totals())
+        .limit(MAX_LEVELS + 1)
         .toArrow()
-        .sort_by([("block", "ascending"), ("level", "ascending")])
     )
-
-    def counts_of(name: str | None) -> pa.Table:
-        return counts.filter(pc.equal(counts["place"], places[name]))
-
-    level_coder = Indicators if formula.indicators else LevelBins
-    coders = [_number_bins(name, counts_of(name)) for name in formula.numbers]
-    coders += [level_coder(name, counts_of(name)["level"].to_pylist()) for name in formula.categories]
-    return Binning(tuple(coders), rows=sum(counts_of(None)["rows"].to_pylist()))
-
-
-def _number_bins(name: str, blocks: pa.Table) -> NumberBins:
-    """A bin per block if there are few, else edges after the blocks that hold equally spaced ranks."""
-    known = blocks.filter(pc.greater(blocks["n"], 0))
-    n, total, low, high = (known[column].to_numpy() for column in ("n", "total", "low", "high"))
-    last_blocks = np.arange(len(n) - 1)
-    if len(n) > NUMBER_BINS:
-        ranks = n.sum() * np.arange(1, NUMBER_BINS) / NUMBER_BINS
-        last_blocks = np.unique(np.searchsorted(n.cumsum(), ranks).clip(max=len(n) - 2))
-    edges = high[last_blocks] / 2 + low[last_blocks + 1] / 2
-    return NumberBins(name, edges.tolist(), fill=float(total.sum() / max(n.sum(), 1)))
+    if len(counts) > MAX_LEVELS:
+        raise ValueError(f"The predictors have over {MAX_LEVELS:,} levels; collapse the infrequent ones first.")
+    return counts
+
+
+def _slice_crowded_blocks(df: DataFrame, blocks: dict[str, pa.Table], bins: int) -> dict[str, pa.Table]:
+    """The blocks of each number, with every crowded one that has several values replaced by its slices."""
+    cells = ", ".join(_typed(name, True) for name in blocks)
+    while blocks:
+        is_crowded = {
+            name: (pc.field("rows") > CROWDED_SHARE_OF_BIN * _rows_per_bin(table["rows"].to_numpy(), bins))
+            & (pc.field("low") < pc.field("high"))
+            for name, table in blocks.items()
+        }
+        # A number has at most ``bins / CROWDED_SHARE_OF_BIN`` crowded blocks, so they can be broadcast.
+        crowded = pa.concat_tables(table.filter(is_crowded[name]) for name, table in blocks.items()).combine_chunks()
+        if not len(crowded):
+            break
+        ranges = df.sparkSession.createDataFrame(crowded).selectExpr("place", "block", "low AS start", "high AS stop")
+        slices = (
+            df.selectExpr(f"posexplode(array({cells})) AS (place, value)")
+            .withColumn("block", magnitude_block("value", BLOCKS_PER_DOUBLING))
+            .join(F.broadcast(ranges), ["place", "block"])
+            .where("value BETWEEN start AND stop")
+            .groupBy("place", "block", "start", F.expr(f"floor((value - start) / (stop - start) * {SLICES_PER_BLOCK})"))
+            .agg(*_totals())
+            .toArrow()
+            .select(crowded.column_names)
+            .cast(crowded.schema)
+        )
+        blocks = {
+            name: pa.concat_tables([table.filter(~is_crowded[name]), slices.filter(pc.field("place") == place)])
+            for place, (name, table) in enumerate(blocks.items())
+        }
+    return blocks
+
+
+def _rows_per_bin(rows: np.ndarray, bins: int) -> float:
+    """The size of a bin, once every block that is at least that large has taken one bin for itself."""
+    largest = np.sort(rows)[::-1][:bins]
+    shares = (rows.sum() - largest.cumsum() + largest) / (bins - np.arange(len(largest)))
+    return float(shares.min()) if len(rows) > bins else 1.0
+
+
+def _number_bins(name: str, blocks: pa.Table, bins: int) -> NumberBins:
+    """A bin of its own for each heavy value, and edges at equally spaced ranks of all other rows."""
+    rows, total, low, high = (blocks[column].to_numpy() for column in ("rows", "total", "low", "high"))
+    size = _rows_per_bin(rows, bins)
+    heavy = rows >= size
+    bin_by_rank = ((rows * ~heavy).cumsum() - rows / 2) // size
+    last_blocks = np.flatnonzero(heavy[:-1] | heavy[1:] | (bin_by_rank[:-1] != bin_by_rank[1:]))
+    below, above = high[last_blocks], low[last_blocks + 1]
+    edges = (below / 2 + above / 2).clip(below, np.nextafter(above, below))
+    return NumberBins(name, edges.tolist(), fill=float(total.sum() / max(rows.sum(), 1)))

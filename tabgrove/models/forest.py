@@ -41,6 +41,10 @@ class Forest:
         """The mean over the trees: an amount, the probability of class 1, or its share of the votes."""
         return self.total() / self.settings.trees
 
+    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the ``prediction`` as a column."""
+        return df.withColumn(name, self.prediction())
+
     def classify(self, df: DataFrame) -> DataFrame:
         """Add ``votes`` or ``probability``, by the kind of forest, and the ``predicted`` class. A tie gives 0."""
         if self.settings.vote:
@@ -99,7 +103,7 @@ class Forest:
             "rows": self.binning.rows,
             "features": [[type(coder).__name__, asdict(coder)] for coder in self.binning.coders],
             "node_fields": NODE.names,
-            "batches": [[batch.count, batch.nodes.tolist()] for batch in self.batches],
+            "batches": [[batch.count, batch.nodes.tolist(), batch.bitsets.tobytes().hex()] for batch in self.batches],
         }
 
     @classmethod
@@ -107,5 +111,8 @@ class Forest:
         """The forest that ``to_document`` described."""
         formula = {name: tuple(v) if isinstance(v, list) else v for name, v in document["formula"].items()}
         binning = Binning(tuple(_CODERS[kind](**fields) for kind, fields in document["features"]), document["rows"])
-        batches = tuple(Trees(np.array(list(map(tuple, nodes)), NODE), count) for count, nodes in document["batches"])
+        batches = tuple(
+            Trees(np.array(list(map(tuple, nodes)), NODE), count, np.frombuffer(bytes.fromhex(bitsets), np.uint8))
+            for count, nodes, bitsets in document["batches"]
+        )
         return cls(Formula(**formula), ForestSettings(**document["settings"]), binning, batches)

@@ -16,6 +16,7 @@ class Formula:
         classes: How many classes the label has, numbered from 0; or 0 if the label is an amount.
         indicators: Whether trees see a category as one 0/1 input per level except the first, rather than as
             one input that can split into any two sets of levels.
+        bins: About how many bins trees see of a number. One with no more values than this keeps them all apart.
     """
 
     label: str
@@ -24,6 +25,7 @@ class Formula:
     categories: tuple[str, ...] = ()
     classes: int = 0
     indicators: bool = False
+    bins: int = 32
 
     @property
     def features(self) -> tuple[str, ...]:

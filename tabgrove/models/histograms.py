@@ -11,7 +11,7 @@ import numpy as np
 from tabgrove.models.binning import Cut
 from tabgrove.models.sampling import bootstrap_counts, scramble
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.trees import SPLIT, SUMMARY, Routes, gather
+from tabgrove.models.trees import SPLIT, SUMMARY, Routes, Splits, Trees, gather
 
 # Gains this close count as equal, so that the order in which sums were added cannot decide between them.
 TIE = 1 - 1e-9
@@ -37,6 +37,16 @@ class Chunk(NamedTuple):
         return cls(hashes, starts, codes[starts], labels[starts])
 
 
+class Placed(NamedTuple):
+    """The ``codes`` and ``labels`` of some rows; then for each use of one by a tree, the row, its copies and node."""
+
+    codes: np.ndarray
+    labels: np.ndarray
+    rows: np.ndarray
+    counts: np.ndarray
+    nodes: np.ndarray
+
+
 class Coding(NamedTuple):
     """The shape of a training set's codes, which of them trees may use, and the label's classes (0 for an amount)."""
 
@@ -73,6 +83,15 @@ class Frontier:
     node_seeds: np.ndarray
     sample_rows: np.ndarray
 
+    @classmethod
+    def of(cls, trees: Trees, searching: np.ndarray, settings: ForestSettings, coding: Coding) -> Frontier | None:
+        """The frontier of the nodes marked in ``searching``, if there are any."""
+        nodes, seeds = np.flatnonzero(searching), trees.nodes["seed"]
+        if not len(nodes):
+            return None
+        sample = trees.roots["rows"][trees.nodes["tree"][nodes]]
+        return cls(settings, coding, seeds[: trees.count].copy(), trees.routes(), nodes, seeds[nodes], sample)
+
     @property
     def channels(self) -> int:
         """The number of rows of the histogram."""
@@ -105,27 +124,36 @@ class Frontier:
 
     def tally(self, chunks: Iterable[Chunk]) -> np.ndarray:
         """The flattened histogram of some training rows."""
+        descend = self.routes.descent()
+
+        def placed(chunk: Chunk) -> Placed:
+            trees, rows, counts = self._sampled(chunk)
+            nodes = descend(trees, chunk.codes.astype(np.intp), rows * chunk.codes.shape[1])
+            return Placed(chunk.codes, chunk.labels, rows, counts, nodes)
+
+        return self.tally_placed(map(placed, chunks))
+
+    def tally_placed(self, samples: Iterable[Placed]) -> np.ndarray:
+        """The flattened histogram of sampled rows whose nodes are known."""
         tried, _, first_columns, columns = self.layout()
         histogram = np.zeros(self.channels * columns)
         places = np.full(len(self.routes.tested), -1)
         places[self.nodes] = np.arange(len(self.nodes))
 
-        for chunk in chunks:
-            trees, rows, counts = self._sampled(chunk)
-            codes, row_starts = chunk.codes.astype(np.intp), rows * chunk.codes.shape[1]
-            place = gather(places, self.routes.descend(trees, codes, row_starts))
+        for codes, labels, rows, counts, nodes in samples:
+            codes, row_starts, place = codes.astype(np.intp), rows * codes.shape[1], gather(places, nodes)
             # Rows in finished leaves must add nothing. While they are few, zeroing them is cheaper than removing them.
-            counts *= place >= 0
+            counts = counts * (place >= 0)
             if np.count_nonzero(place < 0) > len(place) / 5:
                 kept = np.flatnonzero(place >= 0)
                 place, rows, row_starts, counts = (gather(values, kept) for values in (place, rows, row_starts, counts))
 
             if self.coding.classes:
                 # Moving a row's bins to the channel of its class lets one addition serve all classes.
-                codes += chunk.labels.astype(np.intp)[:, None] * columns
+                codes += labels.astype(np.intp)[:, None] * columns
                 amounts = [counts]
             else:
-                amounts = [counts * gather(chunk.labels**power, rows) for power in range(self.channels)]
+                amounts = [counts * gather(labels**power, rows) for power in range(self.channels)]
             for code, first_column in zip(tried, first_columns, strict=True):
                 column = gather(codes, gather(code, place) + row_starts)
                 column += gather(first_column, place)
@@ -146,35 +174,43 @@ class Frontier:
         rows = held // len(self.tree_seeds)
         return held - rows * len(self.tree_seeds), rows, gather(by_row, held).astype(float)
 
-    def best_splits(self, histogram: np.ndarray) -> np.ndarray:
+    def best_splits(self, histogram: np.ndarray) -> Splits:
         """Each node's best split, given the histogram of all rows. A gain of 0 means that it has none."""
         tried, drawn, first_columns, _ = self.layout()
         histogram = histogram.reshape(self.channels, -1)
-        gains, right_bins = np.zeros(tried.shape), np.zeros(tried.shape, np.int64)
+        gains, sides = np.zeros(tried.shape), []
         wholes, lefts = np.zeros((2, self.channels, *tried.shape))
         for code in np.unique(tried):
             tries, nodes = at = np.nonzero(tried == code)
             bins = histogram.take(first_columns[at] + np.arange(self.coding.widths[code])[:, None], axis=1)
             found = self._best_cuts(bins, self.coding.cuts[code], drawn[at], self.sample_rows[nodes])
-            gains[at], right_bins[at], wholes[:, tries, nodes], lefts[:, tries, nodes] = found
+            gains[at], goes_right, wholes[:, tries, nodes], lefts[:, tries, nodes] = found
+            sides.append((tries, nodes, goes_right))
 
         best = _first_best(gains), np.arange(len(self.nodes))
         whole, left = wholes[:, *best], lefts[:, *best]
         splits = np.zeros(len(self.nodes), SPLIT)
-        splits["gain"], splits["code"], splits["right_bins"] = gains[best], tried[best], right_bins[best]
+        splits["gain"], splits["code"] = gains[best], tried[best]
         splits["whole"], splits["left"], splits["right"] = map(self._summary, (whole, left, whole - left))
-        return splits
+
+        bitsets = np.zeros(0, np.uint8)
+        for tries, nodes, goes_right in sides:
+            won = (best[0][nodes] == tries) & (gains[tries, nodes] > 0)
+            packed = np.packbits(goes_right.T[won], axis=1)
+            splits["bitset"][nodes[won]] = len(bitsets) + np.arange(len(packed)) * packed.shape[1]
+            bitsets = np.append(bitsets, packed)
+        return Splits(splits, bitsets)
 
     def _best_cuts(
         self, bins: np.ndarray, kind: Cut, drawn: np.ndarray, sample_rows: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """For one code's histograms (channels by bins by nodes): gain, mask, and whole and left tallies of each cut.
+        """For one code's histograms (channels by bins by nodes): gain, right bins, whole and left tallies by node.
 
         Levels are first put in order of their mean label, where the best set of levels is known to be a prefix.
         With more than two classes, the share of the commonest class stands in for the mean.
         """
         every = np.arange(bins.shape[2])
-        order = places = np.arange(bins.shape[1])[:, None]
+        places = np.arange(bins.shape[1])[:, None]
         if kind == Cut.ANY_SET:
             rows, sums = self._moments(bins)
             leading = sums[sums.sum(axis=1).argmax(axis=0), :, every].T
@@ -190,7 +226,8 @@ class Frontier:
         if kind == Cut.ANY_SET:
             # Levels that this node has not seen follow the larger side.
             goes_right &= (rows > 0) | (2 * (rows * goes_right).sum(axis=0) > rows.sum(axis=0))
-        return gains[cut, every], (goes_right << order).sum(axis=0), whole[:, 0], left[:, cut, every]
+            goes_right[order, every] = goes_right.copy()
+        return gains[cut, every], goes_right, whole[:, 0], left[:, cut, every]
 
     def _gains(self, whole: np.ndarray, left: np.ndarray, sample_rows: np.ndarray) -> np.ndarray:
         """The squared error that each candidate ``left`` side would remove; 0 where the settings forbid it."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping
 from functools import partial
-from itertools import groupby
+from itertools import groupby, starmap
 from operator import itemgetter
 from typing import NamedTuple
 
@@ -17,16 +17,19 @@ from tabgrove.models.binning import unpack_codes
 from tabgrove.models.histograms import Chunk, Frontier
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slabs import chunks, slabs
-from tabgrove.models.trees import SPLIT
+from tabgrove.models.trees import SPLIT, Splits
 
 # No task adds up the histograms of more partitions than this; more of them mean a further shuffle.
 FAN_IN = 256
 # A level within both limits, counting the cells of all tasks, is not worth a shuffle and is added up directly.
 MAX_COLLECTED_CELLS = 2_000_000
 MAX_COLLECTED_BATCHES = 40
+# A task adds up this many cells over all its slabs. Histograms beyond that leave it once per slab.
+MAX_HELD_CELLS = 8_000_000
 
 # A histogram travels as a bitmap of its filled cells, ended by a 1, and the values of those cells.
 _TALLIES = "batch int, filled binary, cells binary"
+_SPLITS = "batch int, records binary, bitsets binary"
 
 
 class Fit(NamedTuple):
@@ -40,7 +43,7 @@ class Fit(NamedTuple):
 Level = list[tuple[Fit, Frontier]]
 
 
-def find_splits(rows: DataFrame, tasks: int, level: Level) -> Mapping[int, np.ndarray]:
+def find_splits(rows: DataFrame, tasks: int, level: Level) -> Mapping[int, Splits]:
     """The best splits for each batch of trees that has any rows, by its place in ``level``.
 
     ``rows`` has ``tasks`` partitions and the columns codes, hash, label and part.
@@ -57,34 +60,47 @@ def find_splits(rows: DataFrame, tasks: int, level: Level) -> Mapping[int, np.nd
             partial_sums = tallies.withColumn("slot", slot).repartitionById(len(level) * groups, "slot")
             tallies = partial_sums.mapInArrow(_combine, _TALLIES)
         by_batch = tallies.repartitionById(min(len(level), tasks), "batch").sortWithinPartitions("batch")
-        chosen = by_batch.mapInArrow(partial(_choose, level), "batch int, splits binary").toArrow().to_batches()
-    return {row["batch"]: np.frombuffer(row["splits"], SPLIT) for piece in chosen for row in piece.to_pylist()}
+        chosen = by_batch.mapInArrow(partial(_choose, level), _SPLITS).toArrow().to_batches()
+    return {
+        row["batch"]: Splits(np.frombuffer(row["records"], SPLIT), np.frombuffer(row["bitsets"], np.uint8))
+        for piece in chosen
+        for row in piece.to_pylist()
+    }
 
 
 def _tally(level: Level, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (histogram for slab in slabs(partition) for histogram in _tally_slab(level, slab))
-
-
-def _tally_slab(level: Level, slab: pa.Table) -> Iterator[pa.RecordBatch]:
+    held, room = {}, MAX_HELD_CELLS
+    for slab in slabs(partition):
+        for number, histogram in _tally_slab(level, slab):
+            if number in held:
+                held[number] += histogram
+            elif len(histogram) <= room:
+                held[number], room = histogram, room - len(histogram)
+            else:
+                yield _packed(number, histogram)
+    yield from starmap(_packed, held.items())
+
+
+def _tally_slab(level: Level, slab: pa.Table) -> Iterator[tuple[int, np.ndarray]]:
     packed, *others = slab.columns
-    codes = unpack_codes(packed, len(packed[0].as_py()))
+    codes = unpack_codes(packed, len(level[0][1].coding.widths))
     hashes, labels, parts = (column.to_numpy() for column in others)
 
     for fit, numbers in groupby(range(len(level)), key=lambda number: level[number][0]):
         used = np.arange(len(codes)) if fit.part is None else np.flatnonzero((parts == fit.part) != fit.hold_out)
         sample = [Chunk.of(hashes[used[rows]], codes[used[rows]], labels[used[rows]]) for rows in chunks(len(used))]
         if sample:
-            yield from (_packed(number, level[number][1].tally(sample)) for number in numbers)
+            yield from ((number, level[number][1].tally(sample)) for number in numbers)
 
 
 def _combine(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    return (_packed(number, histogram) for number, histogram in _sums(tallies))
+    return starmap(_packed, _sums(tallies))
 
 
 def _choose(level: Level, tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for number, histogram in _sums(tallies):
-        splits = level[number][1].best_splits(histogram)
-        yield pa.record_batch({"batch": pa.array([number], pa.int32()), "splits": [splits.tobytes()]})
+        records, bitsets = ([part.tobytes()] for part in level[number][1].best_splits(histogram))
+        yield pa.record_batch({"batch": pa.array([number], pa.int32()), "records": records, "bitsets": bitsets})
 
 
 def _packed(number: int, histogram: np.ndarray) -> pa.RecordBatch:

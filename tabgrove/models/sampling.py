@@ -33,6 +33,11 @@ def bootstrap_counts(tree_seeds: np.ndarray, row_hashes: np.ndarray) -> np.ndarr
 
     The counts are Poisson with mean 1: the form of sampling with replacement that needs no total row count.
     """
-    draws = (tree_seeds[:, None] | 1) * row_hashes.view(np.uint64)
+    return paired_counts(tree_seeds[:, None], row_hashes)
+
+
+def paired_counts(tree_seeds: np.ndarray, row_hashes: np.ndarray) -> np.ndarray:
+    """``bootstrap_counts`` for given pairs of a tree and a row."""
+    draws = (tree_seeds | 1) * row_hashes.view(np.uint64)
     draws >>= 64 - _DRAW_BITS
     return _POISSON_DRAWS.take(draws.view(np.int64), mode="wrap")

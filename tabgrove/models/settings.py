@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-DEEPEST = 30
+UNLIMITED_DEPTH = 2**31 - 1
 
 
 @dataclass(frozen=True)
@@ -12,7 +12,7 @@ class ForestSettings:
     """The settings of a forest. A single tree is a forest of one without bootstrap.
 
     Attributes:
-        max_depth: Most splits between the root and a leaf. Anything above ``DEEPEST`` acts as ``DEEPEST``.
+        max_depth: Most splits between the root and a leaf, or ``UNLIMITED_DEPTH``.
         features_per_split: How many inputs each node draws to choose from; None for all of them.
         min_split_rows, min_split_fraction: The least a node must hold to split, in rows and as a share of the
             tree's sample.
@@ -36,14 +36,3 @@ class ForestSettings:
     def __post_init__(self) -> None:
         if min(self.trees, self.max_depth, self.min_leaf_rows) < 1 or self.features_per_split == 0:
             raise ValueError(f"Trees, depth, features per split and leaf size must be at least 1: {self}")
-
-    @property
-    def depth_limit(self) -> int:
-        return min(self.max_depth, DEEPEST)
-
-    def max_nodes(self, rows: int) -> int:
-        """The most nodes that such a forest can have when it is fitted on ``rows`` rows."""
-        leaves = min(2**self.depth_limit, max(rows, 1))
-        if self.min_leaf_fraction:
-            leaves = min(leaves, int(1 / self.min_leaf_fraction))
-        return self.trees * 2 * leaves

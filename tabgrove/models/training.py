@@ -10,7 +10,7 @@ minimum split size, change with the partitioning, and need their own passes for
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 from itertools import count
@@ -28,12 +28,15 @@ from tabgrove.models.sampling import derive_seeds
 from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slabs import task_count
 from tabgrove.models.trees import Trees
+from tabgrove.runtime import cached
 
 CODES, HASH = "_codes", "_hash"
 
 TREES_PER_BATCH = 25
-# Trees travel to every task, at about 50 bytes a node once fitted.
-MAX_NODES = 5_000_000
+# The nodes that grow in the same passes. When they become more, some batches of trees wait for a later wave.
+NODES_PER_WAVE = 5_000_000
+# A fitted forest travels to every task, at about 60 bytes a node. ``subtrees.grow_and_score`` has no such limit.
+MAX_FOREST_NODES = 20_000_000
 
 
 @dataclass(frozen=True)
@@ -51,27 +54,49 @@ class TrainingSet:
 
     def fit_all(self, fits: Sequence[Fit], part: Column | None = None) -> list[Forest]:
         """Grow several forests in the same passes. ``part`` numbers the parts that the fits refer to."""
+        return [forest for wave in self.fit_in_waves(fits, part) for _, forest in wave]
+
+    def fit_in_waves(self, fits: Sequence[Fit], part: Column | None = None) -> Iterator[list[tuple[Fit, Forest]]]:
+        """The forests in order, as each wave finishes them. A large forest takes several waves."""
         label = F.expr(f"double(`{self.formula.label}`)")
         rows = self.rows.select(CODES, HASH, label, F.lit(0) if part is None else part)
+        waiting = [(fit, batch) for fit in fits for batch in _plant(fit.settings)]
+        batches, wave_size = [], len(waiting)
+        while waiting:
+            wave, finished = self._grow(rows, waiting[:wave_size]), []
+            for fit, batch in wave:
+                batches.append(batch)
+                if _node_count(batches) > MAX_FOREST_NODES:
+                    raise ValueError(f"The forest outgrew {MAX_FOREST_NODES:,} nodes; use subtrees.grow_and_score.")
+                if sum(batch.count for batch in batches) == fit.settings.trees:
+                    finished.append((fit, self._finish(fit.settings, batches)))
+                    batches = []
+            waiting = waiting[len(wave) :]
+            wave_size = max(1, len(wave) * NODES_PER_WAVE // _node_count(batch for _, batch in wave))
+            if finished:
+                yield finished
+
+    def coding(self) -> Coding:
+        """What tasks need to know of the codes and the label."""
         usable = np.flatnonzero(np.isin(self.binning.sources, self.formula.features))
-        coding = Coding(self.binning.widths, self.binning.cuts, self.binning.input_counts, usable, self.formula.classes)
+        return Coding(self.binning.widths, self.binning.cuts, self.binning.input_counts, usable, self.formula.classes)
 
-        growing = [_plant(fit.settings) for fit in fits]
+    def _grow(self, rows: DataFrame, wave: list[tuple[Fit, Trees]]) -> list[tuple[Fit, Trees]]:
+        """The first batches of a wave, fully grown: as many as turn out to fit ``NODES_PER_WAVE``, and at least one."""
+        coding = self.coding()
         for depth in count():
-            if sum(len(batch.nodes) for batches in growing for batch in batches) > MAX_NODES:
-                raise ValueError(f"The trees outgrew {MAX_NODES:,} nodes; lower the depth or raise the leaf size.")
+            sizes = np.cumsum([len(batch.nodes) for _, batch in wave])
+            wave = wave[: max(1, sizes.searchsorted(NODES_PER_WAVE, side="right"))]
             searches = [
-                (batches, place, fit, frontier)
-                for fit, batches in zip(fits, growing, strict=True)
-                for place, batch in enumerate(batches)
+                (place, fit, frontier)
+                for place, (fit, batch) in enumerate(wave)
                 if (frontier := _frontier(batch, fit.settings, coding, depth))
             ]
             if not searches:
-                return [self._finish(fit.settings, batches) for fit, batches in zip(fits, growing, strict=True)]
-            level = [(fit, frontier) for *_, fit, frontier in searches]
-            for number, splits in find_splits(rows, self.tasks, level).items():
-                batches, place, _, frontier = searches[number]
-                batches[place] = batches[place].split(frontier.nodes, splits)
+                return wave
+            for number, splits in find_splits(rows, self.tasks, [search[1:] for search in searches]).items():
+                place, fit, frontier = searches[number]
+                wave[place] = fit, wave[place][1].split(frontier.nodes, splits)
 
     def _finish(self, settings: ForestSettings, batches: list[Trees]) -> Forest:
         roots = np.concatenate([batch.roots for batch in batches])
@@ -114,12 +139,9 @@ def training_set(df: DataFrame, formula: Formula, keep: Sequence[str] = ()) -> I
         df.select(*keep, _checked_label(formula), binning.column().alias(CODES), row_hash(formula).alias(HASH))
         .repartition(tasks, HASH)
         .sortWithinPartitions(CODES, formula.label)
-        .persist()
     )
-    try:
+    with cached(rows):
         yield TrainingSet(rows, formula, binning, tasks)
-    finally:
-        rows.unpersist()
 
 
 def fit_forest(df: DataFrame, formula: Formula, settings: ForestSettings) -> Forest:
@@ -142,9 +164,9 @@ def _plant(settings: ForestSettings) -> list[Trees]:
 
 def _frontier(trees: Trees, settings: ForestSettings, coding: Coding, depth: int) -> Frontier | None:
     """The nodes at this depth that may split, if any. Roots always search, which is how they get their counts."""
-    nodes = np.flatnonzero((trees.nodes["depth"] == depth) & (depth == 0 or trees.may_split(settings)))
-    if not len(nodes):
-        return None
-    sample = trees.roots["rows"][trees.nodes["tree"][nodes]]
-    seeds = trees.nodes["seed"]
-    return Frontier(settings, coding, seeds[: trees.count].copy(), trees.routes(), nodes, seeds[nodes], sample)
+    searching = (trees.nodes["depth"] == depth) & (depth == 0 or trees.may_split(settings))
+    return Frontier.of(trees, searching, settings, coding)
+
+
+def _node_count(batches: Iterable[Trees]) -> int:
+    return sum(len(batch.nodes) for batch in batches)

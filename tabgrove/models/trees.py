@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass, replace
+from functools import cached_property
 from typing import NamedTuple
 
 import numpy as np
@@ -14,19 +16,23 @@ from tabgrove.models.settings import ForestSettings
 SUMMARY = np.dtype([("rows", "f8"), ("mean", "f8"), ("error", "f8")])
 NODE = np.dtype(
     [
-        ("tree", "i2"),
-        ("depth", "i1"),
+        ("tree", "i4"),
+        ("depth", "i4"),
         ("seed", "u8"),
         *SUMMARY.descr,
         ("gain", "f8"),
         ("code", "i2"),
-        ("right_bins", "i8"),
+        ("bitset", "i4"),
         ("left_child", "i4"),
     ]
 )
 SPLIT = np.dtype(
-    [("gain", "f8"), ("code", "i2"), ("right_bins", "i8"), ("whole", SUMMARY), ("left", SUMMARY), ("right", SUMMARY)]
+    [("gain", "f8"), ("code", "i2"), ("bitset", "i4"), ("whole", SUMMARY), ("left", SUMMARY), ("right", SUMMARY)]
 )
+NO_BITSET = np.iinfo(np.int32).max
+
+# Gives the leaves reached from some nodes by the rows that begin at given places of a flat array of codes.
+Descent = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
 def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
@@ -34,46 +40,68 @@ def gather(values: np.ndarray, places: np.ndarray) -> np.ndarray:
     return values.take(places, mode="wrap")
 
 
+class Splits(NamedTuple):
+    """A ``SPLIT`` for each searched node, and the bytes in which their bitsets lie."""
+
+    records: np.ndarray
+    bitsets: np.ndarray
+
+
 class Routes(NamedTuple):
     """The part of a batch of trees that sends rows down it."""
 
     tested: np.ndarray
-    right_bins: np.ndarray
+    bitset_starts: np.ndarray
     left_children: np.ndarray
+    bitsets: np.ndarray
     depth: int
 
-    def descend(self, nodes: np.ndarray, codes: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
-        """The leaves reached from ``nodes`` by the rows that begin at ``row_starts`` in the flat ``codes``."""
+    def descent(self) -> Descent:
+        """The routes unpacked for use inside a task."""
         tested, left_children = self.tested.astype(np.intp), self.left_children.astype(np.intp)
-        for _ in range(self.depth):
-            at = gather(tested, nodes)
-            at += row_starts
-            side = gather(self.right_bins, nodes)
-            side >>= gather(codes, at)
-            side &= 1
-            side += gather(left_children, nodes)
-            nodes = side
-        return nodes
+        first_bits = self.bitset_starts.astype(np.intp) * 8
+        bits = np.unpackbits(np.append(self.bitsets, np.uint8(0)))
+
+        def descend(nodes: np.ndarray, codes: np.ndarray, row_starts: np.ndarray) -> np.ndarray:
+            for _ in range(self.depth):
+                at = gather(tested, nodes)
+                at += row_starts
+                bit = gather(first_bits, nodes)
+                bit += gather(codes, at)
+                nodes = gather(left_children, nodes)
+                nodes += bits.take(bit, mode="clip")
+            return nodes
+
+        return descend
 
 
 @dataclass(frozen=True)
 class Trees:
     """Binary trees whose roots are the first ``count`` nodes; children always come after their parent.
 
-    A split tests one ``code`` and sends the bins in its ``right_bins`` mask to the node after its left child.
-    A leaf has an empty mask and is its own left child, so all rows can take the same number of steps.
+    A split tests one ``code``. Its bitset starts at the byte ``bitset`` of ``bitsets`` and has a bit for each bin of
+    that code; bins whose bit is set go to the node after the left child. A leaf points past all bitsets, where every
+    bit reads as 0, and is its own left child, so all rows can take the same number of steps.
     """
 
     nodes: np.ndarray
     count: int
+    bitsets: np.ndarray
 
     @classmethod
     def planted(cls, seeds: np.ndarray) -> Trees:
         """Roots that have not seen any rows yet."""
         roots = np.zeros(len(seeds), NODE)
-        roots["tree"] = roots["left_child"] = np.arange(len(seeds))
         roots["seed"] = seeds
-        return cls(roots, len(seeds))
+        return cls.growing_from(roots)
+
+    @classmethod
+    def growing_from(cls, leaves: np.ndarray) -> Trees:
+        """Some leaves of other trees, as the roots of their own."""
+        roots = leaves.copy()
+        roots["tree"] = roots["left_child"] = np.arange(len(roots))
+        roots["bitset"] = NO_BITSET
+        return cls(roots, len(roots), np.zeros(0, np.uint8))
 
     @property
     def roots(self) -> np.ndarray:
@@ -81,30 +109,37 @@ class Trees:
 
     def routes(self) -> Routes:
         """What a task needs of these trees to place rows in them."""
-        columns = (self.nodes[name].copy() for name in ("code", "right_bins", "left_child"))
-        return Routes(*columns, depth=int(self.nodes["depth"][self.nodes["right_bins"] != 0].max(initial=-1)) + 1)
+        columns = (self.nodes[name].copy() for name in ("code", "bitset", "left_child"))
+        return Routes(*columns, self.bitsets, int(self.nodes["depth"][self.nodes["gain"] > 0].max(initial=-1)) + 1)
+
+    @cached_property
+    def descend(self) -> Descent:
+        return self.routes().descent()
 
     def leaves(self, codes: np.ndarray) -> np.ndarray:
         """The leaf of every row in every tree, trees by rows."""
         roots = np.arange(self.count)[:, None].repeat(len(codes), axis=1)
-        return self.routes().descend(roots, codes.astype(np.intp), np.arange(len(codes)) * codes.shape[1])
+        return self.descend(roots, codes.astype(np.intp), np.arange(len(codes)) * codes.shape[1])
 
     def may_split(self, settings: ForestSettings) -> np.ndarray:
         """Which nodes are shallow, large and impure enough to split."""
         nodes = self.nodes
         sample, root_error = (self.roots[name][nodes["tree"]] for name in ("rows", "error"))
         return (
-            (nodes["depth"] < settings.depth_limit)
+            (nodes["depth"] < settings.max_depth)
             & (nodes["rows"] >= max(settings.min_split_rows, 2 * settings.min_leaf_rows))
             & (nodes["rows"] >= max(settings.min_split_fraction, 2 * settings.min_leaf_fraction) * sample)
             & (nodes["error"] > 0)
             & (nodes["error"] >= (settings.complexity * root_error if settings.complexity else 0))
         )
 
-    def split(self, searched: np.ndarray, splits: np.ndarray) -> Trees:
+    def split(self, searched: np.ndarray, splits: Splits) -> Trees:
         """The trees after applying the best split of each ``searched`` node, where it has one."""
-        found = splits["gain"] > 0
-        parents, chosen = searched[found], splits[found]
+        if len(self.bitsets) + len(splits.bitsets) >= NO_BITSET:
+            raise ValueError("The trees hold too many sets of levels; lower the depth or raise the leaf size.")
+        found = splits.records["gain"] > 0
+        parents, chosen = searched[found], splits.records[found]
+        chosen["bitset"] += len(self.bitsets)
         first_child = len(self.nodes)
         nodes = np.concatenate([self.nodes, self.nodes[parents].repeat(2)])
 
@@ -113,22 +148,22 @@ class Trees:
         children["seed"] = scramble(children["seed"] + np.arange(len(children), dtype=np.uint64) % 2)
         children["left_child"] = np.arange(first_child, len(nodes))
         for name in SUMMARY.names:
-            nodes[name][searched] = splits["whole"][name]
+            nodes[name][searched] = splits.records["whole"][name]
             children[name][0::2], children[name][1::2] = chosen["left"][name], chosen["right"][name]
-        for name in ("gain", "code", "right_bins"):
+        for name in ("gain", "code", "bitset"):
             nodes[name][parents] = chosen[name]
         nodes["left_child"][parents] = children["left_child"][0::2]
-        return replace(self, nodes=nodes)
+        return replace(self, nodes=nodes, bitsets=np.concatenate([self.bitsets, splits.bitsets]))
 
     def keeping(self, splits: np.ndarray) -> Trees:
         """The trees with every branch cut off at its first node that is not marked in ``splits``."""
         nodes = self.nodes.copy()
         kept = np.zeros(len(nodes), bool)
         level = np.arange(self.count)
-        while len(level := level[splits[level] & (nodes["right_bins"][level] != 0)]):
+        while len(level := level[splits[level] & (nodes["gain"][level] > 0)]):
             kept[level] = True
             level = np.concatenate([nodes["left_child"][level], nodes["left_child"][level] + 1])
-        nodes["gain"][~kept] = nodes["right_bins"][~kept] = 0
+        nodes["gain"][~kept], nodes["bitset"][~kept] = 0, NO_BITSET
         nodes["left_child"][~kept] = np.flatnonzero(~kept)
         return replace(self, nodes=nodes)
 
@@ -137,7 +172,7 @@ class Trees:
         nodes = self.nodes
         surplus = nodes["gain"] - complexity * self.roots["error"][nodes["tree"]]
         for depth in reversed(range(nodes["depth"].max())):
-            parents = np.flatnonzero((nodes["depth"] == depth) & (nodes["right_bins"] != 0))
+            parents = np.flatnonzero((nodes["depth"] == depth) & (nodes["gain"] > 0))
             left = nodes["left_child"][parents]
             surplus[parents] += surplus[left].clip(min=0) + surplus[left + 1].clip(min=0)
         return self.keeping(surplus >= 0)

@@ -86,6 +86,16 @@ def pin(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors while the ``with`` block lasts. Lost parts are computed again."""
+    df.persist()
+    try:
+        yield df
+    finally:
+        df.unpersist()
+
+
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as soon as it ends. For steps whose results are pinned."""
