@@ -1,0 +1,199 @@
+"""Forests too large to hold anywhere: their trees are finished and applied where their rows are.
+
+A tree without a depth limit has about as many nodes as the table has rows. So only its top is grown level by level,
+until every node is small enough for one task. Rows are then shuffled to their node of each tree. A task grows the
+subtrees of a bundle of nodes by the same rules and seeds, scores the rows that reach them, and lets them go.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from itertools import chain, groupby
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tabgrove.models.forest import Forest
+from tabgrove.models.formula import Formula
+from tabgrove.models.histograms import Coding, Frontier, Placed
+from tabgrove.models.sampling import derive_seeds, paired_counts
+from tabgrove.models.settings import ForestSettings
+from tabgrove.models.slabs import task_count
+from tabgrove.models.training import row_hash, training_set
+from tabgrove.models.trees import Trees
+from tabgrove.runtime import pin, spread
+
+# The sampled rows below which a node is finished by one task, and those that smaller nodes are bundled up to.
+SUBTREE_ROWS = 1_000_000
+BUNDLE_ROWS = 100_000
+# A task deals out about this many pairs of a tree and a row at a time.
+VISITS_AT_ONCE = 1_000_000
+
+ROW = "_row"
+# Sums for a row, and with ``of_tree`` for a tree. Those of the other kind are 0.
+_ROW_SUMS, _TREE_SUMS = ("total", "oob_total", "oob_trees"), ("n_leaves", "depth", "sampled", "loss")
+_SUMS_SCHEMA = "of_tree boolean, id bigint, " + ", ".join(f"{name} double" for name in (*_ROW_SUMS, *_TREE_SUMS))
+
+
+class Grown(NamedTuple):
+    """The outcome of ``grow_and_score``.
+
+    Attributes:
+        scored: The rows with their ``prediction``, the mean over all trees, and ``oob_prediction``, the mean over
+            those whose sample left the row out.
+        trees: Per ``tree`` from 1: ``n_leaves``, ``depth``, and its mean squared ``sample_error`` on its own sample.
+    """
+
+    scored: DataFrame
+    trees: DataFrame
+
+
+def grow_and_score(rows: DataFrame, formula: Formula, settings: ForestSettings) -> Grown:
+    """Grow the forest that ``fit_forest`` would on the rows that have a label, and score all rows with it.
+
+    Every row is shuffled once per tree. Sizes as shares of the sample, and pruning, are not supported.
+    """
+    if settings.min_split_fraction or settings.min_leaf_fraction or settings.complexity or not settings.bootstrap:
+        raise ValueError("Subtrees are grown on bootstrap samples, without fractional sizes or pruning.")
+    numbered = pin(rows.withColumn(ROW, F.monotonically_increasing_id()))
+    with training_set(numbered.where(F.isnotnull(formula.label)), formula) as training:
+        subtree_rows = max(settings.min_split_rows, min(SUBTREE_ROWS, training.binning.rows // 2))
+        plan = _Plan.of(training.fit(replace(settings, min_split_rows=subtree_rows)), settings, training.coding())
+
+    label = F.expr(f"nvl(double(`{formula.label}`), double('nan'))")
+    sums = pin(
+        spread(numbered)
+        .select(ROW, row_hash(formula), label, *plan.top.binning.arguments())
+        .mapInArrow(plan.deal, "bundle bigint, fitted boolean, visits binary")
+        .repartition(task_count(rows.sparkSession, training.binning.rows * settings.trees), "bundle")
+        .sortWithinPartitions("bundle", F.desc("fitted"))
+        .mapInArrow(plan.finish, _SUMS_SCHEMA)
+    )
+    by_row = sums.where("NOT of_tree").groupBy(F.col("id").alias(ROW))
+    predictions = by_row.agg(
+        F.expr(f"sum(total) / {settings.trees} AS prediction"),
+        F.expr("try_divide(sum(oob_total), sum(oob_trees)) AS oob_prediction"),
+    )
+    by_tree = sums.where("of_tree").groupBy(F.expr("int(id + 1) AS tree"))
+    trees = by_tree.agg(
+        F.expr("bigint(sum(n_leaves)) AS n_leaves"),
+        F.expr("int(max(depth)) AS depth"),
+        F.expr("nvl(try_divide(sum(loss), sum(sampled)), 0) AS sample_error"),
+    )
+    top_leaves = F.element_at(F.lit(np.bincount(plan.tree_of[plan.nodes["gain"] == 0]).tolist()), F.col("tree"))
+    trees = trees.withColumn("n_leaves", F.col("n_leaves") + top_leaves)
+    return Grown(numbered.join(predictions, ROW).drop(ROW), trees)
+
+
+@dataclass(frozen=True)
+class _Plan:
+    """The top of a forest, with the tree and the bundle of each of its ``nodes``.
+
+    A leaf that the top has tried and failed to split may hold any number of rows. Its bundle is -1: it grows no
+    further, and its rows are scattered over negative bundles just to be scored.
+    """
+
+    top: Forest
+    settings: ForestSettings
+    coding: Coding
+    nodes: np.ndarray
+    tree_of: np.ndarray
+    bundle_of: np.ndarray
+
+    @classmethod
+    def of(cls, top: Forest, settings: ForestSettings, coding: Coding) -> _Plan:
+        nodes = np.concatenate([batch.nodes for batch in top.batches])
+        first_trees = np.cumsum([0, *(batch.count for batch in top.batches[:-1])])
+        tree_of = nodes["tree"] + first_trees.repeat([len(batch.nodes) for batch in top.batches])
+        is_open = nodes["rows"] < top.settings.min_split_rows
+        bundle_of = np.where(is_open, (nodes["rows"] * is_open).cumsum() // BUNDLE_ROWS, -1).astype(np.int64)
+        return cls(top, settings, coding, nodes, tree_of, bundle_of)
+
+    @property
+    def visit(self) -> np.dtype:
+        """A row on its way to a leaf of the top. The label of a row that is only to be scored is NaN."""
+        codes = "codes", self.top.binning.code_type, (len(self.coding.widths),)
+        return np.dtype([("leaf", "i4"), ("row", "i8"), ("hash", "u8"), ("label", "f8"), codes])
+
+    def deal(self, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The visits of some rows, packed by bundle and by whether subtrees are ``fitted`` on them."""
+        step = max(1, VISITS_AT_ONCE // self.settings.trees)
+        for piece in (batch[start : start + step] for batch in partition for start in range(0, len(batch), step)):
+            visits = np.zeros((self.settings.trees, len(piece)), self.visit)
+            visits["row"], visits["hash"], visits["label"] = (column.to_numpy() for column in piece.columns[:3])
+            visits["codes"] = codes = self.top.binning.encode(*piece.columns[3:])
+            visits["leaf"] = self.top.leaf_matrix(codes)
+            visits = visits.ravel()
+
+            bundles = self.bundle_of[visits["leaf"]]
+            fitted = (bundles >= 0) & ~np.isnan(visits["label"])
+            keys = 2 * np.where(bundles < 0, -1 - visits["row"][0], bundles) + fitted
+            order = keys.argsort(kind="stable")
+            keys, starts = np.unique(keys[order], return_index=True)
+            packs = [pack.tobytes() for pack in np.split(visits.take(order), starts[1:])]
+            yield pa.record_batch({"bundle": keys // 2, "fitted": keys % 2 == 1, "visits": packs})
+
+    def finish(self, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Sums per row and per tree, from packs that are sorted by bundle with the fitted ones first."""
+        packs = (batch[row : row + 1].to_pylist()[0] for batch in partition for row in range(len(batch)))
+        for bundle, own in groupby(packs, key=itemgetter("bundle")):
+            fitted, first_other = [], []
+            for pack in own:
+                (fitted if pack["fitted"] else first_other).append(pack)
+                if first_other:
+                    break
+            leaves = np.flatnonzero((self.bundle_of == max(bundle, -1)) & (self.nodes["gain"] == 0))
+            sample, subtrees = self._unpacked(fitted), Trees.growing_from(self.nodes[leaves])
+            if fitted:
+                subtrees = self._grow(subtrees, leaves, sample)
+
+            nodes = subtrees.nodes
+            yield _summed(True, self.tree_of[leaves[nodes["tree"]]], n_leaves=nodes["gain"] > 0, depth=nodes["depth"])
+            yield from self._score(subtrees, leaves, sample)
+            for pack in chain(first_other, own):
+                yield from self._score(subtrees, leaves, self._unpacked([pack]))
+
+    def _unpacked(self, packs: list[dict]) -> np.ndarray:
+        return np.frombuffer(b"".join(pack["visits"] for pack in packs), self.visit)
+
+    def _counts(self, visits: np.ndarray) -> np.ndarray:
+        seeds = derive_seeds(self.settings.seed, self.settings.trees)[self.tree_of[visits["leaf"]]]
+        return np.where(np.isnan(visits["label"]), 0.0, paired_counts(seeds, visits["hash"]))
+
+    def _grow(self, subtrees: Trees, leaves: np.ndarray, visits: np.ndarray) -> Trees:
+        counts, codes, labels = self._counts(visits), visits["codes"], visits["label"]
+        nodes, first_new = leaves.searchsorted(visits["leaf"]), 0
+        while True:
+            searching = subtrees.may_split(self.settings) & (np.arange(len(subtrees.nodes)) >= first_new)
+            frontier = Frontier.of(subtrees, searching, self.settings, self.coding)
+            if not frontier:
+                return subtrees
+            active = np.flatnonzero(searching[nodes] & (counts > 0))
+            counts, codes, labels, nodes = (values[active] for values in (counts, codes, labels, nodes))
+            rows = np.arange(len(active))
+            splits = frontier.best_splits(frontier.tally_placed([Placed(codes, labels, rows, counts, nodes)]))
+            first_new, subtrees = len(subtrees.nodes), subtrees.split(frontier.nodes, splits)
+            nodes = subtrees.routes()._replace(depth=1).descent()(nodes, codes, rows * codes.shape[1])
+
+    def _score(self, subtrees: Trees, leaves: np.ndarray, visits: np.ndarray) -> Iterator[pa.RecordBatch]:
+        codes, counts = np.ascontiguousarray(visits["codes"]), self._counts(visits)
+        reached = subtrees.descend(leaves.searchsorted(visits["leaf"]), codes, np.arange(len(codes)) * codes.shape[1])
+        means = subtrees.nodes["mean"][reached]
+        outputs = means > 0.5 if self.settings.vote else means
+        loss = counts * np.square(outputs - np.nan_to_num(visits["label"]))
+        yield _summed(True, self.tree_of[visits["leaf"]], sampled=counts, loss=loss)
+        yield _summed(False, visits["row"], total=outputs, oob_total=outputs * (counts == 0), oob_trees=counts == 0)
+
+
+def _summed(of_tree: bool, ids: np.ndarray, **amounts: np.ndarray) -> pa.RecordBatch:
+    """Per distinct id, the sum of each amount; of ``depth``, the greatest."""
+    distinct, places = np.unique(ids, return_inverse=True)
+    sums = {name: np.zeros(len(distinct)) for name in (*_ROW_SUMS, *_TREE_SUMS)}
+    for name, amount in amounts.items():
+        (np.maximum if name == "depth" else np.add).at(sums[name], places, amount.astype(float))
+    return pa.record_batch({"of_tree": np.full(len(distinct), of_tree), "id": distinct, **sums})

@@ -12,13 +12,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tabgrove.models import importance, out_of_bag, passes, slabs, training
-from tabgrove.models.binning import MAX_LEVELS, NUMBER_BINS, fit_binning
+from tabgrove.models import binning, importance, out_of_bag, passes, slabs, subtrees, training
+from tabgrove.models.binning import fit_binning
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
 from tabgrove.models.passes import Fit
 from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
-from tabgrove.models.settings import ForestSettings
+from tabgrove.models.settings import UNLIMITED_DEPTH, ForestSettings
 from tabgrove.models.training import fit_forest, row_hash, training_set
 from tests.support import assert_same_rows, frame, to_pandas
 
@@ -130,7 +130,7 @@ def test_importances_add_up_the_gini_decreases_of_the_bootstrap_samples(spark, t
 @pytest.mark.parametrize("formula", [AMOUNT, CLASS], ids=["amount", "class"])
 def test_out_of_bag_scores_use_only_the_trees_that_left_a_row_out(table, formula):
     forest = fit_forest(table, formula, replace(BAGGED, vote=bool(formula.classes)))
-    rows = scored(table, leaves=forest.leaves(), oob=out_of_bag.oob_prediction(forest), total=forest.total())
+    rows = scored(table, leaves=forest.leaves(), total=forest.total())
     labels, leaves = rows[formula.label].to_numpy(), np.stack(rows.leaves).T
     counts = bootstrap_counts(derive_seeds(BAGGED.seed, BAGGED.trees), rows.hash.to_numpy())
     outputs = np.array([np.bincount(at, n * labels)[at] / np.bincount(at, n)[at] for at, n in zip(leaves, counts)])
@@ -141,9 +141,12 @@ def test_out_of_bag_scores_use_only_the_trees_that_left_a_row_out(table, formula
     verdicts = (outputs * (counts == 0)).cumsum(axis=0) / judges
     verdicts = (verdicts > 0.5).astype(int) if formula.classes else verdicts
     losses = (verdicts - labels) ** 2
-    np.testing.assert_allclose(rows.oob, verdicts[-1])
+    predictions = out_of_bag.oob_predictions(forest, table)
+    np.testing.assert_allclose(to_pandas(predictions).sort_values("id").predicted, verdicts[-1])
     if formula.classes:
-        report = out_of_bag.oob_error_curve(forest, table)
+        report, review = out_of_bag.oob_error_curve(forest, table), out_of_bag.oob_review(forest, table)
+        assert_same_rows(review.predictions, predictions)
+        assert_same_rows(review.error_curve, report)
         classes = [losses[:, labels == value] for value in (0, 1)]
         expected = [*(c.count(axis=1) for c in classes), *(c.mean(axis=1) for c in (*classes, losses))]
     else:
@@ -156,6 +159,7 @@ def test_out_of_bag_scores_use_only_the_trees_that_left_a_row_out(table, formula
 def test_a_forest_does_not_depend_on_partitions_or_on_where_histograms_are_added(table, monkeypatch, small_batches):
     collected = fit_forest(table, AMOUNT, BAGGED)
     monkeypatch.setattr(passes, "MAX_COLLECTED_CELLS", 0)
+    monkeypatch.setattr(passes, "MAX_HELD_CELLS", 2000)
     monkeypatch.setattr(passes, "FAN_IN", 2)
     monkeypatch.setattr(slabs, "SLAB_ROWS", 30)
     monkeypatch.setattr(slabs, "MAX_TASKS", 7)
@@ -214,18 +218,52 @@ def test_tables_with_nothing_to_split(spark, labels):
     assert_same_rows(frame(spark, schema, [(0, 1, 1, "a", 0)]).select(forest.prediction()), [labels[:1] or [0.0]])
 
 
-def test_many_values_share_even_bins_and_rare_levels_share_a_code(spark):
-    rows = spark.range(6400).selectExpr("id", "exp(id / 500) AS x", "1 AS z", "string(if(id < 6000, id % 60, id)) kind")
-    binning = fit_binning(rows, AMOUNT)
-    codes = binning.encode(*rows.select(binning.arguments()).toArrow().combine_chunks().to_batches()[0].columns)
-    assert binning.widths.tolist() == [NUMBER_BINS, 1, MAX_LEVELS + 1]
-    assert set(np.bincount(codes[:, 0])) == {6400 // NUMBER_BINS}
-    assert {str(level) for level in range(60)} < set(binning.coder("kind").levels)
+def bin_sizes(rows, formula):
+    fitted = fit_binning(rows, formula)
+    codes = fitted.encode(*rows.select(fitted.arguments()).toArrow().combine_chunks().to_batches()[0].columns)
+    return {name: np.bincount(column).tolist() for name, column in zip(fitted.sources, codes.T)}
 
 
-@pytest.mark.parametrize(("levels", "indicators"), [(64, False), (150, True)])
+def test_number_bins_follow_the_ranks_of_the_real_values(spark):
+    numbers = {
+        "even": "exp(id / 500)",
+        "skewed": "if(id < 32, id + 1, 0)",
+        "heavy_middle": "if(id % 2 = 0, 3200, id)",
+        "dates": "20240101 + id % 28",
+        "dense": "if(id = 0, 1.0001e15, 1e15 + id)",
+        "neighbours": "1 + id % 3 * pow(2, -52)",
+        "constant": "1",
+    }
+    rows = spark.range(6400).selectExpr("id", *(f"{value} AS {name}" for name, value in numbers.items()))
+    formula = Formula("id", ("id",), tuple(numbers))
+    sizes = bin_sizes(rows, formula)
+    assert sizes["even"] == [200] * 32
+    assert [len(sizes[name]) for name in ("skewed", "dates", "dense", "neighbours", "constant")] == [32, 28, 32, 3, 1]
+    assert sorted(sizes["heavy_middle"])[-2:] == [pytest.approx(3200 / 31, abs=3), 3200]
+    assert 150 <= min(sizes["dense"]) and max(sizes["dense"]) <= 250
+    assert bin_sizes(rows.repartition(7), formula) == sizes
+    assert bin_sizes(rows, replace(formula, numbers=("even",), bins=400))["even"] == [16] * 400
+
+
+def test_every_level_of_a_wide_category_is_fitted_exactly_and_a_rare_null_keeps_its_own(spark):
+    rows = spark.range(1501).selectExpr(
+        "id", "if(id < 1500, string(id % 300), NULL) AS kind", "nvl2(kind, double(pmod(hash(kind), 4)), 9) AS amount"
+    )
+    tree = fit_forest(rows, replace(AMOUNT, numbers=()), ForestSettings(trees=1, max_depth=4, bootstrap=False))
+    assert tree.binning.widths.tolist() == [302]
+    loaded = Forest.from_document(json.loads(json.dumps(tree.to_document())))
+    assert_same_rows(rows.select("id", loaded.prediction()), rows.select("id", "amount"))
+
+
+def test_too_many_levels_are_refused_rather_than_merged(spark, monkeypatch):
+    monkeypatch.setattr(binning, "MAX_LEVELS", 5)
+    with pytest.raises(ValueError, match="levels"):
+        fit_binning(spark.range(9).selectExpr("id AS kind"), replace(AMOUNT, numbers=()))
+
+
+@pytest.mark.parametrize(("levels", "indicators"), [(64, False), (70_000, False), (1500, True)])
 def test_the_last_of_many_levels_can_be_split_off(spark, levels, indicators):
-    kind = f"lpad(id % {levels}, 3, '0') AS kind"
+    kind = f"lpad(id % {levels}, 5, '0') AS kind"
     rows = spark.range(levels * 5).selectExpr("id", kind, f"double(id % {levels} = {levels - 1}) AS amount")
     formula = replace(AMOUNT, numbers=(), indicators=indicators)
     stump = fit_forest(rows, formula, ForestSettings(trees=1, max_depth=1, bootstrap=False))
@@ -240,10 +278,38 @@ def test_an_unusable_label_fails_the_fit(table, formula, label):
         fit_forest(spoilt, formula, BAGGED)
 
 
-def test_trees_too_large_to_send_to_tasks_are_refused(table, monkeypatch):
-    monkeypatch.setattr(training, "MAX_NODES", 50)
-    with pytest.raises(ValueError, match="outgrew"):
-        fit_forest(table, AMOUNT, BAGGED)
+def test_a_forest_over_the_budget_of_one_wave_grows_in_several(table, monkeypatch):
+    with training_set(table, CLASS) as rows:
+        at_once = rows.fit(BAGGED)
+        monkeypatch.setattr(training, "NODES_PER_WAVE", 50)
+        assert rows.fit(BAGGED).to_document() == at_once.to_document()
+        monkeypatch.setattr(training, "MAX_FOREST_NODES", 50)
+        with pytest.raises(ValueError, match="grow_and_score"):
+            rows.fit(BAGGED)
+
+
+@pytest.mark.parametrize("formula", [AMOUNT, replace(CLASS, numbers=())], ids=["amount", "class with large leaves"])
+def test_trees_finished_beside_their_rows_equal_those_grown_level_by_level(table, formula, monkeypatch):
+    monkeypatch.setattr(subtrees, "SUBTREE_ROWS", 100)
+    monkeypatch.setattr(subtrees, "BUNDLE_ROWS", 1000)
+    settings = replace(BAGGED, max_depth=UNLIMITED_DEPTH, min_split_rows=6, vote=bool(formula.classes))
+    partly_labelled = table.withColumn(formula.label, F.expr(f"if(id < 500, {formula.label}, NULL)"))
+    grown = subtrees.grow_and_score(partly_labelled, formula, settings)
+
+    train = table.where("id < 500")
+    forest = fit_forest(train, formula, settings)
+    assert_same_rows(grown.scored.select("id", "prediction"), table.select("id", forest.prediction()))
+    verdict = F.expr("int(oob_prediction > 0.5)" if formula.classes else "oob_prediction")
+    out_of_bag_rows = grown.scored.where("id < 500").select("id", formula.label, verdict)
+    assert_same_rows(out_of_bag_rows, out_of_bag.oob_predictions(forest, train))
+
+    rows, nodes = scored(train, leaves=forest.leaves()), np.concatenate([batch.nodes for batch in forest.batches])
+    counts, expected = bootstrap_counts(derive_seeds(BAGGED.seed, BAGGED.trees), rows.hash.to_numpy()), []
+    for tree, leaves in enumerate(np.stack(rows.leaves).T):
+        outputs = nodes["mean"][leaves] > 0.5 if formula.classes else nodes["mean"][leaves]
+        error = np.average((outputs - rows[formula.label]) ** 2, weights=counts[tree])
+        expected.append((tree + 1, len(set(leaves)), int(nodes["depth"][leaves].max()), float(error)))
+    assert_same_rows(grown.trees, expected)
 
 
 def test_bootstrap_counts_are_independent_poisson_draws():
