@@ -11,6 +11,7 @@ gap whose block has no donor for it gets one from the whole table.
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
 from zlib import crc32
@@ -31,7 +32,8 @@ from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slabs import SLAB_ROWS, slabs, task_count
 from tabgrove.models.training import CODES, HASH, TrainingSet
 from tabgrove.operators.cleaning import cast_columns, replace_from
-from tabgrove.runtime import concurrently, pin
+from tabgrove.operators.lookups import broadcast_if_small
+from tabgrove.runtime import cached, concurrently, pin
 from tabgrove.sources.outputs import Progress
 
 BLOCK, LEAF, STRANDED = "_block", "_leaf", "_stranded"
@@ -70,15 +72,16 @@ class ChainedImputer:
         wanted = wanted or self.targets
         rows = pin(df)
         chain = _Chain.start(self, rows, sets=1)
-        steps = [(target, iteration) for iteration in range(1, self.iterations + 1) for target in chain.known_examples]
-        while steps and steps[-1][0] not in wanted:
-            steps.pop()
-        state = chain.first_state(rows)
-        for target, iteration in steps:
-            state = chain.advance(state, target, iteration)
-        completed = cast_columns(state, {name: kind for name, kind in rows.dtypes if name in wanted})
+        state, targets = chain.first_state(rows), list(chain.known_examples)
+        for iteration in range(1, self.iterations + 1):
+            while iteration == self.iterations and targets and targets[-1] not in wanted:
+                targets.pop()
+            state = chain.iterate(state, targets, iteration)
+
+        had_gap = F.expr(" OR ".join(f"`{name}_imputed`" for name in wanted))
+        drawn = cast_columns(state.where(had_gap), {name: kind for name, kind in rows.dtypes if name in wanted})
         marked = rows.withColumns({f"{name}_imputed": F.isnull(name) for name in wanted})
-        return replace_from(marked, completed, self.key, wanted)
+        return marked.where(~had_gap).union(replace_from(marked.where(had_gap), drawn, self.key, wanted))
 
     def history(self, df: DataFrame, sets: int, progress: Progress) -> DataFrame:
         """Key, targets and marks after every ``iteration`` of every ``imputation``, both counted from 1.
@@ -91,10 +94,9 @@ class ChainedImputer:
         while len(saved) < self.iterations and (result := progress.load(f"iteration-{len(saved) + 1}")):
             saved.append(result)
         if len(saved) < self.iterations:
-            state = pin(chain.dealt(saved[-1])) if saved else chain.first_state(df)
+            state = chain.dealt(saved[-1]) if saved else chain.first_state(df)
             for iteration in range(len(saved) + 1, self.iterations + 1):
-                for target in chain.known_examples:
-                    state = chain.advance(state, target, iteration)
+                state = chain.iterate(state, list(chain.known_examples), iteration)
                 saved.append(progress.save(f"iteration-{iteration}", state))
         numbered = (result.withColumn("iteration", F.lit(number)) for number, result in enumerate(saved, start=1))
         return reduce(DataFrame.union, numbered).drop(CODES, HASH, BLOCK, LEAF, STRANDED)
@@ -153,23 +155,40 @@ class _Chain:
         started, _ = self._redrawn(self.dealt(state), dict.fromkeys(self.known_examples), iteration=0)
         return started
 
-    def advance(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
-        """Fit each imputation's forest on the rows where the target is known, and redraw the target's gaps."""
+    def iterate(self, state: DataFrame, targets: Sequence[str], iteration: int) -> DataFrame:
+        """Redraw the gaps of each target in turn. Only the last state is pinned; those before it are cached."""
+        with ExitStack() as caches:
+            state = caches.enter_context(cached(state))
+            for target in targets:
+                state, stranded = self._redrawn(state, {target: self._forests(state, target, iteration)}, iteration)
+                if target == targets[-1]:
+                    state = pin(state)
+                else:
+                    caches.enter_context(cached(state)).write.format("noop").mode("append").save()
+                if stranded.value:
+                    state = self._rescued(state, target, iteration)
+        return state
+
+    def _code_bytes(self, target: str) -> tuple[int, int]:
+        """Where a target's code starts in ``CODES``, from 1, and how long it is."""
+        size = self.binning.code_type.itemsize
+        return self.binning.sources.index(target) * size + 1, size
+
+    def _forests(self, state: DataFrame, target: str, iteration: int) -> list[Forest]:
+        """Each imputation's forest, fitted on the rows where the target is known."""
         known, classes = state.where(f"NOT `{target}_imputed`"), 0
         if target in self.formula.categories:
-            place = self.binning.sources.index(target)
-            known = known.withColumn(target, F.expr(f"conv(hex(substr({CODES}, {place + 1}, 1)), 16, 10)"))
-            classes = int(self.binning.widths[place])
+            known = known.withColumn(target, F.conv(F.hex(F.substring(CODES, *self._code_bytes(target))), 16, 10))
+            [classes] = self.binning.coder(target).widths
         training = TrainingSet(known, self.formula, self.binning, self.tasks).predicting(target, classes)
         fits = [
             Fit(replace(self.imputer.forest, seed=_seed(self.imputer.seed, number, iteration, target)), number)
             for number in range(1, self.sets + 1)
         ]
-        redrawn, stranded = self._redrawn(state, {target: training.fit_all(fits, F.col("imputation"))}, iteration)
-        return self._rescued(redrawn, target, iteration) if stranded else redrawn
+        return training.fit_all(fits, F.col("imputation"))
 
-    def _redrawn(self, state: DataFrame, forests: DonorForests, iteration: int) -> tuple[DataFrame, bool]:
-        """The next state, and whether any gap is ``STRANDED`` without a donor in its block."""
+    def _redrawn(self, state: DataFrame, forests: DonorForests, iteration: int) -> tuple[DataFrame, Accumulator]:
+        """The next state, and a count that is positive once that is computed if any gap is ``STRANDED``."""
         stranded = state.sparkSession.sparkContext.accumulator(0)
         redraw = partial(_redraw, self.binning, forests, iteration, stranded)
 
@@ -177,24 +196,24 @@ class _Chain:
             for slab in slabs(partition, together=BLOCK):
                 yield from redraw(slab).to_batches()
 
-        redrawn = pin(state.mapInArrow(redraw_partition, state.schema))
-        return redrawn, stranded.value > 0
+        return state.mapInArrow(redraw_partition, state.schema), stranded
 
     def _rescued(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
-        """Give the stranded gaps a random known row of their leaf in the first tree, from whichever block."""
-        place = self.binning.sources.index(target) + 1
-        offer = F.expr(f"struct(`{target}` AS value, substr({CODES}, {place}, 1) AS code)")
-        one_per_leaf = (
+        """Give the gaps without a donor in their block a random known row of their leaf in the first tree."""
+        start, size = self._code_bytes(target)
+        offer = F.expr(f"struct(`{target}` AS value, substr({CODES}, {start}, {size}) AS code)")
+        one_per_leaf = broadcast_if_small(
             state.where(f"NOT `{target}_imputed`")
             .groupBy("imputation", LEAF)
             .agg(F.min_by(offer, seeded_hash(_seed(iteration, target), HASH)).alias("_donor"))
         )
+        if one_per_leaf is None:
+            raise ValueError("The donor trees have too many leaves; lower their depth or raise their leaf size.")
         taken = {
             target: F.expr(f"if({STRANDED}, _donor.value, `{target}`)"),
-            CODES: F.expr(f"if({STRANDED}, overlay({CODES} PLACING _donor.code FROM {place}), {CODES})"),
+            CODES: F.expr(f"if({STRANDED}, overlay({CODES} PLACING _donor.code FROM {start}), {CODES})"),
         }
-        offered = state.join(F.broadcast(one_per_leaf), ["imputation", LEAF], "left")
-        return pin(offered.withColumns(taken).select(*state.columns))
+        return state.join(one_per_leaf, ["imputation", LEAF], "left").withColumns(taken).select(*state.columns)
 
 
 def _seed(*parts: object) -> int:

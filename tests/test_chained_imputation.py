@@ -1,6 +1,7 @@
 """Forest imputation draws similar, observed values, repeatably and resumably."""
 
 from dataclasses import replace
+from unittest.mock import Mock
 
 import pytest
 
@@ -67,6 +68,20 @@ def test_a_gap_without_a_donor_in_its_block_gets_one_from_its_leaf_elsewhere(tab
     assert (drawn.colour == "c" + (drawn.id % 3).astype(str)).all()
 
 
+def test_the_table_is_stored_once_and_then_once_per_iteration(table, monkeypatch):
+    pin = Mock(wraps=chained_imputation.pin)
+    monkeypatch.setattr(chained_imputation, "pin", pin)
+    IMPUTER.fill(table)
+    assert pin.call_count == 1 + IMPUTER.iterations
+
+
+def test_a_category_of_more_levels_than_a_byte_holds_still_predicts(table):
+    wide = table.withColumn("kind", (table.id % 303).cast("string"))
+    gaps = wide.selectExpr("* EXCEPT (colour)", "if(id < 2400, concat('c', id % 3), NULL) AS colour")
+    drawn = to_pandas(replace(IMPUTER, iterations=1).fill(gaps).where("colour_imputed"))
+    assert len(drawn) and (drawn.colour == "c" + (drawn.id % 3).astype(str)).all()
+
+
 def test_one_known_value_fills_every_block_and_none_fills_nothing(spark, monkeypatch):
     monkeypatch.setattr(chained_imputation, "SLAB_ROWS", 5)
     rows = [(i, None, None, 4.5 if i == 0 else None, None) for i in range(20)]
