@@ -34,9 +34,9 @@ class Layout:
         return ", ".join(f"`{field.name}` {field.data_type}" for field in self.fields)
 
     @property
-    def file_schema(self) -> str:
-        """The schema under the headings."""
-        return ", ".join(f"`{field.heading}` {field.data_type}" for field in self.fields)
+    def text_schema(self) -> str:
+        """The headings as columns of text."""
+        return ", ".join(f"`{field.heading}` string" for field in self.fields)
 
     def without(self, *names: str) -> Layout:
         return Layout(tuple(field for field in self.fields if field.name not in names))
