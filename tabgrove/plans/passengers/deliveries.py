@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.operators.cleaning import latest_rows, patch_by_key
@@ -16,6 +16,7 @@ from tabgrove.sources.schemas import PASSENGER_TRAIN
 from tabgrove.sources.tables import read_pooled, read_table
 
 CORRECTABLE = ("embarked", "fare", "age")
+RECENCY = ("exported_at", "line_id")
 
 
 def passenger_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -28,10 +29,10 @@ def passenger_csv_ingest(spark: SparkSession, data_dir: str, output: str | None
     return parsed.select("line_id", "split", "status", *PASSENGER_TRAIN.names)
 
 
-def newest_records(parsed: DataFrame, *totals: Column) -> DataFrame:
-    """Each passenger's sound line from the latest export. Works on streams too."""
+def newest_records(parsed: DataFrame) -> DataFrame:
+    """Each passenger's sound line from the latest export."""
     records = parsed.where(IS_OK).select("split", *PASSENGER_TRAIN.names, "line_id", "exported_at")
-    return latest_rows(records, KEY, ["exported_at", "line_id"], *totals)
+    return latest_rows(records, KEY, RECENCY)
 
 
 def passenger_register(spark: SparkSession, folder: str) -> KeyedTable:
@@ -86,16 +87,22 @@ def corrections_in_force(corrections: DataFrame) -> DataFrame:
 
 
 def apply_corrections(passengers: DataFrame, log: DataFrame, folder: str) -> DataFrame:
-    """Write and return ``<folder>/passengers``, corrected. Corrections for nobody go to ``<folder>/unmatched``."""
-    corrections = log.distinct()
+    """Store the corrected passengers as a new version of ``<folder>/passengers``, and return that table.
+
+    ``passengers`` may be that very table. Corrections for nobody go to ``<folder>/unmatched``.
+    """
+    spark, corrections = passengers.sparkSession, log.distinct()
     patches = pin(corrections_in_force(corrections).drop("last_correction_id"))
     corrected = patch_by_key(passengers.drop("n_corrections"), patches, ["passenger_id"], CORRECTABLE)
-    stored, _ = concurrently(
-        passengers.sparkSession,
-        lambda: write_table(corrected.fillna({"n_corrections": 0}), f"{folder}/passengers"),
+    corrected = corrected.fillna({"n_corrections": 0})
+    table = KeyedTable(spark, f"{folder}/passengers", corrected.schema.toDDL(), KEY)
+    version = table.next_version()
+    concurrently(
+        spark,
+        lambda: table.upsert(corrected.subtract(table.read()) if version else corrected, version),
         lambda: write_table(_unmatched(corrections, patches, passengers), f"{folder}/unmatched"),
     )
-    return stored
+    return table.read()
 
 
 def _unmatched(corrections: DataFrame, patches: DataFrame, passengers: DataFrame) -> DataFrame:

@@ -5,35 +5,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tabgrove.operators.lookups import join_few_keys
+from tabgrove.operators.lookups import broadcast_if_small
 from tabgrove.operators.reshaping import union_by_name
-from tabgrove.runtime import output_folder
+from tabgrove.runtime import output_folder, pin
 from tabgrove.sources.csv_lines import IS_OK, IS_REJECTED, IS_SKIPPED, RETAIL_FEED, load_lines
+from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.sources.outputs import append_new, read_or_empty
 from tabgrove.sources.tables import read_table
 
-FILE = ("file_name", "split")
+FILE = ["file_name", "split"]
+LEDGER_SCHEMA = """
+    file_name string, split string, n_lines bigint, n_skipped bigint, n_loaded bigint, n_rejected bigint,
+    n_items bigint, sum_mrp double, sum_sales double"""
 
 
 def load_retail_files(lines: DataFrame, folder: str) -> DataFrame:
-    """Load the files that ``<folder>/ledger`` does not list yet, and return the whole ledger.
+    """Load the lines that ``<folder>/journal`` does not list yet, and return the whole ``<folder>/ledger``.
 
-    A file enters the ledger only after its rows are stored, and its totals are read back from them. A restart
-    therefore picks up exactly the unfinished files.
+    A line enters the journal only after it is stored or quarantined. A file's ledger row is worked out again, from
+    the stored rows, whenever the journal has more of its lines than the ledger. A file may therefore come in any
+    number of loads, and a restart picks up exactly what is unfinished.
     """
-    ledger = f"{folder}/ledger"
-    finished = read_or_empty(lines.sparkSession, ledger, "file_name string, split string, n_lines bigint")
-    pending = join_few_keys(lines, finished, FILE).where("n_lines IS NULL").drop("n_lines")
-    parsed, tables = load_lines(pending, RETAIL_FEED, folder)
+    spark = lines.sparkSession
+    finished = read_or_empty(spark, f"{folder}/journal", "line_id bigint")
+    parsed, tables = load_lines(lines.join(finished, "line_id", "left_anti"), RETAIL_FEED, folder)
+    journal = append_new(parsed.select("line_id", *FILE, "status"), f"{folder}/journal", ["line_id"])
 
-    counts = parsed.groupBy(*FILE).agg(
+    ledger = KeyedTable(spark, f"{folder}/ledger", LEDGER_SCHEMA, FILE)
+    counts = journal.groupBy(*FILE).agg(
         F.expr("count(*) AS n_lines"),
         F.expr(f"count_if({IS_SKIPPED}) AS n_skipped"),
         F.expr(f"count_if({IS_OK}) AS n_loaded"),
         F.expr(f"count_if({IS_REJECTED}) AS n_rejected"),
     )
+    changed = pin(counts.join(ledger.read(), [*FILE, "n_lines"], "left_anti"))
     totals = (
         union_by_name(tables)
+        .join(broadcast_if_small(changed) or changed, FILE, "left_semi")
         .groupBy(*FILE)
         .agg(
             F.expr("count(DISTINCT item_identifier) AS n_items"),
@@ -41,7 +49,8 @@ def load_retail_files(lines: DataFrame, folder: str) -> DataFrame:
             F.expr("sum(item_outlet_sales) AS sum_sales"),
         )
     )
-    return append_new(counts.join(totals, list(FILE), "left").fillna({"n_items": 0}), ledger, FILE)
+    ledger.upsert(changed.join(totals, FILE, "left").fillna({"n_items": 0}), ledger.next_version())
+    return ledger.read()
 
 
 def retail_csv_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

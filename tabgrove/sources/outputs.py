@@ -7,6 +7,7 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import Any
+from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -36,12 +37,16 @@ def complete_folders(spark: SparkSession, parent: str) -> list[str]:
 def replacing(df: DataFrame, path: str) -> DataFrameWriter:
     """A writer that takes the place of an earlier result at ``path``.
 
-    Overwriting empties the folder first, so a path that holds anything but Spark's output is refused.
+    Overwriting empties the folder first, so a path is refused if it holds anything but Spark's output, or if
+    ``df`` reads from it.
     """
     spark = df.sparkSession
     for existing in _matches(spark, path):
         if existing.isFile() or _matches(spark, f"{path}/{_NOT_SPARK_OUTPUT}"):
             raise FileExistsError(f"{path} holds something other than an earlier result.")
+        folder = f"{existing.getPath().toUri().getRawPath()}/"
+        if any(urlsplit(file).path.startswith(folder) for file in df.inputFiles()):
+            raise FileExistsError(f"{path} cannot be replaced by a table that is read from it.")
     return df.write.mode("overwrite")
 
 

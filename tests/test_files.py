@@ -9,7 +9,7 @@ from tabgrove import runtime
 from tabgrove.sources import prediction_files
 from tabgrove.sources.csv_files import LOSSLESS, SINGLE_LINE, csv_scan, csv_sink
 from tabgrove.sources.keyed_table import KeyedTable
-from tabgrove.sources.outputs import Progress
+from tabgrove.sources.outputs import Progress, write_table
 from tabgrove.sources.schemas import Field, Layout
 from tests.support import NAN, assert_same_rows, frame, lines_by_file
 
@@ -28,15 +28,30 @@ def test_scan_reads_every_quoting_style_and_line_ending(spark, tmp_path):
 
 @pytest.mark.parametrize("options", [SINGLE_LINE, LOSSLESS])
 @pytest.mark.parametrize(
-    "content",
-    ["Id,Age,Name\n1,2,3", "Id,Name\n1,a", "Id,Name,Age,More\n1,a,2,3", "Id,Name,Age\n1.5,a,2", "Id,Name,Age\n1,a"],
+    "content", ["Id,Age,Name\n1,2,3", "Id,Name\n1,a", "Id,Name,Age,More\n1,a,2,3", "Id,Name,Age\n1,a"]
 )
-def test_scan_fails_on_a_wrong_header_width_or_type(spark, tmp_path, content, options):
+def test_scan_fails_on_a_wrong_header_or_width(spark, tmp_path, content, options):
     (tmp_path / "bad.csv").write_text(content)
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         csv_scan(spark, str(tmp_path), LAYOUT, options).collect()
 
 
+@pytest.mark.parametrize("options", [SINGLE_LINE, LOSSLESS])
+@pytest.mark.parametrize("line", ["1.5,a,2", "1,a,22d", "1,a,7f", "1,a,0x1p3", "1,a,Inf", "1,a,1e999"])
+def test_scan_fails_on_a_value_of_the_wrong_type(spark, tmp_path, line, options):
+    (tmp_path / "bad.csv").write_text(f"Id,Name,Age\n{line}")
+    with pytest.raises(Exception, match="is not of type"):
+        csv_scan(spark, str(tmp_path), LAYOUT, options).collect()
+
+
+def test_a_table_never_replaces_the_files_that_it_is_read_from(spark, tmp_path):
+    path = f"{tmp_path}/a table"
+    stored = write_table(spark.range(3), path)
+    with pytest.raises(FileExistsError, match="read from it"):
+        write_table(stored.where("id > 0"), path)
+    assert stored.count() == 3
+
+
 @pytest.mark.parametrize(
     ("quote_all", "lines"),
     [(False, ["Id,Name,Age", '1,"a""b",', "2,,0.5"]), (True, ['"Id","Name","Age"', '"1","a""b",""', '"2","","0.5"'])],
