@@ -8,11 +8,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tabgrove.functions.numbers import magnitude_block
+from tabgrove.operators.lookups import broadcast_if_small
 from tabgrove.operators.ordering import number_rows
 from tabgrove.runtime import pin
 
 ENDS = ("first_number", "last_number")
-# Numbers meet intervals by an equi-join on cells of 2^CELL_BITS numbers, so each meets only a few of them.
+# Numbers meet runs by an equi-join on cells, whose sizes are powers of 2^CELL_BITS. A run takes the least size in
+# which it touches two cells at most, however long it is. A cell then holds only a few runs of its size.
 CELL_BITS = 4
 
 
@@ -37,17 +40,33 @@ def add_points(runs: DataFrame, points: DataFrame) -> tuple[DataFrame, DataFrame
     Runs that no point lies in or beside are in neither.
     """
     counts = [name for name in runs.columns if name not in ENDS]
-    reach = f"sequence(shiftright(first_number - 1, {CELL_BITS}), shiftright(last_number + 1, {CELL_BITS}))"
-    cells = runs.select(F.struct(*runs.columns).alias("_run"), F.expr(f"explode({reach}) AS _cell"))
-    touches = "number BETWEEN _run.first_number - 1 AND _run.last_number + 1"
-    met = points.join(cells, F.expr(f"shiftright(number, {CELL_BITS}) = _cell AND {touches}"), "left")
-
-    # A point inside a run adds to that run. Any other is an interval of its own, met twice if it bridges two runs.
-    inside = "number BETWEEN _run.first_number AND _run.last_number"
-    added = met.selectExpr("number", *(f"if({inside}, _run.{end}, number) AS {end}" for end in ENDS), *counts)
-    touched = met.where("_run IS NOT NULL").select("_run.*").distinct()
-    pieces = added.distinct().selectExpr(*runs.columns, "false AS _stored").union(touched.selectExpr("*", "true"))
+    points = pin(points)
+    met = pin(_meetings(runs, points))
+
+    # A point inside a run adds to that run. Any other is an interval of its own.
+    homes = met.where("number BETWEEN first_number AND last_number").select("number", *ENDS)
+    added = points.join(homes, "number", "left").selectExpr(*(f"nvl({end}, number) AS {end}" for end in ENDS), *counts)
+    touched = met.select(*ENDS, *counts).distinct()
+    pieces = added.selectExpr("*", "false AS _stored").union(touched.selectExpr("*", "true"))
     disjoint = pin(pieces.groupBy(*ENDS).agg(*_sums(runs), F.expr("max(_stored) AS _stored")))
 
     merged = merge_adjacent(disjoint.drop("_stored"))
     return merged, disjoint.where("_stored").select("first_number").join(merged, "first_number", "left_anti")
+
+
+def _meetings(runs: DataFrame, points: DataFrame) -> DataFrame:
+    """Each ``number`` with every run that it lies in or beside.
+
+    Only the runs within the points' ranges are read, and if the points are few, no run is shuffled.
+    """
+    ranges = points.groupBy(magnitude_block("number", 1)).agg(F.min("number"), F.max("number")).collect()
+    overlaps = (f"first_number <= {high + 1} AND last_number >= {low - 1}" for _, low, high in ranges)
+    bits = f"int(least(ceil(length(bin(last_number - first_number + 2)) / {CELL_BITS}) * {CELL_BITS}, 63))"
+    near = runs.where(" OR ".join(overlaps) or "false").withColumn("_bits", F.expr(bits))
+    sizes = F.lit([size for [size] in near.select("_bits").distinct().collect()]).cast("array<int>")
+
+    ends = "array_distinct(array(shiftright(first_number - 1, _bits), shiftright(last_number + 1, _bits)))"
+    cells = near.withColumn("_cell", F.expr(f"explode({ends})"))
+    probes = points.select("number", F.explode(sizes).alias("_bits")).selectExpr("*", "number >> _bits AS _cell")
+    met = cells.join(broadcast_if_small(probes) or probes, ["_bits", "_cell"])
+    return met.where("number BETWEEN first_number - 1 AND last_number + 1").select("number", *runs.columns)

@@ -84,16 +84,19 @@ def number_runs(
     opened up to the row), ``run_size`` and ``last_run`` (the greatest ``run`` of the row's group).
     """
     keys = [*by, BLOCK]
-    in_block = Window.partitionBy(*keys).orderBy(column, *tiebreak)
-    opens = 1 - indicator_flag(continues(F.lag(column).over(in_block), F.col(column)))
-    rows = (
-        with_range_blocks(df, [*by, column, *tiebreak])
-        .withColumns({"_opens": opens, "_row": F.row_number().over(in_block)})
-        .withColumn("_run", F.sum("_opens").over(in_block.rowsBetween(Window.unboundedPreceding, 0)))
-    )
+
+    def with_runs(table: DataFrame, *order: str) -> DataFrame:
+        in_block = Window.partitionBy(*keys).orderBy(column, *order)
+        opens = 1 - indicator_flag(continues(F.lag(column).over(in_block), F.col(column)))
+        opened = F.sum("_opens").over(in_block.rowsBetween(Window.unboundedPreceding, 0))
+        return table.withColumns({"_opens": opens, "_row": F.row_number().over(in_block)}).withColumn("_run", opened)
+
+    # The summary needs only the distinct values, so the rows themselves are sorted once.
+    blocked = with_range_blocks(df, [*by, column, *tiebreak])
+    rows, values = with_runs(blocked, *tiebreak), with_runs(blocked.groupBy(*keys, column).count())
 
     previous = F.lag("_high", 1, start).over(Window.partitionBy(*by).orderBy(BLOCK))
-    blocks = _summarise(rows, keys, column).withColumn("_joins", indicator_flag(continues(previous, F.col("_low"))))
+    blocks = _summarise(values, keys, column).withColumn("_joins", indicator_flag(continues(previous, F.col("_low"))))
     sized = rows.withColumn("_size", F.count("*").over(Window.partitionBy(*keys, "_run")))
     return join_few_keys(sized, _stitch(blocks, by), keys).select(
         *df.columns,
@@ -104,10 +107,10 @@ def number_runs(
     )
 
 
-def _summarise(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Per block: its rows and runs, its extreme values, and the sizes of its first and last run."""
-    runs = rows.groupBy(*keys, "_run").agg(
-        F.count("*").alias("_rows"), F.min(column).alias("_low"), F.max(column).alias("_high")
+def _summarise(values: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Per block of value counts: its rows and runs, its extreme values, and the sizes of its first and last run."""
+    runs = values.groupBy(*keys, "_run").agg(
+        F.sum("count").alias("_rows"), F.min(column).alias("_low"), F.max(column).alias("_high")
     )
     return runs.groupBy(*keys).agg(
         F.expr("sum(_rows) AS _rows"),

@@ -1,15 +1,16 @@
 """Exact quantiles for groups of any size.
 
 Spark's ``percentile`` holds all distinct values of a group in one task's memory. Here the rows collapse to
-value counts, counts per block of magnitudes show which blocks hold the wanted ranks, and only the values in
-those blocks are sorted. That sort can spill, should a group's values crowd into one block.
+value counts, and counts per block of magnitudes show which blocks hold the wanted ranks. Those blocks are cut into
+slices in the same way, and only the values in the wanted slices are sorted. Doubles lie only so close together, so
+no task sorts more than a few million rows of a group, even if all its values crowd into one block.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tabgrove.functions.numbers import magnitude_block
@@ -18,6 +19,8 @@ QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # The values in one block differ by less than 0.02%.
 BLOCKS_PER_DOUBLING = 4096
+VALUES_PER_SLICE = 64
+MAX_SLICES = 2**20
 
 
 def value_counts(df: DataFrame, column: str, keys: Sequence[str] = ()) -> DataFrame:
@@ -41,20 +44,8 @@ def quantiles_of_counts(
 ) -> DataFrame:
     """``exact_quantiles`` from the result of ``value_counts``."""
     places = {name: f"((n - 1) * {share!r}D)" for name, share in shares.items()}
-    block_keys = [*keys, "_block"]
-    blocked = counts.withColumn("_block", magnitude_block("value", BLOCKS_PER_DOUBLING))
-
-    group = Window.partitionBy(*keys)
-    wanted_blocks = (
-        blocked.groupBy(*block_keys)
-        .agg(F.expr("sum(count) AS _rows"))
-        .withColumns({"_end": F.sum("_rows").over(group.orderBy("_block")), "n": F.sum("_rows").over(group)})
-        .where(" OR ".join(f"_end - _rows <= ceil{place} AND floor{place} < _end" for place in places.values()))
-        .select(*block_keys, "n", F.expr("_end - _rows AS _start"))
-    )
-    ranked = blocked.join(wanted_blocks, block_keys).withColumn(
-        "_through", F.sum("count").over(Window.partitionBy(*block_keys).orderBy("value"))
-    )
+    through = F.sum("count").over(Window.partitionBy(*keys, "_range").orderBy("value"))
+    ranked = values_near_ranks(counts, keys, list(places.values())).withColumn("_through", through)
 
     def interpolated(place: str) -> str:
         below, above = (f"min(if(_start + _through > {edge}{place}, value, NULL))" for edge in ("floor", "ceil"))
@@ -63,3 +54,28 @@ def quantiles_of_counts(
     return ranked.groupBy(*keys, "n").agg(
         *(F.expr(f"{interpolated(place)} AS `{name}`") for name, place in places.items())
     )
+
+
+def values_near_ranks(counts: DataFrame, keys: Sequence[str], places: Sequence[str]) -> DataFrame:
+    """The value counts in each slice that holds one of some ``places``, which are SQL over the group's rows ``n``.
+
+    Adds ``n``, the slice's number ``_range``, and the group's rows before the slice, ``_start``.
+    """
+
+    def wanted(values: DataFrame, within: Sequence[str], before: Column, n: Column) -> DataFrame:
+        ranges = values.groupBy(*within, "_range").agg(
+            F.expr("sum(count) AS _rows"),
+            F.expr(f"least(ceil(count(*) / {VALUES_PER_SLICE}), {MAX_SLICES}) AS _slices"),
+            F.expr("min(value) AS _low"),
+            F.expr("max(value) AS _high"),
+        )
+        through = F.sum("_rows").over(Window.partitionBy(*within).orderBy("_range"))
+        placed = ranges.withColumns({"_start": before + through - F.col("_rows"), "n": n})
+        holding = placed.where(" OR ".join(f"_start <= ceil{at} AND floor{at} < _start + _rows" for at in places))
+        return values.select(*keys, "_range", "value", "count").join(holding, [*keys, "_range"])
+
+    blocked = counts.withColumn("_range", magnitude_block("value", BLOCKS_PER_DOUBLING))
+    in_blocks = wanted(blocked, keys, F.lit(0), F.sum("_rows").over(Window.partitionBy(*keys)))
+    place_in_block = "nvl(floor(try_divide(value - _low, _high - _low) * (_slices - 1)), 0)"
+    sliced = in_blocks.withColumn("_range", F.expr(f"_range * {MAX_SLICES} + {place_in_block}"))
+    return wanted(sliced, [*keys, "_start", "n"], F.col("_start"), F.col("n"))

@@ -29,6 +29,13 @@ def test_exact_quantiles_agree_with_numpy(spark):
     assert_same_rows(result, [(k, len(v), *np.quantile(v, list(shares.values())).tolist()) for k, v in samples.items()])
 
 
+def test_few_of_many_densely_packed_values_are_sorted(spark, as_on_large_data):
+    milliseconds = spark.range(1_700_000_000_000, 1_700_000_050_001).toDF("v")
+    assert quantiles.exact_quantiles(milliseconds, "v").first().median == 1_700_000_025_000
+    near_median = quantiles.values_near_ranks(quantiles.value_counts(milliseconds, "v"), [], ["(n / 2)"])
+    assert 0 < near_median.count() <= 3 * quantiles.VALUES_PER_SLICE
+
+
 def test_box_stats_keep_a_value_on_the_fence(spark):
     rows = [("far", v) for v in (1, 2, 3, 4, 100)] + [("fence", v) for v in (1, 2, 3, 4, 7)]
     boxes = distributions.box_stats(frame(spark, "k string, v int", rows), "v", ["k"])
