@@ -6,7 +6,7 @@ from dataclasses import dataclass, field
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.functions.categories import array_literal
@@ -30,18 +30,25 @@ class LinearModel:
     levels: dict[str, list[str]] = field(default_factory=dict)
     effects: dict[str, list[float]] = field(default_factory=dict)
 
-    def prediction(self) -> Column:
-        """The fitted value. A null number takes its fill, and a level unseen in training has no effect."""
-        terms = [F.coalesce(name, F.lit(self.fills[name])) * slope for name, slope in self.slopes.items()]
-        for name, effects in self.effects.items():
-            terms.append(F.get(array_literal(effects, "double"), _level_code(name, self.levels[name])))
-        return sum(terms, F.lit(self.intercept))
+    def predict(self, df: DataFrame, name: str = "prediction") -> DataFrame:
+        """Add the fitted value. A null number takes its fill, and a level unseen in training has no effect."""
+        terms = [F.coalesce(number, F.lit(self.fills[number])) * slope for number, slope in self.slopes.items()]
+        terms += [F.get(array_literal(effects, "double"), f"_{of}_code") for of, effects in self.effects.items()]
+        fitted = _with_level_codes(df, self.levels).withColumn(name, sum(terms, F.lit(self.intercept)))
+        return fitted.drop(*(f"_{category}_code" for category in self.levels))
 
 
-def _level_code(name: str, levels: list[str]) -> Column:
-    """0 for an unseen level, then the known levels in order, then null."""
-    place = F.array_position(array_literal(levels, "string"), F.expr(f"string(`{name}`)"))
-    return F.coalesce(place, F.lit(len(levels) + 1)).cast("int")
+def _with_level_codes(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+    """Add ``_<category>_code``: 0 for an unseen level, then the known levels in order, then null.
+
+    The levels are looked up by broadcast joins, which their check against ``MAX_LEVELS`` has made safe.
+    """
+    for name, known in levels.items():
+        code = f"_{name}_code"
+        listed = df.sparkSession.range(0, 1, 1, 1).select(F.posexplode(array_literal(known, "string")))
+        joined = df.join(F.broadcast(listed.toDF(code, "_level")), F.expr(f"string(`{name}`) = _level"), "left")
+        df = joined.withColumn(code, F.expr(f"nvl2(`{name}`, nvl(`{code}` + 1, 0), {len(known) + 1})")).drop("_level")
+    return df
 
 
 def mean_baseline(train: DataFrame, formula: Formula) -> LinearModel:
@@ -59,11 +66,11 @@ def linear_regression(train: DataFrame, formula: Formula) -> LinearModel:
     widths = {name: len(known) + 2 for name, known in levels.items()}
 
     # Declaring each code's range saves the encoder a pass over the data.
-    rows = train.select(
+    rows = _with_level_codes(train, levels).select(
         F.expr(f"double(`{formula.label}`) AS _label"),
         *(F.coalesce(name, F.lit(fill)).alias(name) for name, fill in fills.items()),
         *(
-            _level_code(name, levels[name]).alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": width}})
+            F.col(f"_{name}_code").alias(name, metadata={"ml_attr": {"type": "nominal", "num_vals": width}})
             for name, width in widths.items()
         ),
     )

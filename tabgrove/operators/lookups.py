@@ -6,12 +6,15 @@ is the shape of every "attach the group's statistic" step. These joins therefore
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.operators.cleaning import drop_incomplete
+from tabgrove.runtime import cached, pin
 
 MAX_BROADCAST_ROWS = 100_000
 MAX_BROADCAST_BYTES = 32 << 20
@@ -42,29 +45,52 @@ def join_few_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> Da
     return join_many_keys(rows, lookup, keys) if small is None else rows.join(small, list(keys), "left")
 
 
-def join_many_keys(rows: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+class SplitLookup(NamedTuple):
+    """A lookup that grows with the data, as its ``HOT_KEYS`` most frequent keys and the whole."""
+
+    keys: list[str]
+    hot: DataFrame
+    cold: DataFrame
+
+    @classmethod
+    def of(cls, lookup: DataFrame, keys: Sequence[str], rows: DataFrame | None = None) -> SplitLookup:
+        """A ``GROUP_ROWS`` column in the lookup gives the frequencies; without it they are counted in ``rows``."""
+        keys = list(keys)
+        values = F.struct(*(name for name in lookup.columns if name not in (*keys, GROUP_ROWS)))
+        lookup = drop_incomplete(lookup, keys)
+        if GROUP_ROWS in lookup.columns:
+            # Both readers of the lookup now need the same columns, so Spark computes it once for the two.
+            lookup = lookup.where(f"{GROUP_ROWS} >= 0")
+            hot = _most_frequent(lookup, keys)
+        else:
+            counts = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
+            hot = lookup.join(F.broadcast(_most_frequent(counts, keys)), keys, "left_semi")
+        cold = lookup.select(*keys, F.xxhash64(*keys).alias("_route"), values.alias("_cold"))
+        return cls(keys, hot.select(*keys, values.alias("_hot")), cold)
+
+    @contextmanager
+    def held(self) -> Iterator[SplitLookup]:
+        """The lookup made ready for many joins: the hot keys saved, the rest cached in the order of the join."""
+        partitions = int(self.cold.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        arranged = self.cold.repartition(partitions, *self.keys, "_route").sortWithinPartitions(*self.keys, "_route")
+        with cached(arranged):
+            arranged.count()
+            yield SplitLookup(self.keys, pin(self.hot), arranged)
+
+
+def join_many_keys(rows: DataFrame, lookup: DataFrame | SplitLookup, keys: Sequence[str]) -> DataFrame:
     """Join a lookup that grows with the data.
 
     The ``HOT_KEYS`` most frequent keys are answered from a broadcast. Their rows, and rows with a null key, are
     then scattered over the shuffle that serves the other keys, none of which can hold more than ``1 / HOT_KEYS``
-    of the rows. A ``GROUP_ROWS`` column in the lookup gives the frequencies; without it they are counted.
+    of the rows.
     """
-    keys = list(keys)
-    values = [name for name in lookup.columns if name not in (*keys, GROUP_ROWS)]
-    lookup = drop_incomplete(lookup, keys)
-    if GROUP_ROWS in lookup.columns:
-        # Both readers of the lookup now need the same columns, so Spark computes it once for the two.
-        lookup = lookup.where(f"{GROUP_ROWS} >= 0")
-        hot = _most_frequent(lookup, keys)
-    else:
-        counts = rows.groupBy(*keys).agg(F.count("*").alias(GROUP_ROWS))
-        hot = lookup.join(F.broadcast(_most_frequent(counts, keys)), keys, "left_semi")
-
+    keys, hot, cold = lookup if isinstance(lookup, SplitLookup) else SplitLookup.of(lookup, keys, rows)
     settled = F.expr(" OR ".join(["_hot IS NOT NULL", *(f"`{key}` IS NULL" for key in keys)]))
     route = F.when(settled, F.xxhash64(*rows.columns)).otherwise(F.xxhash64(*keys))
-    cold = lookup.select(*keys, F.xxhash64(*keys).alias("_route"), F.struct(*values).alias("_cold"))
+    values = cold.schema["_cold"].dataType.names
     return (
-        rows.join(F.broadcast(hot.select(*keys, F.struct(*values).alias("_hot"))), keys, "left")
+        rows.join(F.broadcast(hot), keys, "left")
         .withColumn("_route", route)
         .join(cold, [*keys, "_route"], "left")
         .select(*rows.columns, *(F.expr(f"coalesce(_hot, _cold).`{name}` AS `{name}`") for name in values))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,10 +15,10 @@ from tabgrove.operators import encoding
 from tabgrove.operators.cleaning import update_where
 from tabgrove.operators.groups import group_mean, ratio_to_group_mean
 from tabgrove.operators.imputation import fill_from, mode_fills, replace_sentinel_with_mean
-from tabgrove.operators.lookups import join_many_keys
+from tabgrove.operators.lookups import SplitLookup, join_many_keys
 from tabgrove.operators.ordering import split_by_position
 from tabgrove.operators.reshaping import union_by_name
-from tabgrove.runtime import output_folder, pin
+from tabgrove.runtime import concurrently, output_folder, pin
 from tabgrove.sources.outputs import write_table
 from tabgrove.sources.tables import IS_TEST, IS_TRAIN, read_pooled, read_splits
 
@@ -81,8 +83,27 @@ def outlet_size_modes(listings: DataFrame) -> DataFrame:
     return mode_fills(with_pooled_order(listings), "outlet_size", ["outlet_type"], POOLED_ORDER)
 
 
-def sales_features(listings: DataFrame, means: DataFrame | None = None, sizes: DataFrame | None = None) -> DataFrame:
-    """The predictors of listings that have a ``split`` column.
+def save_statistics(train: DataFrame, folder: str) -> list[DataFrame]:
+    """Store and return the item means and outlet sizes that later listings are to be completed from."""
+    return concurrently(
+        train.sparkSession,
+        lambda: write_table(item_means(train), f"{folder}/item_means"),
+        lambda: write_table(outlet_size_modes(train), f"{folder}/outlet_sizes"),
+    )
+
+
+def load_statistics(spark: SparkSession, folder: str) -> list[DataFrame]:
+    """What ``save_statistics`` stored."""
+    return [spark.read.parquet(f"{folder}/{name}") for name in ("item_means", "outlet_sizes")]
+
+
+def sales_features(
+    listings: DataFrame,
+    means: DataFrame | SplitLookup | None = None,
+    sizes: DataFrame | None = None,
+    keep: Sequence[str] = (),
+) -> DataFrame:
+    """The predictors of listings that have a ``split`` column, and any further columns to ``keep``.
 
     The statistics come from the listings themselves unless ``means`` and ``sizes`` give earlier ones; the
     listings may then be a stream. A visibility of 0 means unknown and takes the item's mean.
@@ -102,7 +123,7 @@ def sales_features(listings: DataFrame, means: DataFrame | None = None, sizes: D
         .transform(replace_sentinel_with_mean, "item_visibility", "avg_visibility")
         .transform(ratio_to_group_mean, "item_visibility", "avg_visibility", "mean_visibility")
         .transform(update_where, "item_fat_content", F.col("general_type") == NON_CONSUMABLE, NON_CONSUMABLE)
-        .select(*FEATURE_COLUMNS)
+        .select(*FEATURE_COLUMNS, *keep)
     )
 
 

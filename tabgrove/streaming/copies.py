@@ -2,22 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALTS = 1024
 
 
 def without_copies(rows: DataFrame, key: str) -> DataFrame:
-    """Each value of an integer ``key`` once, however far apart its copies arrive.
+    """Each value of ``key`` once, however far apart its copies arrive. Select the needed columns first.
 
     On a stream, ``dropDuplicates`` shuffles every copy to the task that keeps its key, so a sender that repeats one
-    row without end would swamp that task. Each Arrow batch is therefore thinned out where it is read.
+    row without end would swamp that task. The copies from each input partition are therefore dropped apart first,
+    and at most ``SALTS`` of them ever meet.
     """
-
-    def thin(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.take(np.unique(batch[key].to_numpy(), return_index=True)[1])
-
-    return rows.mapInArrow(thin, rows.schema).dropDuplicates([key])
+    salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
+    return salted.dropDuplicates([key, "_salt"]).drop("_salt").dropDuplicates([key])

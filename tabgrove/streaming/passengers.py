@@ -9,25 +9,40 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabgrove.operators.cleaning import latest_rows
 from tabgrove.plans.passengers.columns import KEY
-from tabgrove.plans.passengers.deliveries import corrections_in_force, newest_records
-from tabgrove.runtime import concurrently, output_folder
-from tabgrove.sources.csv_lines import PASSENGER_FEED, parse_lines, rejected_lines
+from tabgrove.plans.passengers.deliveries import RECENCY, corrections_in_force
+from tabgrove.runtime import cached, output_folder
+from tabgrove.sources.csv_lines import IS_REJECTED, IS_SKIPPED, PASSENGER_FEED, parse_lines, rejected_lines
 from tabgrove.sources.keyed_table import KeyedTable
+from tabgrove.sources.outputs import write_table
+from tabgrove.sources.schemas import PASSENGER_TRAIN
 from tabgrove.sources.tables import stream_table
 from tabgrove.streaming.copies import without_copies
-from tabgrove.streaming.sinks import append_stream, upsert_stream
+from tabgrove.streaming.sinks import merge_stream, upsert_stream
 
 
 def track_passengers(lines: DataFrame, folder: str) -> KeyedTable:
-    """Bring ``<folder>/passengers`` and ``<folder>/quarantine`` up to date with a stream of delivered lines."""
-    spark = lines.sparkSession
-    parsed = parse_lines(without_copies(lines, "line_id"), PASSENGER_FEED)
-    current = newest_records(parsed, F.expr("count(*) AS n_versions")).drop("exported_at")
-    rejected = without_copies(rejected_lines(parse_lines(lines, PASSENGER_FEED)), "line_id")
-    table = KeyedTable(spark, f"{folder}/passengers", current.schema.toDDL(), KEY)
-    concurrently(spark, lambda: upsert_stream(current, table), lambda: append_stream(rejected, f"{folder}/quarantine"))
-    return table
+    """Bring ``<folder>/passengers`` and ``<folder>/quarantine`` up to date with a stream of delivered lines.
+
+    One stream feeds both, so a line is read and parsed once. A rejected line is a group of its own in it.
+    """
+    parsed = parse_lines(lines, PASSENGER_FEED).where(f"NOT {IS_SKIPPED}")
+    rejection = F.when(F.expr(IS_REJECTED), F.struct(*rejected_lines(parsed).columns)).alias("rejection")
+    records = parsed.select("split", *PASSENGER_TRAIN.names, "line_id", "exported_at", rejection)
+    distinct = without_copies(records, "line_id").withColumn("rejected_id", F.col("rejection.line_id"))
+    current = latest_rows(distinct, [*KEY, "rejected_id"], RECENCY, F.expr("count(*) AS n_versions"))
+    schema = current.drop("exported_at", "rejection", "rejected_id").schema
+
+    def store(table: KeyedTable, changes: DataFrame, version: int) -> None:
+        with cached(changes):
+            rejected = changes.where("rejected_id IS NOT NULL").select("rejection.*")
+            write_table(rejected, f"{folder}/quarantine/batch={version}")
+            table.upsert(changes.where("rejected_id IS NULL").select(*schema.names), version)
+
+    passengers = KeyedTable(lines.sparkSession, f"{folder}/passengers", schema.toDDL(), KEY)
+    merge_stream(current, passengers, store)
+    return passengers
 
 
 def track_corrections(corrections: DataFrame, folder: str) -> KeyedTable:

@@ -8,11 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tabgrove.models.linear import LinearModel, linear_regression
-from tabgrove.plans.retail.features import LISTING, SALES, item_means, outlet_size_modes, sales_features
-from tabgrove.runtime import concurrently, output_folder, pin
+from tabgrove.operators.lookups import SplitLookup
+from tabgrove.plans.retail.features import LISTING, SALES, load_statistics, sales_features, save_statistics
+from tabgrove.runtime import output_folder, pin
 from tabgrove.sources.csv_lines import IS_OK, IS_REJECTED, RETAIL_FEED, parse_lines
 from tabgrove.sources.keyed_table import KeyedTable
-from tabgrove.sources.outputs import is_complete, read_document, read_or_empty, write_document, write_table
+from tabgrove.sources.outputs import is_complete, read_document, read_or_empty, write_document
 from tabgrove.sources.tables import read_train, stream_table
 from tabgrove.streaming.copies import without_copies
 from tabgrove.streaming.sinks import append_stream, upsert_stream
@@ -22,17 +23,20 @@ SHOWN_FEATURES = ("item_weight", "item_visibility", "mean_visibility", "outlet_s
 
 def track_delivery_quality(lines: DataFrame, folder: str) -> KeyedTable:
     """Bring ``<folder>/days`` up to date with a stream of delivered lines. A late file revises its export day."""
+    counted = {
+        "n_ok": IS_OK,
+        "n_rejected": IS_REJECTED,
+        "n_missing_weight": f"{IS_OK} AND item_weight IS NULL",
+        "n_missing_size": f"{IS_OK} AND outlet_size IS NULL",
+        "n_zero_visibility": "item_visibility = 0",
+    }
+    flags = parse_lines(lines, RETAIL_FEED).selectExpr(
+        "line_id", "date(exported_at) AS export_day", "split", *(f"{rule} AS {name}" for name, rule in counted.items())
+    )
     days = (
-        parse_lines(without_copies(lines, "line_id"), RETAIL_FEED)
-        .groupBy(F.expr("date(exported_at) AS export_day"), "split")
-        .agg(
-            F.expr("count(*) AS n_lines"),
-            F.expr(f"count_if({IS_OK}) AS n_ok"),
-            F.expr(f"count_if({IS_REJECTED}) AS n_rejected"),
-            F.expr(f"count_if({IS_OK} AND item_weight IS NULL) AS n_missing_weight"),
-            F.expr(f"count_if({IS_OK} AND outlet_size IS NULL) AS n_missing_size"),
-            F.expr("count_if(item_visibility = 0) AS n_zero_visibility"),
-        )
+        without_copies(flags, "line_id")
+        .groupBy("export_day", "split")
+        .agg(F.expr("count(*) AS n_lines"), *(F.count_if(name).alias(name) for name in counted))
     )
     table = KeyedTable(lines.sparkSession, f"{folder}/days", days.schema.toDDL(), ["export_day", "split"])
     upsert_stream(days, table)
@@ -61,12 +65,7 @@ def save_sales_scorer(train: DataFrame, folder: str) -> None:
     spark = train.sparkSession
     if is_complete(spark, f"{folder}/model"):
         return
-    means, sizes = concurrently(
-        spark,
-        lambda: write_table(item_means(train), f"{folder}/item_means"),
-        lambda: write_table(outlet_size_modes(train), f"{folder}/outlet_sizes"),
-    )
-    model = linear_regression(pin(sales_features(train, means, sizes)), SALES)
+    model = linear_regression(pin(sales_features(train, *save_statistics(train, folder))), SALES)
     write_document(spark, asdict(model), f"{folder}/model")
 
 
@@ -74,13 +73,12 @@ def score_listings(listings: DataFrame, folder: str) -> DataFrame:
     """Score a stream of listings by what ``save_sales_scorer`` stored; returns ``<folder>/predictions``."""
     spark = listings.sparkSession
     model = LinearModel(**read_document(spark, f"{folder}/model"))
-    features = sales_features(
-        listings.selectExpr("'test' AS split", "*", f"double(NULL) AS {SALES.label}"),
-        spark.read.parquet(f"{folder}/item_means"),
-        spark.read.parquet(f"{folder}/outlet_sizes"),
-    )
-    scored = features.select("row_id", *LISTING, *SHOWN_FEATURES, model.prediction().alias("prediction"))
-    append_stream(scored, f"{folder}/predictions")
+    unlabelled = listings.selectExpr("'test' AS split", "*", f"double(NULL) AS {SALES.label}")
+    means, sizes = load_statistics(spark, folder)
+    with SplitLookup.of(means, ["item_identifier"]).held() as held_means:
+        features = sales_features(unlabelled, held_means, sizes)
+        scored = model.predict(features).select("row_id", *LISTING, *SHOWN_FEATURES, "prediction")
+        append_stream(scored, f"{folder}/predictions")
     return read_or_empty(spark, f"{folder}/predictions", scored.schema)
 
 

@@ -7,6 +7,7 @@ stop or on a schedule, continues from there and counts every row exactly once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
@@ -30,4 +31,4 @@ def upsert_stream(totals: DataFrame, table: KeyedTable) -> None:
 
 def merge_stream(rows: DataFrame, table: KeyedTable, merge: Callable[[KeyedTable, DataFrame, int], None]) -> None:
     """Hand each batch to ``merge(table, batch, version)``, which must write that version of the table."""
-    _catch_up(rows.writeStream.foreachBatch(lambda batch, version: merge(table, batch, version)), table.path)
+    _catch_up(rows.writeStream.outputMode("update").foreachBatch(partial(merge, table)), table.path)

@@ -8,7 +8,7 @@ from tabgrove.models.formula import Formula
 from tabgrove.plans.retail import models
 from tabgrove.plans.retail.features import KEY, SALES
 from tabgrove.plans.retail.features_sql import SALES_FEATURES
-from tests.support import assert_same_rows, frame, least_squares, run_sql, to_pandas
+from tests.support import assert_same_rows, frame, least_squares, plan_of, run_sql, to_pandas
 
 
 def with_features(result, data_dir):
@@ -33,7 +33,14 @@ def test_linear_predictions_equal_least_squares_despite_dependent_predictors(spa
 def test_least_squares_with_fewer_rows_than_terms(spark, labels):
     rows = frame(spark, "x int, gap double, k string, y double", [(i, None, None, y) for i, y in enumerate(labels)])
     model = linear.linear_regression(rows, Formula("y", ("x",), ("x", "gap"), ("k",)))
-    assert_same_rows(rows.select("x", model.prediction()), enumerate(labels))
+    assert_same_rows(model.predict(rows).select("x", "prediction"), enumerate(labels))
+
+
+def test_linear_scoring_looks_levels_up_by_join(spark):
+    model = linear.LinearModel(1.0, levels={"k": ["a", "b"]}, effects={"k": [0.0, 10.0, 20.0, 30.0]})
+    scored = model.predict(frame(spark, "k string", [("a",), ("b",), ("unseen",), (None,)]))
+    assert_same_rows(scored, [("a", 11.0), ("b", 21.0), ("unseen", 1.0), (None, 31.0)])
+    assert "BroadcastHashJoin" in plan_of(scored) and "array_position" not in plan_of(scored)
 
 
 def test_least_squares_refuses_too_many_levels(spark, monkeypatch):

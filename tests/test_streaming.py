@@ -10,7 +10,7 @@ from tabgrove.plans.retail.features_sql import FEATURES_FROM_TRAINING
 from tabgrove.sources.keyed_table import KeyedTable
 from tabgrove.streaming import passengers, retail, retail_sql, ticket_groups, ticket_groups_sql
 from tabgrove.streaming.copies import without_copies
-from tests.support import assert_matches_sql, least_squares, run_sql, to_pandas
+from tests.support import assert_matches_sql, least_squares, plan_of, run_sql, to_pandas
 from tests.test_deliveries import REJECTED
 
 STREAMS = {
@@ -51,16 +51,16 @@ def test_restarts_and_replays_count_every_row_once(spark, awkward_dir, tmp_path,
 
     assert_matches_sql(stream(spark, str(inbox), output), awkward_dir, sql)
     if stream is passengers.stream_passenger_upsert:
-        assert_matches_sql(spark.read.parquet(f"{output}/quarantine"), awkward_dir, REJECTED)
+        assert_matches_sql(spark.read.parquet(f"{output}/quarantine").drop("batch"), awkward_dir, REJECTED)
 
 
-def test_copies_are_thinned_out_before_the_shuffle(spark, tmp_path):
-    spark.range(30_000, numPartitions=1).selectExpr("if(id % 3 = 0, -1, id) AS k").write.parquet(f"{tmp_path}/in")
+def test_copies_are_thinned_out_by_partition_before_they_meet(spark, tmp_path):
+    spark.range(30_000, numPartitions=4).selectExpr("if(id % 3 = 0, -1, id) AS k").write.parquet(f"{tmp_path}/in")
     distinct = without_copies(spark.readStream.schema("k bigint").parquet(f"{tmp_path}/in"), "k")
     query = distinct.writeStream.trigger(availableNow=True).start(format="noop", checkpointLocation=f"{tmp_path}/at")
     query.awaitTermination()
-    [state] = query.lastProgress.stateOperators
-    assert state.numRowsTotal == 20_001
+    state, _ = query.lastProgress.stateOperators
+    assert state.numRowsTotal == 20_001 and "Arrow" not in plan_of(distinct)
     assert state.customMetrics["numDroppedDuplicateRows"] < 10
 
 
