@@ -7,11 +7,13 @@ import importlib
 import inspect
 import pkgutil
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tabgrove import plans, streaming
-from tabgrove.jobs import sales, survival
+from tabgrove import jobs, plans, streaming
+from tabgrove.jobs import backtest, exploration, full_size, sales, survival
+from tabgrove.models.settings import ForestSettings
 from tabgrove.plans.passengers import scoring
 from tabgrove.runtime import build_session, local_session
 from tabgrove.sources.csv_files import CsvOptions
@@ -24,13 +26,15 @@ JOBS = {
     "binned-survival": survival.binned_survival_job,
     "retail-sales": sales.retail_sales_job,
 }
+FOREST_OPTIONS = {"trees": "trees per forest", "max_depth": "most splits above a leaf", "seed": "seed of all draws"}
 
 
 def entry_points() -> dict[str, Callable[..., DataFrame]]:
-    """The public functions of ``plans`` and ``streaming`` that take a session and a data folder, by name."""
+    """The public functions of ``plans``, ``jobs`` and ``streaming`` that take a session and a data folder."""
     found = {}
-    for package in (plans, streaming):
-        for module in pkgutil.walk_packages(package.__path__, f"{package.__name__}."):
+    for package in (plans, jobs, streaming):
+        modules = pkgutil.walk_packages(package.__path__, f"{package.__name__}.")
+        for module in (module for module in modules if not module.name.endswith("_sql")):
             for name, function in inspect.getmembers(importlib.import_module(module.name), inspect.isfunction):
                 takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
                 if takes_data and function.__module__ == module.name and not name.startswith("_"):
@@ -42,9 +46,35 @@ def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0]
 
 
+def _forests(function: Callable, args: argparse.Namespace) -> dict[str, ForestSettings]:
+    """A function's default forest settings by parameter, with what the command line changes."""
+    changes = {name: getattr(args, name) for name in FOREST_OPTIONS if getattr(args, name) is not None}
+    defaults = {name: parameter.default for name, parameter in inspect.signature(function).parameters.items()}
+    return {name: replace(value, **changes) for name, value in defaults.items() if isinstance(value, ForestSettings)}
+
+
 def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
-    extra = {"row_ids": args.row_ids} if "row_ids" in args else {}
-    JOBS[args.command](spark, args.train, args.test, args.output, CsvOptions(args.missing, args.multiline), **extra)
+    job = JOBS[args.command]
+    extra = _forests(job, args) | ({"row_ids": args.row_ids} if "row_ids" in args else {})
+    job(spark, args.train, args.test, args.output, CsvOptions(args.missing, args.multiline), **extra)
+
+
+def _grow_full_size(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = full_size.full_size_forests_job
+    job(spark, args.data_dir, args.output, **_forests(job, args))
+
+
+def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
+    exploration.numeric_exploration_job(spark, args.train, args.output, CsvOptions(args.missing, args.multiline))
+
+
+def _train_sales(spark: SparkSession, args: argparse.Namespace) -> None:
+    train = backtest.train_sales_models
+    train(read_train(spark, args.data_dir, "retail"), args.model, **_forests(train, args))
+
+
+def _backtest(spark: SparkSession, args: argparse.Namespace) -> None:
+    backtest.backtest_sales(read_table(spark, args.data_dir, "retail_csv_lines"), args.model, args.output)
 
 
 def _compute(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -77,14 +107,28 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(option, required=True, metavar="PATH")
         return subparser
 
-    for name, function in JOBS.items():
-        job = command(name, _run_job, _summary(function), "--train", "--test", "--output")
+    def reading_csv(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
         job.add_argument("--missing", default=CsvOptions.missing, help="text that means null (default: %(default)s)")
         job.add_argument("--multiline", action="store_true", help="quoted fields may hold line breaks")
+        return job
+
+    def growing_forests(job: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        for name, meaning in FOREST_OPTIONS.items():
+            job.add_argument(f"--{name.replace('_', '-')}", type=int, help=f"{meaning} (default: the job's own)")
+        return job
+
+    for name, function in JOBS.items():
+        job = growing_forests(reading_csv(command(name, _run_job, _summary(function), "--train", "--test", "--output")))
         if function is sales.retail_sales_job:
             job.add_argument("--row-ids", action="store_true", help="the files start with a Row_Id column")
     command("train", _train, _summary(scoring.train_survival_model), "--data-dir", "--model")
     command("score", _score, _summary(scoring.score_delivery), "--data-dir", "--model", "--output")
+    summary = _summary(backtest.train_sales_models)
+    growing_forests(command("train-sales", _train_sales, summary, "--data-dir", "--model"))
+    command("backtest", _backtest, _summary(backtest.backtest_sales), "--data-dir", "--model", "--output")
+    summary = _summary(full_size.full_size_forests_job)
+    growing_forests(command("full-size-forests", _grow_full_size, summary, "--data-dir", "--output"))
+    reading_csv(command("explore", _explore, _summary(exploration.numeric_exploration_job), "--train", "--output"))
     command("list", None, "Name and describe the tables that can be computed.")
     compute = command("compute", _compute, "Compute one table from the Parquet tables of a folder.", "--data-dir")
     compute.add_argument("name", choices=sorted(entry_points()), metavar="NAME")

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabgrove.operators.cleaning import cast_columns
 from tabgrove.operators.reshaping import union_by_name
-from tabgrove.runtime import pin
-from tabgrove.sources.csv_files import CsvOptions, csv_scan
+from tabgrove.runtime import concurrently, pin
+from tabgrove.sources.csv_files import SINGLE_LINE, CsvOptions, csv_scan
 from tabgrove.sources.csv_lines import PASSENGER_FEED, RETAIL_FEED, Feed
 from tabgrove.sources.schemas import PASSENGER_TEST, PASSENGER_TRAIN, RETAIL_TEST, RETAIL_TRAIN
-from tabgrove.sources.tables import IS_TEST
+from tabgrove.sources.tables import IS_TEST, SPLITS
 
 
 def read_passengers(spark: SparkSession, train: str, test: str, options: CsvOptions) -> DataFrame:
@@ -29,15 +30,31 @@ def read_listings(spark: SparkSession, train: str, test: str, options: CsvOption
         else:
             rows = csv_scan(spark, path, layout.without("row_id"), options)
             tables[split] = rows.select(F.monotonically_increasing_id().alias("row_id"), "*")
-    return _checked(union_by_name(tables), "row_id", RETAIL_FEED)
+    return _checked(union_by_name(tables), "row_id", RETAIL_FEED, may_repeat=row_ids)
 
 
-def _checked(rows: DataFrame, row_id: str, feed: Feed) -> DataFrame:
+def read_inferred(spark: SparkSession, train: str, test: str, options: CsvOptions = SINGLE_LINE) -> DataFrame:
+    """Two inputs of undeclared layout, stacked by column name. ``column_types`` lists what each was found to hold."""
+
+    def read(path: str) -> DataFrame:
+        table = csv_scan(spark, path, options=options)
+        return table.withColumn("column_types", F.lit(",".join(kind for _, kind in table.dtypes)))
+
+    tables = dict(zip(SPLITS, concurrently(spark, lambda: read(train), lambda: read(test)), strict=True))
+    texts = {name for table in tables.values() for name, kind in table.dtypes if kind == "string"}
+    for split, table in tables.items():
+        tables[split] = cast_columns(table, dict.fromkeys(texts.intersection(table.columns), "string"))
+    return union_by_name(tables)
+
+
+def _checked(rows: DataFrame, row_id: str, feed: Feed, may_repeat: bool = True) -> DataFrame:
     """Parse every field and check keys and labels now, so that bad input fails before any output is touched."""
     parsed = pin(rows)
     rules = [*(f"{name} IS NOT NULL" for name in (row_id, *feed.key)), f"({IS_TEST} OR {feed.label_rule}) IS TRUE"]
-    sound = F.expr(f"count(*) = 1 AND every({' AND '.join(rules)}) AS sound")
-    example = parsed.groupBy("split", row_id).agg(sound).where("NOT sound").first()
+    judged = parsed.select("split", row_id, F.expr(f"{' AND '.join(rules)} AS sound"))
+    if may_repeat:
+        judged = judged.groupBy("split", row_id).agg(F.expr("count(*) = 1 AND every(sound) AS sound"))
+    example = judged.where("NOT sound").first()
     if example:
         raise ValueError(f"In {example.split}, {row_id} {example[row_id]} is repeated or lacks a key or valid label.")
     return parsed

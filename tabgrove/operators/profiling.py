@@ -12,6 +12,8 @@ from tabgrove.operators.cleaning import drop_incomplete
 from tabgrove.operators.quantiles import exact_quantiles
 from tabgrove.operators.reshaping import stack_columns
 
+HAS_VALUE = "text_value IS NOT NULL OR number_value IS NOT NULL"
+
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Each column's name, place, type, and count of rows and of known values."""
@@ -32,7 +34,7 @@ def value_frequencies(df: DataFrame, keep_missing: bool = False) -> DataFrame:
     )
     values = df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (column_name, text_value, number_value)")
     if not keep_missing:
-        values = values.where("text_value IS NOT NULL OR number_value IS NOT NULL")
+        values = values.where(HAS_VALUE)
     return values.groupBy(*values.columns).agg(F.expr("count(*) AS n"))
 
 
@@ -45,9 +47,17 @@ def missing_and_distinct_counts(df: DataFrame) -> DataFrame:
         for name, kind in df.dtypes
     )
     values = df.selectExpr(f"stack({len(df.columns)}, {cells}) AS (column_name, _missing, {slots})")
-    frequencies = values.groupBy(*values.columns).count().select("column_name", "_missing", "count")
+    return _per_column(values.groupBy(*values.columns).count().select("column_name", "_missing", "count"), df.columns)
+
+
+def counts_from_frequencies(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``missing_and_distinct_counts`` from ``value_frequencies`` that kept the missing values."""
+    return _per_column(frequencies.selectExpr("column_name", f"NOT ({HAS_VALUE}) AS _missing", "n AS count"), columns)
+
+
+def _per_column(frequencies: DataFrame, columns: Sequence[str]) -> DataFrame:
     # A zero count per column keeps the columns of an empty table in the report.
-    zeros = df.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(df.columns)), F.lit(True), F.lit(0))
+    zeros = frequencies.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(columns))), F.lit(True), F.lit(0))
     return (
         frequencies.union(zeros)
         .groupBy("column_name")

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabgrove.functions.numbers import EqualBins
 from tabgrove.operators import contingency, distributions
 from tabgrove.operators.cleaning import drop_incomplete
 from tabgrove.operators.reshaping import stack_columns
@@ -12,10 +15,12 @@ from tabgrove.plans.passengers import columns
 from tabgrove.plans.passengers.columns import OUTCOMES, THIRD_CLASS_FROM_S
 from tabgrove.plans.passengers.imputation import impute_by_forests
 from tabgrove.plans.passengers.profiles import BELOW_FARE_CAP
-from tabgrove.sources.tables import read_pooled, read_table
+from tabgrove.runtime import pin
+from tabgrove.sources.tables import IS_TRAIN, read_pooled, read_table
 
 CROSSTAB_VARIABLES = ("sex", "pclass", "embarked", "parch", "child")
 BINNED_PAIRS = (("survived", "age"), ("survived", "fare"), ("age", "fare"))
+AGE_BINS = 30
 
 
 def outcome_crosstabs(train: DataFrame) -> DataFrame:
@@ -48,15 +53,22 @@ def fare_box_by_port_and_class(spark: SparkSession, data_dir: str) -> DataFrame:
     return distributions.box_stats(read_pooled(spark, data_dir, "passenger"), "fare", ["embarked", "pclass"])
 
 
+def box_panels(train: DataFrame, variables: Mapping[str, Column]) -> DataFrame:
+    """Box plots of ``age`` and of ``fare`` against each other variable, over the rows where all are known."""
+    values = train.withColumns({"_of": F.struct("age", "fare"), **variables})
+    measures = drop_incomplete(values, list(variables)).selectExpr(
+        *variables, "stack(2, 'age', _of.age, 'fare', _of.fare) AS (measure, value)", f"_of.{BELOW_FARE_CAP} AS _usual"
+    )
+    shown = measures.where("measure = 'age' OR _usual")
+    panels = stack_columns(shown, list(variables), "double", ["measure", "value"], name="variable", value="level")
+    return distributions.box_stats(panels.where("variable <> measure"), "value", ["measure", "variable", "level"])
+
+
 def age_fare_box_panels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box plots of age and of fare against each of ten other variables, over the complete training rows."""
     derived = {"family": columns.family_size(), **columns.ordinal_codes()}
-    variables = ["pclass", "sib_sp", "parch", "age", "fare", *derived]
-    complete = drop_incomplete(read_table(spark, data_dir, "passenger_train").withColumns(derived), variables)
-    measures = stack_columns(complete, ["age", "fare"], "double", variables, name="measure")
-    shown = measures.where(f"measure = 'age' OR {BELOW_FARE_CAP}")
-    panels = stack_columns(shown, variables, "double", ["measure", "value"], name="variable", value="level")
-    return distributions.box_stats(panels.where("variable <> measure"), "value", ["measure", "variable", "level"])
+    recorded = {name: F.col(name) for name in ("pclass", "sib_sp", "parch", "age", "fare")}
+    return box_panels(read_table(spark, data_dir, "passenger_train"), recorded | derived)
 
 
 def binned_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,3 +100,26 @@ def age_densities(completed: DataFrame) -> DataFrame:
 def age_density_before_after(spark: SparkSession, data_dir: str) -> DataFrame:
     """The age histogram before and after forest imputation. The two should look alike."""
     return age_densities(impute_by_forests(read_pooled(spark, data_dir, "passenger"), ["age"]))
+
+
+def imputed_age_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Training ages after forest imputation in thirty shared bins, by sex and outcome, with the imputed part of each.
+
+    The bins span the known ages of both tables, and empty ones are included.
+    """
+    completed = pin(impute_by_forests(read_pooled(spark, data_dir, "passenger"), ["age"], keep=["sex", "survived"]))
+    low, high = completed.agg(F.min("age"), F.max("age")).first()
+    grid = EqualBins(F.lit(low).cast("double"), F.lit(high).cast("double"), AGE_BINS)
+    bars = (
+        drop_incomplete(completed.where(IS_TRAIN), ["sex", "age"])
+        .groupBy("sex", "survived", grid.number(F.col("age")).alias("bin"))
+        .agg(F.expr("struct(count_if(NOT age_imputed) AS known, count_if(age_imputed) AS imputed) AS bar"))
+    )
+    return (
+        bars.groupBy("sex", "survived")
+        .agg(F.expr("map_from_entries(collect_list(struct(bin, bar))) AS bars"))
+        .withColumn("bin", F.expr(f"explode(sequence(1, {AGE_BINS}))"))
+        .withColumns(grid.edges(F.col("bin")))
+        .selectExpr("* EXCEPT (bars)", "nvl(bars[bin].known, 0) AS n_known", "nvl(bars[bin].imputed, 0) AS n_imputed")
+        .withColumn("n", F.expr("n_known + n_imputed"))
+    )

@@ -1,6 +1,6 @@
 """DuckDB SQL for the tables behind the passenger charts."""
 
-from tabgrove.plans.passengers.features_sql import CODED_PASSENGERS
+from tabgrove.plans.passengers.features_sql import CODED_PASSENGERS, NUMERIC_FEATURES_AND_TICKETS
 from tabgrove.sources.tables_sql import PASSENGERS, TRAIN_PASSENGERS
 
 
@@ -89,6 +89,25 @@ WHERE variable <> measure
 """
 BOX_PANELS = _boxes(_PANEL_ROWS, "measure, variable, level")
 
+_FILLED_PANEL_ROWS = f"""
+WITH complete AS (
+    SELECT * FROM (
+        SELECT f.pclass, f.sex, f.age, f.fare, f.cabin, f.embarked, title, family, sib_sp, parch, ticket_number
+        FROM ({NUMERIC_FEATURES_AND_TICKETS}) f JOIN passenger_train USING (passenger_id)
+        WHERE split = 'train' AND name <> ''
+    ) WHERE COLUMNS(*) IS NOT NULL
+),
+measured AS (
+    SELECT * REPLACE (round_even(age, 6) AS age, round_even(fare, 6) AS fare) FROM (
+        SELECT 'age' AS measure, age AS v, * FROM complete
+        UNION ALL SELECT 'fare', fare, * FROM complete WHERE fare < 300
+    )
+)
+SELECT * FROM (UNPIVOT measured ON COLUMNS(* EXCLUDE (measure, v)) INTO NAME variable VALUE level)
+WHERE variable <> measure
+"""
+FILLED_BOX_PANELS = _boxes(_FILLED_PANEL_ROWS, "measure, variable, level")
+
 BINNED_BOXES = _boxes(
     " UNION ALL ".join(
         _binned(f"SELECT '{x}' x_column, '{y}' y_column, {x}::DOUBLE x, {y} v FROM ({TRAIN_PASSENGERS})", 10)

@@ -6,6 +6,7 @@ The builders take passengers with a ``split`` column and return one row for each
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,10 +51,10 @@ def with_ticket_groups(passengers: DataFrame) -> DataFrame:
     return runs.withColumnsRenamed({"position": "sort_position", "run": "ticket_group", "run_size": "group_size"})
 
 
-def numeric_features(passengers: DataFrame) -> DataFrame:
+def numeric_features(passengers: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Ordinal codes, family flags and ticket groups, with fare filled by family size and age by title.
 
-    Every statistic is computed within the split. A fare of 0 counts as missing.
+    Every statistic is computed within the split. A fare of 0 counts as missing. Columns to ``keep`` pass through.
     """
     family = F.col("family")
     flags = {
@@ -63,11 +64,11 @@ def numeric_features(passengers: DataFrame) -> DataFrame:
         "large_fam": indicator_flag(family > SMALL_FAMILY),
     }
     shown = [*KEY, "survived", "pclass", "sex", "title", "embarked", "family", "age", "fare", "cabin", *flags]
-    coded = (
+    coded = pin(
         passengers.withColumns({**columns.ordinal_codes(), "family": columns.family_size()})
         .withColumns(flags)
         .transform(sentinel_to_null, "fare", 0)
-        .select(*shown, "ticket_number")
+        .select(*shown, "ticket_number", *keep)
     )
     grouped, fares, ages = concurrently(
         passengers.sparkSession,
@@ -78,7 +79,7 @@ def numeric_features(passengers: DataFrame) -> DataFrame:
     return (
         grouped.transform(fill_from, "fare", fares)
         .transform(fill_from, "age", ages)
-        .select(*shown, "ticket_number", "ticket_group", "group_size")
+        .select(*shown, "ticket_number", "ticket_group", "group_size", *keep)
     )
 
 

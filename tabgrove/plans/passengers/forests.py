@@ -94,5 +94,5 @@ def oob_error_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def oob_confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which outcome the voting forest gets wrong, judged on each train row by the trees that left it out."""
     forest, features = fit_voting_forest(read_pooled(spark, data_dir, "passenger"))
-    judged = spread(features).where(IS_TRAIN).withColumn("predicted", out_of_bag.oob_prediction(forest))
+    judged = out_of_bag.oob_predictions(forest, spread(features).where(IS_TRAIN))
     return metrics.confusion_matrix(judged, "survived", "predicted")

@@ -43,14 +43,25 @@ def small_batches(spark):
     yield from _configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"})
 
 
+def _data_folder(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], scale)
+
+
 @pytest.fixture(scope="session")
 def small_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return _data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_dir():
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return _data_folder("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_dir():
+    return _data_folder("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -1,11 +1,15 @@
 """The passenger forests and imputers at their real settings, judged on rows that they did not see."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
 
+from tabgrove.models.binning import fit_binning
 from tabgrove.models.forest import Forest
-from tabgrove.plans.passengers import charts, features, forests, imputation, profiles, scoring, validation
+from tabgrove.models.training import fit_forest
+from tabgrove.plans.passengers import charts, columns, features, forests, imputation, profiles, scoring, validation
 from tabgrove.plans.passengers.deliveries_sql import NEWEST_RECORDS
 from tabgrove.plans.passengers.features_sql import BINNED_FEATURES, CODED_PASSENGERS, REPAIRED_PASSENGERS
 from tabgrove.plans.passengers.validation_sql import ORDERED_FOLDS
@@ -172,6 +176,29 @@ def test_each_stage_of_the_sweep_chooses_its_best_candidate(spark, small_dir, tm
     assert read_document(spark, f"{tmp_path}/winners") == best.candidate.to_dict()
 
 
+def test_the_sweep_starts_from_leaves_that_let_its_candidates_differ(spark, medium_dir):
+    start = replace(forests.SHALLOW_FOREST, trees=5, max_depth=20, min_leaf_fraction=validation.START_LEAF_FRACTION)
+    train = features.numeric_features(read_train(spark, medium_dir, "passenger"))
+    forest = fit_forest(forests.model_rows(train, forests.NUMERIC), forests.NUMERIC, start)
+    candidates = start, replace(start, max_depth=10), replace(start, min_split_fraction=0.01)
+    assert len({np.count_nonzero(forest.limited_to(each).batches[0].nodes["gain"]) for each in candidates}) == 3
+
+
+def test_every_title_of_the_training_table_has_a_code(spark, large_dir):
+    titles = read_train(spark, large_dir, "passenger").select(columns.common_title().alias("title"))
+    coder = fit_binning(titles, replace(forests.CATEGORICAL, numbers=(), categories=("title",))).coder("title")
+    assert len(coder.levels) == titles.distinct().count() > 64
+
+
+def test_the_saved_model_gives_delivered_women_better_chances_than_men(spark, small_dir, tmp_path):
+    scored = to_pandas(scoring.saved_model_scoring(spark, small_dir, str(tmp_path)))
+    batch = run_sql(small_dir, f"SELECT * FROM ({NEWEST_RECORDS}) WHERE split = 'test'").to_pandas()
+    rows = batch.merge(scored, on=["passenger_id", "line_id"], validate="1:1")
+    assert len(rows) == len(batch) == len(scored) == read_predictions(spark, f"{tmp_path}/predictions").count()
+    assert (rows.predicted == (rows.probability > 0.5)).all()
+    assert rows.probability[rows.sex == "female"].mean() > rows.probability[rows.sex == "male"].mean() + 0.2
+
+
 def test_tuning_counts_indicators_and_refits_the_winner(spark, medium_dir, tmp_path):
     scores = to_pandas(validation.features_per_split_tuning(spark, medium_dir, str(tmp_path)))
     train = run_sql(medium_dir, f"SELECT * FROM ({BINNED_FEATURES}) WHERE split = 'train'").to_pandas()
@@ -207,3 +234,15 @@ def test_every_forest_beats_the_baseline_on_held_out_passengers(spark, medium_di
     written = pd.read_parquet(tmp_path / "scores").set_index("approach").accuracy
     assert written.to_dict() == pytest.approx(accuracy.to_dict())
     assert len(pd.read_parquet(tmp_path / "agreement")) == 6
+
+
+def test_the_histogram_of_imputed_ages_has_every_bar_and_every_row(spark, medium_dir):
+    bars = to_pandas(charts.imputed_age_histogram(spark, medium_dir)).set_index(["sex", "survived", "bin"]).sort_index()
+    rows = run_sql(medium_dir, PASSENGERS).to_pandas()
+    rows["bin"] = np.ceil(30 * (rows.age - rows.age.min()) / (rows.age.max() - rows.age.min())).clip(1, 30)
+    facets = rows[rows.split == "train"].groupby(["sex", "survived"])
+    assert len(bars) == 30 * facets.ngroups and bars.bin_high.max() == pytest.approx(rows.age.max())
+    assert bars.n_known[bars.n_known > 0].to_dict() == facets.bin.value_counts().to_dict()
+    assert bars.n.groupby(["sex", "survived"]).sum().to_dict() == facets.size().to_dict()
+    shares = bars.groupby("bin")[["n_known", "n_imputed"]].sum().cumsum().apply(lambda counts: counts / counts.max())
+    assert (shares.n_known - shares.n_imputed).abs().max() < 0.15
