@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import Any
 from urllib.parse import urlsplit
@@ -14,6 +15,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tabgrove.runtime import output_folder
+
 # A glob for names that start with none of "part-", "_" and ".".
 _NOT_SPARK_OUTPUT = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
 
@@ -66,6 +69,22 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a new Parquet table in the shared folder, which is removed when the ``with`` block ends.
+
+    For a large intermediate result, this takes less space than ``runtime.pin`` and frees it at a known time.
+    """
+    spark = df.sparkSession
+    folder = output_folder(spark, None, "scratch")
+    df.write.parquet(folder, compression="zstd")
+    try:
+        yield spark.read.schema(df.schema).parquet(folder)
+    finally:
+        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
+        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+
+
 def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:
     """Append the rows whose unique key is not stored yet, and return the whole table as stored."""
     spark = df.sparkSession

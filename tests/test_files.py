@@ -1,6 +1,7 @@
 """CSV files, prediction files and restartable outputs. All file contents are made up, some corrupted on purpose."""
 
 import random
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -9,7 +10,7 @@ from tabgrove import runtime
 from tabgrove.sources import prediction_files
 from tabgrove.sources.csv_files import LOSSLESS, SINGLE_LINE, csv_scan, csv_sink
 from tabgrove.sources.keyed_table import KeyedTable
-from tabgrove.sources.outputs import Progress, write_table
+from tabgrove.sources.outputs import Progress, scratch_table, write_table
 from tabgrove.sources.schemas import Field, Layout
 from tests.support import NAN, assert_same_rows, frame, lines_by_file
 
@@ -148,3 +149,10 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_a_scratch_table_lasts_as_long_as_its_block(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    with scratch_table(spark.range(3)) as table:
+        assert table.count() == 3 and len(list(shared.glob("scratch-*"))) == 1
+    assert shared.is_dir() and not list(shared.glob("scratch-*"))
