@@ -31,7 +31,8 @@ def connected_components(links: DataFrame) -> DataFrame:
     component's nodes.
     """
     links, renamings = pin(links.select("a", "b")), []
-    while not renamings or frames.row_count(links):
+    while (remaining := frames.row_count(links)) or not renamings:
+        links = frames.compact(links, remaining)
         neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, name)")
         luck = F.struct(F.xxhash64(F.lit(len(renamings)), "name"), "name")
         names = pin(neighbours.groupBy("node").agg(F.min(luck)["name"].alias("name")))

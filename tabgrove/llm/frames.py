@@ -12,6 +12,7 @@ from tabgrove.runtime import pin
 
 MAX_BROADCAST_BYTES = 16 << 20
 BLOCKS_PER_PARTITION = 8
+ROWS_PER_TASK = 100_000
 
 ROW = "row"
 
@@ -47,6 +48,11 @@ def row_count(table: DataFrame) -> int:
     return summarise(table, F.count("*"))[0]
 
 
+def compact(table: DataFrame, rows: int | None = None) -> DataFrame:
+    """A pinned table of narrow rows in no more partitions than their number needs."""
+    return table.coalesce(1 + (row_count(table) if rows is None else rows) // ROWS_PER_TASK)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame | None:
     """A pinned table marked for broadcast, or None if as JSON it is over ``MAX_BROADCAST_BYTES``."""
     [size] = summarise(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))

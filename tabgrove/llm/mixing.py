@@ -91,7 +91,7 @@ def plan_mixture(docs: DataFrame, size: Column, quality: Column, mixture: Mixtur
             F.expr("sum(size) AS source_size"), F.expr("count(*) AS rows"), F.expr("avg(quality) AS mean_quality")
         )
     )
-    budgets = _budgets(pin(mixture.weighting(sources)), mixture.budget_share, mixture.max_epochs)
+    budgets = _budgets(pin(mixture.weighting(frames.compact(sources))), mixture.budget_share, mixture.max_epochs)
 
     draw = frames.uniform(F.lit(mixture.seed), "doc_id", "size", "quality")
     keyed = (
