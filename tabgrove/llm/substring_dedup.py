@@ -4,8 +4,8 @@ One suffix array of the whole corpus would fit no task. But equal windows have t
 sort the suffixes of each anchor together:
 
 1. Anchors are counted over the corpus. A run of windows whose anchor occurs once cannot repeat, and stays at home.
-2. The bytes of the other runs are shuffled by anchor. Tasks build suffix arrays of them; neighbours with a common
-   prefix of a whole window are equal, and all but the earliest of them are repeats.
+2. The bytes of the other runs are shuffled by anchor. Tasks build suffix arrays of these segments, entering equal
+   ones once. Neighbours with a common prefix of a whole window are equal, and all but the earliest are repeats.
 3. An anchor with too many windows for one suffix array is split over several. The earliest windows of each part
    then meet in another round, under anchors twice as long.
 
@@ -15,6 +15,7 @@ Hashes only decide where bytes go. What repeats is decided by comparing the byte
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import ExitStack, contextmanager
 from functools import partial, reduce
 
 import numpy as np
@@ -29,6 +30,7 @@ from tabgrove.llm.batches import by_size, ranges
 from tabgrove.llm.suffix_array import adjacent_prefixes, suffix_array
 from tabgrove.llm.text import bind, utf8
 from tabgrove.runtime import pin, releasing_shuffles
+from tabgrove.sources.outputs import scratch_table
 
 FIRST_ANCHOR_BYTES = 32
 # Neighbouring runs overlap, which compresses away while they are stored in order but not once they are shuffled.
@@ -36,7 +38,7 @@ FIRST_ANCHOR_BYTES = 32
 WAVES = 2
 # Tasks hash this many bytes, and sort about this many windows, at a time.
 BYTES_AT_ONCE = 65_536
-WINDOWS_AT_ONCE = 50_000
+WINDOWS_AT_ONCE = 200_000
 
 _DOCUMENT = ["place", "digest"]
 _PIECE = [*_DOCUMENT, "origin"]
@@ -80,8 +82,11 @@ def _repeated_spans(texts: DataFrame, window: int, group_windows: int) -> DataFr
     gram, repeats = min(FIRST_ANCHOR_BYTES, max(window // 2, WORD_BYTES)), []
     with releasing_shuffles(texts.sparkSession):
         while not repeats or frames.row_count(pieces):
-            segments = pin(_segments(pieces, window, gram, group_windows))
-            findings = reduce(DataFrame.union, (_search_wave(segments, wave, window) for wave in range(WAVES)))
+            with (
+                _shared_runs(pieces, window, gram, group_windows) as runs,
+                scratch_table(_segments(pieces, runs, window)) as segments,
+            ):
+                findings = reduce(DataFrame.union, (_search_wave(segments, wave, window) for wave in range(WAVES)))
             repeats.append(findings.where("bytes IS NULL"))
             pieces, gram = findings.where("bytes IS NOT NULL").drop("length"), min(2 * gram, window)
     return reduce(DataFrame.union, repeats)
@@ -93,18 +98,23 @@ def _search_wave(segments: DataFrame, wave: int, window: int) -> DataFrame:
     return pin(by_group.mapInArrow(partial(_search, window), _FINDINGS))
 
 
-def _segments(pieces: DataFrame, window: int, gram: int, group_windows: int) -> DataFrame:
-    """The bytes of each run whose anchor occurs twice, its ``group``, and whether that is just a part of the anchor."""
-    runs = pieces.mapInArrow(partial(_cut_into_runs, window, gram), _RUNS)
-    anchors = runs.groupBy("anchor").agg(
-        F.expr("sum(1 + int(recurs)) AS occurrences"), F.expr(f"ceil(sum(windows) / {group_windows:d}) AS parts")
-    )
+@contextmanager
+def _shared_runs(pieces: DataFrame, window: int, gram: int, group_windows: int) -> Iterator[DataFrame]:
+    """Per piece, the ``runs`` whose anchor occurs twice: each with its ``group``, ``partial`` if it has several."""
     group = F.expr("xxhash64(anchor, pmod(xxhash64(place, digest, origin + start), parts)) AS group")
-    shared_runs = pin(
-        runs.join(pin(anchors.where("occurrences > 1").drop("occurrences")), "anchor")
-        .groupBy(*_PIECE)
-        .agg(F.collect_set(F.struct("start", "windows", group, F.expr("parts > 1 AS partial"))).alias("runs"))
-    )
+    run = F.struct("start", "windows", group, F.expr("parts > 1 AS partial"))
+    counts = F.expr("sum(1 + int(recurs)) AS occurrences"), F.expr(f"ceil(sum(windows) / {group_windows:d}) AS parts")
+    with ExitStack() as inputs:
+        runs = inputs.enter_context(scratch_table(pieces.mapInArrow(partial(_cut_into_runs, window, gram), _RUNS)))
+        anchors = inputs.enter_context(scratch_table(runs.groupBy("anchor").agg(*counts).where("occurrences > 1")))
+        by_piece = runs.join(anchors, "anchor").groupBy(*_PIECE).agg(F.collect_set(run).alias("runs"))
+        with scratch_table(by_piece) as shared:
+            inputs.close()
+            yield shared
+
+
+def _segments(pieces: DataFrame, shared_runs: DataFrame, window: int) -> DataFrame:
+    """A row with the bytes of each shared run."""
 
     def segment(data: Column, run: Column) -> Column:
         origin, cut = F.col("origin") + run.start, F.substring(data, run.start + 1, run.windows + (window - 1))
@@ -134,7 +144,12 @@ def _search(window: int, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
     """Spans of repeats, without bytes; and with their bytes, the spans that are the earliest of a partial group."""
     for segments in _whole_groups(partition, window):
         # Laid out in corpus order, the earliest of equal windows is the one at the least position.
-        segments = segments.sort_by([(name, "ascending") for name in _PIECE])
+        segments = segments.sort_by([(name, "ascending") for name in _PIECE]).combine_chunks()
+        is_first = pc.index_in(segments["bytes"], segments["bytes"]).to_numpy() == np.arange(len(segments))
+        for copies in segments.filter(~is_first).to_batches():
+            yield _findings(copies, 0, _lengths(copies), [None] * len(copies))
+        segments = segments.filter(is_first)
+
         data = b"".join(segments["bytes"].to_pylist())
         text, lengths = np.frombuffer(data, np.uint8), _lengths(segments)
         offsets = lengths.cumsum() - lengths
@@ -150,10 +165,14 @@ def _search(window: int, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.Rec
             starts, ends = np.flatnonzero(np.diff(windows, prepend=False)).reshape(-1, 2).T
             ends = ends + window - 1
             rows = offsets.searchsorted(starts, side="right") - 1
-            place, digest, origin = (segments[name].to_numpy()[rows] for name in _PIECE)
             spans = [data[start:end] if with_bytes else None for start, end in zip(starts, ends, strict=True)]
-            sizes = (origin + starts - offsets[rows]).astype(np.int32), (ends - starts).astype(np.int32)
-            yield pa.record_batch([place, digest, *sizes, pa.array(spans, pa.binary())], [*_PIECE, "length", "bytes"])
+            yield _findings(segments.take(rows), starts - offsets[rows], ends - starts, spans)
+
+
+def _findings(segments: pa.Table, starts: np.ndarray | int, lengths: np.ndarray, spans: list) -> pa.RecordBatch:
+    place, digest, origin = (segments[name].to_numpy() for name in _PIECE)
+    sizes = np.array([origin + starts, lengths], np.int32)
+    return pa.record_batch([place, digest, *sizes, pa.array(spans, pa.binary())], [*_PIECE, "length", "bytes"])
 
 
 def _whole_groups(partition: Iterable[pa.RecordBatch], window: int) -> Iterator[pa.Table]:
