@@ -63,7 +63,7 @@ class LanguageIdentifier:
         batches = (windows[start : start + WINDOWS_AT_ONCE] for start in range(0, len(windows), WINDOWS_AT_ONCE))
         pooled = np.vstack([np.hstack([each.max(axis=0) for each in self._responses(batch)]) for batch in batches])
         lengths = np.count_nonzero(windows != PADDING, axis=1, keepdims=True).clip(min=1)
-        totals = np.add.reduceat(self._softmax(pooled) * lengths, firsts)
+        totals = np.add.reduceat(self._softmax(pooled.astype(float)) * lengths, firsts)
         return totals / totals.sum(axis=1, keepdims=True)
 
     def gradients(self, windows: np.ndarray, labels: np.ndarray) -> Weights:

@@ -77,9 +77,9 @@ class QualityClassifier:
         return quality_score(utf8(text))
 
     def scores(self, texts: Sequence[bytes]) -> np.ndarray:
-        """The probability of label 1 for each text."""
+        """The probability of label 1 for each text, in double precision so that its batch hardly shows in it."""
         features, firsts = _bags(texts)
-        return self._forward(features - self.centre, firsts).scores
+        return self._forward(features.astype(float) - self.centre, firsts).scores
 
     def attention(self, text: bytes) -> np.ndarray:
         """The weight of each ``PASSAGE_BYTES`` of a text in its score."""
