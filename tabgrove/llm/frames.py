@@ -53,6 +53,11 @@ def compact(table: DataFrame, rows: int | None = None) -> DataFrame:
     return table.coalesce(1 + (row_count(table) if rows is None else rows) // ROWS_PER_TASK)
 
 
+def tasks_for(table: DataFrame) -> int:
+    """How many tasks a pass over a pinned table of narrow rows needs: one per core, and more as the rows grow."""
+    return max(table.sparkSession.sparkContext.defaultParallelism, 1 + row_count(table) // ROWS_PER_TASK)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame | None:
     """A pinned table marked for broadcast, or None if as JSON it is over ``MAX_BROADCAST_BYTES``."""
     [size] = summarise(table, F.sum(F.octet_length(F.to_json(F.struct("*")))))

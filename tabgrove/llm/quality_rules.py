@@ -103,7 +103,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     placed = measured.withColumns({"base_failed": failed, "x": F.when(~failed, vector)})
 
     points = placed.where(~failed).select("x", F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group"))
-    fits = fit_robust_covariance(points, len(COORDINATES), rules.support, rules.min_group_rows)
+    tasks = frames.tasks_for(measured)
+    fits = fit_robust_covariance(points, len(COORDINATES), rules.support, rules.min_group_rows, tasks)
     grouped = frames.attach(placed, fits.selectExpr("group", "group AS fitted"), ["group"])
     grouped = grouped.withColumn("group", F.coalesce("fitted", F.lit(_WHOLE_CORPUS)))
 

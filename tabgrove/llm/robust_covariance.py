@@ -44,27 +44,30 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, min_rows: int) -> DataFrame:
+def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, min_rows: int, tasks: int) -> DataFrame:
     """A pinned estimate for each ``group`` that has ``min_rows`` rows, from the ``support`` share of its vectors ``x``.
 
     The identity matrix is added to every covariance, so that it stays invertible where a coordinate is constant.
     Scale each coordinate so that 1 is a difference too small to matter. The result has the means ``m0, m1, ...``,
-    the Cholesky factor ``l0_0, l1_0, ...`` and ``log_determinant``. ``points`` is read once per step.
+    the Cholesky factor ``l0_0, l1_0, ...`` and ``log_determinant``. ``points`` is read once per step, and no stage
+    has more than ``tasks`` tasks.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least half of the rows, and less than all.")
+    points = points.coalesce(tasks)
     tried = points.select("group", "x", F.explode(F.lit(["means", "medians"])).alias("start"))
-    fits = pin(_factored(_starts(points, dimensions, support, min_rows), dimensions))
+    fits = pin(_factored(_starts(points, dimensions, support, min_rows), dimensions).coalesce(tasks))
     previous = F.lit(math.inf)
     for _ in range(MAX_STEPS):
         fitted = frames.attach(tried, fits, _FIT).where("log_determinant IS NOT NULL")
         measured = with_squared_distance(fitted, dimensions).withColumn("previous", previous)
-        fits = pin(_factored(_concentrate(measured, dimensions, support), dimensions))
+        fits = pin(_factored(_concentrate(measured, dimensions, support, tasks), dimensions).coalesce(tasks))
         if not frames.summarise(fits, F.count_if(F.expr("previous - log_determinant") > SETTLED))[0]:
             break
         fits, previous = fits.drop("previous"), F.col("log_determinant")
     tightest = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "start"))
-    return pin(fits.withColumn("rank", tightest).where("rank = 1").drop("rank", "start", "wanted", "previous"))
+    best = fits.withColumn("rank", tightest).where("rank = 1").drop("rank", "start", "wanted", "previous")
+    return pin(best.coalesce(tasks))
 
 
 def with_squared_distance(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -103,7 +106,7 @@ def _starts(points: DataFrame, dimensions: int, support: float, min_rows: int) -
     )
 
 
-def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFrame:
+def _concentrate(measured: DataFrame, dimensions: int, support: float, tasks: int) -> DataFrame:
     """The means and covariances of the nearest rows, widened to be consistent for normal data."""
     axes, cells = range(dimensions), _triangle(dimensions)
     shell = F.expr(f"floor({SHELLS_PER_DOUBLING} * log2(1 + squared_distance)) AS shell")
@@ -116,7 +119,8 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float) -> DataFr
     so_far = Window.partitionBy(*_FIT).orderBy("shell").rowsBetween(Window.unboundedPreceding, 0)
     widening = support / chi_square_cdf(chi_square_quantile(support, dimensions), dimensions + 2)
     return (
-        shells.withColumn("nearer", F.sum("rows").over(so_far) - F.col("rows"))
+        shells.coalesce(tasks)
+        .withColumn("nearer", F.sum("rows").over(so_far) - F.col("rows"))
         .where("nearer < wanted")
         .withColumn("weight", F.expr("least(rows, wanted - nearer) / rows / wanted"))
         .groupBy(*_FIT, "wanted")
