@@ -89,6 +89,7 @@ def _repeated_spans(texts: DataFrame, window: int, group_windows: int) -> DataFr
                 findings = reduce(DataFrame.union, (_search_wave(segments, wave, window) for wave in range(WAVES)))
             repeats.append(findings.where("bytes IS NULL"))
             pieces, gram = findings.where("bytes IS NOT NULL").drop("length"), min(2 * gram, window)
+            pieces = pieces.coalesce(frames.tasks_for(pieces))
     return reduce(DataFrame.union, repeats)
 
 
