@@ -121,10 +121,11 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 def _index(windows: DataFrame, gram: int, span: int) -> DataFrame:
     """The windows of one span, each with the fingerprint of its first span and that fingerprint's ``offset``."""
     heads = windows.where(F.col("span") == span).withColumn("words", F.slice("passage", 1, span))
-    chosen = winnow(heads, gram, span).where("position IS NOT NULL")
-    return chosen.selectExpr(
+    # A filter on the position itself would be pushed below the hashes, and hold hundreds of copies of them.
+    chosen = winnow(heads, gram, span).withColumn("offset", F.explode(F.array("position")))
+    return chosen.where("offset IS NOT NULL").selectExpr(
         "fingerprint AS passage_fingerprint",
-        "position AS offset",
+        "offset",
         "size(passage) AS length",
         "concat_ws(' ', passage) AS passage",
         "items",

@@ -51,3 +51,11 @@ def test_only_contaminated_rows_are_dropped(spark, items, kept):
     left = drop_contaminated(with_clashing_columns(documents(spark, rows)), frame(spark, ITEMS, items)).collect()
     assert_same_rows([row[:2] for row in left], rows[kept])
     assert has_its_clashing_columns(left)
+
+
+def test_the_plans_stay_small_enough_for_generated_code(spark):
+    spark.conf.set("spark.sql.codegen.fallback", "false")
+    try:
+        assert_equals_brute_force(spark, [(1, prose(1, 30)), (2, prose(2, 30))], [(1, prose(1, 30))])
+    finally:
+        spark.conf.unset("spark.sql.codegen.fallback")
