@@ -2,40 +2,42 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
+from functools import partial
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
+from tabgrove.llm.batches import by_size
 from tabgrove.runtime import pin
 
+# A task runs union-find over about this many links at a time.
+LINKS_AT_ONCE = 500_000
+
 
 def spanning_links(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The fewest links that connect what the links from ``a`` to ``b`` do: each node to the least of its component."""
     nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
-    ends, roots = ends.reshape(2, -1), np.arange(len(nodes))
-    while (ends := ends[:, ends[0] != ends[1]]).size:
-        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
-        while ((above := roots[roots]) != roots).any():
-            roots = above
-        ends = roots[ends]
+    roots = _roots(ends.reshape(2, -1), len(nodes))
     linked = np.flatnonzero(roots != np.arange(len(nodes)))
     return nodes[linked], nodes[roots[linked]]
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """A pinned table with a ``component`` label for every ``node`` that occurs in the columns ``a`` and ``b``.
+    """A pinned table with a ``component`` label for every ``node`` that occurs in the integer columns ``a`` and ``b``.
 
-    In each round every node takes the name of its neighbour with the least hash, itself included. Links within one
-    name vanish, so the graph shrinks by a constant factor whatever its diameter. The label is one of the
-    component's nodes.
+    In each round a task finds the components of its own share of the links, and offers their members the name of the
+    one with the least hash. Every node takes the least of its offers. Links within one name vanish, so the graph
+    shrinks by a constant factor whatever its diameter. The label is one of the component's nodes.
     """
-    links, renamings = pin(links.select("a", "b")), []
+    links, renamings = pin(links.selectExpr("bigint(a) AS a", "bigint(b) AS b")), []
     while (remaining := frames.row_count(links)) or not renamings:
-        links = frames.compact(links, remaining)
-        neighbours = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (node, name)")
-        luck = F.struct(F.xxhash64(F.lit(len(renamings)), "name"), "name")
-        names = pin(neighbours.groupBy("node").agg(F.min(luck)["name"].alias("name")))
+        links, luck = frames.compact(links, remaining), partial(F.xxhash64, F.lit(len(renamings)))
+        offers = links.select("a", "b", luck("a"), luck("b")).mapInArrow(_offer_names, "node bigint, name bigint")
+        names = pin(offers.groupBy("node").agg(F.min_by("name", luck("name")).alias("name")))
         links = pin(_renamed(_renamed(links, "a", names), "b", names).where("a != b").distinct())
         renamings.append(names)
 
@@ -45,6 +47,26 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels.withColumnRenamed("name", "component")
 
 
+def _offer_names(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batches in by_size(partition, LINKS_AT_ONCE):
+        a, b, *lucks = (column.to_numpy() for column in pa.Table.from_batches(batches).columns)
+        nodes, first, ends = np.unique(np.concatenate([a, b]), return_index=True, return_inverse=True)
+        by_luck = np.concatenate(lucks)[first].argsort(kind="stable")
+        nodes, ends = nodes[by_luck], by_luck.argsort()[ends]
+        yield pa.record_batch([nodes, nodes[_roots(ends.reshape(2, -1), len(nodes))]], ["node", "name"])
+
+
+def _roots(ends: np.ndarray, nodes: int) -> np.ndarray:
+    """For nodes numbered from 0, the least of each one's component. ``ends`` has two rows, and a column per link."""
+    roots = np.arange(nodes)
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+        while ((above := roots[roots]) != roots).any():
+            roots = above
+        ends = roots[ends]
+    return roots
+
+
 def _renamed(table: DataFrame, column: str, names: DataFrame) -> DataFrame:
     known = frames.attach(table, names.toDF(column, "new_name"), [column])
     return known.withColumn(column, F.coalesce("new_name", column)).select(*table.columns)

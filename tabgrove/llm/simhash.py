@@ -23,15 +23,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
-from tabgrove.llm.components import connected_components, spanning_links
+from tabgrove.llm.components import LINKS_AT_ONCE, connected_components, spanning_links
 from tabgrove.llm.text import utf8
 from tabgrove.runtime import pin
 
 BITS = 64
-# What a task holds at a time: shingle hashes, bit distances, and links not yet reduced to a spanning forest.
+# What a task holds at a time: shingle hashes and bit distances.
 HASHES_AT_ONCE = 16_384
 DISTANCES_AT_ONCE = 65_536
-LINKS_AT_ONCE = 500_000
 
 
 @dataclass(frozen=True)
