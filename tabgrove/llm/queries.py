@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tabgrove.llm.chat_format import format_chats, read_back
 from tabgrove.llm.decontamination import find_contamination
 from tabgrove.llm.language_id import fit_language_identifier
+from tabgrove.llm.merkle import build_manifest, leaf_hash
 from tabgrove.llm.mixing import Mixture, cyclic_weights, plan_mixture, prose_weight
 from tabgrove.llm.quality_classifier import fit_quality_classifier
 from tabgrove.llm.quality_rules import judge_quality
@@ -15,7 +17,9 @@ from tabgrove.llm.simhash import near_duplicates
 from tabgrove.llm.substring_dedup import remove_repeats
 from tabgrove.llm.tables import read_corpus_table, read_documents
 from tabgrove.llm.text import count_words, utf8
+from tabgrove.llm.token_alignment import score_alignments
 from tabgrove.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
+from tabgrove.llm.vocabularies import TokenizerPair
 
 URL_RULES = (
     (ALLOW, "com/"),
@@ -28,6 +32,7 @@ MIXTURE = Mixture(cyclic_weights([5, 2, 1]), budget_share=1.5, max_epochs=2)
 GOOD_QUALITY_SCORE = 0.3
 SHARD_WEIGHTS = (1.0,) * 40
 RECORD_OVERHEAD_BYTES = 16
+MANIFEST_FIELDS = ("doc_id", "source", "lang", "n_chars", "text")
 
 
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +110,28 @@ def shard_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
     return assign_shards(records, SHARD_WEIGHTS).withColumn("grown_shard", grown_shard)
 
 
+def token_alignments(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How two tokenizations of each document line up, and how usual its links are in the corpus."""
+    digest = F.expr("if(n_groups > 0, sha2(groups, 256), '') AS groups_sha256")
+    return score_alignments(read_documents(spark, data_dir), TokenizerPair.load(tokenizer_dir), digest)
+
+
+def manifest_audit(docs: DataFrame, claimed: Column) -> DataFrame:
+    """Build a manifest of documents by language, and hold the leaf that each is ``claimed`` to have against it.
+
+    Where the claim is null, the document's own leaf is checked.
+    """
+    leaves = docs.select("doc_id", "lang", leaf_hash(*MANIFEST_FIELDS).alias("leaf"), claimed.alias("claimed"))
+    proofs = build_manifest(leaves, "lang", ["doc_id"]).prove(F.coalesce("claimed", "leaf"))
+    digest = "sha2(array_join(proof.sibling, ''), 256) AS proof_sha256"
+    return proofs.selectExpr("doc_id", "leaf", "subroot", "root", digest, "folded_root", "verified")
+
+
+def chat_audit(turns: DataFrame) -> DataFrame:
+    """Format all conversations, and give the sizes and digests of each as read back from the result."""
+    return read_back(format_chats(turns))
+
+
 def _in_fold(fold: int, of: int) -> Column:
     """``held_out``: whether a hash of ``doc_id`` falls into one of several folds. A null id is in none."""
     return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold).alias("held_out")
