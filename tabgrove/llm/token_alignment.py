@@ -167,7 +167,7 @@ class _FrequentPairs:
 
 def _batch_counts(tokenizers: TokenizerPair, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
     def counted(texts: Sequence[bytes]) -> pa.Table:
-        pairs, links = np.unique(Alignment.of(*tokenizers.encode(texts)).pairs, return_counts=True)
+        pairs, links = np.unique(Alignment.of(*tokenizers.encoder.encode(texts)).pairs, return_counts=True)
         return pa.table({"pair": pairs, "links": links})
 
     for _, texts, pieces in _batches(partition):
@@ -184,10 +184,10 @@ def _aligned(
 
     def align(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, counts = shared.value
-        numerals = pa.array([f"{number}{mark}" for number in range(pair.id_limit) for mark in (",", "|", ";", "")])
+        numerals = pa.array([f"{i}{mark}" for i in range(pair.encoder.id_limit) for mark in (",", "|", ";", "")])
 
         def describe(texts: Sequence[bytes]) -> pa.RecordBatch:
-            return _described(Alignment.of(*pair.encode(texts)), numerals, counts).select(names)
+            return _described(Alignment.of(*pair.encoder.encode(texts)), numerals, counts).select(names)
 
         for ids, texts, pieces in _batches(partition):
             last = [_as_one_text([describe([piece]) for piece in pieces])] if pieces else []

@@ -1,7 +1,7 @@
 """Two tokenizers over the same bytes: a byte-level BPE (A) and a SentencePiece BPE with byte fallback (B).
 
 Neither lets a token run from the end of a word over the space before the next one. Texts are therefore cut into words,
-and each distinct word is encoded once, which is many times faster than encoding running text and gives the same ids.
+and a known word is not encoded again, which is several times faster than encoding running text and gives the same ids.
 """
 
 from __future__ import annotations
@@ -12,23 +12,29 @@ import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import count, repeat
 from pathlib import Path
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
+import tiktoken
 import tokenizers
 
 from tabgrove.llm.batches import ranges
 
-MAX_REMEMBERED_WORDS = 400_000
-MAX_REMEMBERED_WORD_BYTES = 64
+MAX_REMEMBERED_TOKENS = 4_000_000
+WORDS_PER_CALL = 512
 SPACE = 0x20
 # The first bytes of all white space in UTF-8: ASCII controls, U+0085 and U+00A0, U+1680, U+2000 to U+205F, U+3000.
 _MAY_START_SPACE = bytes([*range(SPACE + 1), 0xC2, 0xE1, 0xE2, 0xE3])
 _STARTS_WORD = ~np.isin(np.arange(256), list(_MAY_START_SPACE))
-_WORD_START = re.compile(b"(?<! ) [^" + re.escape(_MAY_START_SPACE) + b"]")
+_WORD_START = re.compile(b" (?<!  )[^" + re.escape(_MAY_START_SPACE) + b"]")
+# How byte-level tokenizers split a text before they merge.
+BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+# tiktoken merges the same vocabulary far faster. From U+0800 on, two libraries may not agree on what is a letter.
+_RECENT_CHARACTER = re.compile(b"[\xe0-\xff]")
 
 
 class Tokens(NamedTuple):
@@ -39,6 +45,11 @@ class Tokens(NamedTuple):
     offsets: np.ndarray
 
 
+class _WordIds(NamedTuple):
+    ids: np.ndarray
+    offsets: np.ndarray
+
+
 @dataclass(frozen=True)
 class TokenizerPair:
     """The contents of both tokenizers' files, so that executors need no copy of them."""
@@ -53,66 +64,93 @@ class TokenizerPair:
         """Read two files of ``folder``, by default ``$TOKENIZER_DIR``. Tokenizers that join words are refused."""
         files = Path(folder or os.environ["TOKENIZER_DIR"])
         described, model = (files / byte_bpe).read_text("utf-8"), (files / piece_bpe).read_bytes()
-        splitter = json.loads(described)["pre_tokenizer"] or {}
-        if splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
-            raise ValueError(f"{byte_bpe} is not a byte-level tokenizer that splits words first.")
+        if not _is_plain_byte_level(json.loads(described)):
+            raise ValueError(f"{byte_bpe} is not a plain byte-level tokenizer whose ids follow its merges.")
         if any(b" " in entry.lstrip(b" ") for entry in _piece_entries(_piece_tokenizer(model))):
             raise ValueError(f"{piece_bpe} has pieces that run from one word into the next.")
         return cls(described, model)
 
-    def encode(self, texts: Sequence[bytes]) -> tuple[Tokens, Tokens]:
+    @cached_property
+    def encoder(self) -> Encoder:
+        """The tokenizers at work in this process."""
+        return Encoder(self)
+
+
+class Encoder:
+    """Encodes texts by both tokenizers, remembering the ids of a bounded number of words."""
+
+    def __init__(self, files: TokenizerPair) -> None:
+        self._pieces = _piece_tokenizer(files.piece_bpe)
+        self._byte_level = tokenizers.Tokenizer.from_str(files.byte_bpe)
+        self._byte_level.encode_special_tokens = True
+        added = self._byte_level.get_added_tokens_decoder()
+        entries = _byte_level_entries(self._byte_level), _piece_entries(self._pieces)
+        self._entries = [pa.array(own, pa.binary()) for own in entries]
+        self._entry_sizes = [np.array(list(map(len, own)), np.int32) for own in entries]
+        ranks = {entry: i for i, entry in enumerate(entries[0]) if i not in added}
+        self._by_ranks = tiktoken.Encoding("A", pat_str=BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self.id_limit = max(map(len, entries))
+        self._forget()
+
+    def encode(self, texts: Sequence[bytes]) -> list[Tokens]:
         """A's and B's tokens of texts that are empty or begin with a space.
 
         A text has none unless both tokenizers spell it byte for byte.
         """
+        if len(self._known[0].ids) > MAX_REMEMBERED_TOKENS:
+            self._forget()
         words, first_words = _words(texts)
-        places = words.indices.to_numpy()
-        encoded = list(zip(*map(self._word_ids, words.dictionary.to_numpy(zero_copy_only=False)), strict=True))
-        sides = []
-        for entry_sizes, ids in zip(self._entry_sizes, encoded or [(), ()], strict=True):
-            counts = np.fromiter(map(len, ids), np.intp, len(ids)) // 4
-            misspelled = np.diff(running_total(counts[places] == 0)[first_words]) > 0
-            taken = counts[places] * ~misspelled.repeat(np.diff(first_words))
-            tokens = np.frombuffer(b"".join(ids), np.int32)[ranges(running_total(counts)[places], taken)]
-            sides.append(Tokens(tokens, entry_sizes[tokens], running_total(taken)[first_words]))
-        return sides[0], sides[1]
-
-    @property
-    def id_limit(self) -> int:
-        """A number above every id of both vocabularies."""
-        return max(map(len, self._entries))
-
-    def _word_ids(self, word: bytes) -> tuple[bytes, ...]:
-        """Both tokenizers' ids as packed 32-bit integers, or none if either changes the word."""
-        if known := self._remembered.get(word):
-            return known
-        (a, b), text = self._tokenizers, word.decode(errors="replace")
-        both = a.encode(text, add_special_tokens=False).ids, b.encode(text[1:])
-        spelled = (b"".join([entries[i] for i in ids]) for entries, ids in zip(self._entries, both, strict=True))
-        packed = tuple(np.array(ids, np.int32).tobytes() for ids in both) if {*spelled} == {word} else (b"", b"")
-        if len(self._remembered) >= MAX_REMEMBERED_WORDS:
-            self._remembered.clear()
-        if len(word) <= MAX_REMEMBERED_WORD_BYTES:
-            self._remembered[word] = packed
-        return packed
-
-    @cached_property
-    def _remembered(self) -> dict[bytes, tuple[bytes, ...]]:
-        return {}
-
-    @cached_property
-    def _tokenizers(self) -> tuple[tokenizers.Tokenizer, sentencepiece.SentencePieceProcessor]:
-        byte_level = tokenizers.Tokenizer.from_str(self.byte_bpe)
-        byte_level.encode_special_tokens = True
-        return byte_level, _piece_tokenizer(self.piece_bpe)
-
-    @cached_property
-    def _entries(self) -> tuple[list[bytes], list[bytes]]:
-        return _byte_level_entries(self._tokenizers[0]), _piece_entries(self._tokenizers[1])
-
-    @cached_property
-    def _entry_sizes(self) -> list[np.ndarray]:
-        return [np.array(list(map(len, entries)), np.int32) for entries in self._entries]
+        distinct = words.dictionary.to_numpy(zero_copy_only=False)
+        numbers = np.fromiter(map(self._numbers.get, distinct, repeat(-1)), np.intp, len(distinct))
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._numbers) + np.arange(len(new))
+        self._remember(distinct[new].tolist())
+
+        numbers, sides = numbers[words.indices.to_numpy()], []
+        for known, entry_sizes in zip(self._known, self._entry_sizes, strict=True):
+            starts = known.offsets[numbers]
+            counts = known.offsets[numbers + 1] - starts
+            counts *= (np.diff(running_total(counts == 0)[first_words]) == 0).repeat(np.diff(first_words))
+            ids = known.ids[ranges(starts, counts)]
+            sides.append(Tokens(ids, entry_sizes[ids], running_total(counts)[first_words]))
+        return sides
+
+    def _forget(self) -> None:
+        self._numbers, self._known = {}, [_WordIds(np.zeros(0, np.int32), np.zeros(1, np.intp))] * 2
+
+    def _remember(self, words: list[bytes]) -> None:
+        """Encode new words a run at a time, as a call costs more than a word. A misspelled word gets no ids."""
+        ids, lengths = ([], []), []
+        waiting = [words[start : start + WORDS_PER_CALL] for start in range(0, len(words), WORDS_PER_CALL)][::-1]
+        while waiting:
+            run = waiting.pop()
+            if both := self._spelled(run):
+                lengths += map(len, run)
+                for own, found in zip(ids, both, strict=True):
+                    own.append(found)
+            elif len(run) > 1:
+                waiting += [run[len(run) // 2 :], run[: len(run) // 2]]
+            else:
+                lengths.append(0)
+        for side, known in enumerate(self._known):
+            joined = np.concatenate([known.ids, *ids[side]])
+            ends = running_total(self._entry_sizes[side][joined[len(known.ids) :]]).searchsorted(np.cumsum(lengths))
+            self._known[side] = _WordIds(joined, np.append(known.offsets, len(known.ids) + ends))
+        self._numbers.update(zip(words, count(len(self._numbers))))
+
+    def _spelled(self, words: list[bytes]) -> list[np.ndarray] | None:
+        """Both tokenizers' ids for some words as one text, if that keeps them apart and changes no byte."""
+        joined = b"".join(words)
+        if len(_WORD_START.findall(joined, 1)) != len(words) - 1:
+            return None
+        text = joined.decode(errors="replace")
+        if _RECENT_CHARACTER.search(joined):
+            byte_ids = self._byte_level.encode(text, add_special_tokens=False).ids
+        else:
+            byte_ids = self._by_ranks.encode_ordinary(text)
+        both = [np.array(ids, np.int32) for ids in (byte_ids, self._pieces.encode(text[1:]))]
+        spellings = (entries.take(ids).buffers()[2] for entries, ids in zip(self._entries, both, strict=True))
+        return both if all(spelling == joined for spelling in spellings) else None
 
 
 def running_total(amounts: np.ndarray) -> np.ndarray:
@@ -144,6 +182,14 @@ def _words(texts: Sequence[bytes]) -> tuple[pa.DictionaryArray, np.ndarray]:
     return words.dictionary_encode(), starts.searchsorted(text_starts)
 
 
+def _is_plain_byte_level(described: dict) -> bool:
+    splitter, model = described["pre_tokenizer"] or {}, described["model"]
+    if described["normalizer"] or splitter.get("type") != "ByteLevel" or not splitter.get("use_regex", True):
+        return False
+    merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
+    return merged == sorted(merged)
+
+
 def _piece_tokenizer(model: bytes) -> sentencepiece.SentencePieceProcessor:
     return sentencepiece.SentencePieceProcessor(model_proto=model)
 
