@@ -14,55 +14,56 @@ from tabgrove.plans.retail.features import SALES, load_statistics, sales_feature
 from tabgrove.plans.retail.models import SALES_FOREST, Models, fit_sales_models, with_predictions
 from tabgrove.runtime import concurrently, output_folder, pin, spread
 from tabgrove.sources.csv_lines import IS_OK, RETAIL_FEED, parse_lines, rejected_lines
-from tabgrove.sources.outputs import read_document, write_document, write_table
+from tabgrove.sources.outputs import published, publishing, read_document, write_document, write_table
 from tabgrove.sources.tables import IS_TRAIN, read_table, read_train
 
 DAY_AND_OUTLET = ("export_day", "outlet_identifier")
 
 
-def train_sales_models(train: DataFrame, folder: str, settings: ForestSettings = SALES_FOREST) -> None:
-    """Fit the four sales models, and save them with the statistics that complete a listing."""
-    models = fit_sales_models(pin(sales_features(train, *save_statistics(train, folder))), settings)
-    stored = {name: each.to_document() if isinstance(each, Forest) else asdict(each) for name, each in models.items()}
-    write_document(train.sparkSession, stored, f"{folder}/models")
+def train_sales_models(train: DataFrame, model: str, settings: ForestSettings = SALES_FOREST) -> None:
+    """Fit the four sales models, and publish them with the statistics that complete a listing."""
+    with publishing(train.sparkSession, model) as folder:
+        models = fit_sales_models(pin(sales_features(train, *save_statistics(train, folder))), settings).items()
+        stored = {name: each.to_document() if isinstance(each, Forest) else asdict(each) for name, each in models}
+        write_document(train.sparkSession, stored, f"{folder}/models")
 
 
 def load_sales_models(spark: SparkSession, folder: str) -> Models:
-    """The models that ``train_sales_models`` saved."""
+    """The models in a folder that ``train_sales_models`` published."""
     stored = read_document(spark, f"{folder}/models").items()
     return {name: Forest.from_document(each) if "batches" in each else LinearModel(**each) for name, each in stored}
 
 
-def backtest_sales(lines: DataFrame, model_folder: str, output: str) -> DataFrame:
-    """Score the delivered lines that state their sales, using only the saved models and statistics.
+def backtest_sales(lines: DataFrame, model: str, output: str) -> DataFrame:
+    """Score the delivered lines that state their sales, using only the published models and statistics.
 
-    Writes the ``quarantine``, each line's ``predictions``, and the errors ``by_day_and_outlet`` and ``overall``,
-    replacing those of an earlier run. Returns the root mean squared errors by day and outlet.
+    Publishes the ``quarantine``, each line's ``predictions``, and the errors ``by_day_and_outlet`` and ``overall``.
+    Returns the root mean squared errors by day and outlet.
     """
     spark = lines.sparkSession
+    saved = published(spark, model)
     parsed, models = concurrently(
         spark,
         lambda: pin(parse_lines(lines.where(IS_TRAIN).distinct(), RETAIL_FEED)),
-        lambda: load_sales_models(spark, model_folder),
+        lambda: load_sales_models(spark, saved),
     )
     sales = spread(parsed).where(IS_OK).selectExpr("*", "line_id AS row_id", "date(exported_at) AS export_day")
-    features = sales_features(sales, *load_statistics(spark, model_folder), keep=["line_id", "export_day"])
+    features = sales_features(sales, *load_statistics(spark, saved), keep=["line_id", "export_day"])
     predicted = with_predictions(features, models, "pred_")
-    scored = write_table(
-        predicted.select("line_id", *DAY_AND_OUTLET, SALES.label, *(f"pred_{name}" for name in models)),
-        f"{output}/predictions",
-    )
+    shown = predicted.select("line_id", *DAY_AND_OUTLET, SALES.label, *(f"pred_{name}" for name in models))
     errors = (
         F.expr("count(*) AS n"),
         F.expr(f"avg({SALES.label}) AS mean_sales"),
         *(F.expr(f"sqrt(avg(pow(pred_{name} - {SALES.label}, 2))) AS rmse_{name}") for name in models),
     )
-    report, *_ = concurrently(
-        spark,
-        lambda: write_table(scored.groupBy(*DAY_AND_OUTLET).agg(*errors), f"{output}/by_day_and_outlet"),
-        lambda: write_table(scored.agg(*errors), f"{output}/overall"),
-        lambda: write_table(rejected_lines(parsed), f"{output}/quarantine"),
-    )
+    with publishing(spark, output) as folder:
+        scored = write_table(shown, f"{folder}/predictions")
+        report, *_ = concurrently(
+            spark,
+            lambda: write_table(scored.groupBy(*DAY_AND_OUTLET).agg(*errors), f"{folder}/by_day_and_outlet"),
+            lambda: write_table(scored.agg(*errors), f"{folder}/overall"),
+            lambda: write_table(rejected_lines(parsed), f"{folder}/quarantine"),
+        )
     return report
 
 

@@ -15,7 +15,7 @@ from tabgrove.plans.passengers.features import numeric_features
 from tabgrove.plans.passengers.profiles import PREVIEW_ROWS
 from tabgrove.runtime import concurrently, pin
 from tabgrove.sources.csv_files import SINGLE_LINE, CsvOptions, csv_scan
-from tabgrove.sources.outputs import write_table
+from tabgrove.sources.outputs import publishing, write_table
 from tabgrove.sources.schemas import PASSENGER_TRAIN
 
 RELATIVES = ("sib_sp", "parch")
@@ -29,8 +29,8 @@ def numeric_exploration_job(
 ) -> DataFrame:
     """Code and fill the training passengers, and report on them as a model would see them.
 
-    Writes the ``head`` of the input, and the ``columns``, ``summary``, ``correlations`` and ``box_panels`` of the
-    filled table, replacing those of an earlier run. Returns the panels, which leave out passengers without a name.
+    Publishes the ``head`` of the input, and the ``columns``, ``summary``, ``correlations`` and ``box_panels`` of the
+    filled table. Returns the panels, which leave out passengers without a name.
     """
     headed = csv_scan(spark, train, options=options).select(*PASSENGER_TRAIN.headings)
     inferred = pin(headed.toDF(*PASSENGER_TRAIN.names))
@@ -51,4 +51,6 @@ def numeric_exploration_job(
         "summary": numeric_summary(filled, filled.columns),
         "correlations": correlation_matrix(modelled, modelled.columns),
     }
-    return concurrently(spark, *(partial(write_table, table, f"{output}/{name}") for name, table in reports.items()))[0]
+    with publishing(spark, output) as folder:
+        writes = (partial(write_table, table, f"{folder}/{name}") for name, table in reports.items())
+        return concurrently(spark, *writes)[0]

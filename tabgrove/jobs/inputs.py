@@ -47,6 +47,12 @@ def read_inferred(spark: SparkSession, train: str, test: str, options: CsvOption
     return union_by_name(tables)
 
 
+def load_inferred_listings(spark: SparkSession, train: str, test: str, options: CsvOptions = SINGLE_LINE) -> DataFrame:
+    """``read_inferred`` for listings, with each column that the retail tables know given its type there."""
+    loaded = read_inferred(spark, train, test, options)
+    return cast_columns(loaded, {name: kind for name, kind, _ in RETAIL_TRAIN.fields if name in loaded.columns})
+
+
 def _checked(rows: DataFrame, row_id: str, feed: Feed, may_repeat: bool = True) -> DataFrame:
     """Parse every field and check keys and labels now, so that bad input fails before any output is touched."""
     parsed = pin(rows)

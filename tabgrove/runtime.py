@@ -11,13 +11,15 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_FOLDER_LOCK = threading.Lock()
+_FOLDER_LOCK, _CLEANUP_LOCK = threading.Lock(), threading.RLock()
+_CLEANUP_SETTINGS: WeakKeyDictionary[SparkSession, list[str]] = WeakKeyDictionary()
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -99,12 +101,16 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
 @contextmanager
 def releasing_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each query's shuffle files as soon as it ends. For steps whose results are pinned."""
-    before = spark.conf.get(SHUFFLE_CLEANUP_SETTING)
-    spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
+    # Blocks on different threads may overlap. Whichever ends last restores what the first one found.
+    with _CLEANUP_LOCK:
+        found = _CLEANUP_SETTINGS.setdefault(spark, [])
+        found.append(spark.conf.get(SHUFFLE_CLEANUP_SETTING))
+        spark.conf.set(SHUFFLE_CLEANUP_SETTING, "true")
     try:
         yield
     finally:
-        spark.conf.set(SHUFFLE_CLEANUP_SETTING, before)
+        with _CLEANUP_LOCK:
+            spark.conf.set(SHUFFLE_CLEANUP_SETTING, found.pop())
 
 
 def spread(df: DataFrame) -> DataFrame:

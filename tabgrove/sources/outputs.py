@@ -4,27 +4,49 @@ from __future__ import annotations
 
 import hashlib
 import json
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from fnmatch import fnmatchcase
 from typing import Any
 from urllib.parse import urlsplit
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tabgrove.runtime import output_folder
 
 # A glob for names that start with none of "part-", "_" and ".".
 _NOT_SPARK_OUTPUT = "{[^p_.],p[^a],pa[^r],par[^t],part[^-]}*"
+# A glob for the folders of ``publishing``: a serial number, and a random part that keeps simultaneous runs apart.
+_RUN = f"run-{'[0-9]' * 6}-*"
+
+
+def _located(spark: SparkSession, location: str) -> tuple[Any, Any]:
+    """The file system that a location names, and its path there."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
 def _matches(spark: SparkSession, pattern: str) -> list[Any]:
-    """The status of everything that matches a glob pattern, on whichever file system it names."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(pattern)
-    return list(path.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(path) or ())
+    """The status of everything that matches a glob pattern."""
+    files, path = _located(spark, pattern)
+    return list(files.globStatus(path) or ())
+
+
+def exists(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches a path or glob pattern."""
+    return bool(_matches(spark, pattern))
+
+
+def total_bytes(spark: SparkSession, pattern: str) -> int:
+    """The size of all files that match a path or glob pattern, or lie in a folder that does."""
+    files, _ = _located(spark, pattern)
+    return sum(files.getContentSummary(match.getPath()).getLength() for match in _matches(spark, pattern))
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -58,6 +80,13 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.createDataFrame([], schema).limit(0)
 
 
+def local_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few rows as a table that is part of the plan, and so is read without a Python worker."""
+    typed = StructType.fromDDL(schema)
+    records = [dict(zip(typed.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(typed)), typed)
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet table, or no rows if nothing has been written there yet."""
     return spark.read.schema(schema).parquet(path) if _matches(spark, path) else empty_table(spark, schema)
@@ -70,19 +99,47 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 
 
 @contextmanager
-def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
-    """``df`` as a new Parquet table in the shared folder, which is removed when the ``with`` block ends.
+def publishing(spark: SparkSession, output: str) -> Iterator[str]:
+    """A new folder under ``output`` for all results of one run. They are ``published`` together as the block ends.
 
-    For a large intermediate result, this takes less space than ``runtime.pin`` and frees it at a known time.
+    The commit is the creation of one empty file, so it needs no atomic rename. A run that stops before it is never
+    seen, and earlier runs are not touched: a reader who has opened one can finish.
     """
-    spark = df.sparkSession
+    started = [int(run.getPath().getName().split("-")[1]) for run in _matches(spark, f"{output}/{_RUN}")]
+    folder = f"{output}/run-{max(started, default=0) + 1:06d}-{uuid.uuid4().hex[:8]}"
+    yield folder
+    files, marker = _located(spark, f"{folder}/_SUCCESS")
+    files.create(marker, False).close()
+
+
+def published(spark: SparkSession, output: str) -> str:
+    """The folder of the latest run under ``output`` that ``publishing`` has committed."""
+    runs = [name for name in complete_folders(spark, output) if fnmatchcase(name, _RUN)]
+    if not runs:
+        raise FileNotFoundError(f"No run has finished under {output}.")
+    return f"{output}/{runs[-1]}"
+
+
+@contextmanager
+def scratch_folder(spark: SparkSession) -> Iterator[str]:
+    """A new path in the shared folder. What is written there is removed when the ``with`` block ends."""
     folder = output_folder(spark, None, "scratch")
-    df.write.parquet(folder, compression="zstd")
     try:
-        yield spark.read.schema(df.schema).parquet(folder)
+        yield folder
     finally:
-        own = spark._jvm.org.apache.hadoop.fs.Path(folder)
-        own.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own, True)
+        files, own = _located(spark, folder)
+        files.delete(own, True)
+
+
+@contextmanager
+def scratch_table(df: DataFrame) -> Iterator[DataFrame]:
+    """``df`` as a Parquet table in a ``scratch_folder``.
+
+    For a large intermediate result, this takes less space than ``runtime.pin`` and frees it at a known time.
+    """
+    with scratch_folder(df.sparkSession) as folder:
+        df.write.parquet(folder, compression="zstd")
+        yield df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
 def append_new(df: DataFrame, path: str, key: Sequence[str]) -> DataFrame:

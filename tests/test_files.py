@@ -10,7 +10,7 @@ from tabgrove import runtime
 from tabgrove.sources import prediction_files
 from tabgrove.sources.csv_files import LOSSLESS, SINGLE_LINE, csv_scan, csv_sink
 from tabgrove.sources.keyed_table import KeyedTable
-from tabgrove.sources.outputs import Progress, scratch_table, write_table
+from tabgrove.sources.outputs import Progress, published, publishing, scratch_table, write_table
 from tabgrove.sources.schemas import Field, Layout
 from tests.support import NAN, assert_same_rows, frame, lines_by_file
 
@@ -108,6 +108,36 @@ def test_only_earlier_results_are_replaced(spark, tmp_path, name):
     assert (tmp_path / name).read_text() == "keep"
 
 
+def test_a_reader_sees_all_outputs_of_one_run_whenever_the_next_one_stops(spark, tmp_path):
+    def run(version, fails=False):
+        with publishing(spark, str(tmp_path)) as folder:
+            write_table(spark.range(version), f"{folder}/first")
+            write_table(spark.range(version).where(f"assert_true(NOT {fails}) IS NULL"), f"{folder}/second")
+
+    def sizes(folder):
+        return [spark.read.parquet(f"{folder}/{name}").count() for name in ("first", "second")]
+
+    with pytest.raises(FileNotFoundError):
+        published(spark, str(tmp_path))
+    run(1)
+    opened = published(spark, str(tmp_path))
+    with pytest.raises(Exception, match="is not true"):
+        run(2, fails=True)
+    write_table(spark.range(9), f"{tmp_path}/unrelated")
+    assert sizes(published(spark, str(tmp_path))) == [1, 1]
+    run(3)
+    assert sizes(published(spark, str(tmp_path))) == [3, 3] and sizes(opened) == [1, 1]
+
+
+def test_overlapping_blocks_restore_the_shuffle_cleanup_only_when_the_last_one_ends(spark):
+    first, second = runtime.releasing_shuffles(spark), runtime.releasing_shuffles(spark)
+    first.__enter__()
+    with second:
+        first.__exit__(None, None, None)
+        assert spark.conf.get(runtime.SHUFFLE_CLEANUP_SETTING) == "true"
+    assert spark.conf.get(runtime.SHUFFLE_CLEANUP_SETTING) == "false"
+
+
 def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), "k int, v string", ["k"], compact_every=3)
     assert table.read().collect() == []
