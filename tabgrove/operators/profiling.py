@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from tabgrove.functions.categories import array_literal
 from tabgrove.operators.cleaning import drop_incomplete
+from tabgrove.operators.comoments import pair_moments
 from tabgrove.operators.quantiles import exact_quantiles
 from tabgrove.operators.reshaping import stack_columns
 
@@ -105,33 +107,28 @@ def numeric_summary(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def correlation_matrix(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's ``correlation`` of each ordered pair of columns, over the ``n`` rows where both are known.
 
-    It is null where either column is constant on those rows. Only one triangle of the matrix is computed.
+    It is null where either column is constant on those rows. The table is read once, however wide it is.
     """
-    size = len(columns)
-    values = df.selectExpr("array(" + ", ".join(f"double(`{name}`)" for name in columns) + ") AS _row")
-    triangle = (
-        values.selectExpr("_row", "posexplode(_row) AS (i, x)")
-        .where("x IS NOT NULL")
-        .selectExpr("i", "x", "posexplode(slice(_row, 1, i + 1)) AS (j, y)")
-        .where("y IS NOT NULL")
-        .groupBy(F.expr(f"i * {size} + j AS cell"))
-        .agg(
-            F.expr("count(*) AS n"),
-            F.expr("min(x) < max(x) AND min(y) < max(y) AS varies"),
-            F.expr("try_divide(covar_pop(x, y), stddev_pop(x) * stddev_pop(y)) AS r"),
-        )
+    return expression_correlations(df, {name: F.col(f"`{name}`") for name in columns})
+
+
+def expression_correlations(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """The ``correlation_matrix`` of numbers or conditions, by names that need not be fit for columns."""
+    r = "products / sqrt(squares_i) / sqrt(squares_j)"
+    triangle = pair_moments(df, list(columns.values())).selectExpr(
+        "array(j, i) AS cell", "n", f"if(least(squares_i, squares_j) > 0, {r}, NULL) AS r"
     )
-    names = F.lit(list(columns))
+    names = array_literal(columns, "string")
     return (
         df.sparkSession.range(0, 1, 1, 1)
         .select(F.posexplode(names).alias("i", "column_x"))
         .select("*", F.posexplode(names).alias("j", "column_y"))
-        .withColumn("cell", F.expr(f"greatest(i, j) * {size} + least(i, j)"))
+        .withColumn("cell", F.expr("array(least(i, j), greatest(i, j))"))
         .join(triangle, "cell", "left")
         .selectExpr(
             "column_x",
             "column_y",
             "coalesce(n, 0) AS n",
-            "CASE WHEN varies THEN if(i = j OR abs(r) > 1, signum(r), r) END AS correlation",
+            "if(i = j OR abs(r) > 1, signum(r), r) AS correlation",
         )
     )

@@ -15,8 +15,9 @@ from tabgrove.operators import encoding
 from tabgrove.operators.cleaning import update_where
 from tabgrove.operators.groups import group_mean, ratio_to_group_mean
 from tabgrove.operators.imputation import fill_from, mode_fills, replace_sentinel_with_mean
-from tabgrove.operators.lookups import SplitLookup, join_many_keys
+from tabgrove.operators.lookups import GROUP_ROWS, SplitLookup, join_many_keys
 from tabgrove.operators.ordering import split_by_position
+from tabgrove.operators.profiling import expression_correlations
 from tabgrove.operators.reshaping import union_by_name
 from tabgrove.runtime import concurrently, output_folder, pin
 from tabgrove.sources.outputs import write_table
@@ -34,6 +35,7 @@ NON_CONSUMABLE = "NC"
 # The year in which the sales were recorded.
 SALES_YEAR = 2013
 DEFAULT_OUTLET_SIZE = "Small"
+COMMON_LEVEL_SHARE = 0.001
 
 FEATURE_COLUMNS = (
     *KEY,
@@ -160,6 +162,17 @@ def retail_factor_levels(spark: SparkSession, data_dir: str, output: str | None
     )
 
 
+def sales_term_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlations between sales, the unfilled numbers and the indicator of every common level, on the train rows."""
+    train = pin(retail_sales_features(spark, data_dir).where(IS_TRAIN).select(SALES.label, *SALES.features))
+    # A category has at most 1 / COMMON_LEVEL_SHARE such levels.
+    is_common = F.col(GROUP_ROWS) >= COMMON_LEVEL_SHARE * train.count()
+    common = encoding.level_counts(train, SALES.categories).where(is_common)
+    terms = {name: F.col(name) for name in (SALES.label, *SALES.numbers)}
+    terms |= {f"{name}={level}": F.col(name) == level for name, level, _ in sorted(common.collect())}
+    return expression_correlations(train, terms)
+
+
 def retail_design_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sparse design matrix of the linear sales model, one row per listing and term."""
     features = pin(retail_sales_features(spark, data_dir).select(*KEY, *SALES.features))

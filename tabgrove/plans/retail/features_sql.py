@@ -67,3 +67,25 @@ SELECT split, row_id, name || '=' || level, 1 FROM levels
 QUALIFY bool_or(split = 'train') OVER (PARTITION BY name, level)
     AND level <> min(level) FILTER (split = 'train') OVER (PARTITION BY name)
 """
+
+TERM_CORRELATIONS = f"""
+WITH train AS (FROM ({SALES_FEATURES}) WHERE split = 'train'),
+labelled AS (
+    UNPIVOT (SELECT row_id, {", ".join(SALES.categories)} FROM train) ON COLUMNS(* EXCLUDE row_id)
+),
+common AS (SELECT name, value FROM labelled GROUP BY ALL HAVING count(*) >= 0.001 * (SELECT count(*) FROM train)),
+terms AS (
+    UNPIVOT (SELECT row_id, COLUMNS({[SALES.label, *SALES.numbers]})::DOUBLE FROM train) ON COLUMNS(* EXCLUDE row_id)
+    UNION ALL
+    SELECT row_id, name || '=' || common.value, (labelled.value = common.value)::DOUBLE
+    FROM labelled JOIN common USING (name)
+),
+pairs AS (
+    SELECT x.name AS column_x, y.name AS column_y, count(*) AS n,
+        CASE WHEN min(x.value) < max(x.value) AND min(y.value) < max(y.value) THEN corr(x.value, y.value) END AS r
+    FROM terms AS x JOIN terms AS y USING (row_id) GROUP BY ALL
+),
+names AS (SELECT unnest({[SALES.label, *SALES.numbers]}) UNION ALL SELECT name || '=' || value FROM common)
+SELECT column_x, column_y, coalesce(n, 0) AS n, r AS correlation
+FROM names AS x (column_x) CROSS JOIN names AS y (column_y) LEFT JOIN pairs USING (column_x, column_y)
+"""

@@ -71,6 +71,7 @@ EXPECTED = {
     retail_features.union_and_positional_split: retail_features_sql.POSITIONAL_SPLIT,
     retail_features.retail_factor_levels: retail_features_sql.FACTOR_LEVELS,
     retail_features.retail_design_matrix: retail_features_sql.DESIGN_MATRIX,
+    retail_features.sales_term_correlations: retail_features_sql.TERM_CORRELATIONS,
     retail_deliveries.retail_csv_ingest: retail_deliveries_sql.LEDGER,
     retail_profiles.retail_missing_and_distinct: retail_profiles_sql.MISSING_AND_DISTINCT,
     retail_profiles.retail_value_frequencies: retail_profiles_sql.VALUE_FREQUENCIES,
