@@ -12,12 +12,12 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from tabgrove import jobs, plans, streaming
-from tabgrove.jobs import backtest, exploration, full_size, sales, survival
+from tabgrove.jobs import backtest, classification, exploration, full_size, sales, saved_forests, survival
 from tabgrove.models.settings import ForestSettings
 from tabgrove.plans.passengers import scoring
 from tabgrove.runtime import build_session, local_session
 from tabgrove.sources.csv_files import CsvOptions
-from tabgrove.sources.outputs import write_table
+from tabgrove.sources.outputs import published, write_table
 from tabgrove.sources.tables import read_table, read_train
 
 JOBS = {
@@ -26,6 +26,13 @@ JOBS = {
     "binned-survival": survival.binned_survival_job,
     "retail-sales": sales.retail_sales_job,
 }
+TABLE_JOBS = {
+    "full-size-forests": full_size.full_size_forests_job,
+    "explain-forests": full_size.full_forest_explanation_job,
+    "classify": classification.deck_classification_job,
+}
+SUBJECTS = ("passenger", "retail")
+LABEL_OPTIONS = {"label": "what to predict", "numbers": "numeric predictors", "categories": "categorical predictors"}
 FOREST_OPTIONS = {"trees": "trees per forest", "max_depth": "most splits above a leaf", "seed": "seed of all draws"}
 
 
@@ -59,9 +66,24 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
     job(spark, args.train, args.test, args.output, CsvOptions(args.missing, args.multiline), **extra)
 
 
-def _grow_full_size(spark: SparkSession, args: argparse.Namespace) -> None:
-    job = full_size.full_size_forests_job
-    job(spark, args.data_dir, args.output, **_forests(job, args))
+def _run_on_tables(spark: SparkSession, args: argparse.Namespace) -> None:
+    job = TABLE_JOBS[args.command]
+    chosen = {name: value for name in LABEL_OPTIONS if (value := getattr(args, name, None)) is not None}
+    job(spark, args.data_dir, args.output, **_forests(job, args), **chosen)
+
+
+def _train_forests(spark: SparkSession, args: argparse.Namespace) -> None:
+    train = saved_forests.train_full_forests
+    train(*(read_train(spark, args.data_dir, subject) for subject in SUBJECTS), args.model, **_forests(train, args))
+
+
+def _score_forests(spark: SparkSession, args: argparse.Namespace) -> None:
+    lines = (read_table(spark, args.data_dir, f"{subject}_csv_lines") for subject in SUBJECTS)
+    saved_forests.score_deliveries(*lines, args.model, args.output)
+
+
+def _print_published(spark: SparkSession, args: argparse.Namespace) -> None:
+    print(published(spark, args.output))
 
 
 def _explore(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -126,8 +148,15 @@ def _parser() -> argparse.ArgumentParser:
     summary = _summary(backtest.train_sales_models)
     growing_forests(command("train-sales", _train_sales, summary, "--data-dir", "--model"))
     command("backtest", _backtest, _summary(backtest.backtest_sales), "--data-dir", "--model", "--output")
-    summary = _summary(full_size.full_size_forests_job)
-    growing_forests(command("full-size-forests", _grow_full_size, summary, "--data-dir", "--output"))
+    for name, function in TABLE_JOBS.items():
+        job = growing_forests(command(name, _run_on_tables, _summary(function), "--data-dir", "--output"))
+        for option, meaning in LABEL_OPTIONS.items() if function is classification.deck_classification_job else ():
+            job.add_argument(f"--{option}", nargs=None if option == "label" else "*", metavar="COLUMN", help=meaning)
+    summary = _summary(saved_forests.train_full_forests)
+    growing_forests(command("train-forests", _train_forests, summary, "--data-dir", "--model"))
+    summary = _summary(saved_forests.score_deliveries)
+    command("score-forests", _score_forests, summary, "--data-dir", "--model", "--output")
+    command("published", _print_published, "Print the folder of the latest finished run of a job.", "--output")
     reading_csv(command("explore", _explore, _summary(exploration.numeric_exploration_job), "--train", "--output"))
     command("list", None, "Name and describe the tables that can be computed.")
     compute = command("compute", _compute, "Compute one table from the Parquet tables of a folder.", "--data-dir")

@@ -15,9 +15,9 @@ MAX_TASKS = 65_536
 CHUNK_ROWS = 2048
 
 
-def task_count(spark: SparkSession, rows: int) -> int:
-    """Enough partitions to use every core and, up to ``MAX_TASKS``, to give each no more than about one slab."""
-    return max(spark.sparkContext.defaultParallelism, min(-(-rows // SLAB_ROWS), MAX_TASKS))
+def task_count(spark: SparkSession, rows: int, groups: int = 0) -> int:
+    """Enough partitions to use every core and, up to ``MAX_TASKS``, to give each about one slab or one heavy group."""
+    return max(spark.sparkContext.defaultParallelism, min(max(-(-rows // SLAB_ROWS), groups), MAX_TASKS))
 
 
 def slabs(partition: Iterable[pa.RecordBatch], together: str | None = None) -> Iterator[pa.Table]:

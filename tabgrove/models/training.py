@@ -35,7 +35,7 @@ CODES, HASH = "_codes", "_hash"
 TREES_PER_BATCH = 25
 # The nodes that grow in the same passes. When they become more, some batches of trees wait for a later wave.
 NODES_PER_WAVE = 5_000_000
-# A fitted forest travels to every task, at about 60 bytes a node. ``subtrees.grow_and_score`` has no such limit.
+# A fitted forest travels to every task, at about 60 bytes a node. The forests of ``deep`` have no such limit.
 MAX_FOREST_NODES = 20_000_000
 
 
@@ -67,7 +67,7 @@ class TrainingSet:
             for fit, batch in wave:
                 batches.append(batch)
                 if _node_count(batches) > MAX_FOREST_NODES:
-                    raise ValueError(f"The forest outgrew {MAX_FOREST_NODES:,} nodes; use subtrees.grow_and_score.")
+                    raise ValueError(f"The forest outgrew {MAX_FOREST_NODES:,} nodes; use fit_deep_forest.")
                 if sum(batch.count for batch in batches) == fit.settings.trees:
                     finished.append((fit, self._finish(fit.settings, batches)))
                     batches = []
@@ -132,7 +132,7 @@ def training_set(df: DataFrame, formula: Formula, keep: Sequence[str] = ()) -> I
     overfill a task, and sorted within it so that rows with equal inputs are tallied together.
     """
     if formula.classes not in (0, 2):
-        raise ValueError("A forest predicts an amount or one of two classes.")
+        raise ValueError("This forest predicts an amount or one of two classes; for more, see deep.voting.")
     binning = fit_binning(df, formula)
     tasks = task_count(df.sparkSession, binning.rows)
     rows = (

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from tabgrove.functions.categories import indicator_flag
-from tabgrove.operators.lookups import join_few_keys
+from tabgrove.operators.lookups import GROUP_ROWS, join_few_keys
 
 MAX_BLOCKS = 32_768
 BLOCKS_PER_PARTITION = 4
@@ -69,6 +69,28 @@ def number_rows(df: DataFrame, order: Sequence[str], by: Sequence[str] = (), wei
     return numbered.select(*df.columns, F.expr("_before + _row AS position"), "total")
 
 
+def running_sums(df: DataFrame, order: Sequence[str], by: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Add ``<column>_so_far``, the sum up to and including the row, and the group's ``<column>_total``.
+
+    The order and the groups are as for ``number_rows``. ``df`` is read four times, so store it if it is costly.
+    """
+    keys = [*by, BLOCK]
+    blocked = with_range_blocks(df, [*by, *order])
+    group = Window.partitionBy(*by)
+    earlier = group.orderBy(BLOCK).rowsBetween(Window.unboundedPreceding, -1)
+    blocks = blocked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in columns), F.count("*").alias(GROUP_ROWS))
+    offsets = blocks.select(
+        *keys,
+        GROUP_ROWS,
+        *(F.sum(name).over(earlier).alias(f"{name}_before") for name in columns),
+        *(F.sum(name).over(group).alias(f"{name}_total") for name in columns),
+    )
+    so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    within = blocked.withColumns({f"{name}_so_far": F.sum(name).over(so_far) for name in columns})
+    whole = {f"{name}_so_far": F.expr(f"nvl(`{name}_before`, 0) + `{name}_so_far`") for name in columns}
+    return join_few_keys(within, offsets, keys).withColumns(whole).drop(BLOCK, *(f"{name}_before" for name in columns))
+
+
 def number_runs(
     df: DataFrame,
     column: str,

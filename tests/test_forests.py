@@ -12,13 +12,13 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tabgrove.models import binning, importance, out_of_bag, passes, slabs, subtrees, training
+from tabgrove.models import binning, importance, out_of_bag, passes, slabs, training
 from tabgrove.models.binning import fit_binning
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
 from tabgrove.models.passes import Fit
 from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
-from tabgrove.models.settings import UNLIMITED_DEPTH, ForestSettings
+from tabgrove.models.settings import ForestSettings
 from tabgrove.models.training import fit_forest, row_hash, training_set
 from tests.support import assert_same_rows, frame, to_pandas
 
@@ -284,34 +284,10 @@ def test_a_forest_over_the_budget_of_one_wave_grows_in_several(table, monkeypatc
         monkeypatch.setattr(training, "NODES_PER_WAVE", 50)
         assert rows.fit(BAGGED).to_document() == at_once.to_document()
         monkeypatch.setattr(training, "MAX_FOREST_NODES", 50)
-        with pytest.raises(ValueError, match="grow_and_score"):
+        with pytest.raises(ValueError, match="fit_deep_forest"):
             rows.fit(BAGGED)
 
 
-@pytest.mark.parametrize("formula", [AMOUNT, replace(CLASS, numbers=())], ids=["amount", "class with large leaves"])
-def test_trees_finished_beside_their_rows_equal_those_grown_level_by_level(table, formula, monkeypatch):
-    monkeypatch.setattr(subtrees, "SUBTREE_ROWS", 100)
-    monkeypatch.setattr(subtrees, "BUNDLE_ROWS", 1000)
-    settings = replace(BAGGED, max_depth=UNLIMITED_DEPTH, min_split_rows=6, vote=bool(formula.classes))
-    partly_labelled = table.withColumn(formula.label, F.expr(f"if(id < 500, {formula.label}, NULL)"))
-    grown = subtrees.grow_and_score(partly_labelled, formula, settings)
-
-    train = table.where("id < 500")
-    forest = fit_forest(train, formula, settings)
-    assert_same_rows(grown.scored.select("id", "prediction"), table.select("id", forest.prediction()))
-    verdict = F.expr("int(oob_prediction > 0.5)" if formula.classes else "oob_prediction")
-    out_of_bag_rows = grown.scored.where("id < 500").select("id", formula.label, verdict)
-    assert_same_rows(out_of_bag_rows, out_of_bag.oob_predictions(forest, train))
-
-    rows, nodes = scored(train, leaves=forest.leaves()), np.concatenate([batch.nodes for batch in forest.batches])
-    counts, expected = bootstrap_counts(derive_seeds(BAGGED.seed, BAGGED.trees), rows.hash.to_numpy()), []
-    for tree, leaves in enumerate(np.stack(rows.leaves).T):
-        outputs = nodes["mean"][leaves] > 0.5 if formula.classes else nodes["mean"][leaves]
-        error = np.average((outputs - rows[formula.label]) ** 2, weights=counts[tree])
-        expected.append((tree + 1, len(set(leaves)), int(nodes["depth"][leaves].max()), float(error)))
-    assert_same_rows(grown.trees, expected)
-
-
 def test_bootstrap_counts_are_independent_poisson_draws():
     counts = bootstrap_counts(derive_seeds(0, 50), scramble(np.arange(40_000)))
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.005)
