@@ -13,8 +13,11 @@ from tabgrove.functions.categories import array_literal
 from tabgrove.models.formula import Formula
 from tabgrove.operators.reshaping import stack_columns
 from tabgrove.runtime import concurrently
+from tabgrove.sources.outputs import local_table
 
 MAX_LEVELS = 100_000
+# MLlib solves directly up to 4,096 columns, and iterates beyond that.
+MAX_ITERATIONS = 1000
 # Linearly dependent predictors have many equally good fits. A ridge this small, relative to the standardised
 # problem, picks the one with the smallest coefficients without moving the fitted values.
 TIE_BREAKING_RIDGE = 1e-11
@@ -34,20 +37,21 @@ class LinearModel:
         """Add the fitted value. A null number takes its fill, and a level unseen in training has no effect."""
         terms = [F.coalesce(number, F.lit(self.fills[number])) * slope for number, slope in self.slopes.items()]
         terms += [F.get(array_literal(effects, "double"), f"_{of}_code") for of, effects in self.effects.items()]
-        fitted = _with_level_codes(df, self.levels).withColumn(name, sum(terms, F.lit(self.intercept)))
+        fitted = with_level_codes(df, self.levels).withColumn(name, sum(terms, F.lit(self.intercept)))
         return fitted.drop(*(f"_{category}_code" for category in self.levels))
 
 
-def _with_level_codes(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
+def with_level_codes(df: DataFrame, levels: dict[str, list[str]]) -> DataFrame:
     """Add ``_<category>_code``: 0 for an unseen level, then the known levels in order, then null.
 
-    The levels are looked up by broadcast joins, which their check against ``MAX_LEVELS`` has made safe.
+    All categories join the same lookup, so Spark broadcasts it once. The check against ``MAX_LEVELS`` bounds it.
     """
+    entries = [(f"{name}={level}", code) for name, known in levels.items() for code, level in enumerate(known, start=1)]
+    listed = local_table(df.sparkSession, entries, "_entry string, _code int")
     for name, known in levels.items():
-        code = f"_{name}_code"
-        listed = df.sparkSession.range(0, 1, 1, 1).select(F.posexplode(array_literal(known, "string")))
-        joined = df.join(F.broadcast(listed.toDF(code, "_level")), F.expr(f"string(`{name}`) = _level"), "left")
-        df = joined.withColumn(code, F.expr(f"nvl2(`{name}`, nvl(`{code}` + 1, 0), {len(known) + 1})")).drop("_level")
+        joined = df.join(F.broadcast(listed), F.concat(F.lit(f"{name}="), f"`{name}`") == F.col("_entry"), "left")
+        code = F.expr(f"nvl2(`{name}`, nvl(_code, 0), {len(known) + 1})")
+        df = joined.withColumn(f"_{name}_code", code).drop("_entry", "_code")
     return df
 
 
@@ -59,14 +63,14 @@ def mean_baseline(train: DataFrame, formula: Formula) -> LinearModel:
 def linear_regression(train: DataFrame, formula: Formula) -> LinearModel:
     """Least squares with an intercept, a slope per number and an effect per level, null being a level."""
     moments = train.agg(F.stddev_pop(formula.label), *map(F.avg, formula.numbers))
-    (label_sd, *means), levels = concurrently(train.sparkSession, moments.first, lambda: _levels(train, formula))
+    (label_sd, *means), levels = concurrently(train.sparkSession, moments.first, lambda: known_levels(train, formula))
     if not label_sd:
         return mean_baseline(train, formula)
     fills = {name: mean or 0.0 for name, mean in zip(formula.numbers, means, strict=True)}
     widths = {name: len(known) + 2 for name, known in levels.items()}
 
     # Declaring each code's range saves the encoder a pass over the data.
-    rows = _with_level_codes(train, levels).select(
+    rows = with_level_codes(train, levels).select(
         F.expr(f"double(`{formula.label}`) AS _label"),
         *(F.coalesce(name, F.lit(fill)).alias(name) for name, fill in fills.items()),
         *(
@@ -78,9 +82,10 @@ def linear_regression(train: DataFrame, formula: Formula) -> LinearModel:
     if levels:
         rows = OneHotEncoder(inputCols=list(levels), outputCols=indicators, dropLast=False).fit(rows).transform(rows)
     rows = VectorAssembler(inputCols=[*fills, *indicators], outputCol="_features").transform(rows)
-    fitted = LinearRegression(
-        featuresCol="_features", labelCol="_label", regParam=TIE_BREAKING_RIDGE * label_sd, tol=1e-12, maxIter=1000
-    ).fit(rows)
+    solver = LinearRegression(featuresCol="_features", labelCol="_label", tol=1e-12, maxIter=MAX_ITERATIONS)
+    fitted = solver.setRegParam(TIE_BREAKING_RIDGE * label_sd).fit(rows)
+    if fitted.summary.totalIterations >= MAX_ITERATIONS:
+        raise ArithmeticError("Least squares has not converged; for many levels, use effects.effects_regression.")
 
     coefficients = iter(fitted.coefficients.toArray().tolist())
     slopes = {name: next(coefficients) for name in fills}
@@ -88,11 +93,11 @@ def linear_regression(train: DataFrame, formula: Formula) -> LinearModel:
     return LinearModel(fitted.intercept, slopes, fills, levels, effects)
 
 
-def _levels(train: DataFrame, formula: Formula) -> dict[str, list[str]]:
+def known_levels(train: DataFrame, formula: Formula) -> dict[str, list[str]]:
     """The known levels of each category, sorted. Each becomes a coefficient, so their number is checked."""
     if not formula.categories:
         return {}
     pairs = stack_columns(train, formula.categories, "string").dropna().distinct().take(MAX_LEVELS + 1)
     if len(pairs) > MAX_LEVELS:
-        raise ValueError(f"The categories have over {MAX_LEVELS:,} levels; collapse the infrequent ones first.")
+        raise ValueError(f"The categories have over {MAX_LEVELS:,} levels; use effects.effects_regression.")
     return {name: sorted(level for column, level in pairs if column == name) for name in formula.categories}
