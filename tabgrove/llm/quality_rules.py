@@ -13,7 +13,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
-from tabgrove.llm.robust_covariance import chi_square_quantile, fit_robust_covariance, with_squared_distance
+from tabgrove.llm.robust_covariance import (
+    chi_square_quantile,
+    fit_robust_covariance,
+    shrink_towards,
+    with_squared_distance,
+)
 from tabgrove.llm.text import SPACED_WORD, bind, count_matches, or_empty, sliding, words_of
 from tabgrove.runtime import pin
 
@@ -45,8 +50,8 @@ class QualityRules:
         min_words, max_repeat_percent: The fixed rules.
         support: The share of a group that its estimate rests on. Up to the rest may be junk.
         tail: The chance that a document of a normally distributed group is rejected.
-        min_group_rows: Groups with fewer documents that pass the fixed rules are held against the estimate of the
-            whole corpus. In a corpus with fewer, only the fixed rules apply.
+        half_weight_rows: A few documents say little about their group, so every estimate is blended with that of the
+            whole corpus. The odds of a group's own grow with the cube of its size, and are even at this size.
     """
 
     by: tuple[str, ...] = ("lang", "source")
@@ -54,7 +59,7 @@ class QualityRules:
     max_repeat_percent: int = 20
     support: float = 0.6
     tail: float = 1e-6
-    min_group_rows: int = 50
+    half_weight_rows: float = 20
 
 
 def text_statistics(text: Column | str) -> Column:
@@ -85,9 +90,9 @@ def text_statistics(text: Column | str) -> Column:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Per row: ``doc_id``, the ``STATISTICS``, ``base_failed``, the robust ``distance`` and whether it is ``kept``.
 
-    The distance is null where the fixed rules have failed or there is no estimate. ``digest`` stands for the text
-    and the group. Null is a group value like any other, null and empty texts fail the fixed rules, and repeated
-    rows each count and get the same verdict. No rows give no rows.
+    The distance is null where the fixed rules have failed. ``digest`` stands for the text and the group. Null is a
+    group value like any other, null and empty texts fail the fixed rules, and repeated rows each count and get the
+    same verdict. A very long text is measured whole, in a few times its size of memory. No rows give no rows.
     """
     measured = pin(
         docs.select(
@@ -103,13 +108,13 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     placed = measured.withColumns({"base_failed": failed, "x": F.when(~failed, vector)})
 
     points = placed.where(~failed).select("x", F.explode(F.array("group", F.lit(_WHOLE_CORPUS))).alias("group"))
-    tasks = frames.tasks_for(measured)
-    fits = fit_robust_covariance(points, len(COORDINATES), rules.support, rules.min_group_rows, tasks)
-    grouped = frames.attach(placed, fits.selectExpr("group", "group AS fitted"), ["group"])
-    grouped = grouped.withColumn("group", F.coalesce("fitted", F.lit(_WHOLE_CORPUS)))
+    fits = fit_robust_covariance(points, len(COORDINATES), rules.support, frames.tasks_for(measured))
+    if corpus := fits.where(F.col("group") == _WHOLE_CORPUS).first():
+        own_weight = 1 / (1 + F.pow(rules.support * rules.half_weight_rows / F.col("wanted"), 3))
+        fits = pin(shrink_towards(fits, corpus, own_weight, len(COORDINATES)))
 
     is_outlier = F.col("squared_distance") > chi_square_quantile(1 - rules.tail, len(COORDINATES))
-    return with_squared_distance(frames.attach(grouped, fits, ["group"]), len(COORDINATES)).select(
+    return with_squared_distance(frames.attach(placed, fits, ["group"]), len(COORDINATES)).select(
         "doc_id",
         *STATISTICS,
         "base_failed",

@@ -12,16 +12,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
 from tabgrove.runtime import pin
 
 SHELLS_PER_DOUBLING = 32
-# The steps end when no group's log determinant falls by more than this.
+# The steps end when no group's log determinant falls this far below its lowest. It is never negative, so they do end.
 SETTLED = 0.05
-MAX_STEPS = 30
 # The interquartile range of the standard normal distribution.
 NORMAL_IQR = 1.349
 
@@ -44,30 +43,41 @@ def chi_square_quantile(share: float, degrees: int) -> float:
     return high
 
 
-def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, min_rows: int, tasks: int) -> DataFrame:
-    """A pinned estimate for each ``group`` that has ``min_rows`` rows, from the ``support`` share of its vectors ``x``.
+def fit_robust_covariance(points: DataFrame, dimensions: int, support: float, tasks: int) -> DataFrame:
+    """A pinned estimate for each ``group``, however small, from the ``support`` share of its vectors ``x``.
 
     The identity matrix is added to every covariance, so that it stays invertible where a coordinate is constant.
-    Scale each coordinate so that 1 is a difference too small to matter. The result has the means ``m0, m1, ...``,
-    the Cholesky factor ``l0_0, l1_0, ...`` and ``log_determinant``. ``points`` is read once per step, and no stage
-    has more than ``tasks`` tasks.
+    Scale each coordinate so that 1 is a difference too small to matter. The result has the number of rows ``wanted``,
+    their means ``m0, m1, ...`` and covariances ``c0_0, c1_0, ...``, the Cholesky factor ``l0_0, l1_0, ...`` and
+    ``log_determinant``. ``points`` is read once per step, and no stage has more than ``tasks`` tasks.
     """
     if not 0.5 <= support < 1:
         raise ValueError("The support must be at least half of the rows, and less than all.")
     points = points.coalesce(tasks)
     tried = points.select("group", "x", F.explode(F.lit(["means", "medians"])).alias("start"))
-    fits = pin(_factored(_starts(points, dimensions, support, min_rows), dimensions).coalesce(tasks))
-    previous = F.lit(math.inf)
-    for _ in range(MAX_STEPS):
-        fitted = frames.attach(tried, fits, _FIT).where("log_determinant IS NOT NULL")
-        measured = with_squared_distance(fitted, dimensions).withColumn("previous", previous)
+    starts = _starts(points, dimensions, support).withColumn("lowest", F.lit(math.inf))
+    fits, lowest, falling = pin(_factored(starts, dimensions).coalesce(tasks)), F.col("lowest"), True
+    while falling:
+        measured = with_squared_distance(frames.attach(tried, fits, _FIT), dimensions).withColumn("lowest", lowest)
         fits = pin(_factored(_concentrate(measured, dimensions, support, tasks), dimensions).coalesce(tasks))
-        if not frames.summarise(fits, F.count_if(F.expr("previous - log_determinant") > SETTLED))[0]:
-            break
-        fits, previous = fits.drop("previous"), F.col("log_determinant")
+        [falling] = frames.summarise(fits, F.count_if(F.expr("lowest - log_determinant") > SETTLED))
+        lowest = F.least("lowest", "log_determinant")
     tightest = F.row_number().over(Window.partitionBy("group").orderBy("log_determinant", "start"))
-    best = fits.withColumn("rank", tightest).where("rank = 1").drop("rank", "start", "wanted", "previous")
-    return pin(best.coalesce(tasks))
+    return pin(fits.withColumn("rank", tightest).where("rank = 1").drop("rank", "start", "lowest").coalesce(tasks))
+
+
+def shrink_towards(fits: DataFrame, prior: Row, own_weight: Column, dimensions: int) -> DataFrame:
+    """Each estimate mixed with a ``prior`` one: the mean and covariance of a blend in which it has ``own_weight``."""
+    gaps = [f"(m{i} - ({prior[f'm{i}']!r}D))" for i in range(dimensions)]
+    blended = fits.withColumn("own", own_weight).selectExpr(
+        "group",
+        *(f"m{i} - (1 - own) * {gap} AS m{i}" for i, gap in enumerate(gaps)),
+        *(
+            f"own * c{i}_{j} + (1 - own) * ({prior[f'c{i}_{j}']!r}D + own * {gaps[i]} * {gaps[j]}) AS c{i}_{j}"
+            for i, j in _triangle(dimensions)
+        ),
+    )
+    return _factored(blended, dimensions)
 
 
 def with_squared_distance(rows: DataFrame, dimensions: int) -> DataFrame:
@@ -84,7 +94,7 @@ def _triangle(dimensions: int) -> list[tuple[int, int]]:
     return [(i, j) for i in range(dimensions) for j in range(i + 1)]
 
 
-def _starts(points: DataFrame, dimensions: int, support: float, min_rows: int) -> DataFrame:
+def _starts(points: DataFrame, dimensions: int, support: float) -> DataFrame:
     """Two first fits per group, with means ``m`` and covariances ``c``: the classical one, and one from quartiles."""
     axes, cells = range(dimensions), _triangle(dimensions)
     summary = points.groupBy("group").agg(
@@ -94,15 +104,11 @@ def _starts(points: DataFrame, dimensions: int, support: float, min_rows: int) -
         *(F.expr(f"percentile_approx(rint(x[{i}]), array(0.25, 0.5, 0.75), 1000) AS q{i}") for i in axes),
     )
     spreads = {(i, i): f"pow((q{i}[2] - q{i}[0]) / {NORMAL_IQR}, 2)" for i in axes}
-    return (
-        summary.where(F.col("rows") >= min_rows)
-        .withColumn("start", F.explode(F.lit(["means", "medians"])))
-        .selectExpr(
-            *_FIT,
-            f"ceil({support}D * rows) AS wanted",
-            *(f"if(start = 'means', m{i}, q{i}[1]) AS m{i}" for i in axes),
-            *(f"if(start = 'means', c{i}_{j}, {spreads.get((i, j), 0)}) AS c{i}_{j}" for i, j in cells),
-        )
+    return summary.withColumn("start", F.explode(F.lit(["means", "medians"]))).selectExpr(
+        *_FIT,
+        f"ceil({support}D * rows) AS wanted",
+        *(f"if(start = 'means', m{i}, q{i}[1]) AS m{i}" for i in axes),
+        *(f"if(start = 'means', c{i}_{j}, {spreads.get((i, j), 0)}) AS c{i}_{j}" for i, j in cells),
     )
 
 
@@ -112,7 +118,7 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float, tasks: in
     shell = F.expr(f"floor({SHELLS_PER_DOUBLING} * log2(1 + squared_distance)) AS shell")
     shells = measured.groupBy(*_FIT, "wanted", shell).agg(
         F.expr("count(*) AS rows"),
-        F.expr("max(previous) AS previous"),
+        F.expr("max(lowest) AS lowest"),
         *(F.expr(f"sum(x[{i}]) AS s{i}") for i in axes),
         *(F.expr(f"sum(x[{i}] * x[{j}]) AS s{i}_{j}") for i, j in cells),
     )
@@ -125,7 +131,7 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float, tasks: in
         .withColumn("weight", F.expr("least(rows, wanted - nearer) / rows / wanted"))
         .groupBy(*_FIT, "wanted")
         .agg(
-            F.expr("max(previous) AS previous"),
+            F.expr("max(lowest) AS lowest"),
             *(F.expr(f"sum(weight * s{i}) AS m{i}") for i in axes),
             *(
                 F.expr(f"{widening}D * (sum(weight * s{i}_{j}) - sum(weight * s{i}) * sum(weight * s{j})) AS c{i}_{j}")
@@ -136,7 +142,7 @@ def _concentrate(measured: DataFrame, dimensions: int, support: float, tasks: in
 
 
 def _factored(fits: DataFrame, dimensions: int) -> DataFrame:
-    """Replace the covariances by the Cholesky factor of their sum with the identity, and its ``log_determinant``."""
+    """Add the Cholesky factor of the sum of the covariances and the identity, and its ``log_determinant``."""
 
     def rest(i: int, j: int) -> str:
         return f"c{i}_{j}" + "".join(f" - l{i}_{k} * l{j}_{k}" for k in range(j))
@@ -145,5 +151,4 @@ def _factored(fits: DataFrame, dimensions: int) -> DataFrame:
         fits = fits.selectExpr("*", f"sqrt(1 + {rest(j, j)}) AS l{j}_{j}")
         fits = fits.selectExpr("*", *(f"({rest(i, j)}) / l{j}_{j} AS l{i}_{j}" for i in range(j + 1, dimensions)))
     logs = " + ".join(f"ln(l{i}_{i})" for i in range(dimensions))
-    covariances = (f"c{i}_{j}" for i, j in _triangle(dimensions))
-    return fits.selectExpr("*", f"2 * ({logs}) AS log_determinant").drop(*covariances)
+    return fits.selectExpr("*", f"2 * ({logs}) AS log_determinant")
