@@ -15,11 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tabgrove.llm import frames
 from tabgrove.llm.batches import PADDING, by_size, byte_windows
 from tabgrove.llm.learning import Training, Weights, collect_sample, minimise, random_weights
 from tabgrove.llm.text import utf8
-from tabgrove.runtime import pin
 
 UNDETERMINED = "und"
 LETTER = r"\p{L}"
@@ -42,7 +40,8 @@ class LanguageIdentifier:
     def predict(self, text: Column | str) -> Column:
         """A struct of the likeliest ``lang`` of each whole text and its probability, ``score``.
 
-        A text that is null or has no letter is ``UNDETERMINED``, with a score of 0.
+        A text that is null or has no letter is ``UNDETERMINED``, with a score of 0. Of equally likely languages the
+        first in code point order is named. A very long text takes a few times its size of memory.
         """
 
         @F.arrow_udf("struct<lang: string, score: double>")
@@ -102,16 +101,13 @@ class LanguageIdentifier:
 def fit_language_identifier(
     docs: DataFrame, training: Training = Training(), filters_per_width: int = FILTERS_PER_WIDTH
 ) -> LanguageIdentifier:
-    """Learn ``lang`` from ``text``, on a bounded sample to which every language may give equally many rows.
+    """Learn ``lang`` from ``text``, on a bounded sample of whose rows and bytes every language has an equal share.
 
-    Rows with a null language or without a letter are not learned from, and repeated rows count once. If none are
-    left, every text is ``UNDETERMINED``.
+    Rows with a null language or without a letter are not learned from, and repeated rows count once; ids may be null
+    or shared. If no rows are left, every text is ``UNDETERMINED``.
     """
     labelled = docs.where("lang IS NOT NULL").selectExpr("doc_id", "text", "string(lang) AS label")
-    counts = pin(labelled.groupBy("label").agg(F.count("*").alias("rows")))
-    quota = training.max_rows / max(frames.row_count(counts), 1)
-    chosen = frames.attach(labelled, counts, ["label"]).where(training.draw() * F.col("rows") < quota)
-    texts, labels = collect_sample(chosen.where(F.col("text").rlike(LETTER)).distinct(), training)
+    texts, labels = collect_sample(labelled.where(F.col("text").rlike(LETTER)), training, by_label=True)
     return train_language_identifier(texts, labels, training, filters_per_width)
 
 
@@ -128,9 +124,11 @@ def train_language_identifier(
     weights["output_bias"] = np.zeros(len(languages), np.float32)
     model = LanguageIdentifier(tuple(languages), weights)
     lengths = np.array([len(text) for text in texts])
+    # A language is shown in proportion to the root of its number of texts, so that a rare one is not drowned out.
+    odds = np.cumsum(np.bincount(targets)[targets] ** -0.5)
 
     def gradients() -> Weights:
-        chosen = random.integers(len(texts), size=training.batch_size)
+        chosen = odds.searchsorted(random.random(training.batch_size) * odds[-1])
         # One window in four is cut short, like a brief text or the end of a long one.
         widths = random.integers(1, 4 * WINDOW_BYTES, len(chosen)).clip(max=WINDOW_BYTES)
         starts = random.integers((lengths[chosen] - widths).clip(min=0), endpoint=True)

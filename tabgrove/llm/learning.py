@@ -11,9 +11,7 @@ from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
 from tabgrove.llm.text import utf8
-
-# No single text may take more than this share of a sample's bytes.
-LARGEST_SHARE = 0.1
+from tabgrove.runtime import pin
 
 Weights = dict[str, np.ndarray]
 
@@ -24,33 +22,45 @@ class Training:
 
     Attributes:
         max_rows, max_bytes: The bounds on the labelled sample, which is held in the application's memory. The sample
-            follows a hash of ``doc_id``, so it does not depend on how the rows are stored.
+            follows a hash of each example, so it does not depend on how the rows are stored.
+        long_text_share: Texts that would take more than this share of the bytes come last, so as not to crowd out
+            the others.
         steps, batch_size, learning_rate: The schedule of the Adam optimiser; the rate falls linearly to zero.
     """
 
     max_rows: int = 10_000
     max_bytes: int = 32 << 20
+    long_text_share: float = 0.1
     steps: int = 1000
     batch_size: int = 64
     learning_rate: float = 0.01
     seed: int = 0
 
-    def draw(self) -> Column:
+    def draw(self, *identity: str) -> Column:
         """A row's place in the order in which rows enter the sample, between 0 and 1."""
-        return frames.uniform(F.lit(self.seed), "doc_id")
+        return frames.uniform(F.lit(self.seed), *identity)
 
 
-def collect_sample(examples: DataFrame, training: Training) -> tuple[list[bytes], list]:
-    """The ``text`` and ``label`` of the first examples in order of their draw, as far as both bounds allow.
+def collect_sample(examples: DataFrame, training: Training, by_label: bool = False) -> tuple[list[bytes], list]:
+    """The whole ``text`` and ``label`` of the first distinct examples in order of their draw, within both bounds.
 
-    One task sorts ``examples``, so thin them out to about ``max_rows`` first.
+    With ``by_label``, every label has an equal share of the bounds to itself. The first example is always taken, even
+    if it alone is over the bytes allowed. Only narrow rows are sorted, and only about twice as many as are wanted.
     """
-    drawn = examples.select(training.draw().alias("draw"), utf8("text").alias("text"), "label")
-    so_far = Window.orderBy("draw", "text", "label").rowsBetween(Window.unboundedPreceding, 0)
-    rows, size = F.count("*").over(so_far), F.sum(F.length("text")).over(so_far)
-    fits = (rows <= training.max_rows) & (size <= training.max_bytes)
-    eligible = drawn.where(F.length("text") <= LARGEST_SHARE * training.max_bytes)
-    sample = eligible.withColumn("fits", fits).where("fits").toArrow()
+    drawn = examples.select(training.draw("doc_id", "text", "label").alias("draw"), utf8("text").alias("text"), "label")
+    stratum = (F.xxhash64("label") if by_label else F.lit(0)).alias("stratum")
+    sized = pin(drawn.select("draw", stratum, F.length("text").alias("size")).distinct())
+    strata = pin(frames.compact(sized).groupBy("stratum").count())
+    if (shares := max(frames.row_count(strata), 1)) > training.max_rows:
+        raise ValueError(f"A sample of {training.max_rows:,} rows cannot hold {shares:,} labels.")
+
+    max_rows, max_bytes = training.max_rows // shares, training.max_bytes // shares
+    likely = sized.join(F.broadcast(strata), "stratum").where(f"draw * count < {2 * max_rows + 50}")
+    excess = F.when(F.col("size") > training.long_text_share * max_bytes, F.col("size")).otherwise(0)
+    so_far = Window.partitionBy("stratum").orderBy(excess, "draw").rowsBetween(Window.unboundedPreceding, 0)
+    rows, size = F.count("*").over(so_far), F.sum("size").over(so_far)
+    chosen = likely.withColumn("fits", (rows == 1) | (rows <= max_rows) & (size <= max_bytes)).where("fits")
+    sample = drawn.join(F.broadcast(chosen), "draw", "left_semi").distinct().toArrow().sort_by("draw")
     return sample["text"].to_pylist(), sample["label"].to_pylist()
 
 

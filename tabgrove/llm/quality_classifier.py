@@ -67,7 +67,10 @@ class QualityClassifier:
     weights: Weights
 
     def score(self, text: Column | str) -> Column:
-        """The probability of label 1 for each whole text. Null is scored as the empty text, a single empty passage."""
+        """The probability of label 1 for each whole text. Null is scored as the empty text, a single empty passage.
+
+        Every passage of a very long text counts, which takes about twenty times its size of memory.
+        """
 
         @F.arrow_udf("double")
         def quality_score(texts: pa.Array) -> pa.Array:
@@ -126,8 +129,8 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame, training: Trainin
     0.5.
     """
     known = labels.where("doc_id IS NOT NULL AND label IN (0, 1)").select("doc_id", "label")
-    chosen = known.orderBy(training.draw(), "label").limit(training.max_rows).distinct()
-    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").distinct()
+    chosen = known.orderBy(training.draw("doc_id"), "label").limit(training.max_rows).distinct()
+    examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return train_quality_classifier(*collect_sample(examples, training), training)
 
 

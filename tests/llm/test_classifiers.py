@@ -1,5 +1,10 @@
 """The two networks: gradients against finite differences, held-out accuracy, and odd rows."""
 
+import re
+from collections import Counter
+from dataclasses import replace
+from itertools import batched, pairwise
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -94,3 +99,57 @@ def test_the_sample_keeps_both_bounds_however_the_rows_are_stored(spark):
     by_rows, _ = collect_sample(examples, Training(max_rows=40))
     by_bytes, _ = collect_sample(examples.repartition(3), Training(max_bytes=255))
     assert len(by_rows) == 40 and by_bytes == by_rows[:25]
+
+
+def test_a_rare_language_is_learned_among_many_long_texts_without_ids(spark):
+    english = spark.range(20_000).select(F.concat(F.lit(prose(0, 300)), "id").alias("text"), F.lit("en").alias("lang"))
+    others = [*((prose(i, 300, "el"), "el") for i in range(10)), (prose(0, 40_000, "de"), "de")]
+    docs = english.union(frame(spark, "text string, lang string", others)).withColumn("doc_id", F.lit(None).cast("int"))
+    model = fit_language_identifier(docs, Training(max_bytes=600_000, steps=200))
+    unseen = documents(spark, [(0, prose(99, 30, lang), lang) for lang in SYLLABLES])
+    assert all(best.lang == lang for lang, best in unseen.select("lang", model.predict("text")).collect())
+
+
+def test_long_texts_enter_the_sample_last_and_too_many_labels_are_refused(spark):
+    examples = frame(spark, "doc_id int, text string, label int", [(1, "x" * n, n) for n in (1, 2, 3, 3, 50, 60)])
+    assert sorted(collect_sample(examples, Training(max_bytes=100))[1]) == [1, 2, 3, 50]
+    with pytest.raises(ValueError, match="5 labels"):
+        collect_sample(examples, Training(max_rows=4), by_label=True)
+
+
+def test_language_scores_equal_a_convolution_written_out_and_ties_go_to_the_first(spark):
+    model = train_language_identifier([prose(1, 50, lang).encode() for lang in SYLLABLES], list(SYLLABLES), BRIEF)
+    text, w, expected = f"{prose(2, 12)} {prose(2, 9, 'el')}", model.weights, np.zeros(3)
+    for piece in batched(text.encode(), 64):
+        window, pooled = bytes(piece).ljust(64, b"\xff"), []
+        for width in (2, 3, 4):
+            grams = (window[at : at + width] for at in range(65 - width))
+            pooled += list(np.max([sum(w[f"filters{width}"][cell] for cell in enumerate(gram)) for gram in grams], 0))
+        odds = np.exp(np.maximum(pooled, 0) @ w["output"] + w["output_bias"])
+        expected += odds / odds.sum() * len(piece) / len(text.encode())
+    undecided = replace(model, weights={name: 0 * value for name, value in w.items()})
+    found, tied = documents(spark, [(1, text)]).select(model.predict("text"), undecided.predict("text")).first()
+    assert found == (model.languages[expected.argmax()], pytest.approx(expected.max(), abs=1e-5))
+    assert tied == ("de", pytest.approx(1 / 3))
+
+
+def test_quality_scores_equal_gated_attention_written_out(spark):
+    def kind(byte):
+        patterns = b"[a-z] [A-Z] [0-9] [\\x20\t] [\n\r] [.,;:'\"()-] [!?] [\x80-\xfe] \xff".split(b" ")
+        return next((n for n, pattern in enumerate(patterns, start=1) if re.match(pattern, bytes([byte]))), 0)
+
+    def encoded(piece):
+        padded = bytes(piece).ljust(512, b"\xff")
+        pairs = Counter(10 * a + b for a, b in pairwise(map(kind, padded)) if a < 9)
+        repeats = len(piece) + 1 - len({padded[at : at + 4] for at in range(509)})
+        counts = np.array([*map(piece.count, range(255)), *(pairs[pair] for pair in range(100)), repeats])
+        features = [*np.sqrt(counts / len(piece)), len(piece) / 512, np.log1p(len(piece)) / np.log1p(512)]
+        return np.tanh((features - model.centre) @ w["encoder"] + w["encoder_bias"])
+
+    model = train_quality_classifier([prose(1, 300).encode(), spoilt(2, 100, 50).encode()], [1, 0], Training(steps=8))
+    text, w = f"{spoilt(3, 150, 80)} É 42!", model.weights
+    hidden = list(map(encoded, batched(text.encode(), 512)))
+    odds = [np.exp(w["attention"] @ (np.tanh(h @ w["signal"]) / (1 + np.exp(-h @ w["gate"])))) for h in hidden]
+    logit = np.average(hidden, axis=0, weights=odds) @ w["output"] + w["output_bias"][0]
+    [score] = documents(spark, [(1, text)]).select(model.score("text")).first()
+    assert score == pytest.approx(1 / (1 + np.exp(-logit)), abs=1e-5) and abs(score - 0.5) > 0.01
