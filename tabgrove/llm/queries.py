@@ -20,6 +20,8 @@ from tabgrove.llm.text import count_words, utf8
 from tabgrove.llm.token_alignment import score_alignments
 from tabgrove.llm.url_filter import ALLOW, BLOCK, judge_urls, rule_table
 from tabgrove.llm.vocabularies import TokenizerPair
+from tabgrove.llm.warc import scan_warc
+from tabgrove.llm.warc_derivatives import build_derivatives
 
 URL_RULES = (
     (ALLOW, "com/"),
@@ -89,6 +91,11 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def archive_derivatives(spark: SparkSession, path: str) -> DataFrame:
+    """The metadata and plain-text records of all WARC files at a path, with a ``status`` by which to count losses."""
+    return build_derivatives(scan_warc(spark, path))
+
+
 def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each document repeats earlier text, and a hash of what is left."""
     return remove_repeats(read_documents(spark, data_dir)).selectExpr(

@@ -6,15 +6,17 @@ A record is its ``header``, the text of its version line and named fields, and i
 from __future__ import annotations
 
 import base64
-import gzip
 import hashlib
 import io
 import re
+import zlib
 from collections.abc import Iterable, Iterator, Sequence
+from typing import BinaryIO, NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tabgrove.llm.batches import by_size
 
@@ -22,6 +24,8 @@ VERSION = "WARC/1.1"
 BLANK_LINE = "\r\n\r\n"
 GZIP_MAGIC = b"\x1f\x8b"
 BYTES_AT_ONCE = 4 << 20
+_INFLATED_AT_ONCE = 1 << 16
+_SCANNED = {"file": "string", "offset": "int64", "header": "string", "block": "binary", "damage": "string"}
 
 _FIELD = re.compile(r"^([^:\s]+)[ \t]*:[ \t]*(.*)", re.MULTILINE)
 _FOLD = re.compile(r"\r?\n[ \t]+")
@@ -58,33 +62,55 @@ def digest_holds(labelled: str | None, data: bytes) -> bool | None:
     return value == actual.hex() or value.rstrip("=") == base64.b32encode(actual).decode().lower().rstrip("=")
 
 
-def split_records(content: bytes) -> Iterator[tuple[str, bytes]]:
-    """The header and block of each record of a file, be it plain, gzipped as a whole or gzipped by record."""
-    stream = gzip.open(io.BytesIO(content)) if content.startswith(GZIP_MAGIC) else io.BytesIO(content)
-    for line in stream:
-        if not line.strip():
-            continue
-        lines = [line]
-        while (line := stream.readline()).strip():
-            lines.append(line)
-        header = b"".join(lines).decode(errors="replace").rstrip("\r\n")
-        length = by_name(parse_fields(header)).get("content-length", "")
-        is_record = header.startswith("WARC/") and length.isdecimal()
-        if not is_record or len(block := stream.read(int(length))) < int(length):
-            raise ValueError(f"A WARC record is malformed or cut short: {header[:200]!r}")
-        yield header, block
+class Scanned(NamedTuple):
+    """A record, or the ``damage`` in its place. The offset is where it begins in the file, or its gzip member does."""
 
+    offset: int
+    header: str | None
+    block: bytes | None
+    damage: str | None = None
 
-def read_warc(spark: SparkSession, path: str) -> DataFrame:
-    """The records of the WARC files at a path. A task holds one file at a time, and a damaged file fails the job."""
 
-    def records(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = (record for batch in files for content in batch["content"] for record in split_records(content.as_py()))
-        for some in by_size(found, BYTES_AT_ONCE, lambda record: sum(map(len, record))):
-            yield pa.record_batch([pa.array(column) for column in zip(*some)], ["header", "block"])
+def scan_records(content: bytes) -> Iterator[Scanned]:
+    """The records of a file, be it plain, gzipped as a whole or gzipped by record.
+
+    After damage, the scan goes on at the next version line, or if the compressed data is broken, at the next member.
+    """
+    source = _Members(content) if content.startswith(GZIP_MAGIC) else None
+    stream, is_lost = io.BufferedReader(source, _INFLATED_AT_ONCE) if source else io.BytesIO(content), False
+    while True:
+        try:
+            if not (line := stream.readline()):
+                return
+            offset = source.member if source else stream.tell() - len(line)
+            if line.startswith(b"WARC/") or line.strip() and not is_lost:
+                record = _record(offset, line, stream)
+                is_lost = bool(record.damage)
+                yield record
+        except zlib.error as error:
+            yield Scanned(source.member, None, None, f"The compressed data is broken: {error}")
+            is_lost = True
+            source.skip_member()
+
+
+def scan_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The ``Scanned`` rows of the WARC files at a path, each with its ``file``. A task holds one file at a time."""
+
+    def records(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files = ((name.as_py(), content.as_py()) for batch in partition for name, content in zip(*batch.columns))
+        found = ((name, *record) for name, content in files for record in scan_records(content))
+        for some in by_size(found, BYTES_AT_ONCE, lambda row: sum(len(value or "") for value in row[2:])):
+            yield pa.record_batch(list(zip(*some)), pa.schema(_SCANNED))
+
+    files = spark.read.format("binaryFile").load(path).select("path", "content")
+    return files.mapInArrow(records, from_arrow_schema(pa.schema(_SCANNED)))
 
-    files = spark.read.format("binaryFile").load(path).select("content")
-    return files.mapInArrow(records, "header string, block binary")
+
+def read_warc(spark: SparkSession, path: str) -> DataFrame:
+    """The ``header`` and ``block`` of every record at a path. Unlike with ``scan_warc``, damage fails the job."""
+    failure = F.raise_error(F.format_string("%s, offset %d: %s", "file", "offset", "damage"))
+    header = F.when(F.isnull("damage"), F.col("header")).otherwise(failure).alias("header")
+    return scan_warc(spark, path).select(header, "block")
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", records_per_file: int = 10_000) -> None:
@@ -96,3 +122,53 @@ def write_warc(records: DataFrame, path: str, compression: str = "gzip", records
     record = F.concat("header", F.lit(BLANK_LINE), F.coalesce(F.col("block").cast("string"), F.lit("")))
     writer = records.where("header IS NOT NULL").select(record).write.option("maxRecordsPerFile", records_per_file)
     writer.text(path, compression=compression, lineSep=BLANK_LINE)
+
+
+def _record(offset: int, first_line: bytes, stream: BinaryIO) -> Scanned:
+    if not first_line.startswith(b"WARC/"):
+        return Scanned(offset, None, None, f"No record begins here: {first_line[:80]!r}")
+    lines = [first_line]
+    while (line := stream.readline()).strip():
+        lines.append(line)
+    header = b"".join(lines).decode(errors="replace").rstrip("\r\n")
+    length = by_name(parse_fields(header)).get("content-length", "")
+    if not re.fullmatch("[0-9]{1,10}", length) or int(length) >= 2**31:
+        return Scanned(offset, header, None, "The record states no usable length.")
+    block = stream.read(int(length))
+    if len(block) < int(length) or stream.readline().strip():
+        return Scanned(offset, header, None, "The record is cut short, or not of its stated length.")
+    return Scanned(offset, header, block)
+
+
+class _Members(io.RawIOBase):
+    """The inflated bytes of consecutive gzip members. ``member`` is the offset of the one that is being read."""
+
+    def __init__(self, content: bytes) -> None:
+        self._content = content
+        self._start(0)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer: memoryview) -> int:
+        while self.member < len(self._content):
+            if self._inflater.eof:
+                self._start(self._position - len(self._inflater.unused_data))
+                continue
+            if not (compressed := self._inflater.unconsumed_tail):
+                compressed = self._content[self._position : self._position + _INFLATED_AT_ONCE]
+                self._position += len(compressed)
+            if inflated := self._inflater.decompress(compressed, len(buffer)):
+                buffer[: len(inflated)] = inflated
+                return len(inflated)
+            if not (compressed or self._inflater.eof):
+                raise zlib.error("the file is cut short")
+        return 0
+
+    def skip_member(self) -> None:
+        """Give up on the current member."""
+        following = self._content.find(GZIP_MAGIC + bytes([zlib.DEFLATED]), self.member + 1)
+        self._start(following if following >= 0 else len(self._content))
+
+    def _start(self, offset: int) -> None:
+        self.member, self._position, self._inflater = offset, offset, zlib.decompressobj(zlib.MAX_WBITS | 16)

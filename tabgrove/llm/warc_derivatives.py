@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 
 from tabgrove.llm.batches import by_size
 from tabgrove.llm.warc import BYTES_AT_ONCE, by_name, digest_holds, format_header, labelled_digest, parse_fields
-from tabgrove.llm.web_content import parse_response, payload_of, read_page
+from tabgrove.llm.web_content import MAX_TEXT_CHARS, Unreadable, parse_response, payload_of, read_page
 
 # The date of records that derive from a response without one.
 UNKNOWN_DATE = "1970-01-01T00:00:00Z"
@@ -33,6 +33,7 @@ class Derivative(NamedTuple):
     block_digest: str
     source_digest: str
     source_intact: bool | None
+    status: str
     header: str
     block: bytes
 
@@ -40,11 +41,16 @@ class Derivative(NamedTuple):
 _TYPES = dict.fromkeys(Derivative._fields, "string") | {"source_intact": "boolean", "block": "binary"}
 
 
-def build_derivatives(records: DataFrame) -> DataFrame:
+def build_derivatives(records: DataFrame, max_text_chars: int = MAX_TEXT_CHARS) -> DataFrame:
     """A ``metadata`` record for every response among ``records``, and a ``conversion`` record if it holds text.
 
     The columns are those of ``Derivative``. ``source_digest`` is the payload digest that the response states, or
     else a computed one. ``source_intact`` tells whether its stated digests hold, and is null if it states none.
+    ``status`` is ``converted``, or else says why there is no conversion, as ``web_content.Unreadable`` does. A page of
+    any size converts as long as its text, and the markup of any one line of it, stay within ``max_text_chars``.
+
+    Where ``warc.scan_warc`` has found damage, a metadata record with the status ``damaged_record`` quarantines it,
+    giving its file, offset and kind.
 
     Records of other types and rows without a header give nothing. A null block is an empty one, and an empty page
     converts to an empty text. Identifiers follow from the response, so reruns agree and repeated rows give repeated
@@ -52,25 +58,33 @@ def build_derivatives(records: DataFrame) -> DataFrame:
     """
 
     def convert(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sources = (record for batch in partition for record in zip(*batch.columns))
-        derived = (row for header, block in sources for row in derive(header.as_py() or "", block.as_py() or b""))
+        sources = (record for batch in partition for record in batch.to_pylist())
+        derived = (row for record in sources for row in derive(**record, max_text_chars=max_text_chars))
         schema = pa.schema({name: pa.type_for_alias(kind) for name, kind in _TYPES.items()})
         for rows in by_size(derived, BYTES_AT_ONCE, lambda row: len(row.header) + len(row.block)):
             yield pa.record_batch(list(zip(*rows)), schema)
 
-    return records.select("header", "block").mapInArrow(convert, ", ".join(map(" ".join, _TYPES.items())))
+    is_scanned = {"file", "offset", "damage"} <= set(records.columns)
+    damage = "nvl2(damage, struct(file, offset, damage AS kind), NULL)" if is_scanned else "string(NULL)"
+    sources = records.selectExpr("nvl(header, '') AS header", "nvl(block, X'') AS block", f"{damage} AS damage")
+    return sources.mapInArrow(convert, ", ".join(map(" ".join, _TYPES.items())))
 
 
-def derive(header: str, block: bytes) -> list[Derivative]:
+def derive(
+    header: str, block: bytes, damage: dict | None = None, max_text_chars: int = MAX_TEXT_CHARS
+) -> list[Derivative]:
     """The records that derive from one record."""
     fields = parse_fields(header)
     source = by_name(fields)
-    if source.get("warc-type", "").lower() != "response":
+    if source.get("warc-type", "").lower() != "response" and not damage:
         return []
     response = parse_response(block)
-    payload, page = payload_of(response), read_page(response)
+    try:
+        page, status = (None, "damaged_record") if damage else (read_page(response, max_text_chars), "converted")
+    except Unreadable as reason:
+        page, status = None, str(reason)
 
-    stated = source.get("warc-payload-digest")
+    payload, stated = payload_of(response), source.get("warc-payload-digest")
     # Crawlers disagree on whether the payload of a chunked response includes the framing.
     payload_holds = digest_holds(stated, payload) or digest_holds(stated, response.body)
     checks = {digest_holds(source.get("warc-block-digest"), block), payload_holds} - {None}
@@ -78,7 +92,7 @@ def derive(header: str, block: bytes) -> list[Derivative]:
     refers_to, target, date = (source.get(name) for name in ("warc-record-id", "warc-target-uri", "warc-date"))
 
     def record(warc_type: str, content: bytes, companion: Derivative | None = None) -> Derivative:
-        record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{warc_type} {source_digest} {header}').urn}>"
+        record_id = f"<{uuid.uuid5(uuid.NAMESPACE_URL, f'{warc_type} {source_digest} {damage or header}').urn}>"
         digest = labelled_digest(content)
         own = (
             ("WARC-Type", warc_type),
@@ -91,11 +105,13 @@ def derive(header: str, block: bytes) -> list[Derivative]:
             ("Content-Type", CONTENT_TYPES[warc_type]),
             ("Content-Length", str(len(content))),
         )
-        summary = record_id, warc_type, refers_to, target, digest, source_digest, intact
+        summary = record_id, warc_type, refers_to, target, digest, source_digest, intact, status
         return Derivative(*summary, format_header(own), content)
 
     conversion = page and record("conversion", page.text.encode(errors="replace"))
     metadata = {
+        "status": status,
+        "damage": damage,
         "warc_headers": fields,
         "http_status": response.status_line,
         "http_headers": response.fields,

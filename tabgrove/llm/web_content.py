@@ -1,16 +1,22 @@
-"""From the bytes of an HTTP response to the text, title and links of its page. Nothing here fails on bad input."""
+"""From the bytes of an HTTP response to the text, title and links of its page."""
 
 from __future__ import annotations
 
+import codecs
 import html
 import re
 import zlib
+from collections import deque
+from collections.abc import Iterable, Iterator
+from itertools import chain
 from typing import NamedTuple
 
-from tabgrove.llm.warc import Fields, by_name, parse_fields
+from tabgrove.llm.warc import GZIP_MAGIC, Fields, by_name, parse_fields
 
-# A body that inflates to more than this is reported as undecodable, like a damaged one.
-MAX_INFLATED_BYTES = 256 << 20
+# A page of any size is inflated, decoded and parsed this many bytes at a time.
+PIECE_BYTES = 8 << 20
+# A converted text is one value of a row, and Spark holds none above 2 GB.
+MAX_TEXT_CHARS = 400_000_000
 
 # Elements that begin a new line of text, and elements whose content is not text at all.
 LINE_ELEMENTS = frozenset(
@@ -22,15 +28,21 @@ HIDDEN_ELEMENTS = ("script", "style", "noscript", "template")
 _HEADER_END = re.compile(rb"\r?\n\r?\n|\Z")
 _CHUNK_SIZE = re.compile(rb"\s*([0-9a-fA-F]{1,15})(?:;[^\n]*)?[ \r]*\n")
 _CHARSET = re.compile(r"""charset\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_DECLARED = re.compile(rb"""<(?:meta\s[^<>]*?charset|\?xml\s[^<>]*?encoding)\s*=\s*["']?([\w.:-]+)""", re.IGNORECASE)
+_BYTE_ORDER_MARKS = {codecs.BOM_UTF8: "utf-8", codecs.BOM_UTF16_LE: "utf-16-le", codecs.BOM_UTF16_BE: "utf-16-be"}
+_XHTML = re.compile(r"\s*+(?:<\?xml|<!doctype[^>]*?xhtml|(?:<![^>]*+>\s*+)*+<html[^>]*?xmlns)", re.IGNORECASE)
 _LINK = re.compile(r"""(?<![\w-])href\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 # Markup that is never closed runs to the end, as in a browser. That also keeps the scan linear.
-_MARKUP = re.compile(
-    rf"""<(?:!--.*?(?:-->|\Z)
-           |({"|".join(HIDDEN_ELEMENTS)})(?![^\s/>]).*?(?:</\1[^>]*+>?|\Z)
-           |(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
-           |[!?/][^>]*+>?)""",
-    re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
-)
+_MARKUP = rf"""<(?:!--.*?(?:-->|\Z)
+                  |({"|".join(HIDDEN_ELEMENTS)})(?![^\s/>])%s.*?(?:</\1[^>]*+>?|\Z)
+                  |(/?[a-z][^\s/>]*+)((?:[^>=]++|=\s*+"[^"]*+"?|=\s*+'[^']*+'?|=)*+)>?
+                  |[!?/][^>]*+>?)"""
+# In XHTML, but not in HTML, an element that closes itself hides nothing.
+_HTML_MARKUP, _XHTML_MARKUP = (re.compile("(?aisx)" + _MARKUP % guard) for guard in ("", "(?![^<>]*/>)"))
+
+
+class Unreadable(Exception):
+    """Why a response has no text: not_text, unsupported_encoding, damaged_encoding or too_large."""
 
 
 class Response(NamedTuple):
@@ -66,28 +78,36 @@ def payload_of(response: Response) -> bytes:
     return b"".join(chunks) if chunks else body
 
 
-def read_page(response: Response) -> Page | None:
-    """The page in a response, or None if it is neither HTML nor plain text or cannot be decompressed."""
+def read_page(response: Response, max_text_chars: int = MAX_TEXT_CHARS) -> Page:
+    """The HTML or plain-text page in a response; raises ``Unreadable`` if there is none."""
     fields = by_name(response.fields)
-    content_type = fields.get("content-type", "text/html").lower()
-    is_html = "html" in content_type.partition(";")[0]
-    if not (is_html or content_type.startswith("text/plain")):
-        return None
-    content = _inflated(payload_of(response), fields.get("content-encoding", "").lower())
-    if content is None:
-        return None
-    declared = _CHARSET.search(content_type) or is_html and _CHARSET.search(content[:1024].decode("latin-1"))
-    try:
-        text = content.decode(declared[1] if declared else "utf-8", errors="replace")
-    except (LookupError, UnicodeError):
-        text = content.decode(errors="replace")
-    text = text.removeprefix("\N{BYTE ORDER MARK}")
-    return parse_html(text) if is_html else Page(None, [], text)
-
-
-def parse_html(markup: str) -> Page:
+    media_type, _, parameters = fields.get("content-type", "text/html").lower().partition(";")
+    is_html = "html" in media_type
+    if not (is_html or media_type.startswith("text/plain")):
+        raise Unreadable("not_text")
+    pieces = _inflated(payload_of(response), fields.get("content-encoding", "").lower())
+    head = next(pieces, b"")
+    texts = codecs.iterdecode(chain([head], pieces), _charset(head, parameters, is_html), errors="replace")
+    first = next(texts, "").removeprefix("\N{BYTE ORDER MARK}")
+    if is_html:
+        is_xhtml = "xhtml" in media_type or bool(_XHTML.match(first))
+        parts = (parse_html(markup, is_xhtml) for markup in _between_tags(first, texts, is_xhtml, max_text_chars))
+    else:
+        parts = (Page(None, [], text) for text in chain([first], texts))
+
+    title, links, kept, size = None, [], [], 0
+    for part in parts:
+        if (size := size + len(part.text) + sum(map(len, part.links))) > max_text_chars:
+            raise Unreadable("too_large")
+        title = part.title if title is None else title
+        links += part.links
+        kept.append(part.text)
+    return Page(title, links, ("\n" if is_html else "").join(filter(None, kept)))
+
+
+def parse_html(markup: str, is_xhtml: bool = False) -> Page:
     """The first title, the link targets and the visible text, with a line for each block and entities resolved."""
-    first, *rest = _MARKUP.split(markup)
+    first, *rest = (_XHTML_MARKUP if is_xhtml else _HTML_MARKUP).split(markup)
     title, links, lines = None, [], [[first]]
     for tag, attributes, after in zip(rest[1::4], rest[2::4], rest[3::4], strict=True):
         name = (tag or "").lower()
@@ -110,16 +130,57 @@ def _plain(text: str) -> str:
     return " ".join(text.split())
 
 
-def _inflated(payload: bytes, encoding: str) -> bytes | None:
+def _between_tags(markup: str, more: Iterable[str], is_xhtml: bool, max_chars: int) -> Iterator[str]:
+    """Markup cut again so that every piece begins a line of text, and can be parsed without the others."""
+    for piece in more:
+        tags = (_XHTML_MARKUP if is_xhtml else _HTML_MARKUP).finditer(markup)
+        starts = (tag.start() for tag in tags if tag[0][-1] == ">" and (tag[2] or "").lower() in LINE_ELEMENTS)
+        for cut in deque(starts, maxlen=1):
+            yield markup[:cut]
+            markup = markup[cut:]
+        if len(markup := markup + piece) > max_chars:
+            raise Unreadable("too_large")
+    yield markup
+
+
+def _charset(head: bytes, parameters: str, is_html: bool) -> str:
+    """By a byte order mark, else by the HTTP header, else as the page declares it. The default is UTF-8."""
+    for mark, name in _BYTE_ORDER_MARKS.items():
+        if head.startswith(mark):
+            return name
+    if stated := _CHARSET.search(parameters):
+        name = _text_codec(stated[1])
+        return f"{name}-le" if name in ("utf-16", "utf-32") else name
+    declared = is_html and _DECLARED.search(head)
+    name = _text_codec(declared[1].decode()) if declared else "utf-8"
+    # A declaration that could be read byte by byte cannot be in a wider encoding.
+    return "utf-8" if name.startswith(("utf-16", "utf-32")) else name
+
+
+def _text_codec(name: str) -> str:
+    try:
+        b"\xff".decode(name, errors="replace")
+    except (LookupError, UnicodeError):
+        return "utf-8"
+    return codecs.lookup(name).name
+
+
+def _inflated(payload: bytes, encoding: str) -> Iterator[bytes]:
     if encoding in ("", "identity"):
-        return payload
+        yield from (payload[start : start + PIECE_BYTES] for start in range(0, len(payload), PIECE_BYTES))
+        return
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        raise Unreadable("unsupported_encoding")
     # With a gzip or zlib wrapper, or as some servers send "deflate", without any.
-    for window_bits in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if encoding in ("gzip", "x-gzip", "deflate") else ():
-        inflater = zlib.decompressobj(window_bits)
-        try:
-            content = inflater.decompress(payload, MAX_INFLATED_BYTES)
-        except zlib.error:
-            continue
-        if inflater.eof:
-            return content
-    return None
+    is_wrapped = payload.startswith(GZIP_MAGIC) or int.from_bytes(payload[:2]) % 31 == 0
+    while payload:
+        inflater = zlib.decompressobj(zlib.MAX_WBITS | 32 if is_wrapped else -zlib.MAX_WBITS)
+        while not inflater.eof:
+            try:
+                piece, payload = inflater.decompress(payload, PIECE_BYTES), inflater.unconsumed_tail
+            except zlib.error as error:
+                raise Unreadable("damaged_encoding") from error
+            if not (piece or inflater.eof):
+                raise Unreadable("damaged_encoding")
+            yield piece
+        payload = inflater.unused_data if inflater.unused_data.startswith(GZIP_MAGIC) else b""
