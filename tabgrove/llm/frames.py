@@ -22,6 +22,12 @@ def digest(*columns: Column | str) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def row_digest(df: DataFrame) -> Column:
+    """The ``digest`` of all columns. Those that Spark does not hash, such as maps, enter it as JSON."""
+    columns = ((F.col(f"`{name}`"), "map<" in kind or "variant" in kind) for name, kind in df.dtypes)
+    return digest(*(F.to_json(F.struct(column)) if as_json else column for column, as_json in columns))
+
+
 def uniform(*values: Column | str) -> Column:
     """A number strictly between 0 and 1 that looks random but depends only on the values."""
     return (F.shiftrightunsigned(F.xxhash64(*values), 12) + 0.5) / 2.0**52

@@ -73,48 +73,63 @@ def plan_mixture(docs: DataFrame, size: Column, quality: Column, mixture: Mixtur
 
     Documents are taken whole, so each value of ``source`` misses its target by at most half of one. A null source
     is a source, a null or negative size is 0, and a quality that is missing or not positive is ``LEAST_QUALITY``.
-    Repeated rows are taken one after the other. No rows give no rows. All columns of ``docs`` pass through one
-    shuffle, so select the needed ones first.
+    Equal keys go by a hash of the whole row, and repeated rows are taken one after the other. No rows give no rows.
+    All columns of ``docs`` are stored and shuffled once, so select the needed ones first.
     """
-    rows = pin(
-        frames.packed(
-            docs,
-            source=F.col("source").cast("string"),
-            source_key=frames.digest("source"),
-            size=F.greatest(size.cast("long"), F.lit(0)),
-            quality=F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY)),
-            doc_id=F.col("doc_id"),
-        )
-    )
-    sources = pin(
-        rows.groupBy("source_key", "source").agg(
-            F.expr("sum(size) AS source_size"), F.expr("count(*) AS rows"), F.expr("avg(quality) AS mean_quality")
-        )
-    )
-    budgets = _budgets(pin(mixture.weighting(frames.compact(sources))), mixture.budget_share, mixture.max_epochs)
-
-    draw = frames.uniform(F.lit(mixture.seed), "doc_id", "size", "quality")
-    keyed = (
-        frames.attach(rows, budgets, ["source_key"])
-        .withColumn("key", -F.log(draw) / F.col("quality"))
-        .withColumn("block", F.expr("floor(-expm1(-key * mean_quality) * blocks)"))
-    )
-    summed = frames.with_total_before(keyed, ["source_key"], "block", ["key", "doc_id"], F.col("size"))
-    copies = F.expr("epochs + int(before + size / 2 < remainder)")
+    plan = _plan(_keyed(docs, size, quality, mixture.seed), mixture)
     results = {name: F.col(name) for name in ("size", "source_size", "target")}
-    return frames.unpacked(summed, results | {"copies": copies})
+    return frames.unpacked(plan, results | {"copies": F.expr("epochs + int(is_drawn)")})
 
 
 def mix_documents(docs: DataFrame, size: Column, quality: Column, mixture: Mixture) -> DataFrame:
-    """The mix itself: every row of ``docs``, unchanged, as often as ``plan_mixture`` takes it."""
-    measured = frames.packed(docs, doc_id=F.col("doc_id"), source=F.col("source"), size=size, quality=quality)
-    plan = plan_mixture(measured, F.col("size"), F.col("quality"), mixture)
-    return frames.unpacked(frames.repeated(plan, "copies"), {})
+    """The mix itself: every row of ``docs``, unchanged, as often as ``plan_mixture`` takes it.
+
+    The plan is made on narrow rows and comes down to the key at which each source stops. A second scan compares every
+    row with that, so texts of any length are neither stored nor shuffled. ``size`` and ``quality`` must be repeatable.
+    """
+    keyed, place = _keyed(docs, size, quality, mixture.seed), F.struct("key", "tie")
+    equal_rows = _plan(keyed.drop(frames.ROW), mixture).groupBy("source_key", "epochs", place.alias("place"))
+    stop = F.expr("min(struct(place, drawn)) FILTER (WHERE drawn < rows) AS stop")
+    counted = equal_rows.agg(F.expr("count(*) AS rows"), F.expr("count_if(is_drawn) AS drawn"))
+    stops = pin(counted.groupBy("source_key", "epochs").agg(stop))
+
+    rows = frames.attach(keyed, stops, ["source_key"])
+    is_drawn = F.isnull("stop") | (place < F.col("stop.place"))
+    taken = rows.select(frames.ROW, (F.col("epochs") + is_drawn.cast("int")).alias("copies"))
+    if frames.summarise(stops, F.max("stop.drawn"))[0]:
+        # A source stops among equal rows. One of them stands for those that were still drawn.
+        at_stop = rows.where((F.col("stop.drawn") > 0) & (place == F.col("stop.place"))).groupBy("source_key")
+        taken = taken.union(at_stop.agg(F.first(frames.ROW), F.first("stop.drawn")).drop("source_key"))
+    return frames.unpacked(frames.repeated(taken, "copies"), {})
+
+
+def _keyed(docs: DataFrame, size: Column, quality: Column, seed: int) -> DataFrame:
+    rows = frames.packed(
+        docs,
+        source=F.col("source").cast("string"),
+        source_key=frames.digest("source"),
+        size=F.greatest(size.cast("long"), F.lit(0)),
+        quality=F.greatest(F.nanvl(quality.cast("double"), F.lit(0.0)), F.lit(LEAST_QUALITY)),
+        doc_id=F.col("doc_id"),
+        tie=frames.row_digest(docs),
+    )
+    draw = frames.uniform(F.lit(seed), "doc_id", "size", "quality")
+    return rows.withColumn("key", -F.log(draw) / F.col("quality")).drop("doc_id", "quality")
+
+
+def _plan(keyed: DataFrame, mixture: Mixture) -> DataFrame:
+    """Add the budget of each row's source, and whether the row ``is_drawn`` beyond the complete epochs."""
+    rows, order = pin(keyed.withColumn("copy", F.monotonically_increasing_id())), ["key", "tie", "copy"]
+    sources = pin(rows.groupBy("source_key", "source").agg(F.expr("sum(size) AS source_size")))
+    budgets = _budgets(pin(mixture.weighting(frames.compact(sources))), mixture.budget_share, mixture.max_epochs)
+    blocked = with_range_blocks(rows, ["source_key", *order])
+    summed = frames.with_total_before(blocked, ["source_key"], BLOCK, order, F.col("size"))
+    return frames.attach(summed, budgets, ["source_key"]).selectExpr("*", "before + size / 2 < remainder AS is_drawn")
 
 
 def _budgets(sources: DataFrame, budget_share: float, max_epochs: float) -> DataFrame:
-    """Per source: its target, as complete epochs and a remainder, and the number of blocks to sort it in."""
-    all_sizes, all_rows = frames.summarise(sources, F.expr("nvl(sum(source_size), 0)"), F.expr("nvl(sum(rows), 1)"))
+    """Per source: its target, also as complete epochs and a remainder."""
+    [all_sizes] = frames.summarise(sources, F.expr("nvl(sum(source_size), 0)"))
     weight, ceiling = F.greatest("weight", F.lit(0.0)), F.col("source_size") * float(max_epochs)
 
     # Sources that are full at one rate per weight leave more to the others. The rate settles when no more fill up.
@@ -129,11 +144,9 @@ def _budgets(sources: DataFrame, budget_share: float, max_epochs: float) -> Data
             break
         rate, open_sources = max(rate, (budget_share * all_sizes - (given or 0)) / open_weight), still_open
 
-    blocks_per_row = frames.BLOCKS_PER_PARTITION * frames.shuffle_partitions(sources) / all_rows
     return pin(
         sources.withColumn("target", F.least(weight * rate, ceiling))
         .withColumn("epochs", F.expr("int(target / greatest(source_size, 1))"))
         .withColumn("remainder", F.expr("target - epochs * source_size"))
-        .withColumn("blocks", F.ceil(F.col("rows") * blocks_per_row))
-        .drop("source", "rows", "weight")
+        .drop("source", "weight")
     )

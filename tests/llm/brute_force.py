@@ -1,6 +1,7 @@
 """Slow and obvious versions of the corpus operators."""
 
 import re
+import struct
 from collections import Counter
 
 import xxhash
@@ -14,6 +15,14 @@ def ascii_lower(text):
     return (text or "").encode().lower().decode()
 
 
+def uniform(*values):
+    """Spark's hash of several values, each a text or a pair of a struct format and a number, between 0 and 1."""
+    state = 42
+    for value in values:
+        state = xxhash.xxh64_intdigest(value.encode() if isinstance(value, str) else struct.pack(*value), state)
+    return ((state >> 12) + 0.5) / 2**52
+
+
 def text_statistics(text):
     """Words, their characters, symbols, duplicate lines, and words in repeated phrases of five."""
     words = spaced_words(text)

@@ -4,10 +4,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tabgrove.llm import frames
 from tabgrove.llm.mixing import Mixture, cyclic_weights, mix_documents, named_weights, plan_mixture, prose_weight
 from tabgrove.llm.text import count_words
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, has_its_clashing_columns, with_clashing_columns
-from tests.support import NAN, assert_same_rows, frame, to_pandas
+from tests.support import NAN, assert_same_rows, frame, plan_of, to_pandas
 
 SIZED = "doc_id bigint, source string, size bigint, quality double"
 
@@ -42,8 +44,38 @@ def test_documents_are_drawn_by_quality_and_alike_however_they_are_stored(spark)
 
 
 def test_repeated_rows_are_taken_one_by_one(spark):
-    plan = planned(frame(spark, SIZED, [(1, "a", 10, 1.0)] * 10), Mixture(named_weights({}, default=1), 1.3))
-    assert sorted(plan.copies) == [1] * 7 + [2] * 3
+    rows, mixture = frame(spark, SIZED, [(1, "a", 10, 1.0)] * 10), Mixture(named_weights({}, default=1), 1.3)
+    assert sorted(planned(rows, mixture).copies) == [1] * 7 + [2] * 3
+    assert mix_documents(rows, F.col("size"), F.col("quality"), mixture).count() == 13
+
+
+def test_the_selection_equals_sorting_by_hand_and_junk_makes_no_large_block(spark, monkeypatch):
+    def measuring(blocked, by, block, *others):
+        blocks.extend(row[1] for row in blocked.groupBy(block).count().collect())
+        return total_before(blocked, by, block, *others)
+
+    blocks, total_before = [], frames.with_total_before
+    monkeypatch.setattr(frames, "with_total_before", measuring)
+    rows, expected = [(i, "ab"[i % 4 // 3], 1 + i % 50, 1e-5 if i % 10 < 3 else 0.9) for i in range(6000)], []
+    for source in "ab":
+        own = [row for row in rows if row[1] == source]
+        own.sort(key=lambda r: -np.log(brute_force.uniform(("i", 0), ("q", r[0]), ("q", r[2]), ("d", r[3]))) / r[3])
+        epochs, left = divmod(sum(row[2] for row in rows) * 1.3 / 2, sum(row[2] for row in own))
+        for row in own:
+            expected += [row] * int(epochs + (row[2] / 2 < left))
+            left -= row[2]
+    mixture = Mixture(named_weights({}, default=1), budget_share=1.3)
+    mixed = mix_documents(frame(spark, SIZED, rows), F.col("size"), F.col("quality"), mixture)
+    assert_same_rows(mixed, expected)
+    assert max(blocks) < 3 * np.median(blocks) and " Exchange" not in plan_of(mixed)
+
+
+def test_different_rows_with_the_same_key_are_chosen_alike_however_they_are_stored(spark):
+    rows = spark.range(40).selectExpr("1 AS doc_id", "'a' AS source", "id", "map(id, id) AS unhashable")
+    mixture = Mixture(named_weights({"a": 1}), budget_share=0.5)
+    one, other = (mix_documents(stored, F.lit(1), F.lit(1), mixture) for stored in (rows, rows.repartition(3)))
+    assert one.count() == 20
+    assert_same_rows(one, other)
 
 
 def test_the_mix_repeats_whole_rows_and_leaves_out_sources_without_weight(spark):
