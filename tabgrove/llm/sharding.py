@@ -9,22 +9,33 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tabgrove.llm import frames
+from tabgrove.llm.text import bind
+from tabgrove.runtime import pin
+
+# A shard is this many shuffled runs, one after the other. Being a power of two, any odd stride visits them all.
+LANES = 16
 
 
 def rendezvous_shard(key: Column | str, weights: Sequence[float]) -> Column:
-    """The shard of a key, from 0. A shard's chance is its share of the weights; null is a key like any other."""
+    """The shard of a key, from 0. A shard's chance is its share of the weights; null is a key like any other.
+
+    A key is hashed as text, so an id keeps its shard whichever type it is stored in.
+    """
     if not all(0 <= weight < math.inf for weight in weights) or not any(weights):
         raise ValueError("Shard weights must be finite and not negative, and at least one must be positive.")
 
-    def wait(weight: Column, shard: Column) -> Column:
-        return F.struct(F.when(weight > 0, -F.log(frames.uniform(key, shard)) / weight).otherwise(math.inf), shard)
+    def wait(text: Column, weight: Column, shard: Column) -> Column:
+        return F.struct(F.when(weight > 0, -F.log(frames.uniform(text, shard)) / weight).otherwise(math.inf), shard)
 
-    waits = F.transform(F.lit([float(weight) for weight in weights]), wait)
+    listed, text = F.lit(list(map(float, weights))), (F.col(key) if isinstance(key, str) else key).cast("string")
+    waits = bind(text, lambda bound: F.transform(listed, partial(wait, bound)))
     return F.array_min(waits).cast("struct<wait: double, shard: int>")["shard"]
 
 
@@ -32,22 +43,39 @@ def assign_shards(records: DataFrame, weights: Sequence[float], key: str = "doc_
     """Add each record's ``shard`` and its ``slot`` in that shard, gapless from 0.
 
     Slots follow a hash of the whole record, so a shard is shuffled and reruns agree. Records with the same key, null
-    included, share a shard; every row gets a slot of its own, repeated ones too. No rows give no rows.
+    included, share a shard. Every row gets a slot of its own, and equal rows are dealt over the shard's ``LANES``, so
+    that a reader does not meet them in a row. No rows give no rows. Records of any length are shuffled once;
     ``records`` is read twice, so pin it if it is costly.
     """
-    placed = frames.packed(records, shard=rendezvous_shard(key, weights), draw=frames.uniform(F.to_json(F.struct("*"))))
-    blocks = frames.BLOCKS_PER_PARTITION * frames.shuffle_partitions(records)
-    blocked = placed.withColumn("block", F.floor(F.col("draw") * math.ceil(blocks * max(weights) / sum(weights))))
-    numbered = frames.with_total_before(blocked, ["shard"], "block", ["draw", f"{frames.ROW}.`{key}`"], F.lit(1))
-    return frames.unpacked(numbered, {"shard": F.col("shard"), "slot": F.col("before")})
+    placed = frames.packed(records, shard=rendezvous_shard(key, weights), digest=frames.row_digest(records))
+    blocks = math.ceil(frames.BLOCKS_PER_PARTITION * frames.shuffle_partitions(records) * max(weights) / sum(weights))
+    copy = F.row_number().over(Window.partitionBy("shard", "block", "digest").orderBy("digest"))
+    dealt = (
+        placed.withColumn("block", F.pmod(F.xxhash64("digest"), F.lit(blocks)))
+        .repartition("shard", "block")
+        .withColumn("copy", copy)
+        .withColumn("lane", F.expr(f"pmod(digest % {LANES} + copy * (shiftright(digest, 32) % {LANES} | 1), {LANES})"))
+    )
+    earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("lane", "block")) - F.col("count")
+    cells = dealt.groupBy("shard", "block", "lane").count().withColumn("first", earlier).groupBy("shard", "block")
+    firsts = pin(cells.agg(F.expr("map_from_entries(collect_list(struct(lane, first))) AS firsts")))
+    within = F.row_number().over(Window.partitionBy("shard", "block", "lane").orderBy(F.xxhash64("digest", "copy")))
+    numbered = dealt.join(frames.broadcast_if_small(firsts) or firsts, ["shard", "block"])
+    return frames.unpacked(numbered, {"shard": F.col("shard"), "slot": F.expr("firsts[lane] - 1") + within})
 
 
 def write_shards(sharded: DataFrame, path: str, rows_per_file: int = 100_000) -> None:
     """Write the result of ``assign_shards`` to a new folder, as ``shard=S/part=P`` with one file in slot order each.
 
-    A column of the records that is named ``part`` is refused.
+    If the records have a column ``part`` of their own, that folder name gets underscores until it is free.
     """
-    if "part" in map(str.lower, sharded.columns):
-        raise ValueError("The column name 'part' is needed for the folders of a shard.")
-    parts = sharded.withColumn("part", F.floor(F.col("slot") / rows_per_file)).repartition("shard", "part")
-    parts.sortWithinPartitions("shard", "part", "slot").write.partitionBy("shard", "part").parquet(path)
+    part = "part"
+    while part in map(str.lower, sharded.columns):
+        part += "_"
+    parts = sharded.withColumn(part, F.floor(F.col("slot") / rows_per_file)).repartition("shard", part)
+    parts.sortWithinPartitions("shard", part, "slot").write.partitionBy("shard", part).parquet(path)
+
+
+def read_shards(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """What ``write_shards`` wrote from a table of this schema."""
+    return spark.read.schema(schema).parquet(path).select(*(f"`{name}`" for name in schema.names))

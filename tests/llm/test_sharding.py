@@ -1,9 +1,12 @@
 """Shares, movement and slots of rendezvous sharding."""
 
+import math
+
 import pandas as pd
 import pytest
 
-from tabgrove.llm.sharding import assign_shards, rendezvous_shard, write_shards
+from tabgrove.llm.sharding import assign_shards, read_shards, rendezvous_shard, write_shards
+from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, has_its_clashing_columns, with_clashing_columns
 from tests.support import assert_same_rows, to_pandas
 
@@ -31,6 +34,27 @@ def test_every_row_gets_its_own_gapless_slot_however_the_rows_are_stored(spark,
     assert_same_rows(assign_shards(docs.repartition(3), [1] * 5), placed)
 
 
+def test_the_shard_is_the_least_wait_by_hand_whichever_type_the_key_has(spark):
+    def by_hand(key):
+        return min(range(3), key=lambda shard: -math.log(brute_force.uniform(str(key), ("i", shard))) / (1 + shard))
+
+    keys = spark.range(500).selectExpr("id", "int(id) AS narrow", "string(id) AS text")
+    found = keys.select("id", *(rendezvous_shard(name, [1, 2, 3]) for name in keys.columns))
+    assert_same_rows(found, [(key, *[by_hand(key)] * 3) for key in range(500)])
+
+
+def test_the_copies_of_a_record_end_up_far_apart(spark):
+    twice = spark.range(4000).selectExpr("id DIV 2 AS doc_id")
+    slots = to_pandas(assign_shards(twice, [1, 1])).groupby("doc_id").slot
+    assert (slots.max() - slots.min()).min() > 50
+
+
+def test_a_column_named_like_the_folders_is_kept(spark, tmp_path):
+    sharded = assign_shards(spark.range(9).selectExpr("id AS doc_id", "'own' AS Part"), [1, 1])
+    write_shards(sharded, str(tmp_path / "out"))
+    assert_same_rows(read_shards(spark, str(tmp_path / "out"), sharded.schema), sharded)
+
+
 def test_written_shards_are_files_in_slot_order(spark, tmp_path):
     write_shards(assign_shards(spark.range(200).toDF("doc_id"), [1, 1]), str(tmp_path / "out"), rows_per_file=30)
     shards = [pd.concat(map(pd.read_parquet, sorted(tmp_path.glob(f"out/shard={n}/*/*.parquet")))) for n in range(2)]
