@@ -7,6 +7,7 @@ whole benchmark window and compared word by word, so a hash collision can never
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -20,38 +21,44 @@ from tabgrove.runtime import pin
 ROTATION = 7
 
 
-def winnow(rows: DataFrame, gram: int, span: int) -> DataFrame:
+def winnow(rows: DataFrame, gram: int, span: int, shorter: Sequence[int] = ()) -> DataFrame:
     """A row for each ``gram``-gram of ``words`` that has the least hash in some ``span`` of words, whatever their case.
 
     Adds that ``fingerprint`` and its ``position`` from 0. The leftmost of equal hashes is taken, so the choice within
     a span does not depend on what surrounds it. Every input row also gives one row whose position is null.
+    Any ``shorter`` spans are winnowed in the same pass, with k-grams no longer than they are.
     """
 
     def rotated(place: int, bits: int) -> str:
         return f"(w{place} << {bits % 64} | w{place} >>> {-bits % 64})"
 
-    # Counting from the word before the span, ``w1`` is the hash of its first word and ``g1`` that of its first k-gram.
-    grams = [f"g{first}" for first in range(span - gram + 2)]
+    # Counting from the word before the span, ``w1`` is the hash of its first word, and ``g5_1`` of its first 5-gram.
     word_hashes = {f"w{place}": F.expr(f"nvl(get(hashes, start + {place - 1}), 0)") for place in range(span + 1)}
-    gram_hashes = {
-        name: F.expr(" ^ ".join(rotated(first + step, ROTATION * step) for step in range(gram)))
-        for first, name in enumerate(grams)
-    }
-    shared = f"least({', '.join([*grams[1:-1], grams[1]])})"
-    # A span keeps the choice of the one before, unless that k-gram has just left or a lesser one has just entered.
-    is_new = f"start < 1 OR g0 <= {shared} OR {grams[-1]} < {shared}" if span > gram else "true"
-    offset = " ".join(f"WHEN {name} THEN {offset}" for offset, name in enumerate(grams[1:]))
+    gram_hashes, are_new, fingerprint, offset = {}, [], "", ""
+    for choice, width in enumerate([span, *shorter]):
+        size = min(gram, width)
+        grams = [f"g{size}_{first}" for first in range(width - size + 2)]
+        for first, name in enumerate(grams):
+            gram_hashes[name] = F.expr(" ^ ".join(rotated(first + step, ROTATION * step) for step in range(size)))
+        shared = f"least({', '.join([*grams[1:-1], grams[1]])})"
+        # A span keeps the choice of the one before, unless that k-gram has just left or a lesser one has just entered.
+        is_new = f"start = 0 OR {grams[0]} <= {shared} OR {grams[-1]} < {shared}" if width > size else "true"
+        are_new.append(f"if(start < 0, {choice == 0}, start <= size(hashes) - {width} AND ({is_new}))")
+        places = " ".join(f"WHEN {name} THEN {place}" for place, name in enumerate(grams[1:]))
+        fingerprint += f" WHEN {choice} THEN least({', '.join([*grams[1:], grams[1]])})"
+        offset += f" WHEN {choice} THEN CASE fingerprint {places} END"
+    last_start = f"greatest(size(hashes) - {min([span, *shorter])}, -1)"
     return (
         rows.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(F.lower(word))))
         # Within generated code, an explode hands the arrays on without copying them, and is far faster than a lambda.
-        .withColumn("start", F.expr(f"explode_outer(sequence(-1, greatest(size(hashes) - {span}, -1)))"))
+        .withColumn("start", F.expr(f"explode_outer(sequence(-1, {last_start}))"))
         .withColumns(word_hashes)
         .withColumns(gram_hashes)
-        # Exploding a one-element array keeps the optimiser from copying all hashes into the filter.
-        .withColumn("is_new", F.expr(f"explode(array({is_new}))"))
+        # Exploding these also keeps the optimiser from copying all hashes into the filter.
+        .selectExpr("*", f"posexplode(array({', '.join(are_new)})) AS (choice, is_new)")
         .where("is_new")
-        .withColumn("fingerprint", F.least(*grams[1:], grams[1]))
-        .selectExpr(*rows.columns, "fingerprint", f"nullif(start, -1) + CASE fingerprint {offset} END AS position")
+        .withColumn("fingerprint", F.expr(f"CASE choice {fingerprint} END"))
+        .selectExpr(*rows.columns, "fingerprint", f"nullif(start, -1) + CASE choice {offset} END AS position")
     )
 
 
@@ -63,28 +70,35 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
     ``n_hit`` (the words inside any of them) and the ``items`` that occur: their ``item_id`` as text, sorted.
 
     A null text has no words, on either side. Items with the same id are listed once, and one with a null id hits
-    words without being listed. Repeated documents each get the same row. An empty benchmark hits nothing.
+    words without being listed. Repeated documents each get the same row. An empty benchmark hits nothing. The
+    documents are read once, and a very long one takes a few times its size of memory.
     """
     if not 1 <= gram <= window:
         raise ValueError("The k-gram must have at least one word, and no more than the window.")
     windows = pin(_benchmark_windows(benchmark, window))
-    spans = sorted(row.span for row in windows.select("span").distinct().collect()) or [window]
-    index = frames.join_side(reduce(DataFrame.union, (_index(windows, min(gram, span), span) for span in spans)))
+    spans = sorted((row.span for row in windows.select("span").distinct().collect()), reverse=True) or [window]
+    indexed = reduce(DataFrame.union, (_index(windows, min(gram, span), span) for span in spans))
+    # However many windows share a fingerprint, an occurrence of it is extended only once per offset and length.
+    extensions = frames.join_side(indexed.distinct())
+    passages = frames.join_side(windows.selectExpr("concat_ws(' ', passage) passage", "size(passage) length", "items"))
 
     worded = docs.select("doc_id", frames.digest("text").alias("digest"), words_of("text", BARE_WORD).alias("words"))
-    probes = reduce(DataFrame.union, (_probes(worded, min(gram, span), span, window) for span in spans))
-    around = F.expr("if(offset <= lead, concat_ws(' ', slice(context, lead - offset + 1, length)), NULL)")
-    hits = (F.col("fingerprint") == F.col("passage_fingerprint")) & ascii_lower(around).eqNullSafe(F.col("passage"))
+    extended = ascii_lower(F.expr("concat_ws(' ', slice(context, lead - offset + 1, length))"))
     match = F.expr("if(position >= 0, struct(position - offset AS start, length), NULL)")
-    # The rows without a position stand for the documents themselves, so clean ones need no second pass.
+    # The rows without a position stand for the documents themselves, so clean ones need no second pass. They take
+    # keys that match nothing and differ, which spreads them if a join has to shuffle.
     found = (
-        probes.join(index, hits, "left")
-        .where("passage IS NOT NULL OR position IS NULL")
+        _probes(worded, gram, spans, window)
+        .join(extensions, F.expr("fingerprint = passage_fingerprint AND offset <= lead"), "left")
+        .where("length IS NOT NULL OR position IS NULL")
+        .withColumn("passage", F.nvl2("position", extended, F.col("fingerprint").cast("string")))
+        .join(passages, ["passage", "length"], "left")
+        .where("items IS NOT NULL OR position IS NULL")
         .groupBy("doc_id", "digest", "n_words")
         .agg(
             F.sort_array(F.collect_set(match)).alias("matches"),
             F.expr("sort_array(array_distinct(flatten(collect_set(items)))) AS items"),
-            F.expr(f"count_if(position IS NULL) DIV {len(spans)} AS rows"),
+            F.expr("count_if(position IS NULL) AS rows"),
         )
     )
     hit_words = F.flatten(F.transform("matches", lambda match: F.sequence(match.start + 1, match.start + match.length)))
@@ -119,28 +133,24 @@ def _benchmark_windows(benchmark: DataFrame, window: int) -> DataFrame:
 
 
 def _index(windows: DataFrame, gram: int, span: int) -> DataFrame:
-    """The windows of one span, each with the fingerprint of its first span and that fingerprint's ``offset``."""
+    """For the windows of one span: their ``length``, and the fingerprint of their first span with its ``offset``."""
     heads = windows.where(F.col("span") == span).withColumn("words", F.slice("passage", 1, span))
     # A filter on the position itself would be pushed below the hashes, and hold hundreds of copies of them.
     chosen = winnow(heads, gram, span).withColumn("offset", F.explode(F.array("position")))
-    return chosen.where("offset IS NOT NULL").selectExpr(
-        "fingerprint AS passage_fingerprint",
-        "offset",
-        "size(passage) AS length",
-        "concat_ws(' ', passage) AS passage",
-        "items",
-    )
+    found = chosen.where("offset IS NOT NULL")
+    return found.selectExpr("fingerprint AS passage_fingerprint", "offset", "size(passage) AS length")
 
 
-def _probes(worded: DataFrame, gram: int, span: int, window: int) -> DataFrame:
+def _probes(worded: DataFrame, gram: int, spans: Sequence[int], window: int) -> DataFrame:
     """The fingerprints of documents, each with the ``context`` that a hit can extend to; ``lead`` words precede it."""
-    lead = f"if(position > {span - gram}, {span - gram}, position)"
-    return winnow(worded, gram, span).selectExpr(
+    reach = max(spans[0] - gram, 0)
+    lead = f"if(position > {reach}, {reach}, position)"
+    return winnow(worded, gram, spans[0], spans[1:]).selectExpr(
         "doc_id",
         "digest",
         "bigint(size(words)) AS n_words",
         "nvl2(position, fingerprint, xxhash64(doc_id, digest)) AS fingerprint",
         "position",
         f"{lead} AS lead",
-        f"slice(words, position - {lead} + 1, {span - gram + window}) AS context",
+        f"slice(words, position - {lead} + 1, {reach + window}) AS context",
     )

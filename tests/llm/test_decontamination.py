@@ -5,10 +5,11 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tabgrove.llm import frames
 from tabgrove.llm.decontamination import drop_contaminated, find_contamination, winnow
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, has_its_clashing_columns, prose, with_clashing_columns
-from tests.support import assert_same_rows, frame
+from tests.support import assert_same_rows, frame, plan_of
 
 ITEMS = "item_id bigint, text string"
 
@@ -53,6 +54,17 @@ def test_only_contaminated_rows_are_dropped(spark, items, kept):
     assert has_its_clashing_columns(left)
 
 
+def test_documents_are_read_once_and_a_shared_template_is_extended_only_a_few_ways(spark, small_dir, monkeypatch):
+    sides, join_side = [], frames.join_side
+    monkeypatch.setattr(frames, "join_side", lambda table: sides.append(table) or join_side(table))
+    items = [(i, f"which of the following is the best answer to q{i}") for i in range(2000)]
+    items += [(words, prose(words, words)) for words in (1, 3, 6, 30)]
+    found = find_contamination(spark.read.parquet(f"{small_dir}/documents.parquet"), frame(spark, ITEMS, items))
+    assert plan_of(found).count("documents.parquet") == 1
+    offsets_in_a_window = 10 - 5 + 1
+    assert sides[0].groupBy("passage_fingerprint").count().agg(F.max("count")).first()[0] <= offsets_in_a_window
+
+
 def test_the_plans_stay_small_enough_for_generated_code(spark):
     spark.conf.set("spark.sql.codegen.fallback", "false")
     try:
