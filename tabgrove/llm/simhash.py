@@ -2,11 +2,11 @@
 
 Fingerprints that differ in few bits also have nearly the same number of bits set. The distinct fingerprints are
 therefore packed into tiles by their population count, and only tiles whose counts are within the radius meet. A task
-compares two tiles by exclusive-or and bit counts, applies the same bound to the four quarters of the fingerprints,
-and reports just enough links to connect what it has found.
+compares two tiles by exclusive-or and bit counts, and reports just enough links to connect what it has found.
 
-Comparing tiles takes quadratic time. Millions of fingerprints are first dealt into buckets by a few bits of each of
-``radius + 1`` bands. That loses no link, because a close pair agrees in a whole band.
+Comparing tiles takes quadratic time, so they are formed within buckets of a fixed size. That loses no link: if the
+bits are cut into blocks, a close pair agrees in all but ``radius`` of them, and every such choice of blocks deals the
+fingerprints into buckets of its own (Manku, Jain and Das Sarma, 2007). More blocks tell more buckets apart.
 """
 
 from __future__ import annotations
@@ -14,7 +14,8 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import islice, repeat
+from itertools import chain, combinations, islice, pairwise, repeat
+from math import comb
 
 import numpy as np
 import pyarrow as pa
@@ -23,6 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.llm import frames
+from tabgrove.llm.batches import by_size
 from tabgrove.llm.components import LINKS_AT_ONCE, connected_components, spanning_links
 from tabgrove.llm.text import utf8
 from tabgrove.runtime import pin
@@ -40,8 +42,8 @@ class SimHash:
     shingle_words: int = 4
     radius: int = 4
     seed: int = 42
-    tile_size: int = 65_536
-    bucket_size: int = 1_000_000
+    tile_size: int = 8192
+    bucket_size: int = 4096
 
     def __post_init__(self) -> None:
         if min(self.shingle_words, self.tile_size, self.bucket_size) < 1 or not 0 <= self.radius < BITS:
@@ -81,7 +83,8 @@ def near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame
 
     ``is_first`` marks the one document that stands for its component, and ``digest`` tells texts with the same id
     apart. Null and empty texts have the fingerprint 0 and link like any other. Repeated rows each get the same
-    result. A null id comes after all others. No rows give no rows.
+    result. A null id comes after all others. No rows give no rows. Every shingle of a very long text counts; its
+    words take about ten times its size of memory.
     """
     node = fingerprint("text", settings).alias("node")
     marked = pin(docs.select("doc_id", frames.digest("text").alias("digest"), node))
@@ -117,8 +120,9 @@ def close_links(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     bucket = F.explode(_buckets(frames.row_count(nodes), settings))
     counted = nodes.select("node", bucket.alias("bucket"), F.bit_count("node").alias("ones"))
     sizes = counted.groupBy("bucket", "ones").agg(F.ceil(F.count("*") / settings.tile_size).alias("slices"))
-    tile = F.expr("struct(bucket, ones, pmod(xxhash64(node), slices) AS slice) AS tile")
-    tiles = pin(frames.attach(counted, pin(sizes), ["bucket", "ones"]).groupBy(tile).agg(F.collect_list("node")))
+    tile = F.expr("struct(bucket, ones, pmod(xxhash64(node), nvl(slices, 1)) AS slice) AS tile")
+    sliced = frames.attach(counted, pin(sizes.where("slices > 1")), ["bucket", "ones"]).select(tile, "node")
+    tiles = pin(sliced.repartition("tile").groupBy("tile").agg(F.collect_list("node")))
 
     reach = F.expr(f"explode(sequence(tile.ones, tile.ones + {settings.radius:d})) AS ones")
     pairs = (
@@ -136,44 +140,39 @@ def close_links(nodes: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
 
 
 def _buckets(fingerprints: int, settings: SimHash) -> Column:
-    """The buckets of ``node``: one per band if that makes less work than a single bucket for all."""
-    bands = settings.radius + 1
-    bits = min((fingerprints // settings.bucket_size).bit_length(), BITS // bands)
-    if 2**bits <= bands:
+    """The buckets of ``node``: one per choice of blocks, if that makes less work than a single bucket for all."""
+    wanted, radius, blocks = fingerprints // settings.bucket_size, settings.radius, settings.radius + 1
+    while blocks < BITS and 2 ** ((blocks - radius) * (BITS // blocks)) < wanted:
+        blocks += 1
+    if comb(blocks, radius) >= wanted:
         return F.lit([0])
-    band_bits = (F.shiftrightunsigned("node", band * bits).bitwiseAND(2**bits - 1) for band in range(bands))
-    return F.array(*(value * bands + band for band, value in enumerate(band_bits)))
+    block_masks = [2**end - 2**start for start, end in pairwise(BITS * n // blocks for n in range(blocks + 1))]
+    masks = np.array(list(map(sum, combinations(block_masks, blocks - radius))), np.uint64).view(np.int64).tolist()
+    keys = (F.xxhash64(F.col("node").bitwiseAND(mask)) for mask in masks)
+    return F.array(*(F.pmod(key, F.lit(wanted)) + choice * wanted for choice, key in enumerate(keys)))
 
 
 def _compare_tiles(radius: int, tile_pairs: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    def reduced(pairs: list[np.ndarray]) -> np.ndarray:
-        return np.stack(spanning_links(*np.concatenate(pairs, axis=1)))
+    tiles = (pair for batch in tile_pairs for pair in zip(*map(_tiles, batch.columns), strict=True))
+    found = (pairs for left, right in tiles for pairs in _close_pairs(left, right, radius))
+    links = np.zeros((0, 2), np.uint64)
+    for some, following in pairwise(chain(by_size(found, LINKS_AT_ONCE), [None])):
+        links = np.column_stack(spanning_links(*np.concatenate([links, *some]).T))
+        if following is None or len(links) > LINKS_AT_ONCE:
+            yield pa.record_batch(list(links.T.astype(np.int64, order="C")), ["a", "b"])
+            links = links[:0]
 
-    for batch in tile_pairs:
-        for tiles in zip(*batch.columns):
-            found, unreduced = [np.zeros((2, 0), np.uint64)], 0
-            for pairs in _close_pairs(*(tile.values.to_numpy().view(np.uint64) for tile in tiles), radius):
-                found.append(pairs)
-                if (unreduced := unreduced + pairs.shape[1]) > LINKS_AT_ONCE:
-                    found, unreduced = [reduced(found)], 0
-            yield pa.record_batch(list(reduced(found).view(np.int64)), ["a", "b"])
+
+def _tiles(column: pa.ListArray) -> Iterator[np.ndarray]:
+    fingerprints = column.values.to_numpy().view(np.uint64)
+    return (fingerprints[start:end] for start, end in pairwise(column.offsets.to_pylist()))
 
 
 def _close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> Iterator[np.ndarray]:
-    """All pairs from two tiles that are within the radius, a few at a time, as arrays of two rows."""
-    (left, left_cells, left_sizes), (right, right_cells, right_sizes) = _cells(left), _cells(right)
-    for cell, members in zip(left_cells.T, np.split(left, left_sizes.cumsum()[:-1]), strict=True):
-        within_reach = np.abs(right_cells - cell[:, None]).sum(axis=0) <= radius
-        others = right[within_reach.repeat(right_sizes)]
-        step = max(1, DISTANCES_AT_ONCE // max(len(others), 1))
-        for start in range(0, len(members), step):
-            close = np.flatnonzero(np.bitwise_count(members[start : start + step, None] ^ others) <= radius)
-            if len(close):
-                yield np.stack([members[start + close // len(others)], others[close % len(others)]])
-
-
-def _cells(tile: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile sorted by the population counts of its quarters, those counts (quarters by cells), and the cell sizes."""
-    counts = np.bitwise_count(tile.view(np.uint16)).view(np.uint32)
-    cells, sizes = np.unique(counts, return_counts=True)
-    return tile[counts.argsort()], cells.view(np.int8).reshape(-1, 4).T.copy(), sizes
+    """All pairs of different fingerprints from two tiles that are within the radius, a few at a time."""
+    step = max(1, DISTANCES_AT_ONCE // len(right))
+    for start in range(0, len(left), step):
+        # Taking 1 off turns the distance of a fingerprint from itself into 255.
+        close = np.flatnonzero(np.bitwise_count(left[start : start + step, None] ^ right) - np.uint8(1) < radius)
+        if len(close):
+            yield np.column_stack([left[start + close // len(right)], right[close % len(right)]])
