@@ -2,26 +2,35 @@
 
 Each stage takes ``(spark, docs, sf_dir)``: the session, everything its predecessor kept, and the folder of the input
 tables. All stages but the last return the columns of ``docs``.
+
+In every stage, no rows give no rows, a text of any length is judged whole, and further columns pass through under any
+name; only ``shard`` and ``slot`` are replaced in the end.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tabgrove.llm.decontamination import drop_contaminated
+from tabgrove.llm.frames import row_digest
 from tabgrove.llm.mixing import mix_documents, prose_weight
 from tabgrove.llm.quality_rules import drop_low_quality
 from tabgrove.llm.queries import MIXTURE, SHARD_WEIGHTS
-from tabgrove.llm.sharding import assign_shards
+from tabgrove.llm.sharding import assign_shards, read_shards, write_shards
 from tabgrove.llm.simhash import drop_near_duplicates
 from tabgrove.llm.tables import on_all_cores, read_corpus_table
 from tabgrove.llm.text import count_words
 from tabgrove.runtime import output_folder
-from tabgrove.sources.outputs import write_table
+from tabgrove.sources.outputs import Progress, complete_folders, published, publishing
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, very short or repetitive, and the outliers of each language and source."""
+    """Drop texts that are null, very short or repetitive, and the outliers of each language and source.
+
+    Repeated rows all count, and stay or go together.
+    """
     return drop_low_quality(docs)
 
 
@@ -31,7 +40,10 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of the ``benchmark`` table. Null and empty texts hold none."""
+    """Drop the documents that hold a passage of the ``benchmark`` table. Null and empty texts hold none.
+
+    Repeated rows stay or go together.
+    """
     return drop_contaminated(docs, read_corpus_table(spark, sf_dir, "benchmark"))
 
 
@@ -41,7 +53,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add a ``shard`` that follows from the id, and a ``slot`` in it for every row, repeated ones too."""
+    """Add a ``shard`` that follows from the id, and a ``slot`` in it for every row; equal rows end up far apart."""
     return assign_shards(docs, SHARD_WEIGHTS)
 
 
@@ -55,9 +67,21 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each result as Parquet to ``<output>/<stage>``; return the last."""
+    """Apply the stages to ``documents``, and return the shards as written.
+
+    Each result is kept as Parquet in ``<output>/<input fingerprint>/<stage>``, the last as files per shard in slot
+    order. Started again on the same input and ``output``, the pipeline skips the stages that have finished.
+    """
+    docs, benchmark = (read_corpus_table(spark, sf_dir, name) for name in ("documents", "benchmark"))
+    content = docs.select(row_digest(docs).alias("digest")).union(benchmark.select(row_digest(benchmark)))
     folder = output_folder(spark, output, "corpus")
-    docs = read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, on_all_cores(docs), sf_dir), f"{folder}/{name}")
-    return docs
+    progress = Progress.of(folder, content, docs.schema) if output else Progress(spark, folder)
+    *earlier, (last_name, last_stage) = STAGES
+    for name, stage in earlier:
+        docs = progress.step(name, partial(stage, spark, on_all_cores(docs), sf_dir))
+
+    sharded, shards = last_stage(spark, on_all_cores(docs), sf_dir), f"{progress.folder}/{last_name}"
+    if not complete_folders(spark, shards):
+        with publishing(spark, shards) as folder:
+            write_shards(sharded, f"{folder}/shards")
+    return read_shards(spark, f"{published(spark, shards)}/shards", sharded.schema)
