@@ -1,6 +1,7 @@
 """The pipeline from end to end, and the production queries on realistic and on empty tables."""
 
 import hashlib
+import random
 import zlib
 
 import pandas as pd
@@ -9,7 +10,7 @@ import pytest
 
 import corpus_pipeline
 from tabgrove.llm import queries
-from tests.llm import brute_force
+from tests.llm import brute_force, test_url_filter
 from tests.llm.corpus import DOCUMENTS, ODD_TEXTS, prose
 from tests.support import arrow_table, assert_same_rows, to_pandas
 
@@ -29,6 +30,7 @@ COLUMNS = {
     queries.benchmark_contamination: "doc_id n_words n_hit n_items items_sha256 contaminated",
     queries.repeated_substrings: "doc_id n_bytes n_removed n_spans kept_sha256",
     queries.shard_assignments: "doc_id size text_crc32 law shard slot grown_shard",
+    queries.token_alignments: "doc_id n_a n_b n_groups n_links n_best count_sum groups_sha256",
     corpus_pipeline.run: "doc_id text lang source shard slot",
 }
 
@@ -39,7 +41,7 @@ def write_tables(folder, **rows):
     return str(folder)
 
 
-def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path):
+def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_path, monkeypatch):
     clean = {i: prose(i, 300 + 3 * i) for i in range(90)} | {None: prose("no id", 100), 90: ODD_TEXTS[-1]}
     junk = dict(enumerate([*ODD_TEXTS[:-1], prose(1, 200).replace(" ", "&&& ")], start=100))
     copies = {200: clean[0], 201: f"{clean[90]} indeed"}
@@ -49,7 +51,8 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, prose("item", 40)), (None, None)])
     sharded = to_pandas(corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out"))
 
-    *filtered, mixed, _ = (pq.read_table(tmp_path / "out" / name) for name, _ in corpus_pipeline.STAGES)
+    [folder] = (tmp_path / "out").iterdir()
+    *filtered, mixed = (pq.read_table(folder / name) for name, _ in corpus_pipeline.STAGES[:-1])
     for table, kept in zip(filtered, ([*clean, *copies, *leaks, 5], [*clean, *leaks], clean), strict=True):
         assert_same_rows(table.select(["doc_id"]), zip(kept))
     assert set(zip(*mixed.to_pydict().values())) <= {row for row in rows if row[0] in clean}
@@ -57,6 +60,14 @@ def test_every_stage_takes_effect_and_leaves_clean_documents_alone(spark, tmp_pa
     assert taken == pytest.approx(1.5 * available, abs=len(clean[90].split()) / 2 + 600)
     assert sharded.columns.tolist() == [*mixed.column_names, "shard", "slot"]
     assert len(sharded.drop_duplicates(["shard", "slot"])) == len(mixed)
+    files = sorted(folder.glob("sharding/*/shards/shard=*/part=0/*.parquet"))
+    assert len(files) == sharded.shard.nunique()
+    assert all(slots.tolist() == list(range(len(slots))) for slots in (pd.read_parquet(file).slot for file in files))
+
+    finished = [(name, pytest.fail) for name, _ in corpus_pipeline.STAGES[:-1]]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [*finished, corpus_pipeline.STAGES[-1]])
+    assert corpus_pipeline.run(spark, data_dir, f"{tmp_path}/out").count() == len(sharded)
+    assert sorted(folder.glob("sharding/**/*.parquet")) == files
 
 
 @pytest.mark.parametrize("query", COLUMNS, ids=lambda query: query.__name__)
@@ -81,6 +92,46 @@ def test_the_digest_columns_describe_the_real_results(spark, small_dir):
     assert_same_rows(shards.selectExpr("doc_id", "size", "text_crc32", "grown_shard IN (shard, 40)"), sizes)
 
 
+def test_verdicts_mixture_and_components_of_real_rows_equal_brute_force(spark, small_dir):
+    pages, docs = (pd.read_parquet(f"{small_dir}/{name}.parquet") for name in ("pages", "documents"))
+    rules = [("allow", "com/"), ("block", "example.com/en/"), ("allow", "www.example.com/en/")]
+    rules += [("block", "net/es/"), ("block", "net/fr/")]
+    verdicts = [(page, *test_url_filter.expected(url, rules)[-4:]) for page, url in zip(pages.page_id, pages.url)]
+    assert_same_rows(queries.url_verdicts(spark, small_dir), verdicts)
+
+    prints = dict(zip(docs.doc_id, map(brute_force.simhash, docs.text)))
+    least = brute_force.components(prints, lambda a, b: (prints[a] ^ prints[b]).bit_count() <= 4)
+    assert_same_rows(queries.simhash_components(spark, small_dir), [(i, f"{prints[i]:016x}", least[i]) for i in prints])
+
+    mix = to_pandas(queries.source_mixture(spark, small_dir)).merge(docs)
+    assert mix["size"].tolist() == [len(brute_force.spaced_words(text)) for text in mix.text]
+    assert set(mix.taken / mix["size"]) <= {0, 1, 2}
+    sources = mix.groupby("source").agg({"size": ["sum", "max"], "target": "max", "taken": "sum"})
+    size, longest, target, taken = sources.to_numpy().T
+    weights = ([5, 2, 1] * len(size))[: len(size)]
+    rate = max(target / weights)
+    assert target.tolist() == pytest.approx([min(rate * weight, 2 * own) for weight, own in zip(weights, size)])
+    assert target.sum() == pytest.approx(1.5 * size.sum()) and (abs(taken - target) <= longest / 2).all()
+
+
+@pytest.mark.slow
+def test_a_text_of_twenty_megabytes_is_judged_to_its_last_word(spark, tmp_path):
+    vocabulary = sorted(set(prose(0, 9000).replace(",", "").replace(".", "").split()))
+    words = [*random.Random(0).choices(vocabulary, k=2_500_000), "the", "leaked", "ending"]
+    rows = [(i, text, "en", "a", None, None) for i, text in enumerate([" ".join(words), prose(1, 50), prose(2, 50)])]
+    data_dir = write_tables(tmp_path, documents=rows, benchmark=[(1, "leaked ending")], labels=[(1, 1), (2, 0)])
+    assert len(rows[0][1]) > 20_000_000
+
+    def first(query):
+        return query(spark, data_dir).where("doc_id = 0").first()
+
+    assert first(queries.quality_verdicts).n_words == first(queries.source_mixture)["size"] == len(words)
+    assert first(queries.benchmark_contamination)[1:3] == (len(words), 2)
+    assert first(queries.language_predictions).lang_pred == "en" and 0 <= first(queries.quality_scores).score <= 1
+    assert first(queries.simhash_components).component_id == 0
+    assert first(queries.token_alignments).n_groups >= len(words)
+
+
 @pytest.mark.parametrize(
     ("query", "table", "is_right"),
     [

@@ -29,11 +29,11 @@ URLS = [f"https://{host}{path}" for host, path in product([*HOSTS, "", "x.ads1.t
 URLS += [None, "", "example.com/en/", "a?b://example.com/en/", URLS[2], f"http://a.net/e{'/long' * 20_000}"]
 
 
-def expected(url):
+def expected(url, rules=RULES[:-1]):
     found = re.search(r"://([^/?#]*)([^?#]*)", url or "")
     host, path = (ascii_lower(found[1]), found[2]) if found else ("", "")
     fitting = []
-    for verdict, rule in RULES[:-1]:
+    for verdict, rule in rules:
         rule_host, slash, rule_path = rule.partition("/")
         if fnmatchcase(f".{host}", f"*.{rule_host.lower()}") and fnmatchcase(path, f"{slash}{rule_path}*"):
             fitting.append((len(rule), verdict, rule))
