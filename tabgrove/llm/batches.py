@@ -1,15 +1,34 @@
-"""Cutting the texts of a task into pieces of bounded size."""
+"""Cutting the texts of a task into pieces of bounded size, and sharing a value between tasks."""
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterable, Iterator, Sequence
+from typing import Any
 
 import numpy as np
+from pyspark import cloudpickle
+from pyspark.sql import SparkSession
 
 # This byte never occurs in UTF-8.
 PADDING = 0xFF
 
 
+class Shared:
+    """A broadcast object. Unlike in a plain broadcast its class travels with it, so executors need not import that."""
+
+    def __init__(self, spark: SparkSession, value: object) -> None:
+        self._sent = spark.sparkContext.broadcast({"pickled": cloudpickle.dumps(value)})
+
+    @property
+    def value(self) -> Any:
+        """The same object for all tasks of one Python worker."""
+        held = self._sent.value
+        if "value" not in held:
+            held["value"] = pickle.loads(held.pop("pickled"))
+        return held["value"]
+
+
 def by_size[T](items: Iterable[T], limit: int, size: Callable[[T], int] = len) -> Iterator[list[T]]:
     """Consecutive items in lists that end as soon as their sizes add up to ``limit``."""
     batch, total = [], 0

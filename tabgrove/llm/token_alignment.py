@@ -24,7 +24,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tabgrove.llm.batches import by_size
+from tabgrove.llm.batches import Shared, by_size
 from tabgrove.llm.text import utf8
 from tabgrove.llm.vocabularies import TokenizerPair, Tokens, running_total, word_aligned_pieces
 from tabgrove.runtime import pin
@@ -56,7 +56,7 @@ def align_tokens(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
 
 def count_links(docs: DataFrame, tokenizers: TokenizerPair) -> DataFrame:
     """The ``links`` of every linked ``a_id`` and ``b_id``. ``best`` marks each B id's highest count, ties included."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizers)
+    shared = Shared(docs.sparkSession, tokenizers)
 
     def count(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in by_size(_batch_counts(shared.value, partition), MAX_HELD_PAIRS):
@@ -180,7 +180,7 @@ def _batch_counts(tokenizers: TokenizerPair, partition: Iterable[pa.RecordBatch]
 def _aligned(
     docs: DataFrame, tokenizers: TokenizerPair, names: Sequence[str], frequent: _FrequentPairs | None = None
 ) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast((tokenizers, frequent))
+    shared = Shared(docs.sparkSession, (tokenizers, frequent))
 
     def align(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pair, counts = shared.value
