@@ -33,6 +33,8 @@ from tabgrove.runtime import cached
 CODES, HASH = "_codes", "_hash"
 
 TREES_PER_BATCH = 25
+# A batch's histogram is dense in nodes by bins. Wide categories make batches smaller, and beyond this they are refused.
+MAX_HISTOGRAM_CELLS = 32_000_000
 # The nodes that grow in the same passes. When they become more, some batches of trees wait for a later wave.
 NODES_PER_WAVE = 5_000_000
 # A fitted forest travels to every task, at about 60 bytes a node. The forests of ``deep`` have no such limit.
@@ -60,7 +62,7 @@ class TrainingSet:
         """The forests in order, as each wave finishes them. A large forest takes several waves."""
         label = F.expr(f"double(`{self.formula.label}`)")
         rows = self.rows.select(CODES, HASH, label, F.lit(0) if part is None else part)
-        waiting = [(fit, batch) for fit in fits for batch in _plant(fit.settings)]
+        waiting = [(fit, batch) for fit in fits for batch in _plant(fit.settings, self.coding())]
         batches, wave_size = [], len(waiting)
         while waiting:
             wave, finished = self._grow(rows, waiting[:wave_size]), []
@@ -157,15 +159,21 @@ def _checked_label(formula: Formula) -> Column:
     return F.expr(f"if({valid}, {label}, raise_error('A training row has a missing or invalid label.')) AS {label}")
 
 
-def _plant(settings: ForestSettings) -> list[Trees]:
+def _plant(settings: ForestSettings, coding: Coding) -> list[Trees]:
+    widest = np.sort(coding.widths[coding.usable])[::-1][: settings.features_per_split]
+    cells_per_tree = 2 ** min(settings.max_depth - 1, 7) * int(widest.sum()) * max(coding.classes, 2)
+    size = min(TREES_PER_BATCH, max(1, MAX_HISTOGRAM_CELLS // max(2 * cells_per_tree, 1)))
     seeds = derive_seeds(settings.seed, settings.trees)
-    return [Trees.planted(seeds[start : start + TREES_PER_BATCH]) for start in range(0, len(seeds), TREES_PER_BATCH)]
+    return [Trees.planted(seeds[start : start + size]) for start in range(0, len(seeds), size)]
 
 
 def _frontier(trees: Trees, settings: ForestSettings, coding: Coding, depth: int) -> Frontier | None:
     """The nodes at this depth that may split, if any. Roots always search, which is how they get their counts."""
     searching = (trees.nodes["depth"] == depth) & (depth == 0 or trees.may_split(settings))
-    return Frontier.of(trees, searching, settings, coding)
+    frontier = Frontier.of(trees, searching, settings, coding)
+    if frontier and frontier.expected_cells > MAX_HISTOGRAM_CELLS:
+        raise ValueError("The nodes and levels are too many for a dense histogram; use fit_deep_forest.")
+    return frontier
 
 
 def _node_count(batches: Iterable[Trees]) -> int:

@@ -288,6 +288,18 @@ def test_a_forest_over_the_budget_of_one_wave_grows_in_several(table, monkeypatc
             rows.fit(BAGGED)
 
 
+def test_wide_histograms_make_smaller_batches_of_the_same_trees_and_are_refused_in_the_end(table, monkeypatch):
+    with training_set(table, AMOUNT) as rows:
+        usual = rows.fit(BAGGED)
+        monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 1000)
+        narrow = rows.fit(BAGGED)
+        monkeypatch.setattr(training, "MAX_HISTOGRAM_CELLS", 50)
+        with pytest.raises(ValueError, match="fit_deep_forest"):
+            rows.fit(BAGGED)
+    assert len(narrow.batches) > 5 * len(usual.batches)
+    assert_same_rows(table.select("id", narrow.prediction()), table.select("id", usual.prediction()))
+
+
 def test_bootstrap_counts_are_independent_poisson_draws():
     counts = bootstrap_counts(derive_seeds(0, 50), scramble(np.arange(40_000)))
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.005)
