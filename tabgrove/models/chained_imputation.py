@@ -24,6 +24,8 @@ from pyspark.sql import functions as F
 
 from tabgrove.functions.numbers import seeded_hash
 from tabgrove.models.binning import Binning, fit_binning, pack_codes, unpack_codes
+from tabgrove.models.deep.donors import draw_donors
+from tabgrove.models.deep.rules import LABEL, ROW
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
 from tabgrove.models.passes import Fit
@@ -32,7 +34,7 @@ from tabgrove.models.settings import ForestSettings
 from tabgrove.models.slabs import SLAB_ROWS, slabs, task_count
 from tabgrove.models.training import CODES, HASH, TrainingSet
 from tabgrove.operators.cleaning import cast_columns, replace_from
-from tabgrove.operators.lookups import broadcast_if_small
+from tabgrove.operators.lookups import join_few_keys
 from tabgrove.runtime import cached, concurrently, pin
 from tabgrove.sources.outputs import Progress
 
@@ -199,21 +201,20 @@ class _Chain:
         return state.mapInArrow(redraw_partition, state.schema), stranded
 
     def _rescued(self, state: DataFrame, target: str, iteration: int) -> DataFrame:
-        """Give the gaps without a donor in their block a random known row of their leaf in the first tree."""
-        start, size = self._code_bytes(target)
-        offer = F.expr(f"struct(`{target}` AS value, substr({CODES}, {start}, {size}) AS code)")
-        one_per_leaf = broadcast_if_small(
-            state.where(f"NOT `{target}_imputed`")
-            .groupBy("imputation", LEAF)
-            .agg(F.min_by(offer, seeded_hash(_seed(iteration, target), HASH)).alias("_donor"))
+        """Give each gap without a donor in its block its own random known row of its leaf in the first tree."""
+        (start, size), known = self._code_bytes(target), f"NOT `{target}_imputed`"
+        leaves = state.where(f"{known} OR {STRANDED}").selectExpr(
+            f"{HASH} AS {ROW}", HASH, f"if({known}, 0D, NULL) AS {LABEL}", "imputation AS tree", f"{LEAF} AS leaf"
         )
-        if one_per_leaf is None:
-            raise ValueError("The donor trees have too many leaves; lower their depth or raise their leaf size.")
+        offer = f"struct(`{target}` AS value, substr({CODES}, {start}, {size}) AS code) AS _donor"
+        offers = state.where(known).selectExpr(f"{HASH} AS donor", offer)
+        drawn = join_few_keys(draw_donors(leaves, _seed(iteration, target)), offers, ["donor"])
         taken = {
             target: F.expr(f"if({STRANDED}, _donor.value, `{target}`)"),
             CODES: F.expr(f"if({STRANDED}, overlay({CODES} PLACING _donor.code FROM {start}), {CODES})"),
         }
-        return state.join(one_per_leaf, ["imputation", LEAF], "left").withColumns(taken).select(*state.columns)
+        rescued = state.join(drawn.selectExpr(f"{ROW} AS {HASH}", "_donor"), HASH, "left").withColumns(taken)
+        return pin(self.dealt(rescued.select(*state.columns)))
 
 
 def _seed(*parts: object) -> int:

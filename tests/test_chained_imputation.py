@@ -68,6 +68,13 @@ def test_a_gap_without_a_donor_in_its_block_gets_one_from_its_leaf_elsewhere(tab
     assert (drawn.colour == "c" + (drawn.id % 3).astype(str)).all()
 
 
+def test_gaps_without_a_donor_in_their_block_do_not_share_one(table, monkeypatch):
+    monkeypatch.setattr(chained_imputation, "DONORS_PER_BLOCK", 1)
+    distinct = table.selectExpr("* EXCEPT (size)", "size + id / 1e4 AS size")
+    drawn = to_pandas(replace(IMPUTER, iterations=1).fill(distinct, wanted=["size"]).where("size_imputed"))
+    assert len(drawn) == 600 and drawn["size"].value_counts().max() < 8
+
+
 def test_the_table_is_stored_once_and_then_once_per_iteration(table, monkeypatch):
     pin = Mock(wraps=chained_imputation.pin)
     monkeypatch.setattr(chained_imputation, "pin", pin)
