@@ -19,7 +19,8 @@ IMPUTER = DonorImputer(("id",), ("x", "kind", "never"), ("x", "z", "never"), ("k
 
 
 def leaves(spark, rows, is_known, *leaf_by_tree):
-    known = spark.range(rows).selectExpr(f"id AS {ROW}", f"xxhash64(id) AS {HASH}", f"if({is_known}, 1D * id, NULL) {LABEL}")
+    label = f"if({is_known}, double(id), NULL) AS {LABEL}"
+    known = spark.range(rows).selectExpr(f"id AS {ROW}", f"xxhash64(id) AS {HASH}", label)
     return known.selectExpr("*", f"posexplode(array({', '.join(leaf_by_tree)})) AS (tree, leaf)")
 
 
