@@ -135,6 +135,7 @@ def test_a_large_node_that_cannot_split_stays_a_leaf(table, small_tasks):
 
 @pytest.mark.parametrize("kind", ["amount", "votes"])
 def test_the_error_curve_follows_the_out_of_bag_votes_across_waves(spark, table, monkeypatch, kind):
+    monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 2 * LABELLED)
     monkeypatch.setattr(tables, "WAVE_ROWS_PER_CORE", 2 * ROWS // spark.sparkContext.defaultParallelism)
     formula, settings = KINDS[kind]
     forest, rows = fit_deep_forest(table, formula, settings), by_id(table)
