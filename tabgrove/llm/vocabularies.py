@@ -35,6 +35,8 @@ _WORD_START = re.compile(b" (?<!  )[^" + re.escape(_MAY_START_SPACE) + b"]")
 BYTE_LEVEL_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # tiktoken merges the same vocabulary far faster. From U+0800 on, two libraries may not agree on what is a letter.
 _RECENT_CHARACTER = re.compile(b"[\xe0-\xff]")
+# A million characters of white space in a row overflow the stack of tiktoken's pattern matcher.
+_MAX_TIKTOKEN_BYTES = 500_000
 
 
 class Tokens(NamedTuple):
@@ -144,7 +146,7 @@ class Encoder:
         if len(_WORD_START.findall(joined, 1)) != len(words) - 1:
             return None
         text = joined.decode(errors="replace")
-        if _RECENT_CHARACTER.search(joined):
+        if len(joined) > _MAX_TIKTOKEN_BYTES or _RECENT_CHARACTER.search(joined):
             byte_ids = self._byte_level.encode(text, add_special_tokens=False).ids
         else:
             byte_ids = self._by_ranks.encode_ordinary(text)
