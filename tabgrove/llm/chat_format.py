@@ -4,8 +4,9 @@ A table of turns has an integer ``conv_id``, and ``turn``, ``role`` and ``text``
 by ``turn``, null last, and ties by role and text. Every row is a turn, repeated ones too. A null role or text is empty,
 rows with a null id form one conversation, and no rows give no rows. A text of any length stays one segment.
 
-Turns are shuffled once and streamed. A conversation too long for one task is cut into ranges. Each range is first
-reduced to where it would take the machine from every state, and chaining those gives each its true starting state.
+Turns are shuffled once and streamed. A conversation too long for one task is cut into ranges, if need be between the
+copies of one turn. Each range is first reduced to where it would take the machine from every state, and chaining those
+gives each its true starting state.
 """
 
 from __future__ import annotations
@@ -13,11 +14,11 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
-from itertools import chain, groupby, pairwise
+from itertools import chain, groupby, pairwise, repeat
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -28,7 +29,7 @@ from tabgrove.llm.chat_templates import ALTERNATING, CHATML, REJECTED, START, Ch
 from tabgrove.operators.ordering import BLOCK, with_range_blocks
 from tabgrove.runtime import pin
 
-# A conversation with more turns than this is spread over tasks.
+# A conversation with more turns than this is cut into ranges of at most as many.
 MAX_TURNS_PER_TASK = 20_000
 # A result row ends with the turn that brings it to this many characters.
 CHUNK_CHARS = 1 << 20
@@ -55,6 +56,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, order: TurnO
     """
     rows = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
     whole = {BLOCK: F.lit(0), "state": F.lit(START), "first_turn": F.lit(0).cast("bigint"), "is_last": F.lit(True)}
+    whole["copies"] = F.lit(1)
     long = pin(rows.groupBy("conv_id").count().where(f"count > {MAX_TURNS_PER_TASK}").selectExpr("conv_id AS long_id"))
     if frames.row_count(long):
         long, is_listed = frames.broadcast_if_small(long) or long, F.expr("conv_id <=> long_id")
@@ -89,11 +91,21 @@ def _turn_order() -> list[Column]:
     return [F.asc_nulls_last("turn"), F.asc("role")]
 
 
+def _cut(rows: DataFrame) -> DataFrame:
+    """Each distinct turn once for every range that it is in, with its ``copies`` there. Ranges ascend by ``BLOCK``."""
+    place, size = F.expr("struct(turn IS NULL AS late, turn, role, left(text, 64) AS opening)"), MAX_TURNS_PER_TASK
+    distinct = pin(rows.groupBy(*rows.columns).agg(F.expr("count(*) AS copies")))
+    blocked = with_range_blocks(distinct.withColumn("place", place), ["conv_id", "place"])
+    end = F.sum("copies").over(Window.partitionBy("conv_id", BLOCK).orderBy(*_turn_order(), "text"))
+    part = F.expr(f"explode(sequence((stop - copies) DIV {size}, (stop - 1) DIV {size}))")
+    parts = blocked.withColumn("stop", end).withColumn("part", part)
+    copies = f"int(least(stop, (part + 1) * {size}) - greatest(stop - copies, part * {size})) AS copies"
+    return parts.selectExpr(*rows.columns, f"shiftleft(bigint({BLOCK}), 32) + part AS {BLOCK}", copies)
+
+
 def _in_ranges(rows: DataFrame, order: TurnOrder) -> DataFrame:
     """Add each turn's range, the ``state`` and ``first_turn`` at which that begins, and whether it ``is_last``."""
-    place = F.expr("struct(turn IS NULL AS late, turn, role, left(text, 64) AS opening)")
-    blocked = with_range_blocks(rows.withColumn("place", place), ["conv_id", "place"]).drop("place")
-    keys, key_types = ["conv_id", BLOCK], f"conv_id bigint, {BLOCK} int"
+    blocked, keys, key_types = _cut(rows), ["conv_id", BLOCK], f"conv_id bigint, {BLOCK} bigint"
     moves = _per_group(
         blocked.drop("text"), keys, _turn_order(), partial(_moves, order), f"{key_types}, n bigint, ends array<string>"
     )
@@ -103,9 +115,13 @@ def _in_ranges(rows: DataFrame, order: TurnOrder) -> DataFrame:
     return frames.attach(blocked.withColumn("range", F.struct(*keys)), lookup, ["range"]).drop("range")
 
 
+def _with_copies(turns: Iterable[dict]) -> Rows:
+    return chain.from_iterable(repeat(turn, turn["copies"]) for turn in turns)
+
+
 def _moves(order: TurnOrder, turns: Rows) -> Rows:
     ends, count = order.states, 0
-    for turn in turns:
+    for turn in _with_copies(turns):
         ends, count = [order.after(state, turn["role"]) for state in ends], count + 1
     yield turn | {"n": count, "ends": ends}
 
@@ -120,7 +136,7 @@ def _starts(order: TurnOrder, ranges: Rows) -> Rows:
 def _format(template: ChatTemplate, order: TurnOrder, turns: Rows) -> Rows:
     head = next(turns)
     state, place = head["state"], head["first_turn"]
-    chunks = by_size(chain([head], turns), CHUNK_CHARS, _size)
+    chunks = by_size(_with_copies(chain([head], turns)), CHUNK_CHARS, _size)
     for chunk, following in pairwise(chain(chunks, [None])):
         row = {"conv_id": head["conv_id"], "first_turn": place, "n_turns": len(chunk), "segments": []}
         for turn in chunk:

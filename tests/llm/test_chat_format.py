@@ -96,6 +96,15 @@ def test_long_conversations_are_spread_over_tasks_with_the_same_result(spark, mo
     assert {row.conv_id: row.error for row in expected}[8] == "turn 200: 'tool' may not speak in state 'answered'"
 
 
+def test_the_copies_of_one_turn_are_spread_over_tasks_too(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "MAX_TURNS_PER_TASK", 50)
+    alike = [(None, None, "assistant", "the same opening " * 5 + ending) for ending in "b" * 330 + "ac" * 60]
+    rows = [*alike, (None, 0, "user", "first"), *[(9, 0, "user", None)] * 100, *ROWS[18:22]]
+    chats = format_chats(frame(spark, SCHEMA, rows)).checkpoint()
+    assert max(row.n_turns for row in chats.collect()) == 50
+    assert_same_rows(read_back(chats).drop("formatted_chars", "error"), digests(rows))
+
+
 def test_another_machine_gives_other_verdicts(spark):
     moves = {START: {"user": "asked"}, "asked": {"assistant": "answered"}, "answered": {"tool": "asked"}}
     scripts = ["user assistant tool assistant", "user assistant tool", "user user assistant"]
