@@ -51,6 +51,19 @@ def leaf_hash(*fields: Column | str) -> Column:
     return F.sha2(F.concat(*framed), 256)
 
 
+def fold_proof(leaf: Column | str, proof: Column | str = "proof") -> Column:
+    """The root that a leaf and its proof lead to. Whoever knows the root can so check a record without the manifest.
+
+    A null leaf or proof gives null.
+    """
+
+    def ascend(own: Column, step: Column) -> Column:
+        pair = F.when(step["side"] == "L", F.concat(step["sibling"], own)).otherwise(F.concat(own, step["sibling"]))
+        return F.sha2(pair, 256)
+
+    return F.aggregate(proof, leaf, ascend)
+
+
 @dataclass(frozen=True)
 class Manifest:
     """A stored manifest.
@@ -97,6 +110,25 @@ class Manifest:
         }
         return frames.unpacked(climbed.withColumnRenamed("record", frames.ROW), results)
 
+    def differences(self, records: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """The keys under which a copy of the dataset, with a ``leaf_hash`` in ``leaf``, departs from the manifest.
+
+        Gives how many records were ``listed`` and are ``found``, how many of those are ``intact``, and the ``change``:
+        ``added``, ``missing`` or ``altered``. Unlike proofs, this also shows records that the manifest never had, and a
+        repeated one that gained or lost a copy. Null is a key like any other, and an equal copy gives no rows.
+        """
+
+        def counted(rows: DataFrame, listed: int) -> DataFrame:
+            sides = F.lit(listed).alias("listed"), F.lit(1 - listed).alias("found")
+            return rows.select(F.struct(*keys).alias(frames.ROW), "leaf", *sides)
+
+        sums = F.expr("sum(listed) AS listed"), F.expr("sum(found) AS found")
+        versions = counted(self.leaves, 1).union(counted(records, 0)).groupBy(frames.ROW, "leaf").agg(*sums)
+        per_key = versions.groupBy(frames.ROW).agg(F.expr("sum(least(listed, found)) AS intact"), *sums)
+        results = {name: F.col(name) for name in ("listed", "found", "intact")}
+        change = F.expr("CASE WHEN listed = 0 THEN 'added' WHEN found = 0 THEN 'missing' ELSE 'altered' END")
+        return frames.unpacked(per_key.where("intact < greatest(listed, found)"), results | {"change": change})
+
     def _hops(self, root_node: int, levels: int) -> DataFrame:
         """Parent links composed by doubling: the ``path`` from a node to its ``target``, which is null for the root."""
         step = "array(binary(side) || unhex(nvl(sibling, '')))"

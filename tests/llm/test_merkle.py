@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabgrove.llm import merkle
-from tabgrove.llm.merkle import Manifest, build_manifest, leaf_hash
+from tabgrove.llm.merkle import Manifest, build_manifest, fold_proof, leaf_hash
 from tabgrove.llm.queries import manifest_audit
 from tests.llm.corpus import ODD_TEXTS, has_its_clashing_columns, with_clashing_columns
 from tests.support import assert_same_rows, frame, plan_of
@@ -100,6 +100,40 @@ def test_a_stored_manifest_proves_chosen_records_alike_at_any_stride(spark, tmp_
     assert "UnionLoop" in plan_of(single)
 
 
+def leaves_of(spark, rows):
+    records = frame(spark, SCHEMA, rows)
+    return records.select("doc_id", "lang", leaf_hash(*records.columns).alias("leaf"))
+
+
+@pytest.fixture(scope="module")
+def odd_manifest(spark):
+    return build_manifest(leaves_of(spark, odd_rows()[:-1]), "lang", ["doc_id"])
+
+
+def test_a_proof_is_checked_against_the_root_alone(odd_manifest):
+    claims = F.col("leaf"), F.lit(sha("forged")), F.lit(None).cast("string")
+    folded = odd_manifest.prove(F.col("leaf")).select("leaf", *map(fold_proof, claims)).toDF("leaf", *"abc")
+    expected = audit(odd_rows()[:-1], lambda row: sha("forged"))
+    assert_same_rows(folded, [(row[1], row[3], row[5], None) for row in expected])
+
+
+def test_differences_show_added_missing_and_altered_records_and_lost_copies(spark, odd_manifest):
+    rows = odd_rows()[:-1]
+    [altered], [missing] = ([row for row in rows if row[0] == rows[place][0]] for place in (30, 31))
+    mirror = [row for row in rows[:-2] if row not in (altered, missing)]
+    mirror += [(*altered[:4], "another text"), *[(500, "a", "en", 3, "new")] * 2]
+    expected = [
+        (altered[0], 1, 1, 0, "altered"),
+        (missing[0], 1, 0, 0, "missing"),
+        (rows[4][0], 4, 3, 3, "altered"),
+        (None, 1, 0, 0, "missing"),
+        (500, 0, 2, 0, "added"),
+    ]
+    assert_same_rows(odd_manifest.differences(with_clashing_columns(leaves_of(spark, mirror)), ["doc_id"]), expected)
+    assert not odd_manifest.differences(leaves_of(spark, rows), ["doc_id"]).collect()
+    assert {row.change for row in odd_manifest.differences(leaves_of(spark, []), ["lang"]).collect()} == {"missing"}
+
+
 def test_the_climb_is_not_bound_by_the_row_limit_of_recursive_queries(spark):
     spark.conf.set("spark.sql.cteRecursionRowLimit", "10")
     try:
