@@ -31,6 +31,9 @@ SESSION_SETTINGS = {
     # Forests run the same few plans many times over; these two keep their generated code from being recompiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
+    # Python workers keep up to 64 MB that they have freed, rather than ask the system anew for every numpy array.
+    "spark.executorEnv.MALLOC_TRIM_THRESHOLD_": str(64 << 20),
+    "spark.executorEnv.MALLOC_MMAP_THRESHOLD_": str(32 << 20),
     # The streams never expire their state, so it must not have to fit the executors' heaps.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
