@@ -2,6 +2,6 @@
 
 A tree without a depth limit has about as many nodes as the table has rows. Nodes too large for a task are split by
 aggregations and joins (``top``). Below them, rows are shuffled to their node and a task grows the whole subtree
-(``subtrees``). Both follow the same ``rules``, so a forest does not depend on where that line is drawn. To score a
+(``growth``). Both follow the same ``rules``, so a forest does not depend on where that line is drawn. To score a
 table, its rows are routed through the top and then meet their subtrees in a cogroup (``tables``).
 """

@@ -27,6 +27,7 @@ class Rules:
         folds: If not 0, one forest is grown without each fold. Their trees are numbered one forest after the other.
         min_error: A node whose squared error is no more than this stays a leaf.
         rows, centre: The labelled rows, and their mean label or commonest class. Growing fills these in.
+        patterns: About how many of those rows differ in label or predictors, which bounds the leaves of a tree.
     """
 
     settings: ForestSettings
@@ -37,6 +38,7 @@ class Rules:
     min_error: float = 0.0
     rows: int = 0
     centre: float = 0.0
+    patterns: int = 0
 
     def __post_init__(self) -> None:
         if self.settings.complexity:

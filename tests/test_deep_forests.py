@@ -10,12 +10,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabgrove.models import folds
-from tabgrove.models.deep import tables
+from tabgrove.models.deep import growth, tables, tallies
 from tabgrove.models.deep.explanation import importance_curve, out_of_bag_review
 from tabgrove.models.deep.forest import DeepForest, fit_deep_forest
+from tabgrove.models.deep.growth import grow_subtrees
 from tabgrove.models.deep.pruning import pruned_tree
 from tabgrove.models.deep.rules import FOLD, HASH, LABEL, VALUES, Rules
-from tabgrove.models.deep.subtrees import grow_subtrees
+from tabgrove.models.deep.subtrees import Descent, Subtrees
 from tabgrove.models.deep.validation import FoldedRows
 from tabgrove.models.deep.voting import class_confusion, classify
 from tabgrove.models.formula import Formula
@@ -206,6 +207,46 @@ def test_each_fold_is_scored_as_by_a_forest_grown_without_it_to_the_candidates_l
     assert_same_rows(scores.select("candidate", "fold", "n", "accuracy"), expected)
 
 
+@pytest.mark.parametrize("in_batches", [False, True])
+@pytest.mark.parametrize("indicators", [False, True])
+@pytest.mark.parametrize("rows", [1, 5, 600])
+def test_the_trees_of_all_folds_grow_together_as_they_would_alone(monkeypatch, rows, indicators, in_batches):
+    if in_batches:
+        monkeypatch.setattr(growth, "POOLED_ROWS", 300)
+        monkeypatch.setattr(tallies, "CELLS_AT_ONCE", 200)
+    draw = np.random.default_rng(rows)
+    values = np.column_stack([draw.normal(size=rows), *(draw.integers(0, width, rows) for width in (9, 2, 4, 70))])
+    labels = (values[:, :3].sum(axis=1) + draw.normal(size=rows) > 4.5).astype(float)
+    coded = {HASH: scramble(np.arange(rows)).view(np.int64), FOLD: draw.integers(0, 7, rows), LABEL: labels}
+    group = pa.table(coded | {VALUES: pa.FixedSizeListArray.from_arrays(values.ravel(), 5)})
+    rules = Rules(replace(FULL, trees=3), (0, 0, 0, 4, 70), classes=2, indicators=indicators, folds=8, rows=rows)
+    trees = np.arange(1, rules.trees)
+
+    def leaves(stored):
+        subtrees = Subtrees.of(stored)
+        visitors = np.tile(np.arange(rows), len(trees))
+        reached = Descent(rules, subtrees, 0, values).leaves(subtrees.roots.repeat(rows), visitors)
+        return subtrees.nodes[["value", "rows"]][reached].tolist()
+
+    together = grow_subtrees(rules, trees, 0, 0, group).sort_by("tree")
+    alone = pa.concat_tables(grow_subtrees(rules, tree[None], 0, 0, group) for tree in trees)
+    assert leaves(together) == leaves(alone)
+    assert together.drop(["gains", "nodes", "levels"]) == alone.drop(["gains", "nodes", "levels"])
+    np.testing.assert_allclose(together["gains"].to_pylist(), alone["gains"].to_pylist())
+
+
+@pytest.mark.parametrize("task_rows", [12, 200], ids=["patterns split by joins", "patterns fit a task"])
+def test_a_large_table_of_few_patterns_is_added_up_and_gives_the_same_trees(spark, monkeypatch, task_rows):
+    monkeypatch.setattr(tables, "MIN_TASK_ROWS", 1)
+    monkeypatch.setattr(tables, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(tables, "sampled_rows", lambda *_: pytest.fail("The rows were copied for every tree."))
+    columns = "pmod(hash(id), 4) AS z", "nullif(pmod(hash(id, 1), 3), 2) AS kind"
+    label = "int(pmod(hash(id, 2), 11) < z + 3 * nvl(kind, 2) + 1) AS flag"
+    rows = spark.range(0, 3000, 1, 3).selectExpr("id", *columns, label).checkpoint()
+    forest = check_forest(rows, replace(FLAG, numbers=("z",), categories=("kind",)), replace(FULL, trees=3))
+    assert (forest.trees.top_depth > 0) == (task_rows < 24)
+
+
 def test_the_pruned_tree_equals_brute_force_and_ties_go_by_the_given_order(table):
     train = table.where("amount IS NOT NULL").withColumn("twin", F.upper("kind"))
     formula, order = replace(AMOUNT, categories=("kind", "twin")), ("z", "twin", "x", "kind")
