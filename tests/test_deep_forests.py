@@ -195,6 +195,7 @@ def test_each_fold_is_scored_as_by_a_forest_grown_without_it_to_the_candidates_l
     placed = folds.with_class_positions(table.dropna(subset=["flag", "x"]), "flag", ["id"]).checkpoint()
     grown = replace(FULL, trees=3, max_depth=5)
     candidates = [grown, replace(grown, trees=2, max_depth=1), replace(grown, max_depth=3, min_split_fraction=0.3)]
+    candidates += [replace(grown, min_split_fraction=0.001)]
     rows, expected = by_id(placed.select("*", folds.stratified_fold(3))), []
     for number, settings in enumerate(candidates, start=1):
         in_rows = replace(settings, min_split_fraction=0, min_split_rows=settings.min_split_fraction * len(rows) / 1.5)
