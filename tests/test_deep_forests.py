@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from tabgrove.models import folds
 from tabgrove.models.deep import growth, tables, tallies
-from tabgrove.models.deep.explanation import importance_curve, out_of_bag_review
+from tabgrove.models.deep.explanation import class_error_curve, importance_curve, out_of_bag_review
 from tabgrove.models.deep.forest import DeepForest, fit_deep_forest
 from tabgrove.models.deep.growth import grow_subtrees
 from tabgrove.models.deep.pruning import pruned_tree
 from tabgrove.models.deep.rules import FOLD, HASH, LABEL, VALUES, Rules
 from tabgrove.models.deep.subtrees import Descent, Subtrees
 from tabgrove.models.deep.validation import FoldedRows
-from tabgrove.models.deep.voting import class_confusion, classify
+from tabgrove.models.deep.voting import ClassForest, class_confusion, fit_class_forest
 from tabgrove.models.formula import Formula
 from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
 from tabgrove.models.settings import UNLIMITED_DEPTH, ForestSettings
@@ -31,6 +31,7 @@ from tests.support import assert_same_rows, frame, plan_of, to_pandas
 AMOUNT = Formula("amount", ("id",), numbers=("x", "z"), categories=("kind", "shop"))
 FLAG = replace(AMOUNT, label="flag", classes=2)
 GRADE = replace(AMOUNT, label="grade", classes=5)
+DECK = replace(AMOUNT, label="deck")
 FULL = ForestSettings(trees=6, max_depth=UNLIMITED_DEPTH, features_per_split=2, seed=3)
 ROWS, LABELLED = 400, 340
 
@@ -159,12 +160,12 @@ def test_the_error_curve_follows_the_out_of_bag_votes_across_waves(spark, table,
 
 
 @pytest.mark.parametrize("by_joins", [False, True])
-def test_votes_on_many_classes_equal_brute_force(table, request, by_joins):
+def test_votes_on_many_classes_equal_brute_force(spark, table, request, tmp_path, by_joins):
     if by_joins:
         request.getfixturevalue("small_tasks")
     names, settings = np.array(["B", "T", "a", "b", "é"]), replace(FULL, vote=True)
     named = table.withColumn("deck", F.get(F.lit(names.tolist()), F.col("grade").cast("int")))
-    verdicts = classify(named, replace(AMOUNT, label="deck"), FULL).checkpoint()
+    verdicts = fit_class_forest(named, DECK, FULL, str(tmp_path)).classify(named, out_of_bag=True).checkpoint()
     rows = by_id(table)
     counts, trees = exact_forest(rows, GRADE, settings)
     said, expected = np.array([exact_trees.outputs(tree, vote=True) for tree in trees]).astype(int), []
@@ -180,12 +181,42 @@ def test_votes_on_many_classes_equal_brute_force(table, request, by_joins):
     matrix = [(a, p, n, float(wrong[judged.deck == a].mean()), float(wrong.mean())) for (a, p), n in cells.items()]
     assert_same_rows(class_confusion(verdicts, "deck"), matrix)
 
+    later = ClassForest.load(spark, str(tmp_path)).classify(table.select("id", *DECK.features))
+    majorities = [str(names[np.bincount(votes).argmax()]) for votes in said.T]
+    assert_same_rows(later.select("id", "predicted"), enumerate(majorities))
+
+
+def test_the_error_curve_of_many_classes_follows_the_lead_across_waves(spark, table, monkeypatch):
+    monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 2 * LABELLED)
+    monkeypatch.setattr(tables, "WAVE_ROWS_PER_CORE", 3 * ROWS // spark.sparkContext.defaultParallelism)
+    settings, rows = replace(FULL, trees=12, max_depth=3, vote=True), by_id(table)
+    forest = fit_class_forest(table, replace(GRADE, classes=0), settings)
+    assert len(list(forest.forest.trees.leaves(forest.forest.coding.encode(table, labelled=False)))) > 1
+    counts, trees = exact_forest(rows, GRADE, settings)
+    said = np.array([exact_trees.outputs(tree, vote=True) for tree in trees])
+    tallies = ((said[..., None] == np.arange(5)) & (counts == 0)[..., None]).cumsum(axis=0)[:, :LABELLED]
+    labels, expected = rows.grade[:LABELLED].to_numpy(), []
+    for n_trees, votes in enumerate(tallies, start=1):
+        scored, wrong = votes.any(axis=1), votes.argmax(axis=1) != labels
+        for grade in range(5):
+            own = scored & (labels == grade)
+            of_class = int(own.sum()), float(wrong[own].mean()) if own.any() else None
+            expected.append((n_trees, str(grade), *of_class, int(scored.sum()), float(wrong[scored].mean())))
+    assert_same_rows(forest.error_curve(table), expected)
+
+
+def test_trees_that_do_not_vote_have_no_class_error_curve(table):
+    with pytest.raises(ValueError, match="do not vote"):
+        class_error_curve(fit_deep_forest(table, FLAG, FULL), table)
+
 
 @pytest.mark.parametrize(("known", "expected"), [(0, (0, None, 0, None, 0)), (1, (6, "A", 6, None, 0))])
 def test_a_label_with_no_class_or_one(table, known, expected):
     named = table.withColumn("deck", F.when(F.col("id") < known, "A"))
-    verdicts = classify(named, replace(AMOUNT, label="deck"), FULL).where("deck IS NULL")
+    forest = fit_class_forest(named, DECK, FULL)
+    verdicts = forest.classify(named, out_of_bag=True).where("deck IS NULL")
     assert_same_rows(verdicts.select(*verdicts.columns[-5:]), [expected] * (ROWS - known))
+    assert_same_rows(forest.error_curve(named).select("n_trees", "outcome"), [(n, "A") for n in range(1, 7)] * known)
 
 
 @pytest.mark.parametrize("by_joins", [False, True])
@@ -208,12 +239,25 @@ def test_each_fold_is_scored_as_by_a_forest_grown_without_it_to_the_candidates_l
     assert_same_rows(scores.select("candidate", "fold", "n", "accuracy"), expected)
 
 
+def test_all_candidates_of_one_growth_share_one_pass_and_each_core_one_copy(spark, table, monkeypatch):
+    passes, copies, visit, at_roots = [], [], tables.TreeTables._visit, tables.at_roots
+    monkeypatch.setattr(tables.TreeTables, "_visit", lambda *given: passes.append(given) or visit(*given))
+    monkeypatch.setattr(tables, "at_roots", lambda rows, bundles: copies.extend(bundles) or at_roots(rows, bundles))
+    monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 3 * LABELLED)
+    placed = folds.with_class_positions(table.dropna(subset=["flag"]), "flag", ["id"]).checkpoint()
+    candidates = [replace(FULL, trees=trees, max_depth=depth) for trees in (1, 12) for depth in (1, 3, 30)]
+    judged = FoldedRows.of(placed, FLAG, 3).scores(candidates).groupBy("candidate").sum("n")
+    assert_same_rows(judged, [(number, LABELLED) for number in range(1, 7)])
+    assert len(passes) == 1 and len(copies) == spark.sparkContext.defaultParallelism
+
+
 @pytest.mark.parametrize("in_batches", [False, True])
 @pytest.mark.parametrize("indicators", [False, True])
 @pytest.mark.parametrize("rows", [1, 5, 600])
 def test_the_trees_of_all_folds_grow_together_as_they_would_alone(monkeypatch, rows, indicators, in_batches):
     if in_batches:
         monkeypatch.setattr(growth, "POOLED_ROWS", 300)
+        monkeypatch.setattr(growth, "POOLED_PAIRS", 3 * rows)
         monkeypatch.setattr(tallies, "CELLS_AT_ONCE", 200)
     draw = np.random.default_rng(rows)
     values = np.column_stack([draw.normal(size=rows), *(draw.integers(0, width, rows) for width in (9, 2, 4, 70))])
@@ -229,8 +273,8 @@ def test_the_trees_of_all_folds_grow_together_as_they_would_alone(monkeypatch, r
         reached = Descent(rules, subtrees, 0, values).leaves(subtrees.roots.repeat(rows), visitors)
         return subtrees.nodes[["value", "rows"]][reached].tolist()
 
-    together = grow_subtrees(rules, trees, 0, 0, group).sort_by("tree")
-    alone = pa.concat_tables(grow_subtrees(rules, tree[None], 0, 0, group) for tree in trees)
+    together = pa.concat_tables(grow_subtrees(rules, trees, 0, 0, group)).sort_by("tree")
+    alone = pa.concat_tables(next(grow_subtrees(rules, tree[None], 0, 0, group)) for tree in trees)
     assert leaves(together) == leaves(alone)
     assert together.drop(["gains", "nodes", "levels"]) == alone.drop(["gains", "nodes", "levels"])
     np.testing.assert_allclose(together["gains"].to_pylist(), alone["gains"].to_pylist())
@@ -294,8 +338,9 @@ def test_the_memory_of_a_task_does_not_grow_with_nodes_times_levels():
     values = np.column_stack([draw.integers(0, 100_000, rows), draw.random(rows)])
     coded = {HASH: scramble(np.arange(rows)).view(np.int64), FOLD: np.zeros(rows, int), LABEL: draw.random(rows)}
     group = pa.table(coded | {VALUES: pa.FixedSizeListArray.from_arrays(values.ravel(), 2)})
+    rules = Rules(ForestSettings(3, 7), (100_000, 0), rows=rows)
     tracemalloc.start()
-    grown = grow_subtrees(Rules(ForestSettings(3, 7), (100_000, 0), rows=rows), np.arange(3), 0, 0, group)
+    grown = pa.concat_tables(grow_subtrees(rules, np.arange(3), 0, 0, group))
     _, peak = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert min(grown["n_leaves"].to_pylist()) > 100 and peak < 150 << 20
