@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tabgrove.llm import frames
 from tabgrove.operators.ordering import number_rows
 from tabgrove.runtime import output_folder, pin
-from tabgrove.sources.outputs import write_table
+from tabgrove.sources.outputs import published, publishing, write_table
 
 # The levels that one shuffle builds. A task holds two to this power of hashes at a time.
 LEVELS_PER_PASS = 10
@@ -77,10 +77,15 @@ class Manifest:
     nodes: DataFrame
 
     @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Manifest:
-        """What ``build_manifest`` stored."""
+    def load(cls, spark: SparkSession, output: str) -> Manifest:
+        """The latest manifest that ``build_manifest`` has finished under ``output``."""
+        folder = published(spark, output)
         return cls(spark.read.parquet(f"{folder}/leaves"), spark.read.parquet(f"{folder}/nodes"))
 
+    def root(self) -> str | None:
+        """The one hash to hand out. A manifest of no records has none."""
+        return self._top()[1]
+
     def prove(self, claimed: Column, leaves: DataFrame | None = None, levels_per_step: int = 8) -> DataFrame:
         """Climb from all leaves, or from the given rows of them, with the hash that each is ``claimed`` to have.
 
@@ -91,7 +96,7 @@ class Manifest:
         """
         if levels_per_step.bit_count() != 1:
             raise ValueError("The levels per step must be a power of two.")
-        root_node, root = self.nodes.where("parent IS NULL").select("node", "hash").first() or (0, None)
+        root_node, root = self._top()
         hops = self._hops(root_node, levels_per_step)
         bands = f"explode(sequence(first_leaf DIV {LEAVES_PER_BAND}, last_leaf DIV {LEAVES_PER_BAND})) AS band"
         node, band = F.col("leaf_node"), F.expr(f"leaf_node DIV {_ID_STEP * LEAVES_PER_BAND}")
@@ -129,6 +134,9 @@ class Manifest:
         change = F.expr("CASE WHEN listed = 0 THEN 'added' WHEN found = 0 THEN 'missing' ELSE 'altered' END")
         return frames.unpacked(per_key.where("intact < greatest(listed, found)"), results | {"change": change})
 
+    def _top(self) -> tuple[int, str | None]:
+        return self.nodes.where("parent IS NULL").select("node", "hash").first() or (0, None)
+
     def _hops(self, root_node: int, levels: int) -> DataFrame:
         """Parent links composed by doubling: the ``path`` from a node to its ``target``, which is null for the root."""
         step = "array(binary(side) || unhex(nvl(sibling, '')))"
@@ -155,8 +163,10 @@ def build_manifest(records: DataFrame, group: str, order: Sequence[str], output:
     Groups ascend by value, text bytewise, and their leaves by ``order``; nulls come first in both. Ties go by the
     leaf, and a repeated row is a leaf each time. A group of one record has that leaf as its subroot. No records give
     a manifest without nodes. Other columns stay with the leaves; ``leaf_node`` and ``subroot`` are replaced.
+
+    Nodes and leaves are published together, so a rebuild that stops leaves the earlier manifest whole.
     """
-    folder = output_folder(records.sparkSession, output, "manifest")
+    spark = records.sparkSession
     keys = {"tree": F.struct(F.col(group).alias("value")), "key": F.struct(*order), "hash": F.col("leaf")}
     rows = pin(frames.packed(records, **keys, copy=F.monotonically_increasing_id()))
     numbered = number_rows(rows, ["tree", "key", "hash", "copy"])
@@ -173,11 +183,12 @@ def build_manifest(records: DataFrame, group: str, order: Sequence[str], output:
     ends = "bigint(NULL) AS parent", "string(NULL) AS side", "string(NULL) AS sibling"
     root = root.selectExpr(f"{root_level}L AS node", f"{root_level} AS level", "*", *ends)
 
-    nodes = write_table(reduce(DataFrame.unionByName, [*lower, *upper, root]), f"{folder}/nodes")
     rooted = pin(trees.join(subroots.selectExpr("first_leaf AS origin", "hash AS subroot"), "origin"))
     node = F.expr(f"{_ID_STEP} * leaf + if(width = 1, {SUBROOT_LEVEL}, 0)")
     listed = frames.unpacked(frames.attach(leaves, rooted, ["tree"]), {"leaf_node": node, "subroot": F.col("subroot")})
-    return Manifest(write_table(listed, f"{folder}/leaves"), nodes)
+    with publishing(spark, output_folder(spark, output, "manifest")) as folder:
+        nodes = write_table(reduce(DataFrame.unionByName, [*lower, *upper, root]), f"{folder}/nodes")
+        return Manifest(write_table(listed, f"{folder}/leaves"), nodes)
 
 
 def _height(width: int) -> int:

@@ -83,6 +83,20 @@ def test_no_rows_give_no_rows(spark):
     assert not manifest_audit(frame(spark, SCHEMA, []), F.lit(None).cast("string")).collect()
 
 
+def test_a_stopped_rebuild_never_pairs_new_nodes_with_old_leaves(spark, tmp_path, monkeypatch):
+    def build(size):
+        records = spark.range(size).select("id", F.lit("all").alias("part"), leaf_hash("id").alias("leaf"))
+        return build_manifest(records, "part", ["id"], str(tmp_path))
+
+    root, write = sha(sha("1:0") + sha("1:1")), merkle.write_table
+    assert build(2).root() == root
+    monkeypatch.setattr(merkle, "write_table", lambda df, path: write(df, path) if path.endswith("nodes") else 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        build(3)
+    kept = Manifest.load(spark, str(tmp_path))
+    assert kept.root() == root and (kept.leaves.count(), kept.nodes.count()) == (2, 3)
+
+
 def test_a_stored_manifest_proves_chosen_records_alike_at_any_stride(spark, tmp_path):
     records = spark.range(40).select("id", F.expr("id % 3 AS part"), leaf_hash("id").alias("leaf"))
     build_manifest(with_clashing_columns(records), "part", ["id"], str(tmp_path))
