@@ -52,7 +52,7 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, order: TurnO
 
     A conversation is one row, or several if it is very long: each holds ``n_turns`` turns from ``first_turn`` on,
     counted from 0, and the machine's ``state`` after them. The row in which the order first goes wrong has an
-    ``error``. ``valid`` is null except in a conversation's last row.
+    ``error``. ``valid`` is null except in a conversation's last row; to filter by it, use ``keep_valid``.
     """
     rows = turns.selectExpr("bigint(conv_id) AS conv_id", "turn", "nvl(role, '') AS role", "nvl(text, '') AS text")
     whole = {BLOCK: F.lit(0), "state": F.lit(START), "first_turn": F.lit(0).cast("bigint"), "is_last": F.lit(True)}
@@ -67,6 +67,16 @@ def format_chats(turns: DataFrame, template: ChatTemplate = CHATML, order: TurnO
     return _per_group(ranges, ["conv_id", BLOCK], [*_turn_order(), "text"], partial(_format, template, order), _CHUNKS)
 
 
+def keep_valid(chats: DataFrame) -> DataFrame:
+    """Every row of the valid conversations in a stored or pinned result of ``format_chats``, and none of the others.
+
+    A long conversation may go wrong only in its last row, so the ids of those that do are joined to their earlier rows.
+    """
+    refused = frames.join_side(chats.where("first_turn > 0 AND NOT valid").selectExpr("conv_id AS refused_id"))
+    candidates = frames.packed(chats.where("valid IS NOT FALSE"), conv_id=F.col("conv_id"))
+    return frames.unpacked(candidates.join(refused, F.expr("conv_id <=> refused_id"), "left_anti"), {})
+
+
 def formatted_text(segments: str = "segments") -> Column:
     """The text that a model reads."""
     return F.array_join(F.col(segments)["text"], "")

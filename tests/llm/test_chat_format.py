@@ -10,7 +10,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tabgrove.llm import chat_format
-from tabgrove.llm.chat_format import format_chats, formatted_text, read_back
+from tabgrove.llm.chat_format import format_chats, formatted_text, keep_valid, read_back
 from tabgrove.llm.chat_templates import CHATML, START, ChatTemplate, TurnOrder, unescape
 from tabgrove.llm.queries import chat_audit
 from tests.llm.corpus import ODD_TEXTS, with_clashing_columns
@@ -105,6 +105,17 @@ def test_the_copies_of_one_turn_are_spread_over_tasks_too(spark, monkeypatch):
     assert_same_rows(read_back(chats).drop("formatted_chars", "error"), digests(rows))
 
 
+def test_a_conversation_of_several_rows_is_kept_or_dropped_whole(spark, monkeypatch):
+    monkeypatch.setattr(chat_format, "CHUNK_CHARS", 500)
+    sound = [(c, turn, ["user", "assistant"][turn % 2], "words " * 20) for c in (7, 8, None) for turn in range(20)]
+    late_faults = [(8, 20, "tool", "out of order"), (None, 20, "assistant", "twice")]
+    chats = format_chats(frame(spark, SCHEMA, [*ROWS[18:23], *sound, *late_faults])).checkpoint()
+    kept = keep_valid(chats.selectExpr("*", "8 AS refused_id"))
+    assert kept.count() > 3
+    assert_same_rows(kept.groupBy("conv_id").sum("n_turns"), [(2, 3), (7, 20)])
+    assert keep_valid(chats.limit(0)).isEmpty()
+
+
 def test_another_machine_gives_other_verdicts(spark):
     moves = {START: {"user": "asked"}, "asked": {"assistant": "answered"}, "answered": {"tool": "asked"}}
     scripts = ["user assistant tool assistant", "user assistant tool", "user user assistant"]
