@@ -17,7 +17,7 @@ from tabgrove.models.settings import ForestSettings
 from tabgrove.plans.passengers import scoring
 from tabgrove.runtime import build_session, local_session
 from tabgrove.sources.csv_files import CsvOptions
-from tabgrove.sources.outputs import published, write_table
+from tabgrove.sources.outputs import published, publishing, write_table
 from tabgrove.sources.tables import read_table, read_train
 
 JOBS = {
@@ -104,7 +104,8 @@ def _compute(spark: SparkSession, args: argparse.Namespace) -> None:
     extra = {"output": args.output} if "output" in inspect.signature(function).parameters else {}
     result = function(spark, args.data_dir, **extra)
     if args.output:
-        write_table(result, f"{args.output}/{args.name}")
+        with publishing(spark, f"{args.output}/{args.name}") as folder:
+            write_table(result, f"{folder}/table")
     else:
         result.show(truncate=40)
 
@@ -161,7 +162,7 @@ def _parser() -> argparse.ArgumentParser:
     command("list", None, "Name and describe the tables that can be computed.")
     compute = command("compute", _compute, "Compute one table from the Parquet tables of a folder.", "--data-dir")
     compute.add_argument("name", choices=sorted(entry_points()), metavar="NAME")
-    compute.add_argument("--output", metavar="PATH", help="write the table under this folder instead of showing it")
+    compute.add_argument("--output", metavar="PATH", help="publish the table under PATH/NAME instead of showing it")
     return parser
 
 

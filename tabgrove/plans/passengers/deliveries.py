@@ -11,7 +11,7 @@ from tabgrove.plans.passengers.columns import KEY
 from tabgrove.runtime import concurrently, output_folder, pin
 from tabgrove.sources.csv_lines import IS_OK, PASSENGER_FEED, load_lines, parse_lines, quarantine
 from tabgrove.sources.keyed_table import KeyedTable
-from tabgrove.sources.outputs import write_table
+from tabgrove.sources.outputs import publishing, write_table
 from tabgrove.sources.schemas import PASSENGER_TRAIN
 from tabgrove.sources.tables import read_pooled, read_table
 
@@ -89,7 +89,7 @@ def corrections_in_force(corrections: DataFrame) -> DataFrame:
 def apply_corrections(passengers: DataFrame, log: DataFrame, folder: str) -> DataFrame:
     """Store the corrected passengers as a new version of ``<folder>/passengers``, and return that table.
 
-    ``passengers`` may be that very table. Corrections for nobody go to ``<folder>/unmatched``.
+    ``passengers`` may be that very table. Corrections for nobody are published as ``unmatched`` once it is stored.
     """
     spark, corrections = passengers.sparkSession, log.distinct()
     patches = pin(corrections_in_force(corrections).drop("last_correction_id"))
@@ -97,11 +97,12 @@ def apply_corrections(passengers: DataFrame, log: DataFrame, folder: str) -> Dat
     corrected = corrected.fillna({"n_corrections": 0})
     table = KeyedTable(spark, f"{folder}/passengers", corrected.schema.toDDL(), KEY)
     version = table.next_version()
-    concurrently(
-        spark,
-        lambda: table.upsert(corrected.subtract(table.read()) if version else corrected, version),
-        lambda: write_table(_unmatched(corrections, patches, passengers), f"{folder}/unmatched"),
-    )
+    with publishing(spark, folder) as run:
+        concurrently(
+            spark,
+            lambda: table.upsert(corrected.subtract(table.read()) if version else corrected, version),
+            lambda: write_table(_unmatched(corrections, patches, passengers), f"{run}/unmatched"),
+        )
     return table.read()
 
 

@@ -10,6 +10,7 @@ from tabgrove.operators.reshaping import union_by_name
 from tabgrove.plans.passengers import columns
 from tabgrove.runtime import concurrently, output_folder
 from tabgrove.sources.csv_files import LOSSLESS, csv_scan, csv_sink
+from tabgrove.sources.outputs import publishing
 from tabgrove.sources.prediction_files import DIALECTS, check_predictions, read_predictions, write_predictions
 from tabgrove.sources.schemas import PASSENGER_TRAIN
 from tabgrove.sources.tables import read_table
@@ -18,27 +19,27 @@ QUOTE_ALL = {"minimal": False, "all_quoted": True}
 
 
 def passenger_csv_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The training table after a trip through ``<output>/minimal`` and ``<output>/all_quoted``, without loss."""
-    folder = output_folder(spark, output, "passenger-export")
+    """The training table after a trip through the published files ``minimal`` and ``all_quoted``, without loss."""
     train = read_table(spark, data_dir, "passenger_train")
 
-    def export(dialect: str) -> tuple[str, DataFrame]:
+    def export(folder: str, dialect: str) -> tuple[str, DataFrame]:
         csv_sink(train, f"{folder}/{dialect}", PASSENGER_TRAIN, QUOTE_ALL[dialect])
         return dialect, csv_scan(spark, f"{folder}/{dialect}", PASSENGER_TRAIN, LOSSLESS)
 
-    return union_by_name(dict(concurrently(spark, *(partial(export, name) for name in QUOTE_ALL))), "dialect")
+    with publishing(spark, output_folder(spark, output, "passenger-export")) as run:
+        return union_by_name(dict(concurrently(spark, *(partial(export, run, name) for name in QUOTE_ALL))), "dialect")
 
 
 def sex_rule_submission(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The baseline prediction, that exactly the women survive, written and checked in every dialect."""
-    folder = output_folder(spark, output, "baseline-predictions")
+    """The baseline prediction, that exactly the women survive, published in every dialect once all are checked."""
     test = read_table(spark, data_dir, "passenger_test")
     predictions = test.withColumn("predicted", columns.women_survive())
 
-    def submit(dialect: str) -> tuple[str, DataFrame]:
+    def submit(folder: str, dialect: str) -> tuple[str, DataFrame]:
         write_predictions(predictions, f"{folder}/{dialect}", dialect)
         written = read_predictions(spark, f"{folder}/{dialect}")
         check_predictions(written, test)
         return dialect, written.withColumnRenamed("predicted", "survived")
 
-    return union_by_name(dict(concurrently(spark, *(partial(submit, name) for name in DIALECTS))), "dialect")
+    with publishing(spark, output_folder(spark, output, "baseline-predictions")) as run:
+        return union_by_name(dict(concurrently(spark, *(partial(submit, run, name) for name in DIALECTS))), "dialect")

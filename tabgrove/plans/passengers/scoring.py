@@ -9,36 +9,38 @@ from tabgrove.plans.passengers.deliveries import newest_records
 from tabgrove.plans.passengers.features import numeric_features
 from tabgrove.plans.passengers.forests import fit_shallow_forest
 from tabgrove.runtime import concurrently, output_folder, pin
-from tabgrove.sources.csv_lines import PASSENGER_FEED, parse_lines, quarantine
-from tabgrove.sources.outputs import read_document, write_document
+from tabgrove.sources.csv_lines import PASSENGER_FEED, parse_lines, rejected_lines
+from tabgrove.sources.outputs import published, publishing, read_document, write_document, write_table
 from tabgrove.sources.prediction_files import write_predictions
 from tabgrove.sources.tables import IS_TEST, read_table, read_train
 
 
-def train_survival_model(train: DataFrame, model_path: str) -> Forest:
-    """Fit the shallow forest and save it with its feature list and fill values."""
+def train_survival_model(train: DataFrame, model: str) -> Forest:
+    """Fit the shallow forest and publish it under ``model`` with its feature list and fill values."""
     forest, _ = fit_shallow_forest(train)
-    write_document(train.sparkSession, forest.to_document(), model_path)
+    with publishing(train.sparkSession, model) as folder:
+        write_document(train.sparkSession, forest.to_document(), f"{folder}/forest")
     return forest
 
 
-def score_delivery(lines: DataFrame, model_path: str, folder: str) -> DataFrame:
+def score_delivery(lines: DataFrame, model: str, output: str) -> DataFrame:
     """Score the newest record of each test passenger in a delivery, using only the saved model.
 
-    The predictions go to ``<folder>/predictions`` and rejected lines to ``<folder>/quarantine``.
+    Publishes the ``predictions``, and the rejected lines as ``quarantine``.
     """
     spark = lines.sparkSession
+    saved = published(spark, model)
     parsed = pin(parse_lines(lines.where(IS_TEST).distinct(), PASSENGER_FEED))
-    batch, model, _ = concurrently(
-        spark,
-        lambda: pin(newest_records(parsed)),
-        lambda: read_document(spark, model_path),
-        lambda: quarantine(parsed, folder),
-    )
-    features = numeric_features(batch).join(batch.select("passenger_id", "line_id"), "passenger_id")
-    scored = Forest.from_document(model).classify(features)
-    predictions = pin(scored.select("passenger_id", "line_id", "probability", "predicted"))
-    write_predictions(predictions, f"{folder}/predictions")
+    with publishing(spark, output) as folder:
+        batch, forest, _ = concurrently(
+            spark,
+            lambda: pin(newest_records(parsed)),
+            lambda: Forest.from_document(read_document(spark, f"{saved}/forest")),
+            lambda: write_table(rejected_lines(parsed), f"{folder}/quarantine"),
+        )
+        features = numeric_features(batch).join(batch.select("passenger_id", "line_id"), "passenger_id")
+        predictions = pin(forest.classify(features).select("passenger_id", "line_id", "probability", "predicted"))
+        write_predictions(predictions, f"{folder}/predictions")
     return predictions
 
 

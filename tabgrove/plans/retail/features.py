@@ -20,7 +20,7 @@ from tabgrove.operators.ordering import split_by_position
 from tabgrove.operators.profiling import expression_correlations
 from tabgrove.operators.reshaping import union_by_name
 from tabgrove.runtime import concurrently, output_folder, pin
-from tabgrove.sources.outputs import write_table
+from tabgrove.sources.outputs import publishing, write_table
 from tabgrove.sources.tables import IS_TEST, IS_TRAIN, read_pooled, read_splits
 
 # A row id is unique only within its table.
@@ -146,12 +146,12 @@ def union_and_positional_split(spark: SparkSession, data_dir: str) -> DataFrame:
 def retail_factor_levels(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The code of every level of the categorical predictors, and how often each split shows it.
 
-    Writes the ``dictionary``, fitted on the train rows alone, and the ``coded`` table of both splits.
+    Publishes the ``dictionary``, fitted on the train rows alone, and the ``coded`` table of both splits.
     """
-    folder = output_folder(spark, output, "factor-levels")
     features = pin(retail_sales_features(spark, data_dir))
-    dictionary = write_table(encoding.fit_levels(features.where(IS_TRAIN), SALES.categories), f"{folder}/dictionary")
-    coded = write_table(encoding.encode_factors(features, dictionary, SALES.categories), f"{folder}/coded")
+    with publishing(spark, output_folder(spark, output, "factor-levels")) as folder:
+        levels = write_table(encoding.fit_levels(features.where(IS_TRAIN), SALES.categories), f"{folder}/dictionary")
+        coded = write_table(encoding.encode_factors(features, levels, SALES.categories), f"{folder}/coded")
 
     cells = ", ".join(f"'{name}', {name}, {name}_code" for name in SALES.categories)
     return (

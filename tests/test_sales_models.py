@@ -8,7 +8,7 @@ from tabgrove.models.formula import Formula
 from tabgrove.plans.retail import models
 from tabgrove.plans.retail.features import KEY, SALES
 from tabgrove.plans.retail.features_sql import SALES_FEATURES
-from tests.support import assert_same_rows, frame, least_squares, plan_of, run_sql, to_pandas
+from tests.support import assert_same_rows, frame, latest, least_squares, plan_of, run_sql, to_pandas
 
 
 def with_features(result, data_dir):
@@ -83,4 +83,4 @@ def test_every_fitted_model_beats_the_mean_on_held_out_rows(spark, medium_dir, t
     assert ranking.rmse.baseline == pytest.approx(np.sqrt(((held - fitted.mean()) ** 2).mean()))
     assert ranking.relative_rmse.drop("baseline").between(0.4, 0.7).all()
     assert ranking.sort_values("rmse").model_rank.tolist() == [1, 2, 3, 4]
-    assert spark.read.parquet(f"{tmp_path}/held_out").dropna().count() == len(held)
+    assert spark.read.parquet(f"{latest(spark, tmp_path)}/held_out").dropna().count() == len(held)

@@ -17,7 +17,7 @@ from tabgrove.sources.outputs import read_document
 from tabgrove.sources.prediction_files import read_predictions
 from tabgrove.sources.tables import read_table, read_train
 from tabgrove.sources.tables_sql import PASSENGERS
-from tests.support import assert_matches_sql, assert_same_rows, run_sql, to_pandas
+from tests.support import assert_matches_sql, assert_same_rows, latest, run_sql, to_pandas
 
 pytestmark = pytest.mark.slow
 
@@ -94,7 +94,7 @@ def test_five_imputations_differ_but_agree_in_distribution(spark, medium_dir, tm
     assert len(trace) == 25 and last.imputed_mean.nunique() == 5
     np.testing.assert_allclose(last.imputed_sd, last.known_sd, rtol=0.2)
     assert (abs(last.imputed_mean - last.known_mean) < 0.3 * last.known_sd).all()
-    written = pd.read_parquet(tmp_path / "completed")
+    written = pd.read_parquet(latest(spark, tmp_path) / "completed")
     np.testing.assert_allclose(written[written.age_imputed].groupby("imputation").age.mean(), last.imputed_mean)
 
 
@@ -108,7 +108,7 @@ def test_hidden_ages_are_refilled_from_the_remaining_ones(spark, medium_dir, tmp
     np.testing.assert_allclose(guesses.by_title_mean, kept.groupby("title").age.mean().reindex(hidden.title))
     assert (abs(guesses.by_random - kept.age.mean()) < kept.age.std() + 1).all()
     assert set(guesses.by_forest) <= set(kept.age) and 0.3 < guesses.by_forest.corr(guesses.true_age) < 0.9
-    scores = pd.read_parquet(tmp_path / "scores").set_index("imputer")
+    scores = pd.read_parquet(latest(spark, tmp_path) / "scores").set_index("imputer")
     assert scores.sd.idxmax() == "by_forest" and scores.rmse.idxmin() == "by_title_mean"
 
 
@@ -173,7 +173,7 @@ def test_each_stage_of_the_sweep_chooses_its_best_candidate(spark, small_dir, tm
     best = report.sort_values(["mean_accuracy", "candidate"], ascending=[False, True]).groupby("setting").first()
     assert len(report) == 28 and report.chosen.sum() == 5 and best.chosen.all()
     assert best.mean_accuracy.between(0.65, 0.9).all()
-    assert read_document(spark, f"{tmp_path}/winners") == best.candidate.to_dict()
+    assert read_document(spark, f"{latest(spark, tmp_path)}/winners") == best.candidate.to_dict()
 
 
 def test_the_sweep_starts_from_leaves_that_let_its_candidates_differ(spark, medium_dir):
@@ -194,7 +194,8 @@ def test_the_saved_model_gives_delivered_women_better_chances_than_men(spark, sm
     scored = to_pandas(scoring.saved_model_scoring(spark, small_dir, str(tmp_path)))
     batch = run_sql(small_dir, f"SELECT * FROM ({NEWEST_RECORDS}) WHERE split = 'test'").to_pandas()
     rows = batch.merge(scored, on=["passenger_id", "line_id"], validate="1:1")
-    assert len(rows) == len(batch) == len(scored) == read_predictions(spark, f"{tmp_path}/predictions").count()
+    written = read_predictions(spark, f"{latest(spark, tmp_path)}/predictions")
+    assert len(rows) == len(batch) == len(scored) == written.count()
     assert (rows.predicted == (rows.probability > 0.5)).all()
     assert rows.probability[rows.sex == "female"].mean() > rows.probability[rows.sex == "male"].mean() + 0.2
 
@@ -209,7 +210,7 @@ def test_tuning_counts_indicators_and_refits_the_winner(spark, medium_dir, tmp_p
     winner = scores[scores.chosen]
     assert len(winner) == 5 and 0.75 < winner.accuracy.mean() < 0.9
     assert winner.accuracy.mean() == pytest.approx(scores.groupby("candidate").accuracy.mean().max())
-    refit = Forest.from_document(read_document(spark, f"{tmp_path}/model"))
+    refit = Forest.from_document(read_document(spark, f"{latest(spark, tmp_path)}/model"))
     assert refit.binning.rows == len(train) and {refit.settings.features_per_split} == set(winner.features_per_split)
 
 
@@ -221,7 +222,7 @@ def test_a_saved_model_scores_a_delivery_as_it_would_have_before_saving(spark, a
     batch = spark.createDataFrame(run_sql(awkward_dir, f"SELECT * FROM ({NEWEST_RECORDS}) WHERE split = 'test'"))
     expected = forest.classify(features.numeric_features(batch)).join(batch, "passenger_id")
     assert_same_rows(scored, expected.select(*scored.columns))
-    written = read_predictions(spark, f"{tmp_path}/predictions")
+    written = read_predictions(spark, f"{latest(spark, tmp_path)}/predictions")
     assert_same_rows(written.drop("csv_line"), scored.select("passenger_id", "predicted"))
 
 
@@ -231,9 +232,9 @@ def test_every_forest_beats_the_baseline_on_held_out_passengers(spark, medium_di
     assert sorted(rows.passenger_id) == ids[4::5]
     accuracy = rows.filter(like="pred_").eq(rows.survived, axis=0).mean()
     assert accuracy.drop("pred_rule").between(accuracy.pred_rule + 0.03, 0.9).all()
-    written = pd.read_parquet(tmp_path / "scores").set_index("approach").accuracy
+    written = pd.read_parquet(latest(spark, tmp_path) / "scores").set_index("approach").accuracy
     assert written.to_dict() == pytest.approx(accuracy.to_dict())
-    assert len(pd.read_parquet(tmp_path / "agreement")) == 6
+    assert len(pd.read_parquet(latest(spark, tmp_path) / "agreement")) == 6
 
 
 def test_the_histogram_of_imputed_ages_has_every_bar_and_every_row(spark, medium_dir):
