@@ -61,6 +61,21 @@ def small_tasks(monkeypatch):
     """Make the first levels too large for a task, and the visitors of a subtree too many for one."""
     monkeypatch.setattr(tables, "TASK_ROWS", 110)
     monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 700)
+    monkeypatch.setattr(tables, "SCANNED_LEVELS", 0)
+    monkeypatch.setattr(tables, "BUNDLE_BYTES", 0)
+
+
+@pytest.fixture
+def scanned_tops(monkeypatch):
+    """Make the first levels too large for a task, and forbid joining a copy of the rows to every tree and level."""
+
+    def refuse(*_):
+        raise AssertionError("The rows were joined to the nodes of each tree.")
+
+    monkeypatch.setattr(tables, "TASK_ROWS", 110)
+    monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 700)
+    monkeypatch.setattr(tables, "split_large_nodes", refuse)
+    monkeypatch.setattr(tables, "route", refuse)
 
 
 def by_id(df):
@@ -117,6 +132,21 @@ def test_trees_split_by_joins_equal_brute_force(table, small_tasks, kind):
     assert check_forest(table, *KINDS[kind]).trees.top_depth > 1
 
 
+@pytest.mark.parametrize("kind", [*KINDS, "classes"])
+def test_large_nodes_are_split_and_scored_exactly_without_joins(table, scanned_tops, kind):
+    formula, settings = KINDS.get(kind, (GRADE, replace(FULL, vote=True)))
+    if formula.classes <= 2:
+        assert check_forest(table, formula, settings).trees.top_depth > 1
+        return
+    voters = fit_class_forest(table, formula, settings)
+    rows = by_id(voters.classify(table))
+    votes = np.array([exact_trees.outputs(tree, True) for tree in exact_forest(rows, formula, settings)[1]])
+    counts = np.array([(votes == grade).sum(axis=0) for grade in range(formula.classes)])
+    assert voters.forest.trees.top_depth > 1
+    assert rows.predicted.astype(int).tolist() == counts.argmax(axis=0).tolist()
+    assert rows.votes.tolist() == counts.max(axis=0).tolist()
+
+
 def test_a_saved_forest_with_a_top_scores_alike_when_nothing_fits_a_broadcast(
     spark, table, small_tasks, monkeypatch, tmp_path
 ):
@@ -284,6 +314,7 @@ def test_the_trees_of_all_folds_grow_together_as_they_would_alone(monkeypatch, r
 def test_a_large_table_of_few_patterns_is_added_up_and_gives_the_same_trees(spark, monkeypatch, task_rows):
     monkeypatch.setattr(tables, "MIN_TASK_ROWS", 1)
     monkeypatch.setattr(tables, "TASK_ROWS", task_rows)
+    monkeypatch.setattr(tables, "SCANNED_LEVELS", 0)
     monkeypatch.setattr(tables, "sampled_rows", lambda *_: pytest.fail("The rows were copied for every tree."))
     columns = "pmod(hash(id), 4) AS z", "nullif(pmod(hash(id, 1), 3), 2) AS kind"
     label = "int(pmod(hash(id, 2), 11) < z + 3 * nvl(kind, 2) + 1) AS flag"
