@@ -392,3 +392,12 @@ def test_every_node_draws_as_many_inputs_as_asked_and_each_equally_often(indicat
         drawn = np.concatenate([tried[[0, 2]], offered])
     assert (drawn.sum(axis=0) == 3).all()
     np.testing.assert_allclose(drawn.mean(axis=1), 3 / len(drawn), atol=0.015)
+
+
+def test_the_curve_of_trees_that_fit_one_bundle_shuffles_no_votes(table, monkeypatch):
+    forest = fit_class_forest(table, GRADE, replace(FULL, trees=12, max_depth=3))
+    with monkeypatch.context() as by_windows:
+        by_windows.setattr(tables.TreeTables, "in_tree_order", lambda *_: None, raising=False)
+        expected = forest.error_curve(table).collect()
+    monkeypatch.setattr(tables.TreeTables, "leaves", lambda *_, **__: pytest.fail("Every vote became a row."))
+    assert_same_rows(forest.error_curve(table), expected)
