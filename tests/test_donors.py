@@ -85,3 +85,13 @@ def test_every_awkward_gap_gets_a_donor(spark, awkward_dir, monkeypatch):
     assert fills.pool_size.min() >= 10 and fills.donor_id.notna().all()
     assert (fills.filled_age.notna() == (fills.column_name == "age")).all()
     assert (fills.filled_deck.notna() == (fills.column_name == "deck")).all()
+
+
+def test_donor_trees_of_a_large_table_need_no_joins_and_name_the_same_donors(spark, monkeypatch):
+    table = spark.range(400).selectExpr("id", "id % 9 AS z", "if(id % 7 = 0, NULL, z * 1000 + id) AS x")
+    imputer = DonorImputer(("id",), ("x",), ("x", "z"), iterations=1)
+    expected = imputer.fill(table).collect()
+    monkeypatch.setattr("tabgrove.models.deep.tables.TASK_ROWS", 200)
+    for name in ("split_large_nodes", "route"):
+        monkeypatch.setattr(f"tabgrove.models.deep.tables.{name}", lambda *_: pytest.fail("Rows were joined to nodes."))
+    assert_same_rows(imputer.fill(table).collect(), expected)
