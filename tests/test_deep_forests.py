@@ -401,3 +401,12 @@ def test_the_curve_of_trees_that_fit_one_bundle_shuffles_no_votes(table, monkeyp
         expected = forest.error_curve(table).collect()
     monkeypatch.setattr(tables.TreeTables, "leaves", lambda *_, **__: pytest.fail("Every vote became a row."))
     assert_same_rows(forest.error_curve(table), expected)
+
+
+def test_a_forest_with_scanned_tops_is_explained_like_one_grown_in_tasks(table, request):
+    in_tasks = fit_deep_forest(table, AMOUNT, replace(FULL, max_depth=2))
+    errors, importances = out_of_bag_review(in_tasks, table).curve.collect(), importance_curve(in_tasks).collect()
+    request.getfixturevalue("scanned_tops")
+    scanned = fit_deep_forest(table, AMOUNT, replace(FULL, max_depth=2))
+    assert_same_rows(out_of_bag_review(scanned, table).curve, errors)
+    assert_same_rows(importance_curve(scanned), importances)
