@@ -410,3 +410,15 @@ def test_a_forest_with_scanned_tops_is_explained_like_one_grown_in_tasks(table,
     scanned = fit_deep_forest(table, AMOUNT, replace(FULL, max_depth=2))
     assert_same_rows(out_of_bag_review(scanned, table).curve, errors)
     assert_same_rows(importance_curve(scanned), importances)
+
+
+def test_the_memory_of_a_search_does_not_grow_with_the_predictors_tried():
+    draw, rows, peaks = np.random.default_rng(0), 100_000, []
+    coded = {HASH: scramble(np.arange(rows)).view(np.int64), FOLD: np.zeros(rows, int), LABEL: draw.random(rows)}
+    group = pa.table(coded | {VALUES: pa.FixedSizeListArray.from_arrays(draw.random(12 * rows), 12)})
+    for tries in (1, 12):
+        tracemalloc.start()
+        list(grow_subtrees(Rules(ForestSettings(1, 2, tries), (0,) * 12, rows=rows), np.arange(1), 0, 0, group))
+        peaks.append(tracemalloc.get_traced_memory()[1])
+        tracemalloc.stop()
+    assert peaks[1] < 1.1 * peaks[0]
