@@ -422,3 +422,12 @@ def test_the_memory_of_a_search_does_not_grow_with_the_predictors_tried():
         peaks.append(tracemalloc.get_traced_memory()[1])
         tracemalloc.stop()
     assert peaks[1] < 1.1 * peaks[0]
+
+
+def test_a_wide_category_makes_smaller_waves_of_the_same_trees(table, scanned_tops, monkeypatch):
+    waves, grow = [], tables.grow_by_scans
+    monkeypatch.setattr(tables, "SCANNED_LEVELS", 151)
+    monkeypatch.setattr(tables, "TASK_ROWS", 250)
+    monkeypatch.setattr(tables, "grow_by_scans", lambda *given: waves.append(len(given[2])) or grow(*given))
+    check_forest(table, replace(AMOUNT, numbers=(), categories=("shop",)), replace(FULL, trees=3, max_depth=3))
+    assert waves == [2, 1]
