@@ -431,3 +431,14 @@ def test_a_wide_category_makes_smaller_waves_of_the_same_trees(table, scanned_to
     monkeypatch.setattr(tables, "grow_by_scans", lambda *given: waves.append(len(given[2])) or grow(*given))
     check_forest(table, replace(AMOUNT, numbers=(), categories=("shop",)), replace(FULL, trees=3, max_depth=3))
     assert waves == [2, 1]
+
+
+def test_a_saved_forest_with_scanned_tops_scores_alike_in_several_bundles(
+    spark, table, scanned_tops, monkeypatch, tmp_path
+):
+    settings = replace(FULL, max_depth=3)
+    monkeypatch.setattr(tables, "TASK_ROWS", 250)
+    monkeypatch.setattr(tables, "BUNDLE_BYTES", 2400)
+    fit_deep_forest(table, AMOUNT, settings, str(tmp_path))
+    loaded = DeepForest.load(spark, str(tmp_path))
+    assert check_forest(table, AMOUNT, settings, loaded).trees._packing.bundle < settings.trees
