@@ -107,3 +107,13 @@ def test_a_stopped_history_resumes_to_the_same_result(spark, table, filled, tmp_
 
     assert history.count() == 4 * 3000
     assert completed(2) != completed(1) == rows_of(filled.select("id", *IMPUTER.targets))
+
+
+def test_only_the_leaves_of_stranded_gaps_are_searched_for_donors(spark, monkeypatch):
+    draw = Mock(wraps=chained_imputation.draw_donors)
+    monkeypatch.setattr(chained_imputation, "draw_donors", draw)
+    monkeypatch.setattr(chained_imputation, "DONORS_PER_BLOCK", 50)
+    rows = spark.range(2000).selectExpr("id", "string(id < 60) AS kind", "if(id < 30, NULL, int(id < 60)) AS size")
+    imputer = ChainedImputer(("id",), ("size",), ("size",), ("kind",), iterations=1)
+    assert_same_rows(imputer.fill(rows).where("size_imputed").select("id", "size"), [(i, 1) for i in range(30)])
+    assert 30 < draw.call_args.args[0].count() <= 60
