@@ -26,6 +26,8 @@ MAX_COLLECTED_CELLS = 2_000_000
 MAX_COLLECTED_BATCHES = 40
 # A task adds up this many cells over all its slabs. Histograms beyond that leave it once per slab.
 MAX_HELD_CELLS = 8_000_000
+# A task tallies this many rows at a time, whatever the size of its partition.
+TALLY_ROWS = 250_000
 
 # A histogram travels as a bitmap of its filled cells, ended by a 1, and the values of those cells.
 _TALLIES = "batch int, filled binary, cells binary"
@@ -72,7 +74,7 @@ def find_splits(rows: DataFrame, tasks: int, level: Level, read: Reader | None =
 
 def _tally(level: Level, read: Reader, partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held, room = {}, MAX_HELD_CELLS
-    for slab in slabs(read(partition)):
+    for slab in slabs(read(partition), size=TALLY_ROWS):
         for number, histogram in _tally_slab(level, slab):
             if number in held:
                 held[number] += histogram

@@ -304,3 +304,10 @@ def test_bootstrap_counts_are_independent_poisson_draws():
     counts = bootstrap_counts(derive_seeds(0, 50), scramble(np.arange(40_000)))
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.005)
     assert abs(np.corrcoef(counts) - np.eye(50)).max() < 0.025
+
+
+def test_a_task_tallies_a_bounded_part_of_its_partition_at_a_time(monkeypatch):
+    held = []
+    monkeypatch.setattr(passes, "_tally_slab", lambda _, slab: held.append(len(slab)) or ())
+    list(passes._tally([], iter, [pa.record_batch({"label": np.zeros(10_000)})] * 90))
+    assert sum(held) == 900_000 and max(held) <= 250_000
