@@ -3,32 +3,45 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from dataclasses import dataclass
+from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
 import numpy as np
 
 from tabgrove.models.binning import Cut
-from tabgrove.models.sampling import bootstrap_counts, scramble
+from tabgrove.models.joint import JointRows
+from tabgrove.models.sampling import paired_counts, scramble
 from tabgrove.models.settings import ForestSettings
+from tabgrove.models.slabs import PAIRS_AT_ONCE, chunks
 from tabgrove.models.trees import SPLIT, SUMMARY, Routes, Splits, Trees, gather
 
 # Gains this close count as equal, so that the order in which sums were added cannot decide between them.
 TIE = 1 - 1e-9
 # Means that differ by less than this share of their size differ only by floating-point error.
 NOISE = 1e-10
+# Joint codes pay for many rows, few bins, few nodes times channels per tree, and nodes that try many of the codes.
+MIN_JOINT_ROWS, MAX_JOINT_BINS, MAX_JOINT_PATHS, MAX_CODES_PER_TRY = 20_000, 1024, 256, 6
+# The pairs of a tree and a run whose copies a task keeps for the forests of further folds.
+MAX_KEPT_COPIES = 8_000_000
 
 
-class Chunk(NamedTuple):
-    """Training rows, with each run of rows that agree in codes and label held once."""
+@dataclass(frozen=True)
+class Runs:
+    """Training rows, with each run of rows that agree in codes and label held once.
+
+    The forests of all folds share one of these. Each takes its own ``held_out`` rows off the copies of all rows.
+    """
 
     hashes: np.ndarray
-    run_starts: np.ndarray | None
+    starts: np.ndarray | None
     codes: np.ndarray
     labels: np.ndarray
+    held_out: tuple[np.ndarray, np.ndarray] | None = None
+    _copies: dict = field(default_factory=dict)
+    _joint: dict = field(default_factory=dict)
 
     @classmethod
-    def of(cls, hashes: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> Chunk:
+    def of(cls, hashes: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> Runs:
         """Merge the runs only if that at least halves the rows."""
         changes = (codes[1:] != codes[:-1]).any(axis=1) | (labels[1:] != labels[:-1])
         starts = np.flatnonzero(np.append(True, changes))
@@ -36,6 +49,36 @@ class Chunk(NamedTuple):
             return cls(hashes, None, codes, labels)
         return cls(hashes, starts, codes[starts], labels[starts])
 
+    def without(self, rows: np.ndarray) -> Runs:
+        """The same runs, less some of the rows."""
+        runs = rows if self.starts is None else self.starts.searchsorted(rows, side="right") - 1
+        return replace(self, held_out=(runs, self.hashes[rows]) if len(rows) else None)
+
+    def copies(self, seed: np.uint64 | None) -> np.ndarray:
+        """How often the sample of a tree holds each run. Without a seed, it holds every row once."""
+        if (copies := self._copies.get(seed)) is None:
+            copies = _drawn(seed, self.hashes)
+            copies = copies if self.starts is None else np.add.reduceat(copies, self.starts, dtype=np.int32)
+        if self.held_out:
+            if len(self._copies) * len(copies) < MAX_KEPT_COPIES:
+                self._copies[seed] = copies
+            (runs, hashes), copies = self.held_out, copies.copy()
+            np.subtract.at(copies, runs, _drawn(seed, hashes).astype(copies.dtype))
+        return copies
+
+    def joint(self, coding: Coding, depth: int) -> JointRows:
+        """The runs by joint codes, which all trees of a depth share."""
+        if depth not in self._joint:
+            widths = {int(code): int(coding.widths[code]) for code in coding.usable}
+            self._joint[depth] = JointRows(self.codes, self.labels, widths, int(coding.classes), depth)
+        return self._joint[depth]
+
+
+def _drawn(seed: np.uint64 | None, hashes: np.ndarray) -> np.ndarray:
+    if seed is None:
+        return np.ones(len(hashes), np.uint8)
+    return np.concatenate([paired_counts(seed, hashes[rows]) for rows in chunks(len(hashes), 2 * PAIRS_AT_ONCE)])
+
 
 class Placed(NamedTuple):
     """The ``codes`` and ``labels`` of some rows; then for each use of one by a tree, the row, its copies and node."""
@@ -122,16 +165,21 @@ class Frontier:
         first_columns = widths.cumsum().reshape(widths.shape) - widths
         return Layout(tried, np.take_along_axis(masks, order, axis=1).T, first_columns, int(widths.sum()))
 
-    def tally(self, chunks: Iterable[Chunk]) -> np.ndarray:
+    def tally(self, runs: Runs) -> np.ndarray:
         """The flattened histogram of some training rows."""
-        descend = self.routes.descent()
+        samples = (runs.copies(seed if self.settings.bootstrap else None) for seed in self.tree_seeds)
+        if len(runs.labels) >= MIN_JOINT_ROWS and self._suits_joint_codes():
+            return self._tally_jointly(runs.joint(self.coding, self.routes.depth), samples)
+        descend, copies = self.routes.descent(), np.array(list(samples))
 
-        def placed(chunk: Chunk) -> Placed:
-            trees, rows, counts = self._sampled(chunk)
-            nodes = descend(trees, chunk.codes.astype(np.intp), rows * chunk.codes.shape[1])
-            return Placed(chunk.codes, chunk.labels, rows, counts, nodes)
+        def placed(chunk: slice) -> Placed:
+            codes, by_row = runs.codes[chunk], np.ascontiguousarray(copies[:, chunk].T)
+            held = np.flatnonzero(by_row > 0)
+            rows = held // len(copies)
+            nodes = descend(held - rows * len(copies), codes.astype(np.intp), rows * codes.shape[1])
+            return Placed(codes, runs.labels[chunk], rows, gather(by_row, held).astype(float), nodes)
 
-        return self.tally_placed(map(placed, chunks))
+        return self.tally_placed(map(placed, chunks(len(runs.labels))))
 
     def tally_placed(self, samples: Iterable[Placed]) -> np.ndarray:
         """The flattened histogram of sampled rows whose nodes are known."""
@@ -161,18 +209,26 @@ class Frontier:
                     np.add.at(histogram[channel * columns :], column, amount)
         return histogram
 
-    def _sampled(self, chunk: Chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The tree, row and number of copies of everything that the trees' samples hold of a chunk."""
-        if self.settings.bootstrap:
-            counts = bootstrap_counts(self.tree_seeds, chunk.hashes)
-        else:
-            counts = np.ones((len(self.tree_seeds), len(chunk.hashes)), np.uint8)
-        if chunk.run_starts is not None:
-            counts = np.add.reduceat(counts, chunk.run_starts, axis=1, dtype=np.int32)
-        by_row = np.ascontiguousarray(counts.T)
-        held = np.flatnonzero(by_row > 0)
-        rows = held // len(self.tree_seeds)
-        return held - rows * len(self.tree_seeds), rows, gather(by_row, held).astype(float)
+    def _suits_joint_codes(self) -> bool:
+        usable = self.coding.usable
+        return (
+            not self.settings.complexity
+            and int(self.channels) * 2**self.routes.depth <= MAX_JOINT_PATHS
+            and self.coding.widths[usable].sum() <= MAX_JOINT_BINS
+            and len(usable) <= MAX_CODES_PER_TRY * len(usable[: self.settings.features_per_split])
+        )
+
+    def _tally_jointly(self, rows: JointRows, samples: Iterable[np.ndarray]) -> np.ndarray:
+        (trees, paths), tallies = np.zeros((2, len(self.routes.tested)), np.intp), []
+        for tree, copies in enumerate(samples):
+            bins, path_of = rows.tally(self.routes, tree, copies)
+            trees[list(path_of)], paths[list(path_of)] = tree, list(path_of.values())
+            tallies.append(bins)
+        tried, _, first_columns, columns = self.layout()
+        widths = self.coding.widths[tried].ravel()
+        nodes = np.tile(self.nodes, len(tried)).repeat(widths)
+        bins = np.arange(columns) + (rows.first_bins[tried] - first_columns).repeat(widths)
+        return np.array(tallies)[trees[nodes], bins, :, paths[nodes]].T.ravel()
 
     def best_splits(self, histogram: np.ndarray) -> Splits:
         """Each node's best split, given the histogram of all rows. A gain of 0 means that it has none."""

@@ -14,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tabgrove.models.binning import unpack_codes
-from tabgrove.models.histograms import Chunk, Frontier
+from tabgrove.models.histograms import Frontier, Runs
 from tabgrove.models.settings import ForestSettings
-from tabgrove.models.slabs import chunks, slabs
+from tabgrove.models.slabs import slabs
 from tabgrove.models.trees import SPLIT, Splits
 
 # No task adds up the histograms of more partitions than this; more of them mean a further shuffle.
@@ -90,11 +90,16 @@ def _tally_slab(level: Level, slab: pa.Table) -> Iterator[tuple[int, np.ndarray]
     codes = unpack_codes(packed, len(level[0][1].coding.widths))
     hashes, labels, parts = (column.to_numpy() for column in others)
 
+    everything = None
     for fit, numbers in groupby(range(len(level)), key=lambda number: level[number][0]):
-        used = np.arange(len(codes)) if fit.part is None else np.flatnonzero((parts == fit.part) != fit.hold_out)
-        sample = [Chunk.of(hashes[used[rows]], codes[used[rows]], labels[used[rows]]) for rows in chunks(len(used))]
-        if sample:
-            yield from ((number, level[number][1].tally(sample)) for number in numbers)
+        own = np.flatnonzero(parts == fit.part) if fit.part is not None else np.zeros(0, np.intp)
+        if fit.part is None or fit.hold_out:
+            everything = everything or Runs.of(hashes, codes, labels)
+            runs = everything.without(own) if len(own) < len(codes) else None
+        else:
+            runs = Runs.of(hashes[own], codes.take(own, axis=0), labels[own]) if len(own) else None
+        if runs:
+            yield from ((number, level[number][1].tally(runs)) for number in numbers)
 
 
 def _combine(tallies: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

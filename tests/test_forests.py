@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tabgrove.models import binning, importance, out_of_bag, passes, slabs, training
+from tabgrove.models import binning, histograms, importance, out_of_bag, passes, slabs, training
 from tabgrove.models.binning import fit_binning
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
@@ -168,6 +168,25 @@ def test_a_forest_does_not_depend_on_partitions_or_on_where_histograms_are_added
     np.testing.assert_allclose(rows.collected, rows.shuffled)
 
 
+@pytest.mark.parametrize("formula", [AMOUNT, CLASS, replace(CLASS, indicators=True)], ids=["amount", "class", "flags"])
+def test_many_rows_are_tallied_by_joint_codes_and_give_the_same_trees(table, monkeypatch, formula):
+    def refuse(*_):
+        raise AssertionError("Every row was tallied once for each try.")
+
+    settings = replace(BAGGED, max_depth=5, min_leaf_rows=20)
+    fits = [Fit(settings), Fit(settings, 1), Fit(settings, 1, hold_out=True)]
+    with training_set(table, formula, keep=["id"]) as rows:
+        expected = rows.fit_all(fits, F.expr("int(id % 3)"))
+        monkeypatch.setattr(histograms, "MIN_JOINT_ROWS", 1)
+        monkeypatch.setattr(histograms, "Placed", refuse)
+        found = rows.fit_all(fits, F.expr("int(id % 3)"))
+    for joint, single in zip(found, expected, strict=True):
+        for ours, theirs in zip(joint.batches, single.batches, strict=True):
+            assert ours.nodes[["code", "rows"]].tolist() == theirs.nodes[["code", "rows"]].tolist()
+            assert ours.bitsets.tolist() == theirs.bitsets.tolist()
+            np.testing.assert_allclose(ours.nodes["mean"], theirs.nodes["mean"], rtol=1e-10)
+
+
 def test_losing_the_cached_rows_between_levels_changes_nothing(spark, table, monkeypatch):
     undisturbed = fit_forest(table, CLASS, BAGGED)
 
