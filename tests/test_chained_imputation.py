@@ -117,3 +117,17 @@ def test_only_the_leaves_of_stranded_gaps_are_searched_for_donors(spark, monkeyp
     imputer = ChainedImputer(("id",), ("size",), ("size",), ("kind",), iterations=1)
     assert_same_rows(imputer.fill(rows).where("size_imputed").select("id", "size"), [(i, 1) for i in range(30)])
     assert 30 < draw.call_args.args[0].count() <= 60
+
+
+def test_a_task_redraws_one_small_pack_at_a_time(table, filled, monkeypatch, small_batches):
+    redraw = chained_imputation._redraw
+
+    def checked(*given):
+        if len(given[-1]) > 1000:
+            raise AssertionError("A task held more than one block.")
+        return redraw(*given)
+
+    monkeypatch.setattr(chained_imputation, "task_count", lambda *_: 1)
+    monkeypatch.setattr(chained_imputation, "_redraw", checked)
+    monkeypatch.setattr("tabgrove.models.packs.PACK_ROWS", 100)
+    assert_same_rows(IMPUTER.fill(table), filled)
