@@ -442,3 +442,12 @@ def test_a_saved_forest_with_scanned_tops_scores_alike_in_several_bundles(
     fit_deep_forest(table, AMOUNT, settings, str(tmp_path))
     loaded = DeepForest.load(spark, str(tmp_path))
     assert check_forest(table, AMOUNT, settings, loaded).trees._packing.bundle < settings.trees
+
+
+def test_a_pruned_tree_searches_wide_numbers_by_range_without_joins(table, scanned_tops):
+    train, formula = table.where("amount IS NOT NULL"), replace(AMOUNT, categories=("kind",))
+    settings, rows = ForestSettings(1, 30, bootstrap=False, min_leaf_rows=7, complexity=0.02), by_id(train)
+    tree = exact_trees.grow(rows, formula, settings, np.ones(LABELLED))
+    _, expected = exact_trees.listing(tree, 0.02 * tree.error, exact_trees.completed(rows, formula))
+    assert rows.x.nunique() > 2 * tables.TASK_ROWS
+    assert_same_rows(pruned_tree(train, formula, settings), expected)
