@@ -330,3 +330,15 @@ def test_a_task_tallies_a_bounded_part_of_its_partition_at_a_time(monkeypatch):
     monkeypatch.setattr(passes, "_tally_slab", lambda _, slab: held.append(len(slab)) or ())
     list(passes._tally([], iter, [pa.record_batch({"label": np.zeros(10_000)})] * 90))
     assert sum(held) == 900_000 and max(held) <= 250_000
+
+
+def test_the_forests_of_all_folds_draw_each_sample_once(monkeypatch):
+    drawn, counts = [], histograms.paired_counts
+    monkeypatch.setattr(histograms, "paired_counts", lambda seed, rows: drawn.append(len(rows)) or counts(seed, rows))
+    numbers, seeds = np.arange(1000), derive_seeds(0, 1)
+    hashes = scramble(numbers)
+    runs = histograms.Runs.of(hashes, numbers[:, None] // 50, np.zeros(1000))
+    for fold in range(20):
+        expected = np.bincount(numbers // 50, bootstrap_counts(seeds, hashes)[0] * (numbers % 20 != fold))
+        assert runs.without(numbers[fold::20]).copies(seeds[0]).tolist() == expected.tolist()
+    assert sum(drawn) == 2 * 1000
