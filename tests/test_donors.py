@@ -95,3 +95,15 @@ def test_donor_trees_of_a_large_table_need_no_joins_and_name_the_same_donors(spa
     for name in ("split_large_nodes", "route"):
         monkeypatch.setattr(f"tabgrove.models.deep.tables.{name}", lambda *_: pytest.fail("Rows were joined to nodes."))
     assert_same_rows(imputer.fill(table).collect(), expected)
+
+
+def test_a_large_leaf_is_ranked_by_ranges_of_hashes_without_numbering_the_table(spark, monkeypatch):
+    monkeypatch.setattr("tabgrove.models.deep.donors.RANKED_ROWS", 40, raising=False)
+    monkeypatch.setattr("tabgrove.operators.ordering.with_range_blocks", lambda *_: pytest.fail("All were numbered."))
+    placed = leaves(spark, 600, "id % 3 > 0", "0L", f"{ROW} DIV 20")
+    rows, expected = to_pandas(placed.selectExpr("*", f"xxhash64(7L, {HASH}) AS lot")), []
+    known = rows.dropna().sort_values(["tree", HASH])
+    for gap, own in rows[rows[LABEL].isna()].groupby(ROW):
+        pool = known.merge(own[["tree", "leaf"]])[ROW].tolist()
+        expected.append((gap, len(pool), pool[int(own.lot.iloc[0]) % len(pool)]))
+    assert_same_rows(draw_donors(placed, seed=7).select(ROW, "pool_size", "donor"), expected)
