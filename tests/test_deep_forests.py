@@ -10,7 +10,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tabgrove.models import folds
-from tabgrove.models.deep import growth, tables, tallies
+from tabgrove.models.deep import growth, scans, tables, tallies
+from tabgrove.models.deep.coding import fit_coding
 from tabgrove.models.deep.explanation import class_error_curve, importance_curve, out_of_bag_review
 from tabgrove.models.deep.forest import DeepForest, fit_deep_forest
 from tabgrove.models.deep.growth import grow_subtrees
@@ -323,6 +324,24 @@ def test_a_large_table_of_few_patterns_is_added_up_and_gives_the_same_trees(spar
     assert (forest.trees.top_depth > 0) == (task_rows < 24)
 
 
+@pytest.mark.parametrize("formula", [FLAG, replace(FLAG, categories=())], ids=["mixed", "numbers"])
+def test_the_folds_of_a_large_table_share_their_scans_and_grow_the_same_trees(
+    table, request, monkeypatch, tmp_path, formula
+):
+    coding = fit_coding(table, formula)
+    coded = coding.encode(table, fold=F.expr("int(id % 7)"))
+    rules, searched, search = coding.rules(replace(FULL, trees=2, max_depth=3), folds=8), [], scans._TopGrowth._search
+
+    def nodes(folder):
+        return tables.grow_trees(coded, rules, str(folder)).nodes().drop("node", "left_node", "right_node").collect()
+
+    in_tasks = nodes(tmp_path / "tasks")
+    request.getfixturevalue("scanned_tops")
+    monkeypatch.setattr(scans._TopGrowth, "_search", lambda *given: searched.append(search(*given)) or searched[-1])
+    assert_same_rows(nodes(tmp_path / "scans"), in_tasks)
+    assert [each.node.depth for each in searched].count(0) == 2
+
+
 def test_the_pruned_tree_equals_brute_force_and_ties_go_by_the_given_order(table):
     train = table.where("amount IS NOT NULL").withColumn("twin", F.upper("kind"))
     formula, order = replace(AMOUNT, categories=("kind", "twin")), ("z", "twin", "x", "kind")
