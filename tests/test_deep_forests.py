@@ -422,6 +422,19 @@ def test_the_curve_of_trees_that_fit_one_bundle_shuffles_no_votes(table, monkeyp
     assert_same_rows(forest.error_curve(table), expected)
 
 
+@pytest.mark.parametrize("kind", ["amount", "votes"])
+def test_the_error_curve_of_many_bundles_makes_no_row_of_a_vote(table, monkeypatch, kind):
+    monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 3 * LABELLED)
+    forest = fit_deep_forest(table, *KINDS[kind])
+    with monkeypatch.context() as by_windows:
+        by_windows.setattr(tables.TreeTables, "by_bundles", lambda *_: None, raising=False)
+        expected = [part.collect() for part in out_of_bag_review(forest, table)]
+    monkeypatch.setattr(tables.TreeTables, "leaves", lambda *_, **__: pytest.fail("Every vote became a row."))
+    monkeypatch.setattr("tabgrove.models.deep.ballots.LOT_ROWS", 30)
+    for part, rows in zip(out_of_bag_review(forest, table), expected, strict=True):
+        assert_same_rows(part, rows)
+
+
 def test_a_forest_with_scanned_tops_is_explained_like_one_grown_in_tasks(table, request):
     in_tasks = fit_deep_forest(table, AMOUNT, replace(FULL, max_depth=2))
     errors, importances = out_of_bag_review(in_tasks, table).curve.collect(), importance_curve(in_tasks).collect()
