@@ -17,14 +17,14 @@ from tabgrove.models.deep.forest import DeepForest, fit_deep_forest
 from tabgrove.models.deep.growth import grow_subtrees
 from tabgrove.models.deep.pruning import pruned_tree
 from tabgrove.models.deep.rules import FOLD, HASH, LABEL, VALUES, Rules
-from tabgrove.models.deep.subtrees import Descent, Subtrees
+from tabgrove.models.deep.subtrees import Descent, LevelSets, Subtrees
 from tabgrove.models.deep.validation import FoldedRows
 from tabgrove.models.deep.voting import ClassForest, class_confusion, fit_class_forest
 from tabgrove.models.formula import Formula
 from tabgrove.models.sampling import bootstrap_counts, derive_seeds, scramble
 from tabgrove.models.settings import UNLIMITED_DEPTH, ForestSettings
 from tabgrove.models.training import row_hash
-from tabgrove.operators import lookups
+from tabgrove.operators import encoding, lookups
 from tabgrove.runtime import SHUFFLE_CLEANUP_SETTING
 from tests import exact_trees
 from tests.support import assert_same_rows, frame, plan_of, to_pandas
@@ -465,6 +465,26 @@ def test_a_wide_category_makes_smaller_waves_of_the_same_trees(table, scanned_to
     assert waves == [2, 1]
 
 
+def test_a_wide_category_does_not_make_the_rows_shuffle_for_the_narrow_ones(table, monkeypatch):
+    columns, joined, join = ["kind", "shop", "z"], [], encoding.join_many_keys
+    levels = encoding.fit_levels(table, columns).checkpoint()
+    expected = encoding.encode_factors(table, levels, columns).collect()
+    for module in (lookups, encoding):
+        monkeypatch.setattr(module, "MAX_BROADCAST_ROWS", 60, raising=False)
+    monkeypatch.setattr(encoding, "join_many_keys", lambda *given: joined.append(given[1].columns) or join(*given))
+    assert_same_rows(encoding.encode_factors(table, levels, columns), expected)
+    assert len(joined) == 1 and "shop_code" in joined[0]
+
+
+@pytest.mark.parametrize(("listed", "has_bitmaps"), [(1, False), (400, True)])
+def test_many_listed_levels_are_looked_up_in_bitmaps_and_few_by_search(listed, has_bitmaps):
+    draw, width, (nodes, codes) = np.random.default_rng(0), 1001, np.divmod(np.arange(2002), 1001)
+    levels = np.sort([node << 32 | code for node in (0, 2) for code in draw.choice(width, listed, replace=False)])
+    sets = LevelSets.of(levels, np.array([listed, 0, listed]), np.full(3, width))
+    assert (sets.first_bits is not None) == has_bitmaps
+    assert sets.hold(2 * nodes, codes).tolist() == np.isin(2 * nodes << 32 | codes, levels).tolist()
+
+
 def test_a_saved_forest_with_scanned_tops_scores_alike_in_several_bundles(
     spark, table, scanned_tops, monkeypatch, tmp_path
 ):
