@@ -371,6 +371,19 @@ def test_rows_and_subtrees_are_shuffled_once_each_and_nothing_is_broadcast(table
     assert outline.count("Exchange") == 2 and "Broadcast" not in outline
 
 
+def test_rows_are_prepared_once_for_all_trees_and_extreme_numbers_find_their_leaves(monkeypatch):
+    numbers = np.array([-np.inf, -1e300, -1, -5e-324, -0.0, 0.0, 5e-324, 1, 1e300, np.inf])
+    labels, prepared, bits = np.unique(numbers, return_inverse=True)[1] * 1.0, [], tables.value_bits
+    coded = {HASH: np.arange(10), FOLD: np.zeros(10, int), LABEL: labels}
+    rows = pa.table(coded | {VALUES: pa.FixedSizeListArray.from_arrays(numbers, 1)})
+    rules = Rules(ForestSettings(3, UNLIMITED_DEPTH, bootstrap=False), (0,), rows=10)
+    stored = pa.concat_tables(grow_subtrees(rules, np.arange(3), 0, 0, rows))
+    monkeypatch.setattr(tables, "LEAVES_AT_ONCE", 1)
+    monkeypatch.setattr(tables, "value_bits", lambda *given: prepared.append(given) or bits(*given))
+    outputs = [arrived.outputs.tolist() for arrived in tables._arrivals(rules, rules.settings, False, rows, stored)]
+    assert outputs == [labels.tolist()] * 3 and len(prepared) == 1
+
+
 def test_an_invalid_label_fails_the_fit(table):
     with pytest.raises(Exception, match="invalid label"):
         fit_deep_forest(table, replace(GRADE, classes=2), FULL)
