@@ -10,7 +10,7 @@ gap whose block has no donor for it gets one from the whole table. Between the s
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -135,10 +135,10 @@ class _Chain:
         tasks = min(blocks * sets, task_count(df.sparkSession, binning.rows * sets))
         return cls(imputer, formula, binning, examples, sets, blocks, tasks)
 
-    def dealt(self, state: DataFrame) -> Packs:
+    def dealt(self, state: DataFrame, change: Callable[[pa.Table], pa.Table] | None = None) -> Packs:
         """The state with whole blocks in each pack, and their rows in a repeatable order."""
         task = F.expr(f"int({BLOCK} % {self.tasks})")
-        return Packs.of(state.repartitionById(self.tasks, task).sortWithinPartitions(BLOCK, HASH), BLOCK)
+        return Packs.of(state.repartitionById(self.tasks, task).sortWithinPartitions(BLOCK, HASH), BLOCK, change)
 
     def first_state(self, df: DataFrame) -> Packs:
         """Start every gap from a random known value."""
@@ -157,8 +157,8 @@ class _Chain:
             .withColumn(HASH, seeded_hash(imputer.seed, "imputation", *imputer.key))
             .withColumns({BLOCK: F.expr(block), LEAF: F.lit(0), STRANDED: F.lit(False)})
         )
-        started, _ = self._redrawn(self.dealt(state), dict.fromkeys(self.known_examples), iteration=0)
-        return started
+        stranded = df.sparkSession.sparkContext.accumulator(0)
+        return self.dealt(state, partial(_redraw, self.binning, dict.fromkeys(self.known_examples), 0, stranded))
 
     def iterate(self, state: Packs, targets: Sequence[str], iteration: int) -> Packs:
         """Redraw the gaps of each target in turn. Only the last state is pinned; those before it are cached."""

@@ -24,11 +24,15 @@ class Packs(NamedTuple):
     schema: StructType
 
     @classmethod
-    def of(cls, df: DataFrame, together: str) -> Packs:
-        """Pack partitions that hold whole groups, sorted by their number. A pack is named after its first group."""
+    def of(cls, df: DataFrame, together: str, change: Callable[[pa.Table], pa.Table] | None = None) -> Packs:
+        """Pack partitions that hold whole groups, sorted by their number. A pack is named after its first group.
+
+        A first ``change`` is made on the way. As a step of its own, it would give every task a second Python worker.
+        """
 
         def pack(partition: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (packed(rows[together][0].as_py(), rows) for rows in slabs(partition, together, PACK_ROWS))
+            for rows in slabs(partition, together, PACK_ROWS):
+                yield packed(rows[together][0].as_py(), change(rows) if change else rows)
 
         return cls(df.mapInArrow(pack, PACKS), df.schema)
 

@@ -8,7 +8,7 @@ import pytest
 from tabgrove.models import chained_imputation, passes, slabs
 from tabgrove.models.chained_imputation import DONOR_FOREST, ChainedImputer
 from tabgrove.sources.outputs import Progress
-from tests.support import assert_same_rows, frame, rows_of, to_pandas
+from tests.support import assert_same_rows, frame, plan_of, rows_of, to_pandas
 
 IMPUTER = ChainedImputer(
     key=("id",),
@@ -131,3 +131,8 @@ def test_a_task_redraws_one_small_pack_at_a_time(table, filled, monkeypatch, sma
     monkeypatch.setattr(chained_imputation, "_redraw", checked)
     monkeypatch.setattr("tabgrove.models.packs.PACK_ROWS", 100)
     assert_same_rows(IMPUTER.fill(table), filled)
+
+
+def test_a_task_needs_a_single_python_worker_to_pack_and_start_its_rows(table):
+    state = chained_imputation._Chain.start(IMPUTER, table, sets=1).first_state(table)
+    assert plan_of(state.table).split("\n\n")[0].count("MapInArrow") == 1
