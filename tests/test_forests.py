@@ -12,7 +12,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import RandomForestRegressor
 from pyspark.sql import functions as F
 
-from tabgrove.models import binning, histograms, importance, out_of_bag, passes, slabs, training
+from tabgrove.models import binning, histograms, importance, out_of_bag, packs, passes, slabs, training
 from tabgrove.models.binning import fit_binning
 from tabgrove.models.forest import Forest
 from tabgrove.models.formula import Formula
@@ -332,6 +332,13 @@ def test_a_task_tallies_a_bounded_part_of_its_partition_at_a_time(monkeypatch):
     assert sum(held) == 900_000 and max(held) <= 250_000
 
 
+def test_a_task_tallies_packed_rows_a_pack_at_a_time(monkeypatch):
+    held, pack = [], packs.packed(0, pa.table({"label": np.zeros(packs.PACK_ROWS)}))
+    monkeypatch.setattr(passes, "_tally_slab", lambda _, slab: held.append(len(slab)) or ())
+    list(passes._tally([], lambda partition: packs.unpacked(None, partition), [pack] * 9))
+    assert held == [packs.PACK_ROWS] * 9
+
+
 def test_the_forests_of_all_folds_draw_each_sample_once(monkeypatch):
     drawn, counts = [], histograms.paired_counts
     monkeypatch.setattr(histograms, "paired_counts", lambda seed, rows: drawn.append(len(rows)) or counts(seed, rows))
