@@ -2,16 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import replace
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from tabgrove.models.deep.coding import RECORD, fit_coding
-from tabgrove.models.deep.rules import LABEL, ROOT, ROW
-from tabgrove.models.deep.tables import grow_trees
+from tabgrove.models.deep.coding import fit_coding
+from tabgrove.models.deep.rules import LABEL, ROOT
+from tabgrove.models.deep.samples import value_matrix
+from tabgrove.models.deep.tables import Arrivals, grow_trees
 from tabgrove.models.formula import Formula
 from tabgrove.models.settings import ForestSettings
 from tabgrove.operators.encoding import MISSING_LEVEL
@@ -21,6 +27,8 @@ from tabgrove.sources.outputs import local_table, scratch_folder
 # Nodes are numbered as in a heap, within 64 bits.
 MAX_DEPTH = 62
 _LISTING = "node bigint, n bigint, mean double, squared_error double, feature string, threshold double"
+# A row describes either the labels of some rows in a leaf, or one level that they have.
+_CONTENTS = "leaf bigint, n bigint, mean double, error double, feature bigint, code bigint"
 
 
 class _Branch(NamedTuple):
@@ -51,33 +59,61 @@ def pruned_tree(train: DataFrame, formula: Formula, settings: ForestSettings, or
     if settings.complexity <= 0 or settings.max_depth > MAX_DEPTH:
         raise ValueError(f"Pruning needs a positive complexity and a depth of at most {MAX_DEPTH}.")
     spark, coding = train.sparkSession, fit_coding(train, formula, order)
-    coded = coding.encode(train).where(f"{LABEL} IS NOT NULL")
+    coded = coding.encode(train, records=False).where(f"{LABEL} IS NOT NULL")
     penalty = settings.complexity * coded.selectExpr(f"nvl(count(*) * var_pop({LABEL}), 0)").first()[0]
+    describe = partial(_contents, to_arrow_schema(StructType.fromDDL(_CONTENTS)), np.flatnonzero(coding.widths))
     with scratch_folder(spark) as folder:
         tree = grow_trees(coded, coding.rules(replace(settings, complexity=0.0), min_error=penalty), folder)
-        [placed], grown = concurrently(spark, lambda: list(map(pin, tree.leaves(coded))), tree.nodes().collect)
-    moments = placed.groupBy("leaf").agg(F.count("*"), F.avg(LABEL), F.count("*") * F.var_pop(LABEL)).collect()
+        waves = tree.reports(coded, describe, _CONTENTS)
+        [contents], grown = concurrently(spark, lambda: list(map(pin, waves)), tree.nodes().collect)
 
-    leaves = {leaf: _Branch(n, mean, error, error, [leaf]) for leaf, n, mean, error in moments}
+    leaves = {leaf: _Branch(n, mean, error, error, [leaf]) for leaf, n, mean, error in _moments(contents).collect()}
     listing, low_sides = [], []
     for number, branch in _numbered(_pruned(ROOT, {row.node: row for row in grown}, leaves, penalty)) if grown else ():
         feature = coding.features[branch.split.feature] if branch.split else None
         listing.append((number, branch.n, branch.mean, branch.error, feature, branch.split and branch.split.threshold))
         if feature in formula.categories:
-            low_sides += [(leaf, number, formula.categories.index(feature)) for leaf in branch.children[0].leaves]
+            low_sides += [(leaf, branch.split.feature, number, feature) for leaf in branch.children[0].leaves]
 
-    level = F.get(F.array(*(F.col(RECORD)[name].cast("string") for name in formula.categories)), F.col("category"))
+    asked = local_table(spark, low_sides, "leaf bigint, feature bigint, node bigint, column_name string")
     low_levels = (
-        placed.join(F.broadcast(local_table(spark, low_sides, "leaf bigint, node bigint, category int")), "leaf")
-        .join(coded.select(ROW, RECORD), ROW)
-        .select("node", level.cast("string").alias("level"))
+        contents.join(F.broadcast(asked), ["leaf", "feature"])
+        .select("node", "column_name", "code")
         .distinct()
+        .join(coding.levels, ["column_name", "code"], "left")
         .groupBy("node")
         .agg(F.expr(f"array_join(sort_array(collect_list(nvl(level, '{MISSING_LEVEL}'))), '|') AS low_levels"))
     )
     return local_table(spark, listing, _LISTING).join(low_levels, "node", "left")
 
 
+def _contents(schema: pa.Schema, categories: np.ndarray, rows: pa.Table, arrivals: Iterable[Arrivals]) -> pa.Table:
+    """Inside a task: the ``_CONTENTS`` of the leaves that some rows reach."""
+    found = [schema.empty_table()]
+    for arrived in (arrived for arrived in arrivals if len(arrived.places)):
+        reached, firsts, own, n = np.unique(arrived.leaves, return_index=True, return_inverse=True, return_counts=True)
+        ids, labels, values = arrived.subtrees.ids(reached), rows[LABEL].to_numpy()[arrived.places], value_matrix(rows)
+        mean = labels[firsts] + np.bincount(own, labels - labels[firsts][own]) / n
+        error = np.bincount(own, np.square(labels - mean[own]))
+        found.append(pa.table({"leaf": ids, "n": n, "mean": mean, "error": error}))
+        for feature in categories:
+            leaves, codes = np.divmod(np.unique(own << 32 | values[arrived.places, feature].astype(np.int64)), 2**32)
+            found.append(pa.table({"leaf": ids[leaves], "feature": np.full(len(codes), feature), "code": codes}))
+    return pa.concat_tables(found, promote_options="default")
+
+
+def _moments(contents: DataFrame) -> DataFrame:
+    """Each leaf with its rows, their mean label and their squared error."""
+    own = Window.partitionBy("leaf")
+    return (
+        contents.where("n IS NOT NULL")
+        .withColumn("least", F.min("mean").over(own))
+        .withColumn("centre", F.col("least") + F.expr("sum(n * (mean - least))").over(own) / F.sum("n").over(own))
+        .groupBy("leaf")
+        .agg(F.sum("n"), F.min("centre"), F.expr("sum(error + n * pow(mean - centre, 2))"))
+    )
+
+
 def _pruned(node: int, grown: Mapping[int, Row], leaves: Mapping[int, _Branch], penalty: float) -> _Branch:
     if node in leaves:
         return leaves[node]

@@ -516,3 +516,14 @@ def test_a_pruned_tree_searches_wide_numbers_by_range_without_joins(table, scann
     _, expected = exact_trees.listing(tree, 0.02 * tree.error, exact_trees.completed(rows, formula))
     assert rows.x.nunique() > 2 * tables.TASK_ROWS
     assert_same_rows(pruned_tree(train, formula, settings), expected)
+
+
+def test_a_pruned_tree_is_described_from_summaries_of_its_leaves(table, monkeypatch):
+    monkeypatch.setattr(tables, "PAIRS_PER_GROUP", 700)
+    monkeypatch.setattr(tables.TreeTables, "leaves", lambda *_, **__: pytest.fail("Every row's leaf was stored."))
+    train, formula = table.where("amount IS NOT NULL"), replace(AMOUNT, numbers=("z",), categories=("kind",))
+    settings, rows = ForestSettings(1, 2, bootstrap=False, min_leaf_rows=7, complexity=0.001), by_id(train)
+    tree = exact_trees.grow(rows, formula, settings, np.ones(LABELLED))
+    _, expected = exact_trees.listing(tree, 0.001 * tree.error, exact_trees.completed(rows, formula))
+    assert any("(missing)" in (row[-1] or "") for row in expected)
+    assert_same_rows(pruned_tree(train, formula, settings), expected)
