@@ -307,6 +307,20 @@ def test_a_forest_over_the_budget_of_one_wave_grows_in_several(table, monkeypatc
             rows.fit(BAGGED)
 
 
+@pytest.mark.parametrize("label", ["amount", "if(z > 2, amount, 0)"])
+def test_tallying_only_the_smaller_children_grows_the_same_forest(table, monkeypatch, label):
+    settings = replace(BAGGED, max_depth=5, min_leaf_rows=5)
+    with training_set(table.withColumn("amount", F.expr(label)), AMOUNT) as rows:
+        usual = rows.fit(settings)
+        monkeypatch.setattr(training, "MIN_SUBTRACTED_ROWS", 1, raising=False)
+        monkeypatch.setattr(training, "find_splits", lambda *_: pytest.fail("Both children were tallied."))
+        subtracted = rows.fit(settings)
+    for ours, theirs in zip(subtracted.batches, usual.batches, strict=True):
+        assert ours.bitsets.tolist() == theirs.bitsets.tolist()
+        assert ours.nodes[["code", "rows"]].tolist() == theirs.nodes[["code", "rows"]].tolist()
+        np.testing.assert_allclose(ours.nodes["mean"], theirs.nodes["mean"], rtol=1e-9)
+
+
 def test_wide_histograms_make_smaller_batches_of_the_same_trees_and_are_refused_in_the_end(table, monkeypatch):
     with training_set(table, AMOUNT) as rows:
         usual = rows.fit(BAGGED)
