@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -23,6 +23,8 @@ NOISE = 1e-10
 MIN_JOINT_ROWS, MAX_JOINT_BINS, MAX_JOINT_PATHS, MAX_CODES_PER_TRY = 20_000, 1024, 256, 6
 # The pairs of a tree and a run whose copies a task keeps for the forests of further folds.
 MAX_KEPT_COPIES = 8_000_000
+# Down to this depth, the folds' trees of one seed mostly ask the same. A task keeps this many of their nodes' tallies.
+MAX_SHARED_DEPTH, MAX_SHARED_NODES = 4, 20_000
 
 
 @dataclass(frozen=True)
@@ -39,6 +41,7 @@ class Runs:
     held_out: tuple[np.ndarray, np.ndarray] | None = None
     _copies: dict = field(default_factory=dict)
     _joint: dict = field(default_factory=dict)
+    node_tallies: dict = field(default_factory=dict)
 
     @classmethod
     def of(cls, hashes: np.ndarray, codes: np.ndarray, labels: np.ndarray) -> Runs:
@@ -54,16 +57,30 @@ class Runs:
         runs = rows if self.starts is None else self.starts.searchsorted(rows, side="right") - 1
         return replace(self, held_out=(runs, self.hashes[rows]) if len(rows) else None)
 
+    def parted(self) -> tuple[Runs, Runs]:
+        """All rows, and those that are held out."""
+        runs, hashes = self.held_out
+        return replace(self, held_out=None), Runs.of(hashes, self.codes.take(runs, axis=0), self.labels[runs])
+
     def copies(self, seed: np.uint64 | None) -> np.ndarray:
         """How often the sample of a tree holds each run. Without a seed, it holds every row once."""
+        if not self.held_out:
+            return self._of_all_rows(seed)
+        (runs, hashes), copies = self.held_out, self.kept_copies(seed).copy()
+        np.subtract.at(copies, runs, _drawn(seed, hashes).astype(copies.dtype))
+        return copies
+
+    def kept_copies(self, seed: np.uint64 | None) -> np.ndarray:
+        """The ``copies`` with no row held out, which are kept for the forests of further folds."""
+        copies = self._of_all_rows(seed)
+        if len(self._copies) * len(copies) < MAX_KEPT_COPIES:
+            self._copies[seed] = copies
+        return copies
+
+    def _of_all_rows(self, seed: np.uint64 | None) -> np.ndarray:
         if (copies := self._copies.get(seed)) is None:
             copies = _drawn(seed, self.hashes)
             copies = copies if self.starts is None else np.add.reduceat(copies, self.starts, dtype=np.int32)
-        if self.held_out:
-            if len(self._copies) * len(copies) < MAX_KEPT_COPIES:
-                self._copies[seed] = copies
-            (runs, hashes), copies = self.held_out, copies.copy()
-            np.subtract.at(copies, runs, _drawn(seed, hashes).astype(copies.dtype))
         return copies
 
     def joint(self, coding: Coding, depth: int) -> JointRows:
@@ -169,6 +186,9 @@ class Frontier:
         """The flattened histogram of some training rows."""
         samples = (runs.copies(seed if self.settings.bootstrap else None) for seed in self.tree_seeds)
         if len(runs.labels) >= MIN_JOINT_ROWS and self._suits_joint_codes():
+            if runs.held_out and self.coding.classes and self.routes.depth <= MAX_SHARED_DEPTH:
+                everything, held_out = runs.parted()
+                return self._tally_shared_nodes(everything) - self.tally(held_out)
             return self._tally_jointly(runs.joint(self.coding, self.routes.depth), samples)
         descend, copies = self.routes.descent(), np.array(list(samples))
 
@@ -230,6 +250,39 @@ class Frontier:
         bins = np.arange(columns) + (rows.first_bins[tried] - first_columns).repeat(widths)
         return np.array(tallies)[trees[nodes], bins, :, paths[nodes]].T.ravel()
 
+    def _tally_shared_nodes(self, runs: Runs) -> np.ndarray:
+        """The class counts of all rows. A node that another fold's tree reached the same way is not counted again."""
+        (tried, _, first_columns, columns), classes = self.layout(), self.coding.classes
+        histogram, rows = np.zeros((columns, classes)), runs.joint(self.coding, self.routes.depth)
+        for place, seed, way, turns in self._ways():
+            codes = tried[:, place].tolist()
+            if (tallies := runs.node_tallies.get(key := (seed, way, *codes))) is None:
+                members, tallies = rows.members(self.routes, turns), []
+                own, labels = runs.codes.take(members, axis=0), gather(runs.labels, members).astype(np.intp)
+                copies = gather(runs.kept_copies(seed), members).astype(float)
+                for code in codes:
+                    cells = own[:, code].astype(np.intp) * classes + labels
+                    tallies.append(np.bincount(cells, copies, self.coding.widths[code] * classes).reshape(-1, classes))
+                if len(runs.node_tallies) < MAX_SHARED_NODES:
+                    runs.node_tallies[key] = tallies
+            for first, bins in zip(first_columns[:, place].tolist(), tallies, strict=True):
+                histogram[first : first + len(bins)] = bins
+        return histogram.T.ravel()
+
+    def _ways(self) -> Iterator[tuple[int, np.uint64 | None, tuple, dict[int, int]]]:
+        """Each node's place, the seed of its sample, the questions and answers above it, and those answers by node."""
+        tested, starts, lefts, widths = (each.tolist() for each in (*self.routes[:3], self.coding.widths))
+        places, bitsets = {node: at for at, node in enumerate(self.nodes.tolist())}, self.routes.bitsets.tobytes()
+        seeds = self.tree_seeds if self.settings.bootstrap else [None] * len(self.tree_seeds)
+        waiting = [(root, seed, (), {}) for root, seed in enumerate(seeds)]
+        while waiting:
+            node, seed, way, turns = waiting.pop()
+            if node in places:
+                yield places[node], seed, way, turns
+            elif lefts[node] != node:
+                asked = tested[node], bitsets[starts[node] : starts[node] + -(-widths[tested[node]] // 8)]
+                waiting += [(lefts[node] + turn, seed, (*way, *asked, turn), turns | {node: turn}) for turn in (0, 1)]
+
     def best_splits(self, histogram: np.ndarray) -> Splits:
         """Each node's best split, given the histogram of all rows. A gain of 0 means that it has none."""
         tried, drawn, first_columns, _ = self.layout()

@@ -84,6 +84,12 @@ class JointRows:
         parts = (rows[some] for some in chunks(len(rows), PAIRS_AT_ONCE))
         return self._bins(paths, copies, parts), {node: path for node, path, _ in level}
 
+    def members(self, routes: Routes, turns: Mapping[int, int]) -> np.ndarray:
+        """The rows that take the given turn, 0 or 1, at each of some nodes."""
+        sides = (self._answers(routes, node) if turn else ~self._answers(routes, node) for node, turn in turns.items())
+        bitmap = reduce(np.bitwise_and, sides, self._everything)
+        return np.flatnonzero(np.unpackbits(bitmap, count=self._rows).view(bool))
+
     def _bins(self, paths: np.ndarray, copies: np.ndarray, parts: Iterable[slice | np.ndarray]) -> np.ndarray:
         per_cell, kind = max(self._classes, 1) << self._depth, float if self._classes else complex
         totals = [np.zeros(margins.shape[1] * per_cell, kind) for margins in self._margins]

@@ -333,6 +333,21 @@ def test_wide_histograms_make_smaller_batches_of_the_same_trees_and_are_refused_
     assert_same_rows(table.select("id", narrow.prediction()), table.select("id", usual.prediction()))
 
 
+def test_folds_whose_trees_agree_count_each_node_once(table, monkeypatch):
+    with training_set(table, CLASS) as rows:
+        [trees], coding = rows.fit(replace(BAGGED, trees=4, max_depth=2)).batches, rows.coding()
+        coded = rows.rows.toArrow()
+    codes, labels = binning.unpack_codes(coded[training.CODES], 3), coded["flag"].to_numpy() * 1.0
+    runs = histograms.Runs.of(coded[training.HASH].to_numpy(), codes, labels)
+    frontier = histograms.Frontier.of(trees, trees.nodes["depth"] == 2, BAGGED, coding)
+    folds = [runs.without(np.arange(fold, len(codes), 10)) for fold in range(10)]
+    expected, found, members = [frontier.tally(fold).tolist() for fold in folds], [], histograms.JointRows.members
+    monkeypatch.setattr(histograms, "MIN_JOINT_ROWS", 100)
+    monkeypatch.setattr(histograms.JointRows, "members", lambda *given: found.append(given) or members(*given))
+    assert [frontier.tally(fold).tolist() for fold in folds] == expected
+    assert len(found) == len(frontier.nodes)
+
+
 def test_bootstrap_counts_are_independent_poisson_draws():
     counts = bootstrap_counts(derive_seeds(0, 50), scramble(np.arange(40_000)))
     assert (counts.mean(), counts.var(), (counts == 0).mean()) == pytest.approx((1, 1, 1 / np.e), abs=0.005)
