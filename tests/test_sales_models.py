@@ -6,7 +6,7 @@ import pytest
 from tabgrove.models import linear
 from tabgrove.models.formula import Formula
 from tabgrove.plans.retail import models
-from tabgrove.plans.retail.features import KEY, SALES
+from tabgrove.plans.retail.features import KEY, SALES, retail_sales_features
 from tabgrove.plans.retail.features_sql import SALES_FEATURES
 from tests.support import assert_same_rows, frame, latest, least_squares, plan_of, run_sql, to_pandas
 
@@ -84,3 +84,11 @@ def test_every_fitted_model_beats_the_mean_on_held_out_rows(spark, medium_dir, t
     assert ranking.relative_rmse.drop("baseline").between(0.4, 0.7).all()
     assert ranking.sort_values("rmse").model_rank.tolist() == [1, 2, 3, 4]
     assert spark.read.parquet(f"{latest(spark, tmp_path)}/held_out").dropna().count() == len(held)
+
+
+def test_the_comparison_stores_only_train_rows_but_takes_statistics_from_all(spark, small_dir, monkeypatch):
+    stored, expected = [], retail_sales_features(spark, small_dir).where("split = 'train'").drop("item_identifier")
+    monkeypatch.setattr(models, "pin", lambda df: stored.append(df) or 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        models.sales_model_comparison(spark, small_dir)
+    assert_same_rows(stored[0], expected)
