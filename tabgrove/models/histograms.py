@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Hashable, Iterable, Iterator
 from dataclasses import dataclass, field, replace
 from typing import NamedTuple
 
@@ -39,6 +39,7 @@ class Runs:
     codes: np.ndarray
     labels: np.ndarray
     held_out: tuple[np.ndarray, np.ndarray] | None = None
+    fold: int | None = None
     _copies: dict = field(default_factory=dict)
     _joint: dict = field(default_factory=dict)
     node_tallies: dict = field(default_factory=dict)
@@ -52,10 +53,10 @@ class Runs:
             return cls(hashes, None, codes, labels)
         return cls(hashes, starts, codes[starts], labels[starts])
 
-    def without(self, rows: np.ndarray) -> Runs:
-        """The same runs, less some of the rows."""
+    def without(self, rows: np.ndarray, fold: int | None = None) -> Runs:
+        """The same runs, less some of the rows. Forests that name them as the same ``fold`` share their samples."""
         runs = rows if self.starts is None else self.starts.searchsorted(rows, side="right") - 1
-        return replace(self, held_out=(runs, self.hashes[rows]) if len(rows) else None)
+        return replace(self, held_out=(runs, self.hashes[rows]) if len(rows) else None, fold=fold)
 
     def parted(self) -> tuple[Runs, Runs]:
         """All rows, and those that are held out."""
@@ -66,15 +67,21 @@ class Runs:
         """How often the sample of a tree holds each run. Without a seed, it holds every row once."""
         if not self.held_out:
             return self._of_all_rows(seed)
-        (runs, hashes), copies = self.held_out, self.kept_copies(seed).copy()
-        np.subtract.at(copies, runs, _drawn(seed, hashes).astype(copies.dtype))
+        if (copies := self._copies.get((seed, self.fold))) is None:
+            (runs, hashes), copies = self.held_out, self.kept_copies(seed).copy()
+            np.subtract.at(copies, runs, _drawn(seed, hashes).astype(copies.dtype))
+            # Only a sample that is smaller than its fold is worth the room.
+            if self.fold is not None and len(copies) < len(runs):
+                self._keep((seed, self.fold), copies)
         return copies
 
     def kept_copies(self, seed: np.uint64 | None) -> np.ndarray:
         """The ``copies`` with no row held out, which are kept for the forests of further folds."""
-        copies = self._of_all_rows(seed)
+        return self._keep(seed, self._of_all_rows(seed))
+
+    def _keep(self, key: Hashable, copies: np.ndarray) -> np.ndarray:
         if len(self._copies) * len(copies) < MAX_KEPT_COPIES:
-            self._copies[seed] = copies
+            self._copies[key] = copies
         return copies
 
     def _of_all_rows(self, seed: np.uint64 | None) -> np.ndarray:

@@ -108,7 +108,7 @@ def _tally_slab(level: Level, slab: pa.Table) -> Iterator[tuple[int, np.ndarray]
         own = np.flatnonzero(parts == fit.part) if fit.part is not None else np.zeros(0, np.intp)
         if fit.part is None or fit.hold_out:
             everything = everything or Runs.of(hashes, codes, labels)
-            runs = everything.without(own) if len(own) < len(codes) else None
+            runs = everything.without(own, fit.part) if len(own) < len(codes) else None
         else:
             runs = Runs.of(hashes[own], codes.take(own, axis=0), labels[own]) if len(own) else None
         if runs:

@@ -378,3 +378,18 @@ def test_the_forests_of_all_folds_draw_each_sample_once(monkeypatch):
         expected = np.bincount(numbers // 50, bootstrap_counts(seeds, hashes)[0] * (numbers % 20 != fold))
         assert runs.without(numbers[fold::20]).copies(seeds[0]).tolist() == expected.tolist()
     assert sum(drawn) == 2 * 1000
+
+
+def test_the_candidates_of_a_fold_draw_its_rows_once(monkeypatch):
+    drawn, counts, numbers = [], histograms.paired_counts, np.arange(1000)
+    monkeypatch.setattr(histograms, "paired_counts", lambda seed, rows: drawn.append(len(rows)) or counts(seed, rows))
+    codes = binning.pack_codes((numbers[:, None] // 250).astype(np.uint8))
+    slab = pa.table({"codes": codes, "hash": scramble(numbers), "label": numbers // 500 * 1.0, "part": numbers % 5})
+    coding = histograms.Coding(*(np.array([each]) for each in (4, 0, 1, 0)), classes=2)
+    candidates = [replace(BAGGED, trees=1, features_per_split=tries) for tries in (1, 2, 3)]
+    frontiers = [training._frontier(*training._plant(each, coding), each, coding, 0) for each in candidates]
+    level = [(Fit(frontier.settings, fold, hold_out=True), frontier) for frontier in frontiers for fold in range(5)]
+    [copies] = bootstrap_counts(derive_seeds(BAGGED.seed, 1), scramble(numbers))
+    expected = [np.bincount(numbers // 500 * 4 + numbers // 250, copies * (numbers % 5 != fold)) for fold in range(5)]
+    np.testing.assert_array_equal([tally for _, tally in passes._tally_slab(level, slab)], expected * 3)
+    assert sum(drawn) == 2 * 1000
