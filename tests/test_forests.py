@@ -297,6 +297,23 @@ def test_an_unusable_label_fails_the_fit(table, formula, label):
         fit_forest(spoilt, formula, BAGGED)
 
 
+def descents_for_votes(forest, codes):
+    """How many rows are sent down a tree to find all out-of-bag votes, and how many votes there are."""
+    [batch], hashes, sent = forest.batches, scramble(np.arange(len(codes))), []
+    left_out, said = bootstrap_counts(batch.roots["seed"], hashes) == 0, forest.outputs(batch, codes)
+    descend = batch.descend
+    vars(batch)["descend"] = lambda nodes, *rows: sent.append(nodes.size) or descend(nodes, *rows)
+    for (rows, outputs), judged, own in zip(out_of_bag._votes(forest, codes, hashes), left_out, said, strict=True):
+        assert rows.tolist() == np.flatnonzero(judged).tolist() and outputs.tolist() == own[judged].tolist()
+    return sum(sent), left_out.sum()
+
+
+def test_a_tree_sees_only_the_rows_that_it_left_out(table):
+    forest = fit_forest(table, AMOUNT, replace(BAGGED, trees=5))
+    sent, votes = descents_for_votes(forest, np.array(list(np.ndindex(20, 10, 5)), np.uint8))
+    assert sent == votes
+
+
 def test_a_forest_over_the_budget_of_one_wave_grows_in_several(table, monkeypatch):
     with training_set(table, CLASS) as rows:
         at_once = rows.fit(BAGGED)
