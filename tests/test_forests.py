@@ -314,6 +314,12 @@ def test_a_tree_sees_only_the_rows_that_it_left_out(table):
     assert sent == votes
 
 
+def test_a_tree_sees_one_of_many_equal_rows_that_it_left_out(table):
+    forest = fit_forest(table, CLASS, replace(BAGGED, trees=5, vote=True))
+    sent, _ = descents_for_votes(forest, np.array(list(np.ndindex(20, 1, 2)) * 25, np.uint8))
+    assert sent == 5 * 40
+
+
 def test_a_forest_over_the_budget_of_one_wave_grows_in_several(table, monkeypatch):
     with training_set(table, CLASS) as rows:
         at_once = rows.fit(BAGGED)
